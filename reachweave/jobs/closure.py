@@ -100,14 +100,14 @@ def close_table(
 def report_run(closure: Closure, graph: EdgeList | None = None) -> Report:
     """Gather the figures of a run and log them, as a warning if the round limit ended it."""
     lines = (graph.all_lines, graph.data_lines) if graph else ()
-    report = Report(closure.method, closure.total_pairs, closure.rounds, closure.converged, closure.trace, *lines)
+    report = Report(closure.recurrence.method, closure.total_pairs, closure.rounds, closure.converged, closure.trace, *lines)
     log.log(logging.INFO if report.converged else logging.WARNING, "%s", report)
     return report
 
 
 def preview_rounds(closure: Closure, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first pairs that each round found, and as `round_no` 0 the first pairs of the result."""
-    found = closure.pairs.df.where("hops > 1").selectExpr(f"{closure.found_round} AS round_no", "src", "dst")
+    found = closure.pairs.df.where("hops > 1").selectExpr(f"{closure.recurrence.found_round} AS round_no", "src", "dst")
     overall = preview(closure.pairs.df, rows).selectExpr("0L AS round_no", "*")
     return overall.union(preview(found, rows, by=["round_no"]))
 
@@ -120,7 +120,7 @@ def compare_methods(
     delimiter: str = TAB,
     max_rounds: int | None = DEFAULT_MAX_ROUNDS,
 ) -> tuple[DataFrame, list[Report]]:
-    """Load an edge list once and close it with several methods side by side.
+    """Load an edge list once and close it with several methods side by side, each round by round.
 
     Returns one row per method with its result and its work in matches, and each method's report.
     """
@@ -128,7 +128,7 @@ def compare_methods(
         graph = load_graph(workspace, input_path, delimiter)
 
         def run(method: str) -> tuple[Report, int]:
-            closure = transitive_closure(graph.edges, method, max_rounds)
+            closure = transitive_closure(graph.edges, method, max_rounds, fuse_rounds=False)
             return report_run(closure, graph), count_matches(closure)
 
         runs = run_together(spark, *(partial(run, method) for method in methods))
@@ -169,7 +169,7 @@ def close_each_file(
 def _publish(closure: Closure, graph: EdgeList | None, output_path: str, debug: bool) -> Outcome:
     spark = closure.pairs.workspace.spark
     output = OutputFolder(spark, output_path)
-    found = closure.pairs.df.selectExpr("src", "dst", f"{closure.found_round} AS found_round")
+    found = closure.pairs.df.selectExpr("src", "dst", f"{closure.recurrence.found_round} AS found_round")
     pairs, report = run_together(spark, partial(output.write, "pairs", found), partial(report_run, closure, graph))
     with output.replacing("report.json") as draft:
         FileSystem(spark, draft).write_text(draft, report.to_json())

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachweave.operators.closure import new_pairs
+from reachweave.operators.pair_rounds import new_pairs
 from reachweave.operators.relations import as_pairs
 from reachweave.plans.workspace import Workspace
 from reachweave.sources.store import Store, Table

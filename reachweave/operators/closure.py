@@ -1,25 +1,13 @@
 """The transitive closure: every pair joined by a walk, with the length of its shortest walk.
 
-Known pairs start as the edges. A round matches (a, b) with (b, c) and adds (a, c), and a run ends
-with the first round that adds nothing. The methods differ in what they match:
-
-single_step  all known pairs with the edges. One hop per round.
-delta        only the newest pairs with the edges. It finds the same pairs in the same rounds.
-broadcast    as delta, but the matching never shuffles while the edges fit into a broadcast.
-doubling     known pairs with known pairs. The covered length doubles each round.
-
-A shortest walk longer than the known depth starts with a shortest walk of exactly that depth.
-So, apart from single_step, only the pairs at that depth, the frontier, are extended. Extending
-them by all known pairs of up to `s` hops does `s` delta rounds in one Spark pass; delta and
-broadcast take such strides whenever that is cheaper than the single rounds.
+`reachweave.operators.recurrence` describes the methods. Whichever is chosen, nodes that reach little
+are closed as short lists, and the others as rows that spread over the whole cluster.
 """
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
@@ -27,22 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachweave.plans.joins import fits_broadcast, join, narrow
-from reachweave.plans.workspace import Saved, Sized, aggregate
-
-log = logging.getLogger(__name__)
-
-METHODS = ("single_step", "delta", "broadcast", "doubling")
-
-# The cost of a stride is forecast from about this many frontier pairs.
-PROBE_PAIRS = 2_000
-
-# Starting a pass takes about as long as each core needs for this many matches.
-PASS_OVERHEAD_ROWS = 100_000
-
-
-class ClosureTooLarge(RuntimeError):
-    """A closure was given up because it outgrew the allowed number of pairs."""
+from reachweave.operators.pair_rounds import grow_pairs
+from reachweave.operators.recurrence import Recurrence
+from reachweave.operators.short_lists import ShortLists, grow_lists, unfold
+from reachweave.plans.joins import join, lookup
+from reachweave.plans.workspace import Sized, aggregate
 
 
 class Round(NamedTuple):
@@ -51,122 +28,69 @@ class Round(NamedTuple):
     total_pairs: int
 
 
-class Layer(NamedTuple):
-    """What one pass found: the `pairs` beyond the previous layer and within `depth` hops."""
-
-    pairs: Saved
-    depth: int
-    frontier: Sized
-    longest: int
-
-
 @dataclass(frozen=True)
 class Closure:
-    """The outcome of `transitive_closure`, or the part of it that is known so far."""
+    """`pairs` has the columns that separate graphs, if any, and `src`, `dst` and `hops`."""
 
-    layers: tuple[Layer, ...]
-    method: str
-    max_rounds: int | None
-    by: tuple[str, ...]
-
-    @cached_property
-    def pairs(self) -> Sized:
-        """The columns in `by`, and `src`, `dst` and `hops`. The edges were saved without hops."""
-        stored = self.layers[0].pairs.workspace.combine([layer.pairs for layer in self.layers])
-        return stored.select(*self.by, "src", "dst", "coalesce(hops, 1) AS hops" if self.layers[1:] else "1L AS hops")
+    pairs: Sized
+    longest: int
+    recurrence: Recurrence
 
     @property
     def total_pairs(self) -> int:
-        return sum(layer.pairs.rows for layer in self.layers)
-
-    @property
-    def depth(self) -> int:
-        """All pairs within this many hops are known."""
-        return self.layers[-1].depth
-
-    @property
-    def frontier(self) -> Sized:
-        return self.layers[-1].frontier
-
-    @property
-    def found_round(self) -> str:
-        """SQL for the round that finds a pair of `hops` hops; edges belong to round 0."""
-        return "bigint(if(hops = 1, 0, length(bin(hops - 1))))" if self.method == "doubling" else "hops - 1"
+        return self.pairs.rows
 
     @property
     def converged(self) -> bool:
         """Whether a round within the limit added nothing. If not, pairs may be missing."""
-        return self.max_rounds is None or self._last_growing_round < self.max_rounds
+        return self.recurrence.max_rounds is None or self._last_growing_round < self.recurrence.max_rounds
 
     @property
     def rounds(self) -> int:
         """The number of rounds, including the one that added nothing."""
-        return self._last_growing_round + 1 if self.converged else self.max_rounds
+        return self._last_growing_round + 1 if self.converged else self.recurrence.max_rounds
 
     @cached_property
     def trace(self) -> list[Round]:
         """The growth of the known pairs in every round."""
-        found = {self._round_of(layer.depth): layer.pairs.rows for layer in self.layers}
-        if len(found) <= max(found):
-            found = dict(self.pairs.df.groupBy(F.expr(self.found_round)).count().collect())
+        found = dict(self.pairs.df.groupBy(F.expr(self.recurrence.found_round)).count().collect())
         added = [found.get(round_no, 0) for round_no in range(self.rounds + 1)]
         return [Round(*row) for row in zip(range(self.rounds + 1), added, accumulate(added))][1:]
 
     @property
     def _last_growing_round(self) -> int:
-        return self._round_of(max(layer.longest for layer in self.layers))
-
-    def _round_of(self, hops: int) -> int:
-        return (hops - 1).bit_length() if self.method == "doubling" else hops - 1
+        return self.recurrence.round_of(max(self.longest, 1))
 
 
 def transitive_closure(
-    edges: Sized,
-    method: str = "delta",
-    max_rounds: int | None = None,
-    by: Sequence[str] = (),
-    max_pairs: int | None = None,
+    edges: Sized, method: str = "delta", max_rounds: int | None = None, *, by: Sequence[str] = (), fuse_rounds: bool = True
 ) -> Closure:
     """Close distinct edges under composition. (v, v) is a pair only if v lies on a cycle.
 
     With `max_rounds` the run ends there at the latest, having covered `max_rounds + 1` hops, or
-    `2 ** max_rounds` with doubling. Columns in `by` split the edges into graphs of their own,
-    which are all closed in the same passes. With `max_pairs`, ClosureTooLarge is raised as soon as
-    the known pairs and the forecast matches of the next hop exceed that number.
+    `2 ** max_rounds` with doubling. Columns in `by` split the edges into graphs of their own, which
+    are all closed in the same passes. `fuse_rounds` lets delta and broadcast do several rounds in
+    one Spark pass; pairs and round numbers are the same either way.
     """
-    if method not in METHODS:
-        raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}")
-    if max_rounds is not None and max_rounds < 1:
-        raise ValueError("max_rounds must be at least 1")
-    max_hops = _hop_limit(method, max_rounds)
-    edges = edges if isinstance(edges, Saved) else edges.select(*by, "src", "dst").save()
-    first = Layer(edges, depth=1, frontier=edges.select(*by, "src", "dst", "1L AS hops"), longest=1)
-    known = Closure((first,), method, max_rounds, tuple(by))
-    while known.frontier.rows and known.depth < max_hops:
-        stride = _choose_stride(known, max_hops, max_pairs)
-        depth = min(known.depth + stride.depth, max_hops)
-        step = stride.pairs if depth < max_hops else stride.pairs.where(f"hops <= {depth - known.depth}")
-        extended = known.pairs if method == "single_step" else known.frontier
-        found = edges.workspace.save(
-            new_pairs(known.pairs, extended, step, by), frontier=f"count_if(hops = {depth})", longest="max(hops)"
-        )
-        log.debug("%s: %d more pairs within %d hops", method, found.rows, depth)
-        frontier = found.where(f"hops = {depth}", rows=found.metrics["frontier"]) if stride.depth > 1 else found
-        known = replace(known, layers=(*known.layers, Layer(found, depth, frontier, found.metrics["longest"] or 1)))
-    return known
-
-
-def new_pairs(known: Sized, extended: Sized, step: Sized, by: Sequence[str] = ()) -> DataFrame:
-    """Extend pairs by those of `step`, and keep what is not `known` with its fewest hops.
-
-    Known pairs enter the same aggregation with 0 hops, so one shuffle removes both them and the
-    repeats. Its key is the whole pair, which no hub can make hot.
+    recurrence = Recurrence(method, max_rounds, fuse_rounds)
+    return complete_closure(grow_lists(edges, recurrence, by), edges, recurrence, by)
+
+
+def complete_closure(short: ShortLists, edges: Sized, recurrence: Recurrence, by: Sequence[str] = ()) -> Closure:
+    """Add the pairs of the nodes that overflowed their lists.
+
+    Only the edges that leave such nodes are closed. Wherever a walk gets to a node with a list, that
+    list is the rest of the way.
     """
-    first = extended.select(*by, "src", "dst AS via", "hops")
-    second = step.select(*by, "src AS via", "dst", "hops AS further")
-    walks = join(first, second, [*by, "via"]).selectExpr(*by, "src", "dst", "hops + further AS hops")
-    seen = narrow(known, extended, [*by, "src"]).df.selectExpr(*by, "src", "dst", "0L AS hops")
-    return aggregate(walks.union(seen), [*by, "src", "dst"], "min(hops) AS hops").where("hops > 0")
+    if not short.overflowed.rows:
+        return Closure(short.pairs, short.longest, recurrence)
+    leaving = lookup(edges, short.overflowed, [*by, "src"], "semi").select(*by, "src", "dst", "1L AS hops")
+    inside = grow_pairs(leaving.save(), recurrence, by)
+    onward = unfold(join(inside.rename(dst="via", hops="so_far"), short.lists.rename(src="via"), [*by, "via"]))
+    walks = inside.df.union(onward.selectExpr(*by, "src", "dst", "so_far + hops AS hops"))
+    shortest = aggregate(walks.where(F.col("hops") <= recurrence.max_hops), [*by, "src", "dst"], "min(hops) AS hops")
+    long = edges.workspace.save(shortest, longest="coalesce(max(hops), 0)")
+    return Closure(short.pairs.union(long), max(short.longest, long.metrics["longest"]), recurrence)
 
 
 def count_matches(closure: Closure) -> int:
@@ -175,12 +99,15 @@ def count_matches(closure: Closure) -> int:
     A round makes, at every middle node, the product of the pairs that end and start there.
     Adding up these products gives the exact figure without listing a single match.
     """
+    if not closure.rounds:
+        return 0
+    method = closure.recurrence.method
     ends = closure.pairs.df.selectExpr(
-        f"{closure.found_round} AS found", "stack(2, src, true, dst, false) AS (node, starts)"
+        f"{closure.recurrence.found_round} AS found", "stack(2, src, true, dst, false) AS (node, starts)"
     )
     sides = aggregate(ends, ["node", "found"], "count_if(NOT starts) AS ending", "count_if(starts) AS starting")
-    on_left = "found < round_no" if closure.method in ("single_step", "doubling") else "found = round_no - 1"
-    on_right = "found < round_no" if closure.method == "doubling" else "found = 0"
+    on_left = "found < round_no" if method in ("single_step", "doubling") else "found = round_no - 1"
+    on_right = "found < round_no" if method == "doubling" else "found = 0"
     in_rounds = sides.selectExpr("*", f"explode(sequence(1, {closure.rounds})) AS round_no")
     products = aggregate(
         in_rounds.where(f"{on_left} OR {on_right}"),
@@ -203,50 +130,3 @@ def closeness(closure: Closure) -> DataFrame:
         "sum(hops * nodes) / sum(nodes) AS mean_hops",
         "double(sum(cast(nodes / hops AS decimal(38, 20)))) AS harmonic",
     )
-
-
-def _hop_limit(method: str, max_rounds: int | None) -> float:
-    if max_rounds is None:
-        return math.inf
-    return 2**max_rounds if method == "doubling" else max_rounds + 1
-
-
-def _choose_stride(known: Closure, max_hops: float, max_pairs: int | None) -> Closure:
-    """The earlier state of the closure whose pairs the frontier is to be extended by.
-
-    Of the strides that the method allows, this is the longest that is forecast to cost no more
-    than taking its hops one pass at a time. Thin, deep graphs so get doubled, while dense ones go
-    hop by hop until their frontier thins out.
-    """
-    strides = _allowed_strides(known, max_hops)
-    if len(strides) == 1 and max_pairs is None:
-        return strides[0]
-    matches = _forecast_matches(known.frontier, strides[-1].pairs, known.by)
-    single_pass = known.total_pairs + matches.get(1, 0)
-    if max_pairs is not None and single_pass > max_pairs:
-        raise ClosureTooLarge(f"about {single_pass:.0f} pairs and matches within {known.depth + 1} hops")
-    single_pass += PASS_OVERHEAD_ROWS * known.frontier.workspace.spark.sparkContext.defaultParallelism
-    for stride in reversed(strides):
-        if sum(rows for hops, rows in matches.items() if hops <= stride.depth) <= stride.depth * single_pass:
-            return stride
-    return strides[0]
-
-
-def _allowed_strides(known: Closure, max_hops: float) -> list[Closure]:
-    states = [replace(known, layers=known.layers[:count]) for count in range(1, len(known.layers))] + [known]
-    if known.method == "single_step":
-        return states[:1]
-    if known.method == "doubling":
-        return states[-1:]
-    longer = [state for shorter, state in zip(states, states[1:]) if known.depth + shorter.depth < max_hops]
-    if known.method == "broadcast" and fits_broadcast(states[0].frontier):
-        longer = [state for state in longer if fits_broadcast(replace(known.frontier, rows=state.total_pairs))]
-    return states[:1] + longer
-
-
-def _forecast_matches(frontier: Sized, step: Sized, by: Sequence[str]) -> dict[int, float]:
-    """About how many matches the frontier has with the step pairs of each length."""
-    share = min(1.0, PROBE_PAIRS / frontier.rows)
-    probe = frontier.df.selectExpr(*by, "dst AS src").sample(share, seed=0)
-    per_length = step.df.join(F.broadcast(probe), [*by, "src"]).groupBy("hops").count()
-    return {hops: rows / share for hops, rows in per_length.collect()}

@@ -6,9 +6,12 @@ All functions return every `node` with its `component`, which is named by its sm
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 from reachweave.operators.relations import both_ways, degrees, nodes
+from reachweave.operators.short_lists import ShortLists
 from reachweave.plans.joins import lookup, lookup_ends
 from reachweave.plans.propagation import Label, Propagation, propagate
 from reachweave.plans.workspace import Saved, Sized
@@ -17,42 +20,32 @@ from reachweave.plans.workspace import Saved, Sized
 ORDERS_PER_SWEEP = 4
 
 
-def strong_components(edges: Sized) -> Saved:
-    """Group the nodes that can all reach one another.
+def strong_components(edges: Sized, short: ShortLists) -> Saved:
+    """Group the nodes that can all reach one another, given the graph's finished short lists.
 
-    A sweep ranks the nodes at random and tells each the best rank upstream and downstream of it.
-    Where the two are the same node, that pivot stands for the component. Members of a component
-    always learn the same ranks, so an edge between nodes that disagree lies on no cycle and is
-    dropped before the next sweep.
+    Nodes on cycles share a component exactly if their lists hold the same nodes, so such a group is
+    no larger than a list. A component with any overflowed node is found by sweeps instead.
     """
-    members = nodes(edges).select("node", "-1 AS draw", "node AS pivot")
-    undecided = edges.select("src", "dst").where("src <> dst")
-    for first_draw in count(0, ORDERS_PER_SWEEP):
-        inner = degrees(undecided).where("out_degree > 0 AND in_degree > 0").select("node").save()
-        if not inner.rows:
-            break
-        undecided = lookup_ends(undecided, inner, "semi").select("src", "dst").save()
-        marks = _sweep(inner, undecided, range(first_draw, first_draw + ORDERS_PER_SWEEP))
-        members = members.union(marks.where("draw IS NOT NULL").select("node", "draw", "pivot"))
-        if not marks.metrics["open"]:
-            break
-        open_nodes = marks.where("draw IS NULL", rows=marks.metrics["open"]).select("node", "ranks")
-        undecided = lookup_ends(undecided, open_nodes).where("src_ranks = dst_ranks").select("src", "dst").save()
-    grouped = members.aggregate(["node"], "max(draw) AS draw", "max_by(pivot, draw) AS pivot")
-    return _name_groups(grouped.save(), ["draw", "pivot"])
-
-
-def strong_components_of_closure(edges: Sized, pairs: Sized) -> Saved:
-    """Read the strong components off a closure that is at hand: they are its two-way pairs."""
-    unordered = pairs.select("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    mutual = unordered.aggregate(["src", "dst"], "count(1) AS ways").where("ways = 2")
-    partners = mutual.df.selectExpr("stack(2, src, dst, dst, src) AS (node, partner)")
-    everyone = nodes(edges)
-    with_self = Sized(partners.union(everyone.df.select("node", "node")), pairs.rows + everyone.rows, edges.workspace)
-    return with_self.aggregate(["node"], "min(partner) AS component", "count(1) AS component_size").save()
+    on_cycles = short.lists.select("src AS node", "sort_array(flatten(levels)) AS reached").where(
+        "array_contains(reached, node)"
+    )
+    members = nodes(edges).select("node", "node AS component", "1L AS component_size").union(
+        on_cycles.select(
+            "node",
+            "min(node) OVER (PARTITION BY reached) AS component",
+            "count(1) OVER (PARTITION BY reached) AS component_size",
+        )
+    )
+    if short.overflowed.rows:
+        overflowed = short.overflowed.rename(src="node")
+        upstream = lookup(short.pairs, short.overflowed.rename(src="dst"), ["dst"], "semi").select("src AS node")
+        suspects = overflowed.union(upstream).distinct().save()
+        if suspects.rows > 1:
+            members = reduce(Sized.union, _swept_components(lookup_ends(edges, suspects, "semi")), members)
+    return members.aggregate(["node"], "min(component) AS component", "max(component_size) AS component_size").save()
 
 
-def weak_components(edges: Sized) -> Saved:
+def weak_components(edges: Sized) -> Sized:
     """Split the graph into islands that are connected when direction is ignored.
 
     In each level every node merges into the best-ranked node near it, under a new random order.
@@ -90,8 +83,29 @@ def _nearby_leaders(links: Sized, draw: int) -> Sized:
     for _ in run.passes(seeds):
         if run.hops:
             break
-    leaders = run.result()
-    return leaders if leaders.is_scan else leaders.save()
+    return run.result().as_scan()
+
+
+def _swept_components(edges: Sized) -> Iterator[Sized]:
+    """Yield the members of strong components, sweep by sweep; nodes on no cycle may be left out.
+
+    A sweep ranks the nodes at random and tells each the best rank upstream and downstream of it.
+    Where the two are the same node, that pivot stands for the component. Members of a component
+    always learn the same ranks, so an edge between nodes that disagree lies on no cycle and is
+    dropped before the next sweep.
+    """
+    undecided = edges.select("src", "dst").where("src <> dst").save()
+    for first_draw in count(0, ORDERS_PER_SWEEP):
+        inner = degrees(undecided).where("out_degree > 0 AND in_degree > 0").select("node").save()
+        if not inner.rows:
+            return
+        undecided = lookup_ends(undecided, inner, "semi").select("src", "dst").save()
+        marks = _sweep(inner, undecided, range(first_draw, first_draw + ORDERS_PER_SWEEP))
+        yield _name_groups(marks.where("draw IS NOT NULL"), ["draw", "pivot"])
+        if not marks.metrics["open"]:
+            return
+        open_nodes = marks.where("draw IS NULL", rows=marks.metrics["open"]).select("node", "ranks")
+        undecided = lookup_ends(undecided, open_nodes).where("src_ranks = dst_ranks").select("src", "dst").save()
 
 
 def _sweep(inner: Sized, edges: Sized, draws: range) -> Saved:
@@ -113,6 +127,6 @@ def _sweep(inner: Sized, edges: Sized, draws: range) -> Saved:
     ).save(open="count_if(draw IS NULL)")
 
 
-def _name_groups(members: Sized, group: list[str]) -> Saved:
+def _name_groups(members: Sized, group: list[str]) -> Sized:
     names = members.aggregate(group, "min(node) AS component", "count(1) AS component_size")
-    return lookup(members, names, group).select("node", "component", "component_size").save()
+    return lookup(members, names, group).select("node", "component", "component_size")

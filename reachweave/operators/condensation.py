@@ -1,8 +1,8 @@
 """Reach between strong components, and the totals that follow from it.
 
 A component of n nodes holds n * n reachable pairs, but all its nodes reach the same things. So
-whatever is counted or summed over the closure is worked out once per component, on a graph without
-cycles, and those pairs are never listed.
+whatever is counted or summed over the closure is worked out once per component, and the pairs of a
+large component are never listed.
 """
 
 from __future__ import annotations
@@ -11,17 +11,16 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from reachweave.operators.closure import ClosureTooLarge, transitive_closure
-from reachweave.operators.components import strong_components, strong_components_of_closure
+from reachweave.operators.closure import complete_closure
+from reachweave.operators.components import strong_components
+from reachweave.operators.recurrence import Recurrence
 from reachweave.operators.relations import both_ways, compose, reverse_edges
+from reachweave.operators.short_lists import ShortLists, grow_lists
 from reachweave.plans.concurrency import run_together
 from reachweave.plans.joins import join, lookup, lookup_ends
 from reachweave.plans.propagation import Label, propagate
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
-# A closure of up to this many pairs takes fewer passes than the search for components does.
-SMALL_CLOSURE_PAIRS = 2_000_000
-
 
 class Condensation:
     """A graph with each strong component shrunk to one node. Its parts are computed on demand."""
@@ -32,9 +31,7 @@ class Condensation:
     @cached_property
     def members(self) -> Saved:
         """Every `node` with its `component` and the `component_size`."""
-        if self._small_closure:
-            return strong_components_of_closure(self._edges, self._small_closure)
-        return strong_components(self._edges)
+        return strong_components(self._edges, self._short)
 
     @property
     def components(self) -> Sized:
@@ -54,20 +51,17 @@ class Condensation:
 
     @cached_property
     def reach(self) -> Sized:
-        """Pairs of components where a node of `src` reaches a node of `dst`."""
-        if self._small_closure:
-            return lookup_ends(self._small_closure, self.components.select("node")).select("src", "dst").save()
-        cyclic = self.links.where("src = dst").select("src", "dst")
-        return transitive_closure(self.acyclic_links).pairs.select("src", "dst").union(cyclic)
+        """Pairs of components where a node of `src` reaches a node of `dst`.
+
+        Overflowed nodes go on by the links of their components rather than by their own edges.
+        """
+        links = self.links if self._short.overflowed.rows > 1 else self._edges
+        pairs = complete_closure(self._short, links, Recurrence()).pairs
+        return lookup_ends(pairs, self.components.select("node"), "semi").select("src", "dst").save()
 
     @cached_property
-    def _small_closure(self) -> Sized | None:
-        if 10 * self._edges.rows >= SMALL_CLOSURE_PAIRS:
-            return None
-        try:
-            return transitive_closure(self._edges, max_pairs=SMALL_CLOSURE_PAIRS).pairs
-        except ClosureTooLarge:
-            return None
+    def _short(self) -> ShortLists:
+        return grow_lists(self._edges, Recurrence())
 
 
 def condensed_closure(graph: Condensation) -> DataFrame:

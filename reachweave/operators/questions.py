@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reachweave.operators.relations import IS_PAIR, both_ways, degrees
-from reachweave.plans.joins import join, lookup, lookup_ends
+from reachweave.plans.joins import RepeatedJoin, lookup, lookup_ends
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 # A side waits while it has more edges to follow than this many, and than this multiple of the
@@ -32,13 +32,12 @@ def shortest_walks(
     """
     search = _Search(edges, ["src", "dst", *context], usable, routes)
     visited = search.start(questions)
-    verdicts: list[Saved] = []
-    while True:
-        verdicts.append(search.judge(visited))
-        if not verdicts[-1].metrics["open"]:
-            break
-        earlier, visited = visited, search.advance(visited, verdicts[-1])
-        edges.workspace.discard(earlier)
+    verdicts = [search.judge(visited)]
+    with RepeatedJoin(search.arcs, ["backward", "here"]) as arcs:
+        while verdicts[-1].metrics["open"]:
+            earlier, visited = visited, search.advance(visited, verdicts[-1], arcs)
+            edges.workspace.discard(earlier)
+            verdicts.append(search.judge(visited))
     answered = sum(verdict.metrics["answered"] for verdict in verdicts)
     found = edges.workspace.combine(verdicts).where("hops <= max_hops", rows=answered)
     return found.select(*search.key, "hops", *(["route"] if routes else []))
@@ -87,7 +86,7 @@ class _Search:
         self._routes = routes
         self._degrees = degrees(edges).save()
         arcs = lookup(both_ways(edges), self._degrees.rename(node="dst"), ["dst"])
-        self._arcs = arcs.select(
+        self.arcs = arcs.select(
             "backward",
             "src AS here",
             "dst AS there",
@@ -120,6 +119,8 @@ class _Search:
             "max(out_hops) + max(in_hops) AS covered",
             "sum(out_edges) AS out_edges",
             "sum(in_edges) AS in_edges",
+            "count_if(out_edges > 0) AS out_nodes",
+            "count_if(in_edges > 0) AS in_nodes",
             *([f"{best}.route AS route"] if self._routes else []),
         )
         is_open = "hops IS NULL AND covered < max_hops AND out_edges > 0 AND in_edges > 0"
@@ -129,17 +130,19 @@ class _Search:
             f"{is_open} AND in_edges <= greatest({CHEAP_EDGES}, {IMBALANCE} * out_edges) AS go_in",
         )
         return verdicts.where("go_out OR go_in OR hops <= max_hops").save(
-            open="count_if(go_out OR go_in)", answered="count(hops)"
+            open="count_if(go_out OR go_in)",
+            answered="count(hops)",
+            frontier="sum(if(go_out, out_nodes, 0) + if(go_in, in_nodes, 0))",
         )
 
-    def advance(self, visited: Saved, verdicts: Saved) -> Saved:
+    def advance(self, visited: Saved, verdicts: Saved, arcs: RepeatedJoin) -> Saved:
         """Take one hop on the chosen sides, and forget the questions that are closed."""
         orders = verdicts.where("go_out OR go_in", rows=verdicts.metrics["open"]).select(*self.key, "go_out", "go_in")
         rows = lookup(visited, orders, self.key)
         moving = rows.df.selectExpr("*", "explode(array(false, true)) AS backward").where(
             "if(backward, go_in AND in_edges > 0, go_out AND out_edges > 0)"
         )
-        frontier = Sized(moving, 2 * rows.rows, rows.workspace).select(
+        frontier = Sized(moving, verdicts.metrics["frontier"], rows.workspace).select(
             *self.key,
             "max_hops",
             "backward",
@@ -148,7 +151,7 @@ class _Search:
             *(["if(backward, in_way, out_way).route AS route"] if self._routes else []),
         )
         arrivals = self._visits(
-            join(frontier, self._arcs, ["backward", "here"]).where(self._usable),
+            arcs.join(frontier).where(self._usable),
             node="if(backward, there, nullif(there, dst))",
             hops="hops + 1",
             edges="edges_there",

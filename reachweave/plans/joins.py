@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when a single key holds a large share of the rows.
 
-A side is broadcast only when its counted rows fit the session's
+A side is broadcast only when its counted size fits the session's
 `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled, and every hot key is
 spread over a grid of tasks. Adaptive execution alone is not enough for graphs: it splits large
 inputs, whereas a hub with many links in and out is small on the way in and huge on the way out.
@@ -8,6 +8,7 @@ inputs, whereas a hub with many links in and out is small on the way in and huge
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -21,28 +22,39 @@ from reachweave.plans.workspace import Sized, aggregate
 HOT_KEY_ROWS_SETTING = "spark.reachweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# Hot keys are spotted in a sample that holds this many rows of a key that is just hot. The sample
+# decides where rows go, never which of them stay.
+PROBE_HITS = 1_000
+
 # The heaviest keys get a grid; all others, however many, are joined as they are.
 MAX_GRIDS = 10_000
 
-# Hot keys are spotted in this share of the rows. That decides where rows go, never which stay.
-PROBE_SHARE = 0.01
-
-_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_FIXED_WIDTH = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampNTZType)
+_CELL = ["_left_slice", "_right_slice"]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("bkmgtp".index(unit or "b"))
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def proven_bytes(table: Sized) -> float:
+    """An upper bound on the size of the rows; infinite if they hold values of unknown length."""
+
+    def words(kind: T.DataType) -> float:
+        if isinstance(kind, T.StructType):
+            return 2 + sum(words(column.dataType) for column in kind)
+        return 1 if isinstance(kind, _FIXED_WIDTH) or table.payload_bytes is not None else math.inf
+
+    if not table.rows:
+        return 0
+    return table.rows * 8 * (words(table.df.schema) - 1) + (table.payload_bytes or 0)
 
 
 def fits_broadcast(table: Sized) -> bool:
-    """Whether the table is proven small. Strings, arrays and binaries have no proven size."""
-    fields = table.df.schema.fields
-    if not all(isinstance(column.dataType, _FIXED_WIDTH) for column in fields):
-        return False
-    return table.rows * 8 * (len(fields) + 1) <= broadcast_limit(table.workspace.spark)
+    return proven_bytes(table) <= broadcast_limit(table.workspace.spark)
 
 
 def join(left: Sized, right: Sized, on: Sequence[str]) -> DataFrame:
@@ -55,7 +67,7 @@ def join(left: Sized, right: Sized, on: Sequence[str]) -> DataFrame:
     if left.rows * right.rows <= _hot_key_rows(left.workspace.spark):
         return left.df.join(right.df, on)
     if not (left.is_scan and right.is_scan):
-        return join(_as_scan(left), _as_scan(right), on)
+        return join(left.as_scan(), right.as_scan(), on)
     return _grid_join(left, right, on, "inner", _plan_grids(on, left, right))
 
 
@@ -71,14 +83,15 @@ def lookup(left: Sized, right: Sized, on: Sequence[str], how: str = "inner") ->
         joined = left.df.join(F.broadcast(right.df), on, how)
     elif left.rows <= _hot_key_rows(left.workspace.spark):
         joined = left.df.join(right.df, on, how)
+    elif not left.is_scan:
+        return lookup(left.save(), right, on, how)
     else:
-        left = _as_scan(left)
         joined = _grid_join(left, right, on, how, _plan_grids(on, left))
     return Sized(joined, left.rows, left.workspace)
 
 
 def lookup_ends(edges: Sized, nodes: Sized, how: str = "inner") -> Sized:
-    """Add the columns of a table keyed by `node` to both ends of edges, as src_* and dst_*."""
+    """Look up both ends of edges in a table keyed by `node`; its columns come as src_* and dst_*."""
     values = [name for name in nodes.df.columns if name != "node"]
     for end in ("src", "dst"):
         at_end = nodes.select(f"node AS {end}", *(f"{name} AS {end}_{name}" for name in values))
@@ -98,12 +111,52 @@ def narrow(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
     return Sized(kept, table.rows, table.workspace, table.is_scan and keys.is_scan)
 
 
+class RepeatedJoin:
+    """Inner joins of changing rows with one fixed table, such as a search makes with its edges.
+
+    If neither side can be broadcast, the fixed one is shuffled and sorted once, with its hot keys
+    split, and cached in that form. A lost executor rebuilds its share from the table's files.
+    """
+
+    def __init__(self, fixed: Sized, on: Sequence[str]):
+        self._fixed = fixed
+        self._on = list(on)
+        self._prepared: tuple[DataFrame, Sized] | None = None
+
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._prepared:
+            self._prepared[0].unpersist()
+
+    def join(self, rows: Sized, unique_keys: bool = False) -> DataFrame:
+        """With `unique_keys` the caller vouches that no key of `rows` is hot."""
+        if not (fits_broadcast(rows) or fits_broadcast(self._fixed)):
+            rows, self._fixed = rows.as_scan(), self._fixed.as_scan()
+        if fits_broadcast(rows) or fits_broadcast(self._fixed):
+            return join(rows, self._fixed, self._on)
+        if not unique_keys and (grids := _plan_grids(self._on, rows, self._fixed)).rows:
+            return _grid_join(rows, self._fixed, self._on, "inner", grids)
+        keys = self._on + _CELL
+        if not self._prepared:
+            grids = _plan_grids(self._on, self._fixed)
+            cells = _into_cells(self._fixed.df, self._on, grids, "_left", "_right")
+            in_order = cells.repartition(_task_count(rows.workspace.spark), *keys).sortWithinPartitions(*keys)
+            self._prepared = in_order.persist(), grids
+            # The planner learns how a cached table is partitioned only once it has been computed.
+            in_order.count()
+        fixed, grids = self._prepared
+        return _into_cells(rows.df, self._on, grids, "_right", "_left").join(fixed.hint("merge"), keys).drop(*_CELL)
+
+
 def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _as_scan(table: Sized) -> Sized:
-    return table if table.is_scan else table.save()
+def _task_count(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def _plan_grids(on: list[str], left: Sized, right: Sized | None = None) -> Sized:
@@ -112,19 +165,20 @@ def _plan_grids(on: list[str], left: Sized, right: Sized | None = None) -> Sized
     Without `right` only the left side is cut, as outer, semi and anti joins require.
     """
     spark = left.workspace.spark
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    task_rows = max(_hot_key_rows(spark), (left.rows + (right.rows if right else 0)) // (4 * tasks))
+    max_cells = 4 * _task_count(spark)
+    task_rows = max(_hot_key_rows(spark), (left.rows + (right.rows if right else 0)) // max_cells)
+    share = min(1.0, PROBE_HITS / _hot_key_rows(spark))
     keys = left.df.selectExpr(*on, "true AS is_left")
     if right:
         keys = keys.union(right.df.selectExpr(*on, "false AS is_left"))
     sizes = aggregate(
-        keys.sample(PROBE_SHARE, seed=0),
+        keys.sample(share, seed=0),
         on,
-        f"greatest(count_if(is_left) / {PROBE_SHARE}D, 1D) AS left_rows",
-        f"greatest(count_if(NOT is_left) / {PROBE_SHARE}D, 1D) AS right_rows",
+        f"greatest(count_if(is_left) / {share}D, 1D) AS left_rows",
+        f"greatest(count_if(NOT is_left) / {share}D, 1D) AS right_rows",
     )
     hot = (
-        sizes.selectExpr("*", f"least(ceil(left_rows * right_rows / {task_rows}), {4 * tasks}) AS cells")
+        sizes.selectExpr("*", f"ceil(least(left_rows * right_rows / {task_rows}, {max_cells})) AS cells")
         .where("cells > 1")
         .orderBy(F.desc("cells"))
         .limit(MAX_GRIDS)
@@ -132,26 +186,31 @@ def _plan_grids(on: list[str], left: Sized, right: Sized | None = None) -> Sized
     # Slices in proportion to the two sides need the fewest copies for a given number of cells.
     right_slices = "least(greatest(round(sqrt(cells * right_rows / left_rows)), 1), cells)" if right else "1"
     grids = hot.selectExpr(
-        *on, f"int(ceil(cells / {right_slices})) AS _left_slices", f"int({right_slices}) AS _right_slices"
+        *(f"{key} AS _hot_{key}" for key in on),
+        f"int(ceil(cells / {right_slices})) AS _left_slices",
+        f"int({right_slices}) AS _right_slices",
     )
     return left.workspace.save(grids)
 
 
 def _grid_join(left: Sized, right: Sized, on: list[str], how: str, grids: Sized) -> DataFrame:
-    """Each row joins one slice of its own side and is copied to every slice of the other side,
-    so two matching rows meet in exactly one cell."""
     if not grids.rows:
         return left.df.join(right.df, on, how)
+    left_cells = _into_cells(left.df, on, grids, "_left", "_right")
+    right_cells = _into_cells(right.df, on, grids, "_right", "_left")
+    return left_cells.join(right_cells, on + _CELL, how).drop(*_CELL)
+
 
-    def into_cells(df: DataFrame, own: str, other: str) -> DataFrame:
-        columns = [f"`{name}`" for name in df.columns]
-        return df.join(F.broadcast(grids.df), on, "left").selectExpr(
-            *columns,
-            f"coalesce(int(pmod(xxhash64({', '.join(columns)}), {own}_slices)), 0) AS {own}_slice",
-            f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
-        )
-
-    cell = ["_left_slice", "_right_slice"]
-    left_cells = into_cells(left.df, "_left", "_right")
-    right_cells = into_cells(right.df, "_right", "_left")
-    return left_cells.join(right_cells, on + cell, how).drop(*cell)
+def _into_cells(df: DataFrame, on: list[str], grids: Sized, own: str, other: str) -> DataFrame:
+    """Put each row into one slice of its own side, and copy it to every slice of the other side.
+
+    Two matching rows so meet in exactly one cell. The slice comes from a hash, which a retried task
+    repeats. A null key can be hot too, as an outer join keeps its rows.
+    """
+    columns = [f"`{name}`" for name in df.columns]
+    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
+    return df.join(F.broadcast(grids.df), is_hot, "left").selectExpr(
+        *columns,
+        f"if({own}_slices > 1, int(pmod(xxhash64({', '.join(columns)}), {own}_slices)), 0) AS {own}_slice",
+        f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
+    )

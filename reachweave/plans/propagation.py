@@ -13,15 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachweave.plans.joins import fits_broadcast, join, narrow
+from reachweave.plans.joins import RepeatedJoin, fits_broadcast, narrow
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 # Up to this many labelled rows a pass costs more to start than to run. If the edges can be
 # broadcast as well, one pass then takes several hops.
-SMALL_STATE_ROWS = 1_000_000
+SMALL_STATE_ROWS = 250_000
 HOPS_PER_SMALL_PASS = 4
 
-# Saved passes are merged into one when there are more of them than this.
+# When there are this many saved passes, the next one rewrites them as one.
 MAX_SAVED_PASSES = 24
 
 
@@ -62,7 +62,7 @@ class Label:
 
     @property
     def changed(self) -> str:
-        return f"{self.growth} > 0" if self.gauge else f"NOT {self.name} <=> _old_{self.name}"
+        return "_growth > 0" if self.gauge else f"NOT {self.name} <=> _old_{self.name}"
 
     def _merge_of(self, value: str) -> str:
         return f"{self.merge}({', '.join([value, *map(str, self.arguments)])})"
@@ -94,84 +94,76 @@ class Propagation:
         self._ids = [*keys, "node"]
         self._columns = self._ids + [label.name for label in labels]
         self._join_on = [key for key in keys if key in edges.df.columns] + ["src"]
-        self._settled = settled.select(*self._columns) if settled else None
+        self._settled = settled.select(*self._columns, "false AS _keep") if settled else None
         self._log: list[Saved] = []
         self._outdated_rows = 0
         self.hops = 0
 
-    def passes(self, seeds: Sized, max_hops_per_pass: int = HOPS_PER_SMALL_PASS) -> Iterator[Saved]:
-        """Run to the fixpoint and yield the rows that each pass changed.
-
-        The metric `growth` adds up how far the gauges rose in the last hop of the pass. A yielded
-        table may be gone once the next one is asked for.
-        """
-        offers, known = seeds.df, self._settled
-        while True:
-            state = self._merge(self._offers_and_known(offers, known))
-            state_rows = max(seeds.rows, known.rows if known else 0)
-            if state_rows <= SMALL_STATE_ROWS and fits_broadcast(self._edges):
-                for _ in range(max_hops_per_pass - 1):
-                    state = self._merge(self._stay_and_send(state))
-                    self.hops += 1
-            changes = self._workspace.save(
-                state.where("_changed OR _touched").drop("_touched"),
-                growth="coalesce(sum(_growth), 0)",
-                senders="count_if(_changed)",
-                replaced="count_if(_known)",
-            )
-            self._log.append(changes)
-            self._outdated_rows += changes.metrics["replaced"]
-            yield changes
-            if not changes.metrics["senders"]:
-                return
-            self._compact()
-            offers, known = self._next_offers(changes.where("_changed", rows=changes.metrics["senders"]))
-            self.hops += 1
+    def passes(self, seeds: Sized, max_hops_per_pass: int = HOPS_PER_SMALL_PASS) -> Iterator[int]:
+        """Run to the fixpoint. After each pass, yield how far its last hop raised all gauges."""
+        hops_per_pass = max_hops_per_pass if fits_broadcast(self._edges) else 1
+        with RepeatedJoin(self._edges, self._join_on) as edges:
+            last = self._run_pass(seeds.df, self._settled, seeds.rows, hops_per_pass)
+            yield last.metrics["growth"]
+            while last.metrics["senders"]:
+                senders = last.where("_changed", rows=last.metrics["senders"])
+                self.hops += 1
+                last = self._next_pass(self._offers(senders, edges), senders, hops_per_pass)
+                yield last.metrics["growth"]
 
     def result(self) -> Sized:
         """The current labels, one row per key and node."""
-        return self._latest(self._log)
-
-    def _latest(self, log: list[Saved]) -> Sized:
-        rows = self._workspace.combine(log).select(*self._columns)
+        rows = self._workspace.combine(self._log).select(*self._columns)
         if not self._outdated_rows:
             return rows
         return rows.aggregate(self._ids, *(label.merged for label in self._labels))
 
-    def _compact(self) -> None:
-        *earlier, last = self._log
-        outdated = self._outdated_rows - last.metrics["replaced"]
-        stored = sum(part.rows for part in earlier)
-        if len(self._log) > MAX_SAVED_PASSES or 3 * outdated > max(stored, SMALL_STATE_ROWS):
-            merged = self._latest(earlier).select("*", "false AS _changed", "0L AS _growth", "false AS _known").save()
-            self._workspace.discard(*earlier)
-            self._log, self._outdated_rows = [merged, last], last.metrics["replaced"]
-
-    def _next_offers(self, senders: Sized) -> tuple[DataFrame, Sized]:
-        """What the senders offer to their neighbours, and the known rows to compare that with."""
-        values = [label.name for label in self._labels]
-        steps = join(senders.select(*self._keys, "node AS src", *values), self._edges, self._join_on)
-        offers = steps.where(self._condition).selectExpr(
+    def _offers(self, senders: Sized, edges: RepeatedJoin) -> DataFrame:
+        sending = senders.select(*self._keys, "node AS src", *(label.name for label in self._labels))
+        steps = edges.join(sending, unique_keys=len(self._join_on) == len(self._ids))
+        return steps.where(self._condition).selectExpr(
             *self._keys, "dst AS node", *(f"{label.sent} AS {label.name}" for label in self._labels)
         )
-        known = self._workspace.combine(self._log).select(*self._columns)
+
+    def _next_pass(self, offers: DataFrame, senders: Sized, hops_per_pass: int) -> Saved:
+        logged = self._workspace.combine(self._log)
+        few_senders = logged.rows > max(SMALL_STATE_ROWS, 10 * senders.rows)
+        rewrite = len(self._log) >= MAX_SAVED_PASSES or (4 * self._outdated_rows > logged.rows and not few_senders)
+        known = logged.select(*self._columns, f"{rewrite} AS _keep")
         if self._settled:
             known = known.union(self._settled)
-        if known.rows > max(SMALL_STATE_ROWS, 20 * senders.rows) and fits_broadcast(senders.select(*self._ids)):
-            # Few senders are left: find their targets first, and leave all other rows unshuffled.
+        if few_senders and not rewrite and fits_broadcast(senders.select(*self._ids)):
+            # Find the few targets first, and leave all other rows unshuffled.
             few = self._workspace.save(aggregate(offers, self._ids, *(label.merged for label in self._labels)))
-            return few.df, narrow(known, few, self._ids)
-        return offers, known
-
-    def _offers_and_known(self, offers: DataFrame, known: Sized | None) -> DataFrame:
-        rows = offers.selectExpr(*self._columns, "true AS _offered")
+            offers, known = few.df, narrow(known, few, self._ids)
+        saved = self._run_pass(offers, known, senders.rows, hops_per_pass)
+        if rewrite:
+            self._workspace.discard(logged)
+            self._log, self._outdated_rows = [saved], 0
+        return saved
+
+    def _run_pass(self, offers: DataFrame, known: Sized | None, senders: int, hops_per_pass: int) -> Saved:
+        rows = offers.selectExpr(*self._columns, "false AS _keep", "true AS _offered", "false AS _known")
         if known:
-            rows = rows.union(known.df.selectExpr(*self._columns, "false AS _offered"))
-        return rows.selectExpr("*", "false AS _touched", "NOT _offered AS _known")
+            rows = rows.union(known.df.selectExpr(*self._columns, "_keep", "false", "true"))
+        state = self._merge(rows)
+        if max(senders, known.rows if known else 0) <= SMALL_STATE_ROWS:
+            for _ in range(hops_per_pass - 1):
+                state = self._merge(self._stay_and_send(state))
+                self.hops += 1
+        saved = self._workspace.save(
+            state.where("_changed OR _keep").drop("_keep"),
+            growth="coalesce(sum(_growth), 0)",
+            senders="count_if(_changed)",
+            replaced="count_if(_known)",
+        )
+        self._log.append(saved)
+        self._outdated_rows += saved.metrics["replaced"]
+        return saved
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key and node. `_changed` is about this hop, `_touched` about earlier hops
-        of the same pass, and `_known` tells that the row was there before the pass."""
+        """One row per key and node. It has `_changed` in this hop, is to be written anyway if `_keep`
+        says so, and was there before this pass if it is `_known`."""
         merged = aggregate(
             rows,
             self._ids,
@@ -179,28 +171,26 @@ class Propagation:
             *(label.before for label in self._labels),
             "min(_offered) AS _first",
             "max(_offered) AS _offered",
-            "max(_touched) AS _touched",
+            "max(_keep) AS _keep",
             "max(_known) AS _known",
         )
-        changed = " OR ".join(["_first", *(label.changed for label in self._labels)])
         growth = " + ".join(["0L", *(label.growth for label in self._labels)])
-        return merged.selectExpr(
-            *self._columns, f"_offered AND ({changed}) AS _changed", f"{growth} AS _growth", "_touched", "_known"
+        changed = " OR ".join(["_first", *(label.changed for label in self._labels)])
+        return merged.selectExpr("*", f"if(_offered, {growth}, 0) AS _growth").selectExpr(
+            *self._columns, f"_offered AND ({changed}) AS _changed", "_growth", "_keep", "_known"
         )
 
     def _stay_and_send(self, state: DataFrame) -> DataFrame:
         """All rows of `state` and the offers of the changed ones, reading `state` only once."""
-        copies = state.selectExpr("*", "explode(if(_changed, array(false, true), array(false))) AS _offered")
-        steps = copies.selectExpr("*", "if(_offered, node, NULL) AS src").join(
-            F.broadcast(self._edges.df), self._join_on, "left"
-        )
-        return steps.where(f"NOT _offered OR (dst IS NOT NULL AND ({self._condition}))").selectExpr(
+        copies = state.selectExpr("*", "explode(if(_changed, array(NULL, node), array(NULL))) AS src")
+        steps = copies.join(F.broadcast(self._edges.df), self._join_on, "left")
+        return steps.where(f"src IS NULL OR (dst IS NOT NULL AND ({self._condition}))").selectExpr(
             *self._keys,
-            "if(_offered, dst, node) AS node",
-            *(f"if(_offered, {label.sent}, {label.name}) AS {label.name}" for label in self._labels),
-            "_offered",
-            "NOT _offered AND (_touched OR _changed) AS _touched",
-            "NOT _offered AND _known AS _known",
+            "coalesce(dst, node) AS node",
+            *(f"if(src IS NULL, {label.name}, {label.sent}) AS {label.name}" for label in self._labels),
+            "src IS NULL AND (_keep OR _changed) AS _keep",
+            "src IS NOT NULL AS _offered",
+            "src IS NULL AND _known AS _known",
         )
 
 

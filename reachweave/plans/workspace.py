@@ -42,6 +42,8 @@ def write_counted(df: DataFrame, path: str, metrics: Mapping[str, str]) -> dict[
 
 def aggregate(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Group by `keys` and evaluate aggregates that are given as SQL."""
+    if not aggregates:
+        return df.select(*keys).distinct()
     return df.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
@@ -50,13 +52,15 @@ class Sized:
     """A DataFrame with a proven upper bound on its number of rows.
 
     The methods are the transformations that keep such a bound. `is_scan` tells that reading the
-    rows again costs a file scan and no shuffle.
+    rows again costs a file scan and no shuffle. `payload_bytes`, where known, bounds the total size
+    of all strings, arrays and binaries.
     """
 
     df: DataFrame
     rows: int
     workspace: Workspace
     is_scan: bool = False
+    payload_bytes: int | None = None
 
     def select(self, *expressions: str) -> Sized:
         """One output row per input row, so generators such as `explode` do not belong here."""
@@ -75,6 +79,9 @@ class Sized:
         """Tighten the bound with another one that is known to hold."""
         return Sized(self.df, min(self.rows, rows), self.workspace, self.is_scan)
 
+    def with_payload(self, payload_bytes: int) -> Sized:
+        return Sized(self.df, self.rows, self.workspace, self.is_scan, payload_bytes)
+
     def union(self, other: Sized) -> Sized:
         both = self.df.unionByName(other.df)
         return Sized(both, self.rows + other.rows, self.workspace, self.is_scan and other.is_scan)
@@ -88,6 +95,10 @@ class Sized:
     def save(self, **metrics: str) -> Saved:
         return self.workspace.save(self.df, **metrics)
 
+    def as_scan(self) -> Sized:
+        """The same rows, saved unless they are cheap to read again."""
+        return self if self.is_scan else self.save()
+
 
 @dataclass(frozen=True)
 class Saved(Sized):
@@ -122,7 +133,7 @@ class Workspace:
         path = self.new_path()
         observed = write_counted(df, path, metrics)
         stored = self.spark.read.schema(df.schema).parquet(path)
-        return Saved(stored, observed["rows"], self, True, (path,), observed)
+        return Saved(stored, observed["rows"], self, is_scan=True, paths=(path,), metrics=observed)
 
     def measure(self, scan: DataFrame) -> Sized:
         """Count a DataFrame that is cheap to read again, without copying it."""
@@ -138,7 +149,7 @@ class Workspace:
             return parts[0]
         paths = tuple(path for part in parts for path in part.paths)
         stored = self.spark.read.schema(parts[-1].df.schema).parquet(*paths)
-        return Saved(stored, sum(part.rows for part in parts), self, True, paths)
+        return Saved(stored, sum(part.rows for part in parts), self, is_scan=True, paths=paths)
 
     def discard(self, *parts: Saved) -> None:
         """Free the space of results that nothing will read again."""

@@ -4,3 +4,35 @@ Every query is a function of `(spark, folder)` that returns a DataFrame. Where p
 the result, that statement stands next to the query as a constant, in DuckDB's dialect. The library
 never runs it; the tests compare each query with it.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "closure_jobs",
+    "edge_lists",
+    "relations",
+    "stored_closures",
+    "reach",
+    "requests",
+    "structure",
+    "streams",
+    "estimates",
+    "learned",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of the modules in `TOPICS`."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }

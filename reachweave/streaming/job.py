@@ -26,6 +26,7 @@ class StreamJob(ABC):
     """
 
     TABLES: ClassVar[Mapping[str, Table]]
+    NEEDS_BEGINNING: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,6 +39,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every `interval`; without one, stop when the waiting input is done."""
+        if self.NEEDS_BEGINNING and not self.store.version:
+            raise FileNotFoundError("the job has no starting links yet; begin it before its first stream")
         if "batch_id" in self.store.notes and not FileSystem(self.spark, self._progress).exists(self._progress):
             raise FileNotFoundError(f"the tables hold batches, but their progress in {self._progress} is gone")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -38,6 +38,7 @@ class OriginReach(StreamJob):
     It takes link events, and keeps the state of every link in `links`.
     """
 
+    NEEDS_BEGINNING = True
     TABLES = {
         "reach": Table("node bigint, hops bigint", keys=["node"], alive="hops IS NOT NULL"),
         "links": Table("src bigint, dst bigint, is_up boolean, last_event_id bigint, changed_at timestamp_ntz", keys=PAIR),
@@ -75,6 +76,7 @@ class OriginReach(StreamJob):
 class RequestAnswers(StreamJob):
     """Answers a stream of requests from stored `pairs`, keeping `answers` and totals per hour in `hours`."""
 
+    NEEDS_BEGINNING = True
     OUTCOMES = {"reachable": "reachable", "unreachable": "NOT reachable", "invalid": "reachable IS NULL"}
     TABLES = {
         "pairs": Table("src bigint, dst bigint, hops bigint"),
