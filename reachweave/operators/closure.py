@@ -85,7 +85,11 @@ def complete_closure(short: ShortLists, edges: Sized, recurrence: Recurrence, by
     if not short.overflowed.rows:
         return Closure(short.pairs, short.longest, recurrence)
     leaving = lookup(edges, short.overflowed, [*by, "src"], "semi").select(*by, "src", "dst", "1L AS hops")
-    inside = grow_pairs(leaving.save(), recurrence, by)
+    marked = lookup(leaving, short.overflowed.select(*by, "src AS dst", "true AS stays"), [*by, "dst"], "left")
+    marked = marked.save(staying="count(stays)")
+    inside = marked.select(*leaving.df.columns)
+    if marked.metrics["staying"]:
+        inside = grow_pairs(inside.save(), recurrence, by)
     onward = unfold(join(inside.rename(dst="via", hops="so_far"), short.lists.rename(src="via"), [*by, "via"]))
     walks = inside.df.union(onward.selectExpr(*by, "src", "dst", "so_far + hops AS hops"))
     shortest = aggregate(walks.where(F.col("hops") <= recurrence.max_hops), [*by, "src", "dst"], "min(hops) AS hops")

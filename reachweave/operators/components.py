@@ -11,9 +11,10 @@ from functools import reduce
 from itertools import count
 
 from reachweave.operators.relations import both_ways, degrees, nodes
+from reachweave.operators.search import spread
 from reachweave.operators.short_lists import ShortLists
 from reachweave.plans.joins import lookup, lookup_ends
-from reachweave.plans.propagation import Label, Propagation, propagate
+from reachweave.plans.propagation import Label, Propagation
 from reachweave.plans.workspace import Saved, Sized
 
 # Random orders of the nodes that one sweep for strong components tries at once.
@@ -113,7 +114,7 @@ def _sweep(inner: Sized, edges: Sized, draws: range) -> Saved:
     orders = range(len(draws))
     ranked = inner.select("node", *(f"{_rank(draws[order], 'node')} AS rank_{order}" for order in orders))
     seeds = ranked.select("false AS backward", "*").union(ranked.select("true AS backward", "*"))
-    best = propagate(seeds, both_ways(edges), [Label(f"rank_{order}") for order in orders], keys=["backward"])
+    best = spread(seeds, both_ways(edges), [Label(f"rank_{order}") for order in orders], keys=["backward"])
     sides = best.aggregate(
         ["node"],
         *(f"min(if(backward, NULL, rank_{order})) AS up_{order}" for order in orders),

@@ -15,10 +15,11 @@ from reachweave.operators.closure import complete_closure
 from reachweave.operators.components import strong_components
 from reachweave.operators.recurrence import Recurrence
 from reachweave.operators.relations import both_ways, compose, reverse_edges
+from reachweave.operators.search import spread
 from reachweave.operators.short_lists import ShortLists, grow_lists
 from reachweave.plans.concurrency import run_together
 from reachweave.plans.joins import join, lookup, lookup_ends
-from reachweave.plans.propagation import Label, propagate
+from reachweave.plans.propagation import Label
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 
@@ -53,7 +54,8 @@ class Condensation:
     def reach(self) -> Sized:
         """Pairs of components where a node of `src` reaches a node of `dst`.
 
-        Overflowed nodes go on by the links of their components rather than by their own edges.
+        Overflowed nodes may form large components, so they go on by the links between components
+        rather than by their own edges. A single one cannot, and spares the work of finding the links.
         """
         links = self.links if self._short.overflowed.rows > 1 else self._edges
         pairs = complete_closure(self._short, links, Recurrence()).pairs
@@ -153,7 +155,7 @@ def dependency_levels(graph: Condensation) -> DataFrame:
     """Every `node` with its `level_no`: the longest chain of links that starts at its component."""
     upward = reverse_edges(graph.acyclic_links)
     bottom = lookup(graph.components, upward.select("dst AS node").distinct(), ["node"], "anti")
-    levels = propagate(bottom.select("node", "0L AS level_no"), upward, [Label("level_no", "max", "level_no + 1")])
+    levels = spread(bottom.select("node", "0L AS level_no"), upward, [Label("level_no", "max", "level_no + length")])
     return _per_member(graph, levels.rename(node="component")).df
 
 

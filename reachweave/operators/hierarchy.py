@@ -28,7 +28,7 @@ def roots(edges: Sized) -> DataFrame:
     beyond = chains.where("ended").select("node AS dst", "ahead", "hops")
     between_forks = lookup(lookup(edges, forks, ["src"], "semi"), beyond, ["dst"])
     shortcuts = between_forks.select("src", "ahead AS dst", "hops + 1 AS length").save()
-    found = nearest(chains.where("is_root"), shortcuts, "length").select("node AS ahead", "target", "hops AS rest")
+    found = nearest(chains.where("is_root"), shortcuts).select("node AS ahead", "target", "hops AS rest")
     return lookup(chains, found, ["ahead"], "left").df.selectExpr("node", "target AS root", "hops + rest AS depth")
 
 

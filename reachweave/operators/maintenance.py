@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reachweave.operators.closure import transitive_closure
 from reachweave.operators.relations import PAIR
-from reachweave.operators.search import HOPS, hops_from_any
+from reachweave.operators.search import HOPS, hops_from_any, spread
 from reachweave.plans.joins import join, lookup, narrow
 from reachweave.plans.propagation import Label, propagate
 from reachweave.plans.workspace import Saved, Sized, aggregate
@@ -84,12 +84,12 @@ def hop_changes(stored: Sized, origins: Sized, edges: Sized, changed: Sized) ->
 
     # Against distances raised by one, an offer wins exactly where it was a shortest way.
     raised = stored.select("node", "hops + 1 AS hops")
-    doubtful = propagate(one_hop_on(changed.where("NOT is_up"), stored), edges, [HOPS], settled=raised)
+    doubtful = spread(one_hop_on(changed.where("NOT is_up"), stored), edges, [HOPS], settled=raised)
     doubtful = doubtful.select("node").save()
     trusted = lookup(stored, doubtful, ["node"], "anti")
     entries = lookup(edges, doubtful.rename(node="dst"), ["dst"], "semi").select(*PAIR)
     entries = entries.union(changed.where("is_up").select(*PAIR)).save()
-    repaired = propagate(one_hop_on(entries, trusted), edges, [HOPS], settled=trusted).save()
+    repaired = spread(one_hop_on(entries, trusted), edges, [HOPS], settled=trusted).save()
     before = lookup(stored, doubtful.union(repaired.select("node")), ["node"], "semi")
     return _differences(before.df, repaired.df, ["node"])
 

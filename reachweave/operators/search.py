@@ -5,34 +5,52 @@ Origins and targets are tables of distinct values of `node`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from reachweave.operators.relations import reverse_edges
+from reachweave.operators.short_lists import shortcuts
 from reachweave.plans.joins import lookup
 from reachweave.plans.propagation import Label, propagate
 from reachweave.plans.workspace import Sized
 
-HOPS = Label("hops", send="hops + 1")
+HOPS = Label("hops", send="hops + length")
+
+
+def spread(
+    seeds: Sized, edges: Sized, labels: Sequence[Label], keys: Sequence[str] = (), settled: Sized | None = None
+) -> Sized:
+    """Propagate labels that depend on nothing of an edge but its `length`.
+
+    Edges without that column have the length 1, and a deep graph of them is crossed by shortcuts.
+    """
+    if "length" in edges.df.columns:
+        return propagate(seeds, edges, labels, keys=keys, settled=settled)
+    by = [key for key in keys if key in edges.df.columns]
+    unit_edges = edges.select(*by, "src", "dst", "1 AS length")
+    return propagate(seeds, unit_edges, labels, keys=keys, settled=settled, find_shortcuts=partial(shortcuts, edges, by))
 
 
 def reach_from(origins: Sized, edges: Sized) -> Sized:
     """Each `origin` with every `node` it reaches and the fewest `hops`; itself only by a cycle."""
     seeds = _first_steps(origins, edges).select("origin", "node", "1L AS hops")
-    return propagate(seeds, edges, [HOPS], keys=["origin"])
+    return spread(seeds, edges, [HOPS], keys=["origin"])
 
 
 def hops_from_any(origins: Sized, edges: Sized) -> Sized:
     """Every `node` that some origin reaches, with the fewest `hops`; origins have 0."""
-    return propagate(origins.select("node", "0L AS hops"), edges, [HOPS])
+    return spread(origins.select("node", "0L AS hops"), edges, [HOPS])
 
 
-def nearest(targets: Sized, edges: Sized, length: str = "1") -> Sized:
+def nearest(targets: Sized, edges: Sized) -> Sized:
     """Every `node` that can get to a target, with the nearest `target` and the `hops` to it.
 
-    Ties go to the smallest id. `length` is SQL for the positive length of an edge. One search runs
-    backwards from all targets at once and keeps a single row per node.
+    Ties go to the smallest id. Edges may have a positive `length`. One search runs backwards from all
+    targets at once and keeps a single row per node.
     """
-    way = Label("way", send=f"struct(way.hops + {length} AS hops, way.target AS target)")
+    way = Label("way", send="struct(way.hops + length AS hops, way.target AS target)")
     seeds = targets.select("node", "struct(0L AS hops, node AS target) AS way")
-    return propagate(seeds, reverse_edges(edges), [way]).select("node", "way.target", "way.hops")
+    return spread(seeds, reverse_edges(edges), [way]).select("node", "way.target", "way.hops")
 
 
 def lowest_cost(origins: Sized, edges: Sized) -> Sized:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from reachweave.operators.recurrence import Recurrence
-from reachweave.plans.joins import fits_broadcast, join, lookup
+from reachweave.plans.joins import fits_broadcast, lookup
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 log = logging.getLogger(__name__)
@@ -70,10 +70,14 @@ def unfold(rows: DataFrame) -> DataFrame:
 
 def grow_lists(edges: Sized, recurrence: Recurrence, by: Sequence[str] = ()) -> ShortLists:
     """Run the rounds on lists until every node is complete, has overflowed or is at the hop limit."""
-    growth = _Growth(edges, recurrence, by)
-    while growth.passes[-1].metrics["open"]:
-        growth.extend()
-    return growth.result()
+    return _Growth(edges, recurrence, by).run().result()
+
+
+def shortcuts(edges: Sized, by: Sequence[str] = ()) -> Sized:
+    """Pairs at a `length` of 8, 16, 32, ... hops, wherever the graph is thin enough for short lists."""
+    passes = edges.workspace.combine(_Growth(edges, Recurrence("doubling"), by).run().passes)
+    far = passes.df.where("open AND depth >= 8")
+    return edges.workspace.save(far.selectExpr(*by, "src", "explode(element_at(levels, -1)) AS dst", "depth AS length"))
 
 
 class _Growth:
@@ -92,7 +96,12 @@ class _Growth:
         neighbours = "if(max(is_hub), NULL, array(collect_list(if(is_hub, NULL, dst)))) AS levels"
         self._save(aggregate(marked.df, self._source, neighbours), depth=1)
 
-    def extend(self) -> None:
+    def run(self) -> _Growth:
+        while self.passes[-1].metrics["open"]:
+            self._extend()
+        return self
+
+    def _extend(self) -> None:
         last, depths = self.passes[-1], list(self._bytes_within)
         stride = self._recurrence.strides(depths, lambda depth: fits_broadcast(self._step(depth)))[-1]
         open_lists = last.df.where("open")
@@ -100,8 +109,9 @@ class _Growth:
             ends, end_count = "flatten(levels)", last.metrics["open_pairs"]
         else:
             ends, end_count = "element_at(levels, -1)", last.metrics["frontier"]
-        frontier = Sized(open_lists.selectExpr(*self._source, f"explode({ends}) AS via"), end_count, self._workspace, True)
-        matched = join(frontier, self._step(stride), [*self._by, "via"])
+        to_extend = open_lists.selectExpr(*self._source, f"explode({ends}) AS via")
+        frontier = Sized(to_extend, end_count, self._workspace, is_scan=True)
+        matched = lookup(frontier, self._step(stride), [*self._by, "via"]).df
         rows = matched.selectExpr(*self._source, "levels", "NULL AS own").union(
             open_lists.selectExpr(*self._source, "NULL", "levels")
         )

@@ -6,11 +6,18 @@ false for a dropped one. Of the changes of one link, the last by time and then b
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from reachweave.operators.questions import answer_requests
+from reachweave.operators.relations import PAIR
 from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Sized, aggregate
 
+# A pair with more requests than this is worth searches of its own.
+POPULAR_REQUESTS = 50
+
 _DECIDING = "max(struct(event_time, event_id, is_up))"
 
 
@@ -22,7 +29,7 @@ def link_changes(events: DataFrame) -> DataFrame:
 
 def latest_state(changes: DataFrame) -> DataFrame:
     """Per link whether it `is_up`, and the `last_event_id` and `changed_at` that decide it."""
-    return aggregate(changes, ["src", "dst"], f"{_DECIDING} AS last").selectExpr(
+    return aggregate(changes, PAIR, f"{_DECIDING} AS last").selectExpr(
         "src", "dst", "last.is_up", "last.event_id AS last_event_id", "last.event_time AS changed_at"
     )
 
@@ -50,16 +57,36 @@ def link_lifetimes(start: DataFrame, changes: DataFrame) -> DataFrame:
     )
     unchanged = aggregate(
         start.selectExpr("src", "dst", "NULL AS event_time").union(changes.select("src", "dst", "event_time")),
-        ["src", "dst"],
+        PAIR,
         "max(event_time IS NULL) AS at_start",
         "min(event_time) AS up_until",
     )
     return logged.union(unchanged.where("at_start").selectExpr("src", "dst", "NULL AS up_from", "up_until"))
 
 
-def alive_at(moment: str) -> str:
-    """SQL that tells whether a row of `link_lifetimes` covers the moment in the given column."""
-    return f"coalesce(up_from <= {moment}, true) AND coalesce({moment} < up_until, true)"
+def answer_as_of(requests: Sized, lifetimes: Sized) -> Sized:
+    """Add `reachable` to requests with both ends, each by the links that existed at its `asked_at`.
+
+    Every moment needs a search of its own. Pairs that are asked about again and again are first
+    settled as far as possible by two searches that hold at all times: what the lasting links join is
+    always reachable, and what all links together do not join never is.
+    """
+    columns = requests.df.columns
+    popular = requests.aggregate(PAIR, f"count(1) > {POPULAR_REQUESTS} AS popular").where("popular")
+    marked = lookup(requests, popular.at_most(requests.rows // POPULAR_REQUESTS), PAIR, "left")
+    marked = marked.save(popular="count(popular)")
+    undecided, decided = marked.where("popular IS NULL").select(*columns), []
+    if marked.metrics["popular"]:
+        repeated = marked.where("popular", rows=marked.metrics["popular"]).select(*columns)
+        lasting = lifetimes.where("up_from IS NULL AND up_until IS NULL").select(*PAIR)
+        at_worst = answer_requests(repeated, lasting).save()
+        ever = lifetimes.select(*PAIR).distinct().save()
+        at_best = answer_requests(at_worst.where("NOT reachable").select(*columns), ever).save()
+        decided = [at_worst.where("reachable"), at_best.where("NOT reachable")]
+        undecided = undecided.union(at_best.where("reachable").select(*columns)).at_most(requests.rows)
+    existed = "coalesce(up_from <= asked_at, true) AND coalesce(asked_at < up_until, true)"
+    answers = answer_requests(undecided, lifetimes, context=["asked_at"], usable=existed)
+    return reduce(Sized.union, decided, answers).select(*columns, "reachable")
 
 
 def unbroken_runs(pairs: Sized, snapshots: DataFrame, snapshot: str) -> DataFrame:

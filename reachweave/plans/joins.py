@@ -29,6 +29,12 @@ PROBE_HITS = 1_000
 # The heaviest keys get a grid; all others, however many, are joined as they are.
 MAX_GRIDS = 10_000
 
+# Spark reads about this many rows of a small table in one task, however many cores are idle.
+ROWS_PER_SMALL_FILE = 50_000
+
+# Against more broadcast rows than this, one row can have enough matches to hold up its task.
+HARMLESS_FAN_OUT = 500
+
 _FIXED_WIDTH = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampNTZType)
 _CELL = ["_left_slice", "_right_slice"]
 
@@ -61,9 +67,9 @@ def join(left: Sized, right: Sized, on: Sequence[str]) -> DataFrame:
     """Inner join on columns of the same name; a key may be frequent on either side or both."""
     on = list(on)
     if fits_broadcast(left) and (left.rows < right.rows or not fits_broadcast(right)):
-        return F.broadcast(left.df).join(right.df, on)
+        return F.broadcast(left.df).join(_spread(right, left), on)
     if fits_broadcast(right):
-        return left.df.join(F.broadcast(right.df), on)
+        return _spread(left, right).join(F.broadcast(right.df), on)
     if left.rows * right.rows <= _hot_key_rows(left.workspace.spark):
         return left.df.join(right.df, on)
     if not (left.is_scan and right.is_scan):
@@ -119,7 +125,7 @@ class RepeatedJoin:
     """
 
     def __init__(self, fixed: Sized, on: Sequence[str]):
-        self._fixed = fixed
+        self.fixed = fixed
         self._on = list(on)
         self._prepared: tuple[DataFrame, Sized] | None = None
 
@@ -127,27 +133,47 @@ class RepeatedJoin:
         return self
 
     def __exit__(self, *_) -> None:
+        self._release()
+
+    def extend(self, more: Sized) -> None:
+        """Add rows to the fixed table."""
+        self._release()
+        self.fixed = self.fixed.union(more)
+
+    def join(self, rows: Sized, unique_keys: bool = False) -> DataFrame:
+        """With `unique_keys` the caller vouches that `rows` has no key twice."""
+        if not (fits_broadcast(rows) or fits_broadcast(self.fixed)):
+            rows, self.fixed = rows.as_scan(), self.fixed.as_scan()
+        if fits_broadcast(rows) or fits_broadcast(self.fixed):
+            return lookup(self.fixed, rows, self._on).df if unique_keys else join(rows, self.fixed, self._on)
+        if not unique_keys and (grids := _plan_grids(self._on, rows, self.fixed)).rows:
+            return _grid_join(rows, self.fixed, self._on, "inner", grids)
+        fixed, grids = self._prepared or self._prepare()
+        cells = _into_cells(rows.df, self._on, grids, "_right", "_left")
+        return cells.join(fixed.hint("merge"), self._on + _CELL).drop(*_CELL)
+
+    def _prepare(self) -> tuple[DataFrame, Sized]:
+        keys, grids = self._on + _CELL, _plan_grids(self._on, self.fixed)
+        cells = _into_cells(self.fixed.df, self._on, grids, "_left", "_right")
+        in_order = cells.repartition(_task_count(self.fixed.workspace.spark), *keys).sortWithinPartitions(*keys)
+        self._prepared = in_order.persist(), grids
+        # The planner learns how a cached table is partitioned only once it has been computed.
+        in_order.count()
+        return self._prepared
+
+    def _release(self) -> None:
         if self._prepared:
             self._prepared[0].unpersist()
+            self._prepared = None
 
-    def join(self, rows: Sized, unique_keys: bool = False) -> DataFrame:
-        """With `unique_keys` the caller vouches that no key of `rows` is hot."""
-        if not (fits_broadcast(rows) or fits_broadcast(self._fixed)):
-            rows, self._fixed = rows.as_scan(), self._fixed.as_scan()
-        if fits_broadcast(rows) or fits_broadcast(self._fixed):
-            return join(rows, self._fixed, self._on)
-        if not unique_keys and (grids := _plan_grids(self._on, rows, self._fixed)).rows:
-            return _grid_join(rows, self._fixed, self._on, "inner", grids)
-        keys = self._on + _CELL
-        if not self._prepared:
-            grids = _plan_grids(self._on, self._fixed)
-            cells = _into_cells(self._fixed.df, self._on, grids, "_left", "_right")
-            in_order = cells.repartition(_task_count(rows.workspace.spark), *keys).sortWithinPartitions(*keys)
-            self._prepared = in_order.persist(), grids
-            # The planner learns how a cached table is partitioned only once it has been computed.
-            in_order.count()
-        fixed, grids = self._prepared
-        return _into_cells(rows.df, self._on, grids, "_right", "_left").join(fixed.hint("merge"), keys).drop(*_CELL)
+
+def _spread(streamed: Sized, broadcast: Sized) -> DataFrame:
+    """Deal a small input out to all cores if its matches could be many."""
+    cores = streamed.workspace.spark.sparkContext.defaultParallelism
+    may_multiply = broadcast.rows > HARMLESS_FAN_OUT and streamed.rows > 1
+    if may_multiply and 2 * streamed.rows < cores * ROWS_PER_SMALL_FILE:
+        return streamed.df.repartition(cores, *streamed.df.columns)
+    return streamed.df
 
 
 def _hot_key_rows(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ that it changed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,9 @@ HOPS_PER_SMALL_PASS = 4
 # When there are this many saved passes, the next one rewrites them as one.
 MAX_SAVED_PASSES = 24
 
+# A run that is still going after this many hops has cost more than finding shortcuts will.
+HOPS_BEFORE_SHORTCUTS = 28
+
 
 @dataclass(frozen=True)
 class Label:
@@ -87,30 +90,36 @@ class Propagation:
         settled: Sized | None = None,
     ):
         self._workspace = edges.workspace
-        self._edges = edges
         self._labels = labels
         self._keys = list(keys)
         self._condition = condition
         self._ids = [*keys, "node"]
         self._columns = self._ids + [label.name for label in labels]
         self._join_on = [key for key in keys if key in edges.df.columns] + ["src"]
+        self.edges = RepeatedJoin(edges, self._join_on)
         self._settled = settled.select(*self._columns, "false AS _keep") if settled else None
         self._log: list[Saved] = []
         self._outdated_rows = 0
         self.hops = 0
 
-    def passes(self, seeds: Sized, max_hops_per_pass: int = HOPS_PER_SMALL_PASS) -> Iterator[int]:
+    def passes(self, seeds: Sized, hops_per_pass: int = HOPS_PER_SMALL_PASS) -> Iterator[int]:
         """Run to the fixpoint. After each pass, yield how far its last hop raised all gauges."""
-        hops_per_pass = max_hops_per_pass if fits_broadcast(self._edges) else 1
-        with RepeatedJoin(self._edges, self._join_on) as edges:
-            last = self._run_pass(seeds.df, self._settled, seeds.rows, hops_per_pass)
+        with self.edges:
+            known = self._settled
+            if known and known.rows > SMALL_STATE_ROWS:
+                known = narrow(known, seeds, self._ids)
+            last = self._run_pass(seeds.df, known, seeds.rows, hops_per_pass)
             yield last.metrics["growth"]
-            while last.metrics["senders"]:
+            while not self.finished:
                 senders = last.where("_changed", rows=last.metrics["senders"])
                 self.hops += 1
-                last = self._next_pass(self._offers(senders, edges), senders, hops_per_pass)
+                last = self._next_pass(senders, hops_per_pass)
                 yield last.metrics["growth"]
 
+    @property
+    def finished(self) -> bool:
+        return not self._log[-1].metrics["senders"]
+
     def result(self) -> Sized:
         """The current labels, one row per key and node."""
         rows = self._workspace.combine(self._log).select(*self._columns)
@@ -118,16 +127,17 @@ class Propagation:
             return rows
         return rows.aggregate(self._ids, *(label.merged for label in self._labels))
 
-    def _offers(self, senders: Sized, edges: RepeatedJoin) -> DataFrame:
+    def _offers(self, senders: Sized) -> DataFrame:
         sending = senders.select(*self._keys, "node AS src", *(label.name for label in self._labels))
-        steps = edges.join(sending, unique_keys=len(self._join_on) == len(self._ids))
+        steps = self.edges.join(sending, unique_keys=len(self._join_on) == len(self._ids))
         return steps.where(self._condition).selectExpr(
             *self._keys, "dst AS node", *(f"{label.sent} AS {label.name}" for label in self._labels)
         )
 
-    def _next_pass(self, offers: DataFrame, senders: Sized, hops_per_pass: int) -> Saved:
-        logged = self._workspace.combine(self._log)
-        few_senders = logged.rows > max(SMALL_STATE_ROWS, 10 * senders.rows)
+    def _next_pass(self, senders: Sized, hops_per_pass: int) -> Saved:
+        offers, logged = self._offers(senders), self._workspace.combine(self._log)
+        known_rows = logged.rows + (self._settled.rows if self._settled else 0)
+        few_senders = known_rows > max(SMALL_STATE_ROWS, 10 * senders.rows)
         rewrite = len(self._log) >= MAX_SAVED_PASSES or (4 * self._outdated_rows > logged.rows and not few_senders)
         known = logged.select(*self._columns, f"{rewrite} AS _keep")
         if self._settled:
@@ -147,7 +157,7 @@ class Propagation:
         if known:
             rows = rows.union(known.df.selectExpr(*self._columns, "_keep", "false", "true"))
         state = self._merge(rows)
-        if max(senders, known.rows if known else 0) <= SMALL_STATE_ROWS:
+        if max(senders, known.rows if known else 0) <= SMALL_STATE_ROWS and fits_broadcast(self.edges.fixed):
             for _ in range(hops_per_pass - 1):
                 state = self._merge(self._stay_and_send(state))
                 self.hops += 1
@@ -183,7 +193,7 @@ class Propagation:
     def _stay_and_send(self, state: DataFrame) -> DataFrame:
         """All rows of `state` and the offers of the changed ones, reading `state` only once."""
         copies = state.selectExpr("*", "explode(if(_changed, array(NULL, node), array(NULL))) AS src")
-        steps = copies.join(F.broadcast(self._edges.df), self._join_on, "left")
+        steps = copies.join(F.broadcast(self.edges.fixed.df), self._join_on, "left")
         return steps.where(f"src IS NULL OR (dst IS NOT NULL AND ({self._condition}))").selectExpr(
             *self._keys,
             "coalesce(dst, node) AS node",
@@ -202,9 +212,16 @@ def propagate(
     keys: Sequence[str] = (),
     condition: str = "true",
     settled: Sized | None = None,
+    find_shortcuts: Callable[[], Sized] | None = None,
 ) -> Sized:
-    """The final labels of the seeds and of every node they reach; see `Propagation`."""
+    """The final labels of the seeds and of every node they reach; see `Propagation`.
+
+    `find_shortcuts` is called once if the graph turns out to be deep. It returns further edges, each
+    of which delivers what some walk would.
+    """
     run = Propagation(edges, labels, keys, condition, settled)
     for _ in run.passes(seeds):
-        continue
+        if find_shortcuts and run.hops >= HOPS_BEFORE_SHORTCUTS and not run.finished:
+            run.edges.extend(find_shortcuts())
+            find_shortcuts = None
     return run.result()

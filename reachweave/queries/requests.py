@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachweave.jobs.indexes import load_index, store_index
 from reachweave.operators.hub_index import HubIndex, ask_index
 from reachweave.operators.questions import answer_requests, shortest_walks
-from reachweave.operators.timeline import alive_at, link_changes, link_lifetimes
+from reachweave.operators.timeline import answer_as_of, link_changes, link_lifetimes
 from reachweave.plans.joins import lookup
 from reachweave.queries.definitions import CHANGED_NETWORK, PEER_CLOSURE
 from reachweave.sources.network import Network
@@ -36,9 +36,8 @@ def reach_request_routes(spark: SparkSession, folder: str) -> DataFrame:
 def reach_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each request against the network as it stood at the moment of asking."""
     network = Network(spark, folder)
-    lifetimes = network.workspace.save(link_lifetimes(network.latest_crawl(), link_changes(network.table("link_events"))))
-    requests = network.complete_requests("max_hops", "asked_at")
-    answers = answer_requests(requests, lifetimes, context=["asked_at"], usable=alive_at("asked_at"))
+    lifetimes = link_lifetimes(network.latest_crawl(), link_changes(network.table("link_events")))
+    answers = answer_as_of(network.complete_requests("max_hops", "asked_at"), network.workspace.save(lifetimes))
     return answers.df.select("request_id", "reachable")
 
 
