@@ -100,7 +100,8 @@ def close_table(
 def report_run(closure: Closure, graph: EdgeList | None = None) -> Report:
     """Gather the figures of a run and log them, as a warning if the round limit ended it."""
     lines = (graph.all_lines, graph.data_lines) if graph else ()
-    report = Report(closure.recurrence.method, closure.total_pairs, closure.rounds, closure.converged, closure.trace, *lines)
+    method = closure.recurrence.method
+    report = Report(method, closure.total_pairs, closure.rounds, closure.converged, closure.trace, *lines)
     log.log(logging.INFO if report.converged else logging.WARNING, "%s", report)
     return report
 

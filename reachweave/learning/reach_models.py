@@ -94,7 +94,7 @@ def predict_reach_sizes(edges: Sized) -> ReachSizes:
         constant_error=f"avg(if(held_out, abs({constant or 0} - ln(reaches)), NULL))",
     )
     result = ReachSizes(predictions.df, predictions.metrics["error"], predictions.metrics["constant_error"])
-    log.info("reach size: held-out error is %s, against %s for a constant", result.held_out_error, result.constant_error)
+    log.info("reach size: held-out error %s, against %s for a constant", result.held_out_error, result.constant_error)
     return result
 
 

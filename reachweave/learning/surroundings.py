@@ -41,7 +41,8 @@ def two_hop_sketches(edges: Sized, wanted: Sized) -> Sized:
         steps = steps.union(wanted.select(f"{backward} AS backward", "node", "node AS dst"))
     two_hops = lookup(steps, one_hop.rename(src="dst"), ["backward", "dst"], "left").aggregate(
         ["backward", "node"],
-        f"theta_union(theta_sketch_agg(node, {SKETCH_BITS}), theta_union_agg(beyond, {SKETCH_BITS}), {SKETCH_BITS}) AS sketch",
+        f"theta_union(theta_sketch_agg(node, {SKETCH_BITS}), theta_union_agg(beyond, {SKETCH_BITS}), {SKETCH_BITS})"
+        " AS sketch",
     )
     return two_hops.aggregate(
         ["node"], "max(if(backward, NULL, sketch)) AS ahead", "max(if(backward, sketch, NULL)) AS behind"

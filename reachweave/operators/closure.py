@@ -63,7 +63,12 @@ class Closure:
 
 
 def transitive_closure(
-    edges: Sized, method: str = "delta", max_rounds: int | None = None, *, by: Sequence[str] = (), fuse_rounds: bool = True
+    edges: Sized,
+    method: str = "delta",
+    max_rounds: int | None = None,
+    *,
+    by: Sequence[str] = (),
+    fuse_rounds: bool = True,
 ) -> Closure:
     """Close distinct edges under composition. (v, v) is a pair only if v lies on a cycle.
 

@@ -32,7 +32,8 @@ def cut_off_counts(origins: Sized, edges: Sized) -> DataFrame:
     side_entries = aggregate(
         in_reach.df.where("shared_gates < all_gates"), ["dst", "all_gates"], "min(shared_gates) AS first_place"
     )
-    first = workspace.save(side_entries.selectExpr("explode(sequence(first_place, all_gates - 1)) AS place", "dst AS node"))
+    places = side_entries.selectExpr("explode(sequence(first_place, all_gates - 1)) AS place", "dst AS node")
+    first = workspace.save(places)
     bypassed = propagate(first, in_reach, keys=["place"], condition="place < shared_gates")
 
     gates = routes.df.selectExpr("node", "posexplode(gates) AS (place, gate)")

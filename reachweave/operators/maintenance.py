@@ -35,7 +35,8 @@ def extend_closure(stored: Sized, added: Sized) -> DataFrame:
     settled = stored.select("src AS source", "dst AS node", "since")
     if stored.rows:
         settled = lookup(settled, seeds.select("source").distinct(), ["source"], "semi").save()
-    improved = propagate(seeds, edges, [Label("since", send="greatest(since, opened)")], keys=["source"], settled=settled)
+    since = Label("since", send="greatest(since, opened)")
+    improved = propagate(seeds, edges, [since], keys=["source"], settled=settled)
 
     marked = lookup(improved.rename(source="src", node="dst"), edges, PAIR, "left")
     return marked.df.selectExpr(*PAIR, "since", "opened IS NOT NULL AS is_link")

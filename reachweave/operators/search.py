@@ -28,7 +28,8 @@ def spread(
         return propagate(seeds, edges, labels, keys=keys, settled=settled)
     by = [key for key in keys if key in edges.df.columns]
     unit_edges = edges.select(*by, "src", "dst", "1 AS length")
-    return propagate(seeds, unit_edges, labels, keys=keys, settled=settled, find_shortcuts=partial(shortcuts, edges, by))
+    find_shortcuts = partial(shortcuts, edges, by)
+    return propagate(seeds, unit_edges, labels, keys=keys, settled=settled, find_shortcuts=find_shortcuts)
 
 
 def reach_from(origins: Sized, edges: Sized) -> Sized:

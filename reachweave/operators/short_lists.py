@@ -135,10 +135,11 @@ class _Growth:
         )
 
     def _save(self, lists: DataFrame, depth: int) -> None:
+        goes_on = depth < self._recurrence.max_hops
         measured = lists.selectExpr(
             "*",
             "size(flatten(levels)) AS size",
-            f"if(size(levels) = {depth} AND {depth < self._recurrence.max_hops}, size(element_at(levels, -1)), 0) AS ends",
+            f"if({goes_on} AND size(levels) = {depth}, size(element_at(levels, -1)), 0) AS ends",
         )
         fits = f"levels IS NOT NULL AND size <= {MAX_LIST} AND bigint(size) * ends <= {MAX_EXPECTED_MATCHES}"
         bounded = measured.selectExpr(

@@ -15,6 +15,8 @@ from reachweave.operators.relations import PAIR
 from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Sized, aggregate
 
+LINK_STATE_SCHEMA = "src bigint, dst bigint, is_up boolean, last_event_id bigint, changed_at timestamp_ntz"
+
 # A pair with more requests than this is worth searches of its own.
 POPULAR_REQUESTS = 50
 
@@ -95,7 +97,8 @@ def unbroken_runs(pairs: Sized, snapshots: DataFrame, snapshot: str) -> DataFram
     `pairs` has a row for each snapshot in which a pair holds. `snapshots` names all snapshots,
     also those without pairs; their numbers may have gaps. Both windows hold one row per snapshot.
     """
-    numbered = snapshots.select(snapshot).distinct().selectExpr("*", f"row_number() OVER (ORDER BY {snapshot}) AS place")
+    numbers = snapshots.select(snapshot).distinct()
+    numbered = numbers.selectExpr("*", f"row_number() OVER (ORDER BY {snapshot}) AS place")
     placed = lookup(pairs.select(snapshot, "src", "dst"), pairs.workspace.save(numbered), [snapshot]).df
     runs = placed.selectExpr("*", "place - row_number() OVER (PARTITION BY src, dst ORDER BY place) AS run")
     return aggregate(runs, ["src", "dst", "run"], f"min({snapshot}) AS first", f"max({snapshot}) AS last").drop("run")

@@ -89,7 +89,8 @@ def closure_job_doubling(spark: SparkSession, folder: str) -> DataFrame:
     return _close_files(spark, folder, "edge_lines", method="doubling").pairs
 
 
-CLOSURE_JOB_DOUBLING_SQL = f"{_closure_of_lines('edge_lines')} SELECT src, dst, {DOUBLING_ROUND} AS found_round FROM pairs"
+CLOSURE_JOB_DOUBLING_SQL = f"""{_closure_of_lines('edge_lines')}
+SELECT src, dst, {DOUBLING_ROUND} AS found_round FROM pairs"""
 
 
 def closure_job_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +104,8 @@ depth AS (SELECT coalesce(max(hops), 1) AS hops FROM pairs),
 linear AS (SELECT unnest(generate_series(1, least(hops, 99))) AS round_no FROM depth),
 doubling AS (SELECT unnest(generate_series(1, {DOUBLING_ROUND} + 1)) AS round_no FROM depth),
 with_edges AS (SELECT p.hops, count(*) AS n FROM pairs p JOIN edges e ON p.dst = e.src GROUP BY ALL),
-with_pairs AS (SELECT greatest(a.hops, b.hops) AS hops, count(*) AS n FROM pairs a JOIN pairs b ON a.dst = b.src GROUP BY ALL)
+with_pairs AS (
+    SELECT greatest(a.hops, b.hops) AS hops, count(*) AS n FROM pairs a JOIN pairs b ON a.dst = b.src GROUP BY ALL)
 SELECT method, (SELECT count(*) FROM pairs WHERE hops <= 100) AS total_pairs, (SELECT count(*) FROM linear) AS rounds,
        (SELECT coalesce(sum(n), 0)::BIGINT FROM linear JOIN with_edges w ON w.hops <= round_no
         WHERE method = 'single_step' OR w.hops = round_no) AS matches,
@@ -143,7 +145,8 @@ def closure_job_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLOSURE_JOB_PER_FILE_SQL = f"""WITH RECURSIVE {data_lines_of('crawl_lines')},
-failed AS (SELECT file_name, min(line_no) AS first_bad_line FROM data_lines WHERE src IS NULL OR dst IS NULL GROUP BY ALL),
+failed AS (
+    SELECT file_name, min(line_no) AS first_bad_line FROM data_lines WHERE src IS NULL OR dst IS NULL GROUP BY ALL),
 edges AS (SELECT DISTINCT file_name, src, dst FROM data_lines ANTI JOIN failed USING (file_name)),
 {shortest_walks(graph='file_name')}
 SELECT file_name, 'ok' AS status, NULL::BIGINT AS first_bad_line,
@@ -156,7 +159,8 @@ UNION ALL SELECT file_name, 'failed', first_bad_line, NULL, NULL FROM failed"""
 def closure_job_from_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the full closure of all links that any crawl has seen."""
     network = Network(spark, folder)
-    return close_table(network.table("peer_links"), "src", "dst", network.workspace.new_path()).pairs.select("src", "dst")
+    outcome = close_table(network.table("peer_links"), "src", "dst", network.workspace.new_path())
+    return outcome.pairs.select("src", "dst")
 
 
 CLOSURE_JOB_FROM_TABLE_SQL = f"{PEER_CLOSURE} SELECT src, dst FROM pairs"
@@ -176,7 +180,8 @@ SELECT src, dst, {DOUBLING_ROUND} AS found_round, CASE WHEN hops <= 8 THEN 1 ELS
 
 def closure_doubling_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Show round by round how path doubling converges on the deep relay graph."""
-    return report_table(spark, transitive_closure(Network(spark, folder).edges("relay_links"), "doubling").trace, _TRACE)
+    closure = transitive_closure(Network(spark, folder).edges("relay_links"), "doubling")
+    return report_table(spark, closure.trace, _TRACE)
 
 
 CLOSURE_DOUBLING_TRACE_SQL = f"{RELAY_CLOSURE}, {_trace_of(DOUBLING_ROUND)} SELECT * FROM trace"

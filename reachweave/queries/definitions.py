@@ -49,7 +49,8 @@ changes AS (
     SELECT DISTINCT *, change_kind = 'add' AS is_up FROM link_events
     WHERE src IS NOT NULL AND dst IS NOT NULL AND change_kind IN ('add', 'drop')),
 deciding AS (
-    SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) = 1)"""
+    SELECT * FROM changes
+    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_time DESC, event_id DESC) = 1)"""
 
 CHANGED_NETWORK = f"""{CHANGES},
 start_edges AS (

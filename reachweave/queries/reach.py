@@ -62,7 +62,8 @@ def time_ordered_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Trace how early something from each origin could have spread, using links as they were seen."""
     network = Network(spark, folder)
     timed = network.table("peer_links").where("seen_at IS NOT NULL")
-    return search.earliest_arrival(network.listed("origin"), distinct_edges(network.workspace, timed, keep=["seen_at"])).df
+    sightings = distinct_edges(network.workspace, timed, keep=["seen_at"])
+    return search.earliest_arrival(network.listed("origin"), sightings).df
 
 
 TIME_ORDERED_REACH_SQL = f"""WITH RECURSIVE {ORIGINS},
@@ -126,7 +127,9 @@ def reachable_files(spark: SparkSession, folder: str) -> DataFrame:
     peers = network.peers().select("node", "coalesce(shared_files, 0) AS own_files")
     values = lookup(graph.members, peers, ["node"], "left").select("node", "1L AS nodes", "own_files AS files")
     return lookup(peers, condensation.reach_totals(graph, values), ["node"], "left").df.selectExpr(
-        "node AS peer_id", "coalesce(nodes - on_cycle, 0) AS other_nodes", "coalesce(files - on_cycle * own_files, 0) AS files"
+        "node AS peer_id",
+        "coalesce(nodes - on_cycle, 0) AS other_nodes",
+        "coalesce(files - on_cycle * own_files, 0) AS files",
     )
 
 

@@ -16,7 +16,9 @@ LINK_TABLES = ("peer_links", "relay_links", "backbone_links")
 def relation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size up each link table: rows, complete pairs, distinct pairs, self-loops and nodes."""
     network = Network(spark, folder)
-    profiles = [relations.profile(network.table(name)).selectExpr(f"'{name}' AS table_name", "*") for name in LINK_TABLES]
+    profiles = [
+        relations.profile(network.table(name)).selectExpr(f"'{name}' AS table_name", "*") for name in LINK_TABLES
+    ]
     return reduce(DataFrame.unionByName, profiles)
 
 
@@ -54,7 +56,7 @@ def compose_small_relation(spark: SparkSession, folder: str) -> DataFrame:
     """Extend every sighting by one backbone link, keeping all repeats and shuffling nothing."""
     network = Network(spark, folder)
     sightings, backbone = (
-        network.workspace.measure(network.table(name)).where(relations.IS_PAIR) for name in ("peer_links", "backbone_links")
+        network.workspace.measure(relations.as_pairs(network.table(name))) for name in ("peer_links", "backbone_links")
     )
     return relations.compose(sightings, backbone)
 
@@ -87,7 +89,8 @@ GROUP BY a.src, b.dst"""
 
 def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Give each node's degrees and the two-edge walks through it, to find the hubs."""
-    return relations.degrees(Network(spark, folder).edges()).df.selectExpr("*", "out_degree * in_degree AS walks_through")
+    degrees = relations.degrees(Network(spark, folder).edges())
+    return degrees.df.selectExpr("*", "out_degree * in_degree AS walks_through")
 
 
 NODE_DEGREES_SQL = f"""{PEER_EDGES}

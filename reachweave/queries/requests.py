@@ -20,7 +20,7 @@ def reach_request_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REACH_REQUEST_ANSWERS_SQL = f"""{PEER_CLOSURE}
-SELECT DISTINCT request_id, CASE WHEN r.src IS NOT NULL AND r.dst IS NOT NULL THEN hops IS NOT NULL END AS reachable, hops
+SELECT DISTINCT request_id, if(r.src IS NULL OR r.dst IS NULL, NULL, hops IS NOT NULL) AS reachable, hops
 FROM reach_requests r LEFT JOIN pairs p ON p.src = r.src AND p.dst = r.dst AND hops <= coalesce(max_hops, 2147483647)"""
 
 
@@ -55,7 +55,8 @@ visits(request_id, node, moved, hops) USING KEY (request_id, node, moved) AS (
     GROUP BY v.request_id, h.src, h.dst, v.hops HAVING arg_max(h.is_up, (h.event_time, h.event_id)))
 SELECT request_id, EXISTS (
     SELECT 1 FROM visits v
-    WHERE v.request_id = r.request_id AND node = r.dst AND moved AND hops <= coalesce(max_hops, 2147483647)) AS reachable
+    WHERE v.request_id = r.request_id AND node = r.dst AND moved AND hops <= coalesce(max_hops, 2147483647)
+) AS reachable
 FROM requests r"""
 
 

@@ -26,7 +26,8 @@ def closure_insert_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 CLOSURE_INSERT_EDGES_SQL = f"""{PEER_EDGES}, {CHANGES},
 dated AS (
-    SELECT src, dst, DATE '-infinity' AS day FROM edges UNION SELECT src, dst, logged_at::DATE FROM changes WHERE is_up),
+    SELECT src, dst, DATE '-infinity' AS day FROM edges
+    UNION SELECT src, dst, logged_at::DATE FROM changes WHERE is_up),
 walks AS (
     SELECT * FROM dated UNION SELECT w.src, e.dst, greatest(w.day, e.day) FROM walks w JOIN dated e ON w.dst = e.src)
 SELECT src, dst, nullif(min(day), DATE '-infinity') AS added_on FROM walks GROUP BY src, dst"""
@@ -69,7 +70,7 @@ def closure_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLOSURE_HISTORY_SQL = f"""{_CRAWL_CLOSURES},
-crawls AS (SELECT crawl_no, row_number() OVER (ORDER BY crawl_no) AS place FROM (SELECT DISTINCT crawl_no FROM peer_links))
+crawls AS (SELECT crawl_no, row_number() OVER (ORDER BY crawl_no) AS place FROM peer_links GROUP BY crawl_no)
 SELECT src, dst, min(crawl_no) AS first_crawl, max(crawl_no) AS last_crawl
 FROM (SELECT src, dst, crawl_no, place - row_number() OVER (PARTITION BY src, dst ORDER BY place) AS run
       FROM pairs JOIN crawls ON crawl_no = graph)

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reachweave.queries.definitions import CHANGED_NETWORK, CHANGES, ORIGINS, PEER_CLOSURE, data_lines_of, shortest_walks
+from reachweave.queries.definitions import (
+    CHANGED_NETWORK,
+    CHANGES,
+    ORIGINS,
+    PEER_CLOSURE,
+    data_lines_of,
+    shortest_walks,
+)
 from reachweave.sources.network import Network
 from reachweave.streaming.ingest import EdgeListIngest
 from reachweave.streaming.job import StreamJob
@@ -50,7 +57,8 @@ def stream_closure_growth(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_CLOSURE_GROWTH_SQL = f"""WITH RECURSIVE {CHANGES},
 edges AS (SELECT src, dst, min(event_time) AS since FROM changes WHERE is_up GROUP BY src, dst),
 walks AS (
-    SELECT * FROM edges UNION SELECT w.src, e.dst, greatest(w.since, e.since) FROM walks w JOIN edges e ON w.dst = e.src)
+    SELECT * FROM edges
+    UNION SELECT w.src, e.dst, greatest(w.since, e.since) FROM walks w JOIN edges e ON w.dst = e.src)
 SELECT src, dst, min(since) AS reachable_since FROM walks GROUP BY src, dst"""
 
 
@@ -74,7 +82,8 @@ def stream_new_edges_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_NEW_EDGES_HOURLY_SQL = f"""WITH {CHANGES}
-SELECT date_trunc('hour', event_time) AS hour_start, count(*) FILTER (is_up) AS adds, count(*) FILTER (NOT is_up) AS drops,
+SELECT date_trunc('hour', event_time) AS hour_start,
+       count(*) FILTER (is_up) AS adds, count(*) FILTER (NOT is_up) AS drops,
        count(*) FILTER (is_up AND place = 1) AS new_edges,
        count(*) FILTER (logged_at > event_time + INTERVAL 1 HOUR) AS late_events
 FROM (SELECT *, row_number() OVER (PARTITION BY src, dst, is_up ORDER BY event_time) AS place FROM changes)

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.operators.relations import PAIR
-from reachweave.operators.timeline import latest_state, link_changes
+from reachweave.operators.timeline import LINK_STATE_SCHEMA, latest_state, link_changes
 from reachweave.plans.joins import join, lookup, narrow
 from reachweave.plans.workspace import Sized, Workspace, aggregate
 from reachweave.sources.store import Table
@@ -26,7 +26,7 @@ class LinkState(StreamJob):
 
     TABLES = {
         "links": Table(
-            "src bigint, dst bigint, is_up boolean, last_event_id bigint, changed_at timestamp_ntz",
+            LINK_STATE_SCHEMA,
             keys=PAIR,
             merge={
                 "is_up": "max(struct(changed_at, last_event_id, is_up)).is_up",
@@ -111,7 +111,9 @@ class TwoHopRoutes(StreamJob):
         slot = f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', event_time) DIV {self._seconds}"
         opening = first.select("event_id AS first_event_id", "src", "dst AS via", "event_time")
         opening = opening.select("*", f"{slot} AS slot").union(opening.select("*", f"{slot} + 1 AS slot"))
-        closing = second.select("event_id AS second_event_id", "src AS via", "dst", "event_time AS later", f"{slot} AS slot")
+        closing = second.select(
+            "event_id AS second_event_id", "src AS via", "dst", "event_time AS later", f"{slot} AS slot"
+        )
         in_time = f"later BETWEEN event_time AND event_time + INTERVAL {self._seconds} SECONDS"
         routes = join(opening, closing, ["via", "slot"]).where(f"first_event_id <> second_event_id AND {in_time}")
         return routes.select("first_event_id", "second_event_id", "src", "via", "dst")

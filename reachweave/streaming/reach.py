@@ -11,7 +11,7 @@ from reachweave.operators.maintenance import extend_closure, hop_changes
 from reachweave.operators.questions import with_answers
 from reachweave.operators.relations import PAIR, distinct_edges
 from reachweave.operators.search import hops_from_any
-from reachweave.operators.timeline import latest_state, link_changes
+from reachweave.operators.timeline import LINK_STATE_SCHEMA, latest_state, link_changes
 from reachweave.plans.joins import lookup, narrow
 from reachweave.plans.workspace import Workspace, aggregate
 from reachweave.sources.store import Table
@@ -41,7 +41,7 @@ class OriginReach(StreamJob):
     NEEDS_BEGINNING = True
     TABLES = {
         "reach": Table("node bigint, hops bigint", keys=["node"], alive="hops IS NOT NULL"),
-        "links": Table("src bigint, dst bigint, is_up boolean, last_event_id bigint, changed_at timestamp_ntz", keys=PAIR),
+        "links": Table(LINK_STATE_SCHEMA, keys=PAIR),
         "origins": Table("node bigint"),
     }
 

@@ -53,7 +53,8 @@ def at_both_scales(spark, shuffling_spark):
             check(opened)
 
     def run(*checks):
-        run_together(spark, *(partial(run_one, check, session) for check in checks for session in (spark, shuffling_spark)))
+        runs = [partial(run_one, check, session) for check in checks for session in (spark, shuffling_spark)]
+        run_together(spark, *runs)
 
     return run
 

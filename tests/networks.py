@@ -19,7 +19,8 @@ START = datetime(2025, 5, 9)
 ODD_LINES = ["# a heading", "", "#1\t2", " 3 \t+4", "-5\t007\textra\t\"quoted\" żółć", f"{LOWEST}\t{HIGHEST}", "1\t2\t"]
 
 # Deliberately damaged lines, made up for the tests.
-DAMAGED_LINES = ["3", "4 5", "a\t6", "7\t", " ", " #x", "1.0\t2", "8\t\t9", "1e3\t1", "1_000\t1", "1\t２", f"{HIGHEST + 1}\t1"]
+DAMAGED_LINES = ["3", "4 5", "a\t6", "7\t", " ", " #x", "8\t\t9"]
+DAMAGED_LINES += ["1.0\t2", "1e3\t1", "1_000\t1", "1\t２", f"{HIGHEST + 1}\t1"]
 
 
 def write_network(folder, tables):
@@ -66,7 +67,7 @@ def odd_tables(seed=1):
         return START + timedelta(minutes=5 * draw.randrange(-2, 50))
 
     sightings = [
-        (*link, crawl_no, draw.choice([None, moment(), moment(), moment()]), draw.choice([None, -1, 0, 3, 40, 2**31 - 1]))
+        (*link, crawl_no, moment() if draw.random() < 0.75 else None, draw.choice([None, -1, 0, 3, 40, 2**31 - 1]))
         for crawl_no in (-1, 2, 5, 6)
         for link in TANGLE
         if draw.random() < 0.7
@@ -74,9 +75,11 @@ def odd_tables(seed=1):
     sightings += [(None, 1, 3, None, None), (1, None, 7, None, None), *draw.sample(sightings, 20)]
     asked = random_graph(seed, nodes=24, edges=120, first=200)
     asked += [(1, 1), (20, 20), (10, 10), (101, 130), (LOWEST, HIGHEST), (1000, 1055), (999, 1), (None, 1), (1, None)]
+    asked += [(101, 130), (10, 20), *random_graph(seed + 2, nodes=24, edges=8, first=200)] * 60
     requests = [(n - 7, *pair, draw.choice([None, None, -1, 0, 1, 2, 3, 5]), moment()) for n, pair in enumerate(asked)]
     crawled = lines("a b+c%20=é.txt", ODD_LINES + listing(chain(1, 6))) + lines("_hidden~2", ["# nothing else"])
-    crawled += lines("damaged.txt", ["1\t2", *DAMAGED_LINES, "1\t2", "60\t61"]) + lines("deep.txt", listing(chain(1, 103)))
+    crawled += lines("damaged.txt", ["1\t2", *DAMAGED_LINES, "1\t2", "60\t61"])
+    crawled += lines("deep.txt", listing(chain(1, 103)))
     listed = [(draw.choice(peers), name) for name in ("origin", "target", "blocked") for _ in range(5)]
     listed += [(200, "origin"), (200, "origin"), (30, "origin"), (999, "origin"), (999, "target"), (203, "blocked")]
     return {
@@ -87,7 +90,10 @@ def odd_tables(seed=1):
         "relay_links": relays,
         "backbone_links": [(100, 1), (100, 1), (1, 1), (0, 100), (100, None), (None, 1)],
         "link_events": link_events(draw, TANGLE[-40:] + random_graph(seed + 1, nodes=26, edges=15, first=200), 200),
-        "peers": [(peer, draw.choice([None, "unknown", "eu", "EU", "żx"]), draw.choice([None, 0, 7, 10**12])) for peer in [*peers[3:], 999]],
+        "peers": [
+            (peer, draw.choice([None, "unknown", "eu", "EU", "żx"]), draw.choice([None, 0, 7, 10**12]))
+            for peer in [*peers[3:], 999]
+        ],
         "watch_list": [*listed, (None, "origin"), (None, "blocked"), (10, None), (10, "Origin")],
         "reach_requests": requests + draw.sample(requests, 15),
     }

@@ -13,7 +13,19 @@ from reachweave.operators.closure import count_matches
 from reachweave.operators.recurrence import METHODS, Recurrence
 from reachweave.plans.concurrency import run_together
 from reachweave.sources.output import report_table
-from tests.graphs import HIGHEST, LOWEST, TANGLE, chain, complete, distances, pairs_table, rows_of, saved, saved_edges, with_values
+from tests.graphs import (
+    HIGHEST,
+    LOWEST,
+    TANGLE,
+    chain,
+    complete,
+    distances,
+    pairs_table,
+    rows_of,
+    saved,
+    saved_edges,
+    with_values,
+)
 
 # Edges, and the rounds that going hop by hop and doubling take.
 SMALL_GRAPHS = {

@@ -12,6 +12,7 @@ from reachweave.operators.condensation import Condensation
 from reachweave.operators.dominators import cut_off_counts
 from reachweave.operators.hub_index import ask_index, build_index
 from reachweave.operators.questions import shortest_walks
+from reachweave.plans import propagation
 from reachweave.plans.concurrency import run_together
 from reachweave.plans.workspace import Workspace
 from tests.graphs import (
@@ -42,6 +43,18 @@ def hops_from(origins, edges):
     return found
 
 
+def record_saves(monkeypatch):
+    """A list that receives every table saved from now on."""
+    written, save = [], Workspace.save
+
+    def recording(*args, **kwargs):
+        written.append(save(*args, **kwargs))
+        return written[-1]
+
+    monkeypatch.setattr(Workspace, "save", recording)
+    return written
+
+
 def member_rows(component_of):
     sizes = Counter(component_of.values())
     return Counter((node, component, sizes[component]) for node, component in component_of.items())
@@ -82,8 +95,7 @@ def test_two_sided_search_answers_all_questions_with_shortest_routes(at_both_sca
 def test_a_hub_is_not_unfolded_once_per_question(workspace, monkeypatch):
     edges = saved_edges(workspace, [(node, 0) for node in range(1, 1001)] + [(-node, node) for node in range(1, 1001)])
     questions = saved(workspace, [(-node, 0, None) for node in range(1, 1001)], "src bigint, dst bigint, max_hops int")
-    written, save = [], Workspace.save
-    monkeypatch.setattr(Workspace, "save", lambda *args, **kwargs: written.append(save(*args, **kwargs)) or written[-1])
+    written = record_saves(monkeypatch)
     assert rows_of(shortest_walks(questions, edges), "hops") == Counter({(2,): 1000})
     assert max(table.rows for table in written) <= 4000
 
@@ -100,7 +112,8 @@ def test_condensation_is_exact_when_components_overflow_their_lists(at_both_scal
         assert rows_of(graph.members) == member_rows(component)
         between = Counter((component[src], component[dst]) for src, dst in REACH)
         assert rows_of(condensation.condensed_closure(graph)) == with_values(between)
-        assert rows_of(condensation.reach_counts(graph)) == Counter((node, reaches[node], reached_by[node]) for node in NODES)
+        counts = Counter((node, reaches[node], reached_by[node]) for node in NODES)
+        assert rows_of(condensation.reach_counts(graph)) == counts
 
     at_both_scales(check)
 
@@ -149,6 +162,15 @@ def test_deep_graphs_take_few_passes(at_both_scales):
     at_both_scales(nearest_roots, islands)
 
 
+def test_a_deep_search_takes_shortcuts_and_keeps_exact_hops(workspace, monkeypatch):
+    monkeypatch.setattr(propagation, "HOPS_BEFORE_SHORTCUTS", 3)
+    edges = chain(1, 150) + [(20, 60), (150, 100)]
+    written = record_saves(monkeypatch)
+    found = search.hops_from_any(saved_nodes(workspace, [1]), saved_edges(workspace, edges))
+    assert rows_of(found) == Counter(hops_from({1}, edges).items())
+    assert len(written) < 20
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repairing_distances_equals_searching_again(workspace, monkeypatch, seed):
     monkeypatch.setattr(maintenance, "REPAIR_SHARE", 1.0)

@@ -50,7 +50,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-@pytest.mark.parametrize("setting, limit", [("-1", -1), ("100", 100), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)])
+@pytest.mark.parametrize(
+    "setting, limit", [("-1", -1), ("100", 100), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)]
+)
 def test_broadcast_limit_follows_the_session(spark, setting, limit):
     assert broadcast_limit(session_with(spark, **{"spark.sql.autoBroadcastJoinThreshold": setting})) == limit
 
@@ -91,7 +93,11 @@ def test_lookups_equal_plain_joins_under_hot_and_null_keys(at_both_scales, how):
 
 
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_the_tasks(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS_SETTING: "10"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        HOT_KEY_ROWS_SETTING: "10",
+    }
     with Workspace(session_with(spark, **settings)) as workspace:
         joined = join(saved(workspace, LEFT, "key int, a int"), saved(workspace, RIGHT, "key int, b int"), ["key"])
         per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -100,7 +106,10 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_over_the_tasks(spark):
 
 
 def test_a_repeated_join_shuffles_its_fixed_side_only_once(shuffling_spark, capsys):
-    with Workspace(shuffling_spark) as workspace, RepeatedJoin(saved(workspace, RIGHT, "key int, b int"), ["key"]) as fixed:
+    with (
+        Workspace(shuffling_spark) as workspace,
+        RepeatedJoin(saved(workspace, RIGHT, "key int, b int"), ["key"]) as fixed,
+    ):
         plan = plan_of(fixed.join(saved(workspace, [(1,), (20,)], "key int"), unique_keys=True), capsys)
     assert plan.split("InMemoryTableScan")[0].count("Exchange hashpartitioning") == 1
 
@@ -110,6 +119,8 @@ def test_labels_that_improve_again_and_again_end_at_their_best(workspace, monkey
     monkeypatch.setattr(propagation, "SMALL_STATE_ROWS", small_state_rows)
     monkeypatch.setattr(propagation, "MAX_SAVED_PASSES", 4)
     costly = [(0, node, 100) for node in range(2, 100)]
-    edges = saved(workspace, [(src, dst, 1) for src, dst in chain(0, 7)] + costly, "src bigint, dst bigint, cost bigint")
-    totals = propagate(saved(workspace, [(0, 0)], "node bigint, total bigint"), edges, [Label("total", send="total + cost")])
+    cheap = [(src, dst, 1) for src, dst in chain(0, 7)]
+    edges = saved(workspace, cheap + costly, "src bigint, dst bigint, cost bigint")
+    start = saved(workspace, [(0, 0)], "node bigint, total bigint")
+    totals = propagate(start, edges, [Label("total", send="total + cost")])
     assert rows_of(totals) == Counter((node, node if node <= 7 else 100) for node in range(100))

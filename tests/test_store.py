@@ -26,7 +26,8 @@ def test_appends_upserts_deletes_and_sums_survive_folding_and_reopening(spark, t
     for size in (60, 3, 3, 3, 40, 3):
         rows = [(key, draw.choice([None, 1, 2, 3])) for key in draw.sample(range(70), size)]
         table = report_table(spark, rows, SCHEMA)
-        Store(spark, str(tmp_path), TABLES).commit({"log": table, "latest": table, "totals": table.fillna(0)}, size=size)
+        changes = {"log": table, "latest": table, "totals": table.fillna(0)}
+        Store(spark, str(tmp_path), TABLES).commit(changes, size=size)
         log += rows
         latest.update(rows)
         totals.update({key: value or 0 for key, value in rows})

@@ -50,7 +50,8 @@ def deliver_with_stops(spark, kind, folder):
     log_name, table, statement = JOBS[kind]
     tables = odd_tables()
     log = random.Random(5).sample(tables[log_name], len(tables[log_name]))
-    network, state, inbox = Network(spark, str(write_network(folder, tables))), str(folder / "state"), str(folder / "inbox")
+    network = Network(spark, str(write_network(folder, tables)))
+    state, inbox = str(folder / "state"), str(folder / "inbox")
     if kind is OriginReach:
         kind(spark, state).begin(network.latest_crawl(), network.listed("origin").df)
     if kind is RequestAnswers:
