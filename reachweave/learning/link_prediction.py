@@ -40,7 +40,7 @@ def predict_links(workspace: Workspace, links: DataFrame, snapshot: str) -> Link
     """Score the pairs that were two hops apart before the last snapshot.
 
     The model is trained on the same task one snapshot earlier, so the last one serves only to
-    judge it.
+    judge it. If there is no such earlier snapshot, it learns to recover a hidden tenth of the links.
     """
     numbers = links.select(snapshot).distinct().orderBy(F.desc(snapshot)).limit(2).collect()
     last, before_last = ([row[0] for row in numbers] + [None, None])[:2]
@@ -48,6 +48,9 @@ def predict_links(workspace: Workspace, links: DataFrame, snapshot: str) -> Link
     training, candidates = run_together(
         workspace.spark, partial(_candidates, sightings, before_last), partial(_candidates, sightings, last)
     )
+    if candidates.rows and not training.rows:
+        old_links = sightings.where(f"snapshot < {last}").select(*PAIR).distinct()
+        training = _candidates(old_links.select("*", "int(pmod(xxhash64(src, dst), 10) = 0) AS snapshot"), 1)
     scored = score_by_logistic_model(training.df, "appeared", FEATURES, candidates.df)
     scores = workspace.save(scored.select(*PAIR, "appeared", "score")).df
     quality = area_under_roc(scores, "appeared")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reachweave.operators.pair_rounds import grow_pairs
 from reachweave.operators.recurrence import Recurrence
 from reachweave.operators.short_lists import ShortLists, grow_lists, unfold
-from reachweave.plans.joins import join, lookup
+from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Sized, aggregate
 
 
@@ -95,7 +95,7 @@ def complete_closure(short: ShortLists, edges: Sized, recurrence: Recurrence, by
     inside = marked.select(*leaving.df.columns)
     if marked.metrics["staying"]:
         inside = grow_pairs(inside.save(), recurrence, by)
-    onward = unfold(join(inside.rename(dst="via", hops="so_far"), short.lists.rename(src="via"), [*by, "via"]))
+    onward = unfold(lookup(inside.rename(dst="via", hops="so_far"), short.lists.rename(src="via"), [*by, "via"]).df)
     walks = inside.df.union(onward.selectExpr(*by, "src", "dst", "so_far + hops AS hops"))
     shortest = aggregate(walks.where(F.col("hops") <= recurrence.max_hops), [*by, "src", "dst"], "min(hops) AS hops")
     long = edges.workspace.save(shortest, longest="coalesce(max(hops), 0)")

@@ -39,7 +39,8 @@ def meeting_points(pairs: Sized, edges: Sized) -> Sized:
     upstream are left out. Only the end with fewer nodes above it is unfolded.
     """
     workspace = edges.workspace
-    upstream = transitive_closure(edges).pairs.union(nodes(edges).select("node AS src", "node AS dst", "0L AS hops"))
+    itself = nodes(edges).select("node AS src", "node AS dst", "0L AS hops")
+    upstream = transitive_closure(edges).pairs.where("src <> dst").union(itself)
     upstream = lookup(upstream, nodes(pairs).rename(node="src"), ["src"], "semi").save()
     heights = upstream.rename(src="node").aggregate(["node"], "count(1) AS above").at_most(2 * pairs.rows)
     sides = lookup_ends(pairs.select("src", "dst"), heights).select(

@@ -69,6 +69,18 @@ def closure_changes(stored: Sized, states: Sized) -> DataFrame:
     return _differences(before.df, after, PAIR)
 
 
+def audit_closure(stored: Sized, edges: Sized) -> DataFrame:
+    """The pairs whose `stored_hops` are not the `implied_hops`, checked by one join and no loop.
+
+    An edge implies 1 hop, and a stored pair followed by an edge implies one hop more than that pair.
+    Only the true closure agrees with the least implied hops everywhere, so an empty result proves the
+    table right. Otherwise the result names where the errors start, not all that follow from them.
+    """
+    onward = join(stored.rename(dst="via"), edges.select("src AS via", "dst"), ["via"])
+    implied = onward.selectExpr(*PAIR, "hops + 1 AS hops").union(edges.df.selectExpr(*PAIR, "1L"))
+    return _differences(stored.df, implied, PAIR).toDF(*PAIR, "stored_hops", "implied_hops")
+
+
 def hop_changes(stored: Sized, origins: Sized, edges: Sized, changed: Sized) -> DataFrame:
     """The nodes whose `old_hops` and `new_hops` from the nearest origin differ after link changes.
 

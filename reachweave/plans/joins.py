@@ -66,7 +66,7 @@ def fits_broadcast(table: Sized) -> bool:
 def join(left: Sized, right: Sized, on: Sequence[str]) -> DataFrame:
     """Inner join on columns of the same name; a key may be frequent on either side or both."""
     on = list(on)
-    if fits_broadcast(left) and (left.rows < right.rows or not fits_broadcast(right)):
+    if _better_to_broadcast(left, right):
         return F.broadcast(left.df).join(_spread(right, left), on)
     if fits_broadcast(right):
         return _spread(left, right).join(F.broadcast(right.df), on)
@@ -83,7 +83,7 @@ def lookup(left: Sized, right: Sized, on: Sequence[str], how: str = "inner") ->
     `how` is inner, left, semi or anti. The last two also accept repeated keys on the right.
     """
     on = list(on)
-    if how == "inner" and left.rows < right.rows and fits_broadcast(left):
+    if how == "inner" and _better_to_broadcast(left, right):
         joined = F.broadcast(left.df).join(right.df, on)
     elif fits_broadcast(right):
         joined = left.df.join(F.broadcast(right.df), on, how)
@@ -167,6 +167,10 @@ class RepeatedJoin:
             self._prepared = None
 
 
+def _better_to_broadcast(table: Sized, other: Sized) -> bool:
+    return fits_broadcast(table) and (table.rows < other.rows or not fits_broadcast(other))
+
+
 def _spread(streamed: Sized, broadcast: Sized) -> DataFrame:
     """Deal a small input out to all cores if its matches could be many."""
     cores = streamed.workspace.spark.sparkContext.defaultParallelism

@@ -18,7 +18,7 @@ from reachweave.plans.workspace import Saved, Sized, aggregate
 
 # Up to this many labelled rows a pass costs more to start than to run. If the edges can be
 # broadcast as well, one pass then takes several hops.
-SMALL_STATE_ROWS = 250_000
+SMALL_STATE_ROWS = 500_000
 HOPS_PER_SMALL_PASS = 4
 
 # When there are this many saved passes, the next one rewrites them as one.
@@ -95,6 +95,7 @@ class Propagation:
         self._condition = condition
         self._ids = [*keys, "node"]
         self._columns = self._ids + [label.name for label in labels]
+        self._search_keys = [key for key in keys if key not in edges.df.columns]
         self._join_on = [key for key in keys if key in edges.df.columns] + ["src"]
         self.edges = RepeatedJoin(edges, self._join_on)
         self._settled = settled.select(*self._columns, "false AS _keep") if settled else None
@@ -129,7 +130,7 @@ class Propagation:
 
     def _offers(self, senders: Sized) -> DataFrame:
         sending = senders.select(*self._keys, "node AS src", *(label.name for label in self._labels))
-        steps = self.edges.join(sending, unique_keys=len(self._join_on) == len(self._ids))
+        steps = self.edges.join(sending, unique_keys=not self._search_keys)
         return steps.where(self._condition).selectExpr(
             *self._keys, "dst AS node", *(f"{label.sent} AS {label.name}" for label in self._labels)
         )
@@ -146,6 +147,8 @@ class Propagation:
             # Find the few targets first, and leave all other rows unshuffled.
             few = self._workspace.save(aggregate(offers, self._ids, *(label.merged for label in self._labels)))
             offers, known = few.df, narrow(known, few, self._ids)
+        elif self._search_keys and not rewrite:
+            known = narrow(known, senders, self._search_keys)
         saved = self._run_pass(offers, known, senders.rows, hops_per_pass)
         if rewrite:
             self._workspace.discard(logged)

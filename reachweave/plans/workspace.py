@@ -7,6 +7,7 @@ the write gives a loop its stop test, and a join its size check, without a secon
 from __future__ import annotations
 
 import tempfile
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -16,6 +17,12 @@ from pyspark.sql import functions as F
 
 from reachweave.sources.files import ScratchFolder
 
+# Observed metrics travel on Spark's listener bus, which drops events when a cluster overloads it.
+METRICS_TIMEOUT_SECONDS = 30
+
+# Node ids rarely repeat enough for dictionaries, and nothing here looks for a _SUCCESS file.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can read, as named by `spark.checkpoint.dir`."""
@@ -33,11 +40,17 @@ def write_counted(df: DataFrame, path: str, metrics: Mapping[str, str]) -> dict[
     """Write Parquet to a new folder; return `rows` and the named aggregates over those rows.
 
     The aggregates are taken in the writing stage, where Spark counts a retried task only once.
+    Should they get lost, they are computed from the written files.
     """
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **metrics}.items()]
-    df.observe(observation, *aggregates).write.option("parquet.enable.dictionary", "false").parquet(path)
-    return observation.get
+    df.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(path)
+    delivery, deadline = observation._jo.future(), time.monotonic() + METRICS_TIMEOUT_SECONDS
+    while time.monotonic() < deadline:
+        if delivery.isCompleted():
+            return observation.get
+        time.sleep(0.002)
+    return df.sparkSession.read.schema(df.schema).parquet(path).agg(*aggregates).first().asDict()
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:

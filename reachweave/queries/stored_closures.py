@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.jobs.snapshots import close_snapshots, store_history, summarize_snapshots
 from reachweave.jobs.upkeep import ChangingClosure, GrowingClosure
+from reachweave.operators.closure import transitive_closure
+from reachweave.operators.maintenance import audit_closure
+from reachweave.operators.relations import distinct_edges
 from reachweave.operators.timeline import link_changes
-from reachweave.queries.definitions import CHANGED_NETWORK, CHANGES, PEER_EDGES, shortest_walks
+from reachweave.queries.definitions import CHANGED_NETWORK, CHANGES, PEER_CLOSURE, PEER_EDGES, shortest_walks
 from reachweave.sources.network import Network
 
 _CRAWL_CLOSURES = f"""WITH RECURSIVE
@@ -47,6 +50,23 @@ SELECT src, dst, CASE WHEN o.hops IS NULL THEN 'insert' WHEN n.hops IS NULL THEN
 FROM old_pairs o FULL JOIN new_pairs n USING (src, dst) WHERE o.hops IS DISTINCT FROM n.hops"""
 
 
+def closure_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the closure of all crawls against the latest crawl's links, to see where it has gone stale."""
+    network = Network(spark, folder)
+    current = distinct_edges(network.workspace, network.latest_crawl())
+    return audit_closure(transitive_closure(network.edges()).pairs, current)
+
+
+CLOSURE_AUDIT_SQL = f"""{PEER_CLOSURE}, {CHANGED_NETWORK},
+implied AS (
+    SELECT src, dst, min(hops) AS implied_hops
+    FROM (SELECT p.src, e.dst, hops + 1 AS hops FROM pairs p JOIN start_edges e ON e.src = p.dst
+          UNION ALL SELECT src, dst, 1 FROM start_edges)
+    GROUP BY src, dst)
+SELECT src, dst, hops AS stored_hops, implied_hops FROM pairs FULL JOIN implied USING (src, dst)
+WHERE hops IS DISTINCT FROM implied_hops"""
+
+
 def closure_per_crawl(spark: SparkSession, folder: str) -> DataFrame:
     """Store a closure for each crawl, and sum up how reach develops from one to the next."""
     network = Network(spark, folder)

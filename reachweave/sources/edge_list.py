@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.functions.lines import IS_COMMENT, IS_DATA, IS_EMPTY, TAB, edge_line, fault, node_id
 from reachweave.operators.relations import IS_PAIR
-from reachweave.plans.workspace import Saved, Workspace, aggregate, write_counted
+from reachweave.plans.workspace import Sized, Workspace, aggregate, write_counted
 from reachweave.sources.text_files import number_lines, read_lines
 
 
@@ -28,7 +27,7 @@ class MalformedLineError(ValueError):
 class EdgeList(NamedTuple):
     """The distinct edges of a valid edge list, and how many lines listed them."""
 
-    edges: Saved
+    edges: Sized
     all_lines: int
     data_lines: int
 
@@ -60,16 +59,17 @@ def line_counts(table: DataFrame) -> DataFrame:
 def load_graph(workspace: Workspace, path: str, delimiter: str = TAB) -> EdgeList:
     """Count, parse, validate and deduplicate an edge list in one scan of its files."""
     lines = parse(read_lines(workspace.spark, path), delimiter).selectExpr("src", "dst", f"{IS_DATA} AS is_data")
-    counts = Observation()
-    tallied = aggregate(lines, ["src", "dst"], "count(1) AS lines", "count_if(is_data) AS data_lines").observe(
-        counts,
-        F.expr("coalesce(sum(lines), 0) AS all_lines"),
-        F.expr("coalesce(sum(data_lines), 0) AS data_lines"),
-        F.expr(f"coalesce(sum(if({IS_PAIR}, 0, data_lines)), 0) AS malformed"),
+    tallied = workspace.save(
+        aggregate(lines, ["src", "dst"], "count(1) AS lines", "count_if(is_data) AS data_lines"),
+        edges=f"count_if({IS_PAIR})",
+        all_lines="coalesce(sum(lines), 0)",
+        data_lines="coalesce(sum(data_lines), 0)",
+        malformed=f"sum(if({IS_PAIR}, 0, data_lines))",
     )
-    edges = workspace.save(tallied.where(IS_PAIR).select("src", "dst"))
-    _reject_if_malformed(workspace.spark, path, delimiter, counts.get["malformed"])
-    return EdgeList(edges, counts.get["all_lines"], counts.get["data_lines"])
+    counts = tallied.metrics
+    _reject_if_malformed(workspace.spark, path, delimiter, counts["malformed"])
+    edges = tallied.where(IS_PAIR, rows=counts["edges"]).select("src", "dst")
+    return EdgeList(edges, counts["all_lines"], counts["data_lines"])
 
 
 def convert_to_parquet(spark: SparkSession, path: str, target: str, delimiter: str = TAB) -> None:

@@ -34,5 +34,11 @@ def replay(workspace: Workspace, log: DataFrame, *arrival: str, batches: int = R
 
 
 def replay_text_files(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The lines of a watched folder, with the files that are already there spread over several batches."""
-    return watch_lines(spark, folder, max(1, math.ceil(FileSystem(spark, folder).count_files(folder) / batches)))
+    """The lines of a watched folder, with the files that are already there spread over several batches.
+
+    Spark would list such a backlog with one task per file. A session of its own lowers that number
+    without touching the caller's settings.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    return watch_lines(session, folder, max(1, math.ceil(FileSystem(spark, folder).count_files(folder) / batches)))

@@ -22,7 +22,7 @@ VALID = b"# directed graph\n# src\tdst\n1\t2\n\n2\t3\t0.5\n 3 \t+4\r\n-5\t007\n1
 FAULTS = {
     "missing_field": ["3", "4 5", " ", " #x"],
     "bad_src": ["x\ty", *(f"{src}\t2" for src in ("a", "", "1.0", "1e3", "1_000", "- 1", "+", LOWEST - 1, "1\u0085"))],
-    "bad_dst": ["7\t", "8\t\t9", "1\t２", "1\t 2", "1\t2\x0b", "1\t0x10", f"1\t{HIGHEST + 1}"],
+    "bad_dst": ["7\t", "8\t\t9", "1\t２", "1\t\u00a02", "1\t2\x0b", "1\t0x10", f"1\t{HIGHEST + 1}"],
 }
 
 
@@ -83,7 +83,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_unpacked_files_read_back_as_the_same_line_table(spark, workspace, tmp_path):
     table = line_table(spark, **{"a b+c%20=é.txt": ["", "1\t2", " x ", '"q"', "", "last"], "_x~3": ["only"]})
-    unpack_lines(table, str(tmp_path / "files"), lines_per_piece=4)
+    unpack_lines(table.orderBy("line_text"), str(tmp_path / "files"), lines_per_piece=4)
     numbered = number_lines(workspace, read_lines(spark, str(tmp_path / "files")))
     assert rows_of(numbered, *table.columns) == rows_of(table)
 

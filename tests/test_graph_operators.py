@@ -171,6 +171,21 @@ def test_a_deep_search_takes_shortcuts_and_keeps_exact_hops(workspace, monkeypat
     assert len(written) < 20
 
 
+@pytest.mark.parametrize(
+    "damage, findings",
+    [
+        ({}, []),
+        ({(10, 14): None}, [(10, 14, None, 4)]),
+        ({(10, 14): 3}, [(10, 14, 3, 4)]),
+        ({(10, 20): 1, (10, 21): 2, (10, 22): 3}, [(10, 20, 1, 4)]),
+    ],
+)
+def test_an_audit_passes_only_the_true_closure(workspace, damage, findings):
+    rows = with_values({pair: hops for pair, hops in (REACH | damage).items() if hops})
+    stored = saved(workspace, rows, "src bigint, dst bigint, hops bigint")
+    assert rows_of(maintenance.audit_closure(stored, saved_edges(workspace, TANGLE))) == Counter(findings)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repairing_distances_equals_searching_again(workspace, monkeypatch, seed):
     monkeypatch.setattr(maintenance, "REPAIR_SHARE", 1.0)

@@ -44,6 +44,11 @@ def test_workspace_lives_in_the_shared_folder_and_removes_only_its_own(spark, tm
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
+def test_lost_metrics_are_recovered_from_the_written_files(spark, workspace, monkeypatch):
+    monkeypatch.setattr("reachweave.plans.workspace.METRICS_TIMEOUT_SECONDS", 0)
+    assert workspace.save(spark.range(5), total="sum(id)").metrics == {"rows": 5, "total": 10}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
