@@ -38,7 +38,7 @@ def load_index(workspace: Workspace, path: str) -> HubIndex:
 
 
 def store_filters(links: DataFrame, output_path: str) -> None:
-    """Store one fixed-size row per node as `filters`, from which most unreachable pairs are told."""
+    """Store two fixed-size rows per node as `filters`, from which most unreachable pairs are told."""
     with Workspace(links.sparkSession) as workspace:
         _write_all(workspace, output_path, filters=reach_filters(distinct_edges(workspace, links)))
 

@@ -1,4 +1,4 @@
-"""Jobs over a link table that holds several numbered snapshots of a graph."""
+"""Jobs over a link table that holds several numbered snapshots of a graph. Every row needs a number."""
 
 from __future__ import annotations
 

@@ -108,7 +108,7 @@ class TwoHopRoutes(StreamJob):
         return {"routes": routes, "adds": fresh.df}
 
     def _routes(self, first: Sized, second: Sized) -> DataFrame:
-        slot = f"timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', event_time) DIV {self._seconds}"
+        slot = f"((event_time - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {self._seconds} SECONDS)"
         opening = first.select("event_id AS first_event_id", "src", "dst AS via", "event_time")
         opening = opening.select("*", f"{slot} AS slot").union(opening.select("*", f"{slot} + 1 AS slot"))
         closing = second.select(
