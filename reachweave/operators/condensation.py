@@ -1,20 +1,23 @@
 """Reach between strong components, and the totals that follow from it.
 
-A component of n nodes holds n * n reachable pairs, but all its nodes reach the same things. So
-whatever is counted or summed over the closure is worked out once per component, and the pairs of a
-large component are never listed.
+Most pairs of a large closure come in two blocks. The n nodes of a component hold n * n pairs, and
+everything upstream of a hub reaches everything downstream of it. Whatever is counted or summed over
+the closure is worked out once per component and once per side of the hub, without listing either block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reachweave.operators.closure import complete_closure
+from reachweave.operators.closure import complete_closure, transitive_closure
 from reachweave.operators.components import strong_components
 from reachweave.operators.recurrence import Recurrence
-from reachweave.operators.relations import both_ways, compose, reverse_edges
+from reachweave.operators.relations import PAIR, both_ways, compose, degrees, reverse_edges
 from reachweave.operators.search import spread
 from reachweave.operators.short_lists import ShortLists, grow_lists
 from reachweave.plans.concurrency import run_together
@@ -22,6 +25,19 @@ from reachweave.plans.joins import join, lookup, lookup_ends
 from reachweave.plans.propagation import Label
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
+# With up to this many nodes that reach a lot, listing their pairs is cheaper than looking for a hub.
+FEW_OVERFLOWED = 32
+
+
+class SplitReach(NamedTuple):
+    """Reach between components: the `listed` pairs, and all pairs from one side of a hub to the other.
+
+    `sides` has the hub and each `node` upstream of it as `backward`, and those downstream as not.
+    """
+
+    listed: Sized
+    sides: Sized | None
+
 
 class Condensation:
     """A graph with each strong component shrunk to one node. Its parts are computed on demand."""
@@ -43,23 +59,66 @@ class Condensation:
     def links(self) -> Saved:
         """The number of `edges` from one component to another, or within one that has a cycle."""
         ends = lookup_ends(self._edges, self.members.select("node", "component"))
-        between = ends.select("src_component AS src", "dst_component AS dst")
-        return between.aggregate(["src", "dst"], "count(1) AS edges").save()
+        return ends.select("src_component AS src", "dst_component AS dst").aggregate(PAIR, "count(1) AS edges").save()
 
     @property
     def acyclic_links(self) -> Sized:
-        return self.links.where("src <> dst").select("src", "dst")
+        return self.links.where("src <> dst").select(*PAIR)
 
     @cached_property
     def reach(self) -> Sized:
-        """Pairs of components where a node of `src` reaches a node of `dst`.
+        """All pairs of components where a node of `src` reaches a node of `dst`.
 
         Overflowed nodes may form large components, so they go on by the links between components
         rather than by their own edges. A single one cannot, and spares the work of finding the links.
         """
         links = self.links if self._short.overflowed.rows > 1 else self._edges
         pairs = complete_closure(self._short, links, Recurrence()).pairs
-        return lookup_ends(pairs, self.components.select("node"), "semi").select("src", "dst").save()
+        return lookup_ends(pairs, self.components.select("node"), "semi").select(*PAIR).save()
+
+    @cached_property
+    def split_reach(self) -> SplitReach:
+        """The same pairs, split at the component that most two-link walks pass through.
+
+        A walk that does not start upstream never gets there, and one that does not end downstream has
+        never been there. So the pairs outside the block lie in two graphs that each lack one side.
+        """
+        if self._short.overflowed.rows <= FEW_OVERFLOWED:
+            return SplitReach(self.reach, None)
+        busiest = degrees(self.acyclic_links).df.orderBy(F.expr("double(in_degree) * out_degree").desc(), "node")
+        hub = self._edges.workspace.save(busiest.select("node").limit(1))
+        below = lookup(self.acyclic_links, hub.rename(node="src"), ["src"]).select("false AS backward", "dst AS node")
+        seeds = below.union(hub.select("true AS backward", "node"))
+        sides = spread(seeds, both_ways(self.acyclic_links), labels=[], keys=["backward"])
+        upstream = sides.where("backward").select("node AS src")
+        downstream = sides.where("NOT backward").select("node AS dst")
+        lower = lookup(self.links, upstream, ["src"], "anti").select("false AS upper", *PAIR)
+        upper = lookup(self.links, downstream, ["dst"], "anti").select("true AS upper", *PAIR)
+        pairs = transitive_closure(lower.union(upper).save(), by=["upper"]).pairs
+        listed = pairs.where("NOT upper").union(lookup(pairs.where("upper"), upstream, ["src"], "semi"))
+        return SplitReach(listed.select(*PAIR).save(), sides)
+
+    def sum_over_reach(self, weights: Sized, by: Sequence[str] = (), *, backward_too: bool) -> DataFrame:
+        """Per `component` and the columns in `by`, the sums of the weights of all components it reaches.
+
+        `weights` has one row per `component` and `by`. Rows marked `backward` sum over the components
+        that reach it instead. `has_own` tells that its own weights are included, as it has a cycle.
+        """
+        listed, sides = self.split_reach
+        sums = [f"sum({name}) AS {name}" for name in weights.df.columns if name not in ("component", *by)]
+        weights = weights.rename(component="dst")
+
+        def weighted(arcs: Sized) -> DataFrame:
+            return join(arcs, weights, ["dst"]) if by else lookup(arcs, weights, ["dst"]).df
+
+        terms = weighted(both_ways(listed) if backward_too else listed.select("*", "false AS backward"))
+        if sides:
+            far_sides = (sides if backward_too else sides.where("NOT backward")).rename(node="dst")
+            totals = weights.workspace.save(aggregate(weighted(far_sides), ["backward", *by], *sums))
+            across = join(sides.select("NOT backward AS backward", "node AS src"), totals, ["backward"])
+            terms = terms.unionByName(across, allowMissingColumns=True)
+        summed = aggregate(terms, ["backward", "src", *by], *sums, "count_if(src = dst) > 0 AS has_own")
+        return summed.withColumnRenamed("src", "component")
 
     @cached_property
     def _short(self) -> ShortLists:
@@ -75,23 +134,23 @@ def condensed_closure(graph: Condensation) -> DataFrame:
 
 def reach_counts(graph: Condensation) -> Sized:
     """For every `node`, how many nodes it `reaches` and is `reached_by`."""
-    sized = lookup(both_ways(graph.reach), graph.components.rename(node="dst"), ["dst"]).rename(src="component")
-    totals = sized.aggregate(
-        ["component"], "sum(if(backward, 0, size)) AS reaches", "sum(if(backward, size, 0)) AS reached_by"
+    sizes = graph.sum_over_reach(graph.components.rename(node="component"), backward_too=True)
+    counts = aggregate(
+        sizes, ["component"], "sum(if(backward, 0, size)) AS reaches", "sum(if(backward, size, 0)) AS reached_by"
     )
-    return _per_member(graph, totals)
+    return _per_member(graph, counts)
 
 
 def reach_totals(graph: Condensation, values: Sized) -> Sized:
     """Sum the columns of a table keyed by `node` over what each node reaches, each once.
 
-    `on_cycle` is 1 where a node reaches itself, so that its own values are part of its sums.
+    `on_cycle` is 1 where a node's own values are part of its sums, because it reaches itself.
     """
     names = [name for name in values.df.columns if name != "node"]
-    sums = [f"sum({name}) AS {name}" for name in names]
-    per_component = lookup(values, graph.members.select("node", "component AS dst"), ["node"]).aggregate(["dst"], *sums)
-    reached = lookup(graph.reach, per_component, ["dst"], "left").rename(src="component")
-    return _per_member(graph, reached.aggregate(["component"], *sums, "count_if(component = dst) AS on_cycle"))
+    placed = lookup(values, graph.members.select("node", "component"), ["node"])
+    weights = placed.aggregate(["component"], *(f"sum({name}) AS {name}" for name in names))
+    totals = graph.sum_over_reach(weights, backward_too=False)
+    return _per_member(graph, totals.selectExpr("component", *names, "int(has_own) AS on_cycle"))
 
 
 def reach_lost_without(removed: Sized, edges: Sized) -> DataFrame:
@@ -105,7 +164,7 @@ def reach_lost_without(removed: Sized, edges: Sized) -> DataFrame:
         remaining = lookup(graph.members, removed, ["node"], "anti").select("node", f"1L AS {name}")
         return reach_totals(graph, remaining).select("node", name).save()
 
-    remaining_edges = lookup_ends(edges, removed, "anti").select("src", "dst").save()
+    remaining_edges = lookup_ends(edges, removed, "anti").select(*PAIR).save()
     before, after = run_together(
         edges.workspace.spark,
         partial(remaining_reach, edges, "reach_before"),
@@ -123,16 +182,14 @@ def reach_between_zones(graph: Condensation, zones: Sized) -> DataFrame:
     """
     placed = lookup(zones, graph.members.select("node", "component"), ["node"])
     groups = placed.aggregate(["component", "zone"], "count(1) AS nodes").save()
-    far_ends = join(both_ways(graph.reach), groups.select("component AS dst", "zone AS far_zone", "nodes"), ["dst"])
-    reached = groups.workspace.save(
-        aggregate(far_ends, ["backward", "src", "far_zone"], "sum(nodes) AS far_nodes", "max(src = dst) AS has_self")
-    )
-    between = join(groups.rename(component="src"), reached, ["src"]).selectExpr(
+    far_groups = groups.rename(zone="far_zone", nodes="far_nodes")
+    reached = groups.workspace.save(graph.sum_over_reach(far_groups, ["far_zone"], backward_too=True))
+    between = join(groups, reached, ["component"]).selectExpr(
         "if(backward, far_zone, zone) AS src_zone",
         "if(backward, zone, far_zone) AS dst_zone",
         "backward",
         "nodes",
-        "far_nodes - int(has_self AND zone = far_zone) AS others",
+        "far_nodes - int(has_own AND zone = far_zone) AS others",
     )
     return aggregate(
         between.where("others > 0"),
@@ -145,9 +202,15 @@ def reach_between_zones(graph: Condensation, zones: Sized) -> DataFrame:
 
 def transitive_reduction(graph: Condensation) -> DataFrame:
     """The links between components that no longer chain of links makes redundant."""
+    listed, sides = graph.split_reach
     links = graph.links.where("src <> dst")
-    detours = compose(links, graph.reach.where("src <> dst")).selectExpr("src", "dst", "0L AS edges")
-    needed = aggregate(links.df.union(detours), ["src", "dst"], "min(edges) AS edges").where("edges > 0")
+    detours = compose(links, listed.where("src <> dst"))
+    if sides:
+        # A link across the hub is redundant unless it starts at the hub, which links to nothing upstream.
+        placed = lookup_ends(links, sides).save()
+        above_hub = placed.where("dst_backward").select("src").distinct()
+        detours = detours.union(lookup(placed.where("NOT dst_backward"), above_hub, ["src"], "semi").df.select(*PAIR))
+    needed = aggregate(links.df.union(detours.selectExpr(*PAIR, "0L")), PAIR, "min(edges) AS edges").where("edges > 0")
     return needed.selectExpr("src AS src_component", "dst AS dst_component", "edges")
 
 
@@ -156,11 +219,11 @@ def dependency_levels(graph: Condensation) -> DataFrame:
     upward = reverse_edges(graph.acyclic_links)
     bottom = lookup(graph.components, upward.select("dst AS node").distinct(), ["node"], "anti")
     levels = spread(bottom.select("node", "0L AS level_no"), upward, [Label("level_no", "max", "level_no + length")])
-    return _per_member(graph, levels.rename(node="component")).df
+    return _per_member(graph, levels.rename(node="component").df).df
 
 
-def _per_member(graph: Condensation, totals: Sized) -> Sized:
-    """Hand each component's numbers to its nodes; components without a row get zeros."""
-    names = [name for name in totals.df.columns if name != "component"]
-    joined = lookup(graph.members, totals.at_most(graph.members.rows), ["component"], "left")
+def _per_member(graph: Condensation, totals: DataFrame) -> Sized:
+    """Hand the numbers in each component's one row to its nodes; components without a row get zeros."""
+    names = [name for name in totals.columns if name != "component"]
+    joined = lookup(graph.members, Sized(totals, graph.members.rows, graph.members.workspace), ["component"], "left")
     return joined.select("node", *(f"coalesce({name}, 0) AS {name}" for name in names))

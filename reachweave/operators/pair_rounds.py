@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachweave.operators.recurrence import Recurrence
-from reachweave.plans.joins import fits_broadcast, join, narrow
+from reachweave.plans.joins import fits_broadcast, join, lookup, narrow
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ PASS_OVERHEAD_ROWS = 100_000
 def grow_pairs(edges: Saved, recurrence: Recurrence, by: Sequence[str] = ()) -> Sized:
     """Close distinct edges that come with `hops` 1. Each pass saves only the pairs that it adds."""
     workspace = edges.workspace
-    layers = {1: edges}
+    layers, starts = {1: edges}, edges.select(*by, "src AS dst").distinct()
 
     def within(hops: int) -> Sized:
         deepest = min(depth for depth in layers if depth >= hops)
@@ -40,6 +40,9 @@ def grow_pairs(edges: Saved, recurrence: Recurrence, by: Sequence[str] = ()) ->
         depth += stride
         layers[depth] = workspace.save(found, frontier=f"count_if(hops = {depth})")
         frontier = layers[depth].where(f"hops = {depth}", rows=layers[depth].metrics["frontier"])
+        if not fits_broadcast(frontier) and fits_broadcast(starts):
+            # A hub's pairs mostly end where no edge starts; without them the next pass is small or needless.
+            frontier = workspace.measure(lookup(frontier, starts, [*by, "dst"], "semi").df)
         log.debug("%d more pairs within %d hops", layers[depth].rows, depth)
     return within(depth)
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from reachweave.operators.questions import answer_requests
-from reachweave.operators.relations import PAIR
+from reachweave.operators.relations import IS_PAIR, PAIR
 from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Sized, aggregate
 
@@ -25,7 +25,7 @@ _DECIDING = "max(struct(event_time, event_id, is_up))"
 
 def link_changes(events: DataFrame) -> DataFrame:
     """The events that add or drop a link with two known ends. Works on streams too."""
-    changes = events.where("src IS NOT NULL AND dst IS NOT NULL AND change_kind IN ('add', 'drop')")
+    changes = events.where(f"{IS_PAIR} AND change_kind IN ('add', 'drop')")
     return changes.selectExpr("*", "change_kind = 'add' AS is_up").drop("change_kind")
 
 

@@ -176,7 +176,7 @@ def _spread(streamed: Sized, broadcast: Sized) -> DataFrame:
     cores = streamed.workspace.spark.sparkContext.defaultParallelism
     may_multiply = broadcast.rows > HARMLESS_FAN_OUT and streamed.rows > 1
     if may_multiply and 2 * streamed.rows < cores * ROWS_PER_SMALL_FILE:
-        return streamed.df.repartition(cores, *streamed.df.columns)
+        return streamed.df.repartition(min(cores, streamed.rows), *streamed.df.columns)
     return streamed.df
 
 

@@ -20,6 +20,7 @@ from reachweave.plans.workspace import Saved, Sized, aggregate
 # broadcast as well, one pass then takes several hops.
 SMALL_STATE_ROWS = 500_000
 HOPS_PER_SMALL_PASS = 4
+SENDERS_PER_TASK = 200
 
 # When there are this many saved passes, the next one rewrites them as one.
 MAX_SAVED_PASSES = 24
@@ -106,10 +107,10 @@ class Propagation:
     def passes(self, seeds: Sized, hops_per_pass: int = HOPS_PER_SMALL_PASS) -> Iterator[int]:
         """Run to the fixpoint. After each pass, yield how far its last hop raised all gauges."""
         with self.edges:
-            known = self._settled
-            if known and known.rows > SMALL_STATE_ROWS:
-                known = narrow(known, seeds, self._ids)
-            last = self._run_pass(seeds.df, known, seeds.rows, hops_per_pass)
+            if self._settled and self._settled.rows > SMALL_STATE_ROWS:
+                last = self._run_sparse_pass(seeds, self._settled)
+            else:
+                last = self._run_pass(seeds.df, self._settled, seeds.rows, hops_per_pass)
             yield last.metrics["growth"]
             while not self.finished:
                 senders = last.where("_changed", rows=last.metrics["senders"])
@@ -143,29 +144,36 @@ class Propagation:
         known = logged.select(*self._columns, f"{rewrite} AS _keep")
         if self._settled:
             known = known.union(self._settled)
-        if few_senders and not rewrite and fits_broadcast(senders.select(*self._ids)):
-            # Find the few targets first, and leave all other rows unshuffled.
-            few = self._workspace.save(aggregate(offers, self._ids, *(label.merged for label in self._labels)))
-            offers, known = few.df, narrow(known, few, self._ids)
-        elif self._search_keys and not rewrite:
-            known = narrow(known, senders, self._search_keys)
-        saved = self._run_pass(offers, known, senders.rows, hops_per_pass)
         if rewrite:
+            saved = self._run_pass(offers, known, senders.rows, hops_per_pass)
             self._workspace.discard(logged)
             self._log, self._outdated_rows = [saved], 0
-        return saved
+            return saved
+        if few_senders and fits_broadcast(senders.select(*self._ids)):
+            merged = aggregate(offers, self._ids, *(label.merged for label in self._labels))
+            return self._run_sparse_pass(self._workspace.save(merged), known)
+        if self._search_keys:
+            known = narrow(known, senders, self._search_keys)
+        return self._run_pass(offers, known, senders.rows, hops_per_pass)
+
+    def _run_sparse_pass(self, offers: Sized, known: Sized) -> Saved:
+        """Shuffle only the known rows that get an offer. Without the others, no further hop is possible."""
+        return self._run_pass(offers.df, narrow(known, offers, self._ids), offers.rows, hops_per_pass=1)
 
     def _run_pass(self, offers: DataFrame, known: Sized | None, senders: int, hops_per_pass: int) -> Saved:
         rows = offers.selectExpr(*self._columns, "false AS _keep", "true AS _offered", "false AS _known")
         if known:
             rows = rows.union(known.df.selectExpr(*self._columns, "_keep", "false", "true"))
-        state = self._merge(rows)
         if max(senders, known.rows if known else 0) <= SMALL_STATE_ROWS and fits_broadcast(self.edges.fixed):
+            # Many searches can get to one hub together, so their rows must not be merged into few tasks.
+            tasks = min(self._workspace.spark.sparkContext.defaultParallelism, senders // SENDERS_PER_TASK)
             for _ in range(hops_per_pass - 1):
-                state = self._merge(self._stay_and_send(state))
+                if self._search_keys and tasks > 1:
+                    rows = rows.repartition(tasks, *self._ids)
+                rows = self._stay_and_send(self._merge(rows))
                 self.hops += 1
         saved = self._workspace.save(
-            state.where("_changed OR _keep").drop("_keep"),
+            self._merge(rows).where("_changed OR _keep").drop("_keep"),
             growth="coalesce(sum(_growth), 0)",
             senders="count_if(_changed)",
             replaced="count_if(_known)",

@@ -9,7 +9,7 @@ such pieces. The readers here report the original name and line numbers for them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachweave.plans.workspace import Sized, Workspace, aggregate
@@ -32,27 +32,35 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _with_place(reader.text(folder, recursiveFileLookup=True))
 
 
-def number_lines(workspace: Workspace, lines: DataFrame) -> Sized:
+def number_lines(workspace: Workspace, lines: DataFrame, once_per_name: bool = False) -> Sized:
     """Turn lines, in the order they were read, into a line table with the `first_line` of their piece.
 
     Each split of a file numbers its own lines, and only the sizes of the splits are added up, so a
-    large file never passes through one task. Of several files with one name, one is kept.
+    large file never passes through one task. Files that share a name go by their whole paths, unless
+    `once_per_name` says that they are copies, of which one is kept.
     """
     read = workspace.save(lines.withColumn("row_id", F.monotonically_increasing_id()))
     splits = aggregate(read.df, ["path", "offset"], "min(row_id) AS first_id", "count(1) AS lines")
-    path = _unescape("path")
-    named = splits.selectExpr(
-        "*",
-        f"if({path} RLIKE '{_PIECE}', {_unescape(f'regexp_extract({path}, {_PIECE!r}, 1)')},"
-        f" substring_index({path}, '/', -1)) AS file_name",
-        f"coalesce(try_cast(regexp_extract({path}, '{_PIECE}', 2) AS bigint), 1) AS first_line",
+    path = _unescape(F.col("path"))
+    piece_name = F.when(path.rlike(_PIECE), _unescape(F.regexp_extract(path, _PIECE, 1)))
+    named = splits.withColumns(
+        {
+            "name": F.coalesce(piece_name, F.substring_index(path, "/", -1)),
+            "first_line": F.coalesce(F.regexp_extract(path, _PIECE, 2).try_cast("long"), F.lit(1)),
+            "whole_path": path,
+        }
     )
-    shifts = named.selectExpr(
+    placed = named.selectExpr(
         "*",
-        "sum(lines) OVER (PARTITION BY file_name, first_line ORDER BY path, offset) - lines - first_id AS shift",
-        "min(path) OVER (PARTITION BY file_name, first_line) AS chosen",
+        "sum(lines) OVER (PARTITION BY name, first_line, path ORDER BY offset) - lines - first_id AS shift",
+        "min(path) OVER (PARTITION BY name, first_line) AS first_path",
+        "max(path) OVER (PARTITION BY name, first_line) AS last_path",
     )
-    numbered = read.df.join(shifts.where("path = chosen"), ["path", "offset"]).selectExpr(
+    if once_per_name:
+        files = placed.where("path = first_path").selectExpr("*", "name AS file_name")
+    else:
+        files = placed.selectExpr("*", "if(first_path = last_path, name, whole_path) AS file_name")
+    numbered = read.df.join(files, ["path", "offset"]).selectExpr(
         "file_name", "first_line + (row_id + shift) AS line_no", "line_text", "first_line"
     )
     return Sized(numbered, read.rows, workspace)
@@ -76,6 +84,6 @@ def _with_place(text: DataFrame) -> DataFrame:
     return text.selectExpr("value AS line_text", "_metadata.file_path AS path", "_metadata.file_block_start AS offset")
 
 
-def _unescape(text: str) -> str:
-    """SQL that resolves %XX escapes, and leaves a plus sign as it is."""
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _unescape(text: Column) -> Column:
+    """Resolve %XX escapes, and leave a plus sign as it is."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

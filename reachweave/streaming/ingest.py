@@ -26,4 +26,4 @@ class EdgeListIngest(StreamJob):
         self._delimiter = delimiter
 
     def changes(self, batch: DataFrame, workspace: Workspace) -> Mapping[str, DataFrame]:
-        return merge_changes(self.store, number_lines(workspace, batch), self._delimiter)
+        return merge_changes(self.store, number_lines(workspace, batch, once_per_name=True), self._delimiter)

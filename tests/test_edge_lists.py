@@ -81,6 +81,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert rows_of(numbered, "line_no", "line_text") == Counter((n, str(n)) for n in range(1, 1001))
 
 
+def test_files_of_one_name_in_different_folders_all_count(workspace, tmp_path):
+    write_edges(tmp_path / "a" / "part.txt", [(1, 2)])
+    write_edges(tmp_path / "b" / "part.txt", [(2, 3), (3, "x")])
+    with pytest.raises(MalformedLineError, match="/b/part.txt, line 2"):
+        load_graph(workspace, str(tmp_path))
+
+
 def test_unpacked_files_read_back_as_the_same_line_table(spark, workspace, tmp_path):
     table = line_table(spark, **{"a b+c%20=é.txt": ["", "1\t2", " x ", '"q"', "", "last"], "_x~3": ["only"]})
     unpack_lines(table.orderBy("line_text"), str(tmp_path / "files"), lines_per_piece=4)

@@ -118,6 +118,36 @@ def test_condensation_is_exact_when_components_overflow_their_lists(at_both_scal
     at_both_scales(check)
 
 
+def test_totals_across_a_hub_are_exact_without_listing_its_pairs(at_both_scales, monkeypatch):
+    monkeypatch.setattr(short_lists, "MAX_LIST", 19)
+    monkeypatch.setattr(condensation, "FEW_OVERFLOWED", 0)
+    # Around the hub 100: a cycle through it, a link past it, a way round it, and branches off both sides.
+    edges = [edge for edge in complete(TANGLE) if edge[0] < 200]
+    edges += [(100, 99), (99, 100), (101, 130), (102, 10), (14, 131), (103, 101), (103, 40), (132, 20), (132, 133)]
+    reach, component, nodes = distances(edges), components_of(edges), nodes_of(edges)
+    links = Counter((component[src], component[dst]) for src, dst in edges if component[src] != component[dst])
+    redundant = {(a, c) for a, c in links for start, b in links if start == a and b != c and (b, c) in reach}
+    by_zones = {}
+    for src, dst in reach:
+        if src != dst:
+            by_zones.setdefault((src % 3, dst % 3), []).append((src, dst))
+
+    def check(workspace):
+        graph = Condensation(saved_edges(workspace, edges))
+        assert 3 * graph.split_reach.listed.rows < len(reach)
+        counts = [(node, sum(a == node for a, _ in reach), sum(b == node for _, b in reach)) for node in nodes]
+        assert rows_of(condensation.reach_counts(graph)) == Counter(counts)
+        zones = saved(workspace, [(node, node % 3) for node in nodes], "node bigint, zone int")
+        totals = [(node, sum(b % 3 for a, b in reach if a == node), int((node, node) in reach)) for node in nodes]
+        assert rows_of(condensation.reach_totals(graph, zones)) == Counter(totals)
+        matrix = [(*key, len(pairs), *(len(set(ends)) for ends in zip(*pairs))) for key, pairs in by_zones.items()]
+        assert rows_of(condensation.reach_between_zones(graph, zones)) == Counter(matrix)
+        needed = {link: count for link, count in links.items() if link not in redundant}
+        assert rows_of(condensation.transitive_reduction(graph)) == with_values(needed)
+
+    at_both_scales(check)
+
+
 def test_a_giant_component_is_counted_without_listing_its_pairs(spark, workspace):
     size = 4**7
     ring = spark.range(4 * size).selectExpr("id DIV 4 AS src", f"id % {size} AS dst")
