@@ -23,11 +23,12 @@ def extend_closure(stored: Sized, added: Sized) -> DataFrame:
     all the others, so the closure needs no edge table beside it. An edge that is no earlier than
     its pair can never matter and is not kept.
     """
-    workspace = stored.workspace
+    workspace, stored = stored.workspace, stored.as_scan()
     stored_since = narrow(stored, added, PAIR).select(*PAIR, "since AS stored_since")
     compared = lookup(added, stored_since, PAIR, "left")
     links = compared.where("stored_since IS NULL OR since < stored_since").select(*PAIR, "since").save()
-    edges = stored.where("is_link").select(*PAIR, "since").union(links).aggregate(PAIR, "min(since) AS opened").save()
+    old_links = lookup(stored.where("is_link").select(*PAIR, "since"), links, PAIR, "anti")
+    edges = old_links.union(links).rename(since="opened").save()
 
     leading_in = join(stored.select("src AS source", "dst AS src", "since AS before"), links, ["src"])
     offers = leading_in.selectExpr("source", "dst AS node", "greatest(before, since) AS since").union(links.df)
@@ -55,8 +56,8 @@ def closure_changes(stored: Sized, states: Sized) -> DataFrame:
     Only a node that reaches the start of a changed link can be affected. The edges that leave
     these nodes are closed anew, and a walk that gets to any other node goes on by its stored pairs.
     """
-    old_edges = stored.where("hops = 1").select(*PAIR)
-    changed = effective_changes(old_edges, states)
+    stored = stored.as_scan()
+    changed = effective_changes(stored.where("hops = 1").select(*PAIR), states)
     upstream = lookup(stored, changed.select("src AS dst").distinct(), ["dst"], "semi")
     affected = upstream.select("src").union(changed.select("src")).distinct().save()
 

@@ -24,10 +24,13 @@ log = logging.getLogger(__name__)
 
 MAX_LIST = 512
 
-# A node also overflows when its frontier times its list exceeds this. It is then most likely in a
-# large dense region, and the next pass would be spent only on finding that out.
+# A node expects its frontier times its list in matches. Beyond this many it overflows too: it is most
+# likely in a large dense region, and the next pass would be spent only on finding that out.
 MAX_EXPECTED_MATCHES = 32_768
 
+# If the open nodes expect more matches than this on average, the next pass takes a shorter stride.
+AFFORDABLE_MATCHES = 1_024
+
 # `own` is a node's levels and `gathered` holds those of its frontier. Level i of the gathered lists,
 # without all that came before, is the next level. On a chain there is nothing to merge.
 _EXTENDED_LEVELS = """
@@ -103,7 +106,9 @@ class _Growth:
 
     def _extend(self) -> None:
         last, depths = self.passes[-1], list(self._bytes_within)
-        stride = self._recurrence.strides(depths, lambda depth: fits_broadcast(self._step(depth)))[-1]
+        *shorter, stride = self._recurrence.strides(depths, lambda depth: fits_broadcast(self._step(depth)))
+        if shorter and last.metrics["expected_matches"] > AFFORDABLE_MATCHES:
+            stride = shorter[-1]
         open_lists = last.df.where("open")
         if self._recurrence.extends_all_pairs:
             ends, end_count = "flatten(levels)", last.metrics["open_pairs"]
@@ -154,6 +159,7 @@ class _Growth:
             bounded,
             open="count_if(open)",
             overflowed="count_if(size = 0)",
+            expected_matches="avg(if(open, size * ends, NULL))",
             frontier="coalesce(sum(if(open, ends, 0)), 0)",
             open_pairs="coalesce(sum(if(open, size, 0)), 0)",
             finished_pairs="coalesce(sum(if(open, 0, size)), 0)",

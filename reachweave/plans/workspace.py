@@ -65,7 +65,7 @@ class Sized:
     """A DataFrame with a proven upper bound on its number of rows.
 
     The methods are the transformations that keep such a bound. `is_scan` tells that reading the
-    rows again costs a file scan and no shuffle. `payload_bytes`, where known, bounds the total size
+    rows again costs little more than a file scan. `payload_bytes`, where known, bounds the total size
     of all strings, arrays and binaries.
     """
 

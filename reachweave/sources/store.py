@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -79,7 +79,8 @@ class Store:
             changed = changes.select(*table.keys)
             if 4 * changes.rows < base.rows and fits_broadcast(changed):
                 touched = lookup(base, changed, table.keys, "semi").at_most(changes.rows)
-                current = lookup(base, changed, table.keys, "anti").union(merged(touched.union(changes)))
+                untouched = lookup(base, changed, table.keys, "anti")
+                current = replace(untouched.union(merged(touched.union(changes))), is_scan=True)
             else:
                 current = merged(scan(parts))
         return current.where(table.alive).select(*StructType.fromDDL(table.schema).names)
