@@ -36,14 +36,15 @@ class Label:
     `merge` names the aggregate function that combines values, such as min or bit_or, and
     `arguments` are its further arguments; order and repetition must not matter to it. `send` is
     the SQL for the value that arrives over an edge, and may use the edge's columns; by default the
-    value travels unchanged. `gauge` is for values that cannot be compared: SQL for a number that
-    grows when the label does.
+    value travels unchanged. `compare` is SQL for what tells two values apart, and `gauge` for a
+    number that is to be tracked over the run; in both, {0} stands for the value.
     """
 
     name: str
     merge: str = "min"
     send: str | None = None
-    gauge: str | None = None
+    compare: str = "{0}"
+    gauge: str = "0"
     arguments: tuple[int, ...] = ()
 
     @property
@@ -56,17 +57,15 @@ class Label:
 
     @property
     def before(self) -> str:
-        if self.gauge:
-            return f"max(if(_offered, 0, {self.gauge})) AS _old_{self.name}"
         return f"{self._merge_of(f'if(_offered, NULL, {self.name})')} AS _old_{self.name}"
 
     @property
     def growth(self) -> str:
-        return f"greatest({self.gauge} - _old_{self.name}, 0)" if self.gauge else "0"
+        return f"{self.gauge.format(self.name)} - {self.gauge.format(f'_old_{self.name}')}"
 
     @property
     def changed(self) -> str:
-        return "_growth > 0" if self.gauge else f"NOT {self.name} <=> _old_{self.name}"
+        return f"NOT {self.compare.format(self.name)} <=> {self.compare.format(f'_old_{self.name}')}"
 
     def _merge_of(self, value: str) -> str:
         return f"{self.merge}({', '.join([value, *map(str, self.arguments)])})"

@@ -164,6 +164,17 @@ def test_a_giant_component_is_counted_without_listing_its_pairs(spark, workspace
     assert estimated == again == (size + 1, 4 * size + 1, pytest.approx(size * (size + 1), rel=0.1))
 
 
+def test_a_sketch_travels_on_even_when_a_new_member_lowers_its_estimate(workspace):
+    # All nodes of a chain reach a wide fan at once, and then outgrow exact counting member by member.
+    edges = []
+    for fan in range(0, 12_000, 1000):
+        edges += [(fan, fan + 100 + leaf) for leaf in range(186)]
+        edges += chain(fan + 1, fan + 24) + [(node, fan) for node in range(fan + 1, fan + 25)]
+    true_counts = Counter(src for src, _ in distances(edges))
+    for node, estimate in rows_of(estimates.reach_counts(saved_edges(workspace, edges)), "node", "est_reaches"):
+        assert estimate == pytest.approx(true_counts[node], rel=0.05)
+
+
 def test_the_index_answers_all_questions(at_both_scales):
     def check(workspace):
         index = build_index(Condensation(saved_edges(workspace, TANGLE)))
