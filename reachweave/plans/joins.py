@@ -224,11 +224,12 @@ def _plan_grids(on: list[str], left: Sized, right: Sized | None = None) -> Sized
 
 
 def _grid_join(left: Sized, right: Sized, on: list[str], how: str, grids: Sized) -> DataFrame:
+    """The hint keeps Spark from broadcasting by file size, which is far too low for unfolded lists."""
     if not grids.rows:
-        return left.df.join(right.df, on, how)
+        return left.df.join(right.df.hint("merge"), on, how)
     left_cells = _into_cells(left.df, on, grids, "_left", "_right")
     right_cells = _into_cells(right.df, on, grids, "_right", "_left")
-    return left_cells.join(right_cells, on + _CELL, how).drop(*_CELL)
+    return left_cells.join(right_cells.hint("merge"), on + _CELL, how).drop(*_CELL)
 
 
 def _into_cells(df: DataFrame, on: list[str], grids: Sized, own: str, other: str) -> DataFrame:

@@ -71,6 +71,12 @@ def test_only_tables_of_proven_size_are_broadcast(spark, workspace):
     assert not fits_broadcast(Sized(texts, 1, workspace).with_payload(10**9))
 
 
+def test_many_rows_from_a_small_file_are_not_broadcast(spark, workspace, capsys):
+    packed = workspace.save(spark.range(1))
+    unfolded = Sized(packed.df.selectExpr("explode(sequence(id, 999999)) AS key"), 10**6, workspace, is_scan=True)
+    assert "Broadcast" not in plan_of(join(unfolded, unfolded, ["key"]), capsys)
+
+
 def test_joins_keep_every_match_of_hot_keys_once(at_both_scales):
     def sides(workspace):
         return saved(workspace, LEFT, "key int, a int"), saved(workspace, RIGHT, "key int, b int")
