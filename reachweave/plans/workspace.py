@@ -6,51 +6,30 @@ the write gives a loop its stop test, and a join its size check, without a secon
 
 from __future__ import annotations
 
-import tempfile
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachweave.plans.counting import twin_session, write_counted
 from reachweave.sources.files import ScratchFolder
 
-# Observed metrics travel on Spark's listener bus, which drops events when a cluster overloads it.
-METRICS_TIMEOUT_SECONDS = 30
-
-# Node ids rarely repeat enough for dictionaries, and nothing here looks for a _SUCCESS file.
-_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can read, as named by `spark.checkpoint.dir`."""
+    """A folder that all executors can read: the one in `spark.checkpoint.dir`, which a cluster must set.
+
+    A local session without one uses its warehouse. No setting is changed.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reachweave-"))
-    return context.getCheckpointDir()
-
-
-def write_counted(df: DataFrame, path: str, metrics: Mapping[str, str]) -> dict[str, Any]:
-    """Write Parquet to a new folder; return `rows` and the named aggregates over those rows.
-
-    The aggregates are taken in the writing stage, where Spark counts a retried task only once.
-    Should they get lost, they are computed from the written files.
-    """
-    observation = Observation()
-    aggregates = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **metrics}.items()]
-    df.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(path)
-    delivery, deadline = observation._jo.future(), time.monotonic() + METRICS_TIMEOUT_SECONDS
-    while time.monotonic() < deadline:
-        if delivery.isCompleted():
-            return observation.get
-        time.sleep(0.002)
-    return df.sparkSession.read.schema(df.schema).parquet(path).agg(*aggregates).first().asDict()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -138,13 +117,21 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self._folder.close()
 
+    @cached_property
+    def _twin(self) -> SparkSession:
+        return twin_session(self.spark)
+
     def new_path(self) -> str:
         return self._folder.new_path()
 
+    def write(self, df: DataFrame, path: str, **metrics: str) -> dict[str, Any]:
+        """Write Parquet to any new folder; return `rows` and the SQL aggregates `metrics` over them."""
+        return write_counted(self._twin, df, path, metrics)
+
     def save(self, df: DataFrame, **metrics: str) -> Saved:
         """Write `df` and return it as read back; `metrics` are SQL aggregates over its rows."""
         path = self.new_path()
-        observed = write_counted(df, path, metrics)
+        observed = self.write(df, path, **metrics)
         stored = self.spark.read.schema(df.schema).parquet(path)
         return Saved(stored, observed["rows"], self, is_scan=True, paths=(path,), metrics=observed)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark import SparkConf, SparkContext
@@ -21,10 +22,15 @@ DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings`, and then what spark-submit passed, override the defaults."""
+    """Start or reuse a session. `settings`, and then what spark-submit passed, override the defaults.
+
+    A local session that names no `spark.checkpoint.dir` gets a temporary folder.
+    """
     conf = SparkConf().setAll(list((settings or {}).items()))
     SparkContext._ensure_initialized(conf=conf)
     conf = SparkConf().setAll(conf.getAll())
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
+    if conf.get("spark.master", "local").partition("[")[0] == "local" and not conf.contains("spark.checkpoint.dir"):
+        conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reachweave-"))
     return SparkSession.builder.config(conf=conf).getOrCreate()

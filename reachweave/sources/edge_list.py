@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.functions.lines import IS_COMMENT, IS_DATA, IS_EMPTY, TAB, edge_line, fault, node_id
 from reachweave.operators.relations import IS_PAIR
-from reachweave.plans.workspace import Sized, Workspace, aggregate, write_counted
+from reachweave.plans.workspace import Sized, Workspace, aggregate
 from reachweave.sources.text_files import number_lines, read_lines
 
 
@@ -75,7 +75,7 @@ def load_graph(workspace: Workspace, path: str, delimiter: str = TAB) -> EdgeLis
 def convert_to_parquet(spark: SparkSession, path: str, target: str, delimiter: str = TAB) -> None:
     """Write one row per data line to a new folder, validating every line during the write."""
     edges = parse(read_lines(spark, path).where(IS_DATA), delimiter).select("src", "dst")
-    written = write_counted(edges, target, {"malformed": f"count_if(NOT ({IS_PAIR}))"})
+    written = Workspace(spark).write(edges, target, malformed=f"count_if(NOT ({IS_PAIR}))")
     _reject_if_malformed(spark, path, delimiter, written["malformed"])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from reachweave.plans.concurrency import run_together
 from reachweave.plans.joins import fits_broadcast, lookup
-from reachweave.plans.workspace import Sized, Workspace, aggregate, write_counted
+from reachweave.plans.workspace import Sized, Workspace, aggregate
 from reachweave.sources.files import FileSystem, ScratchFolder
 
 # Beyond this many folders, a table's newest ones are folded into one.
@@ -53,6 +53,7 @@ class Store:
         self._root = path.rstrip("/")
         self._tables = tables
         self._files = FileSystem(spark, path)
+        self._writer = Workspace(spark)
         self.version = self._last_version()
         manifest = json.loads(self._files.read_text(self._manifest(self.version))) if self.version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -112,7 +113,7 @@ class Store:
         columns = StructType.fromDDL(self._tables[name].schema)
         typed = [f"cast({column.name} AS {column.dataType.simpleString()})" for column in columns]
         path = folder.new_path()
-        written = write_counted(rows.selectExpr(*typed, f"{self.version + 1}L AS _version"), path, {})
+        written = self._writer.write(rows.selectExpr(*typed, f"{self.version + 1}L AS _version"), path)
         return _Part(path.removeprefix(f"{self._root}/"), written["rows"])
 
     def _fold(self, name: str, parts: list[_Part]) -> list[_Part]:

@@ -41,7 +41,7 @@ def test_features_see_no_edge_beyond_the_direct_neighbours(workspace):
     assert features_of_zero(near) != features_of_zero([*near, (1, 3)])
 
 
-def test_other_models_work_in_a_new_session_beside_the_library(spark, workspace):
+def test_other_models_work_in_the_same_session_as_the_library(spark, workspace):
     workspace.save(spark.range(1))
-    rows = with_features(spark.newSession().range(10).selectExpr("id", "double(id > 4) AS label"), ["id"])
+    rows = with_features(spark.range(10).selectExpr("id", "double(id > 4) AS label"), ["id"])
     assert len(LogisticRegression(maxIter=2).fit(rows).transform(rows).collect()) == 10

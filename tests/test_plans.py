@@ -33,10 +33,28 @@ def session_with(spark, **settings):
     return session
 
 
-def test_workspace_lives_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "stock"}, sparkContext=context)) == "stock"
+
+
+def test_saving_changes_no_setting_but_follows_them_all(spark):
+    session = session_with(spark, **{"spark.sql.adaptive.enabled": "false"})
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    for tasks in (3, 5):
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        before = session.conf.getAll
+        with Workspace(session) as workspace:
+            groups = session.range(999).selectExpr("id % 100").distinct().select(F.spark_partition_id().alias("task"))
+            assert workspace.save(groups, last="max(task)").metrics["last"] == tasks - 1
+        assert session.conf.getAll == before
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
+
+
+def test_workspace_lives_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path, monkeypatch):
     (tmp_path / "other").write_text("kept")
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, read=spark.read)
-    vars(session).update(sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc)
+    session = spark.newSession()
+    monkeypatch.setattr(session.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     with Workspace(session) as workspace:
         numbers = workspace.save(spark.range(5), total="sum(id)")
         assert (numbers.rows, numbers.metrics["total"]) == (5, 10)
@@ -45,7 +63,7 @@ def test_workspace_lives_in_the_shared_folder_and_removes_only_its_own(spark, tm
 
 
 def test_lost_metrics_are_recovered_from_the_written_files(spark, workspace, monkeypatch):
-    monkeypatch.setattr("reachweave.plans.workspace.METRICS_TIMEOUT_SECONDS", 0)
+    monkeypatch.setattr("reachweave.plans.counting.METRICS_TIMEOUT_SECONDS", 0)
     assert workspace.save(spark.range(5), total="sum(id)").metrics == {"rows": 5, "total": 10}
 
 
