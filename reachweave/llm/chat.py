@@ -43,7 +43,7 @@ ROLE_NAMES = {
     ASSISTANT: ("assistant", "bot", "model"),
 }
 
-_RESULT = StructType.fromDDL(
+_RESULT = (
     "text string, roles array<string>, n_turns bigint, n_merged bigint, n_relabelled bigint, n_inserted bigint, "
     "cost double"
 )
@@ -145,7 +145,9 @@ def format_chats(
         long = attach(keyed, long_chats, ["chat"], "semi")
         parts = parts.unionByName(_parts_of_long_chats(workspace, long, repairs, turns_per_part))
     named = parts.select("chat.conv_id", "part", "turns", "entry", "leaving")
-    return named.mapInArrow(partial(_render_batches, repairs, template), StructType([*named.schema[:2], *_RESULT]))
+    result = StructType.fromDDL(_RESULT)
+    render_batches = partial(_render_batches, repairs, template, to_arrow_type(result))
+    return named.mapInArrow(render_batches, StructType([*named.schema[:2], *result]))
 
 
 def render(
@@ -200,15 +202,16 @@ def _gather(turns: DataFrame, keys: list[str]) -> DataFrame:
     return aggregate(turns.repartition(*keys), keys, "sort_array(collect_set(struct(turn, role, digest, string(text) AS text))) AS turns")
 
 
-def _render_batches(repairs: Repairs, template: Template, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = to_arrow_type(_RESULT)
+def _render_batches(
+    repairs: Repairs, template: Template, kind: pa.StructType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rendered = []
         for turns, entry, leaving in zip(batch["turns"], batch["entry"].to_pylist(), batch["leaving"].to_pylist()):
             texts = map(decode, turns.values.field("text").cast(pa.large_binary()).to_pylist())
             rendered.append(render(list(zip(turns.values.field("role").to_pylist(), texts)), repairs, template, entry, leaving))
         columns = [batch["conv_id"], batch["part"], *pa.array(rendered, kind).flatten()]
-        yield pa.record_batch(columns, names=["conv_id", "part", *_RESULT.names])
+        yield pa.record_batch(columns, names=["conv_id", "part", *kind.names])
 
 
 def _combine(matrices: Sequence) -> list[float]:
