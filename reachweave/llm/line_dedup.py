@@ -3,10 +3,10 @@
 A line is the set of its words. The join is PPJoin (Xiao et al., 2008), in Spark's own functions:
 
 1. Words are ordered by rarity over the whole corpus. Similar lines share a word of their short prefixes.
-2. Lines with the same set are merged, so copies enter the join once.
+2. Equal lines are merged, so copies enter the join once.
 3. Lines that share a prefix word must pass the length and positional filters, and a bitmap filter
    (Sandes et al., 2017). None of these can lose a match.
-4. What is left is verified by its Jaccard similarity.
+4. What is left is verified by the Jaccard similarity of the words themselves.
 
 A line needs only one earlier match to go. So the lines that share a word are tried in waves of
 growing size, and a line that has found its match takes no part in later waves. A large group of near
@@ -15,22 +15,20 @@ copies thus costs about as much as it has lines, not as much as it has pairs.
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachweave.llm.tables import attach, boxed, document_key, unboxed
+from reachweave.llm.tables import attach, boxed, document_key, unboxed, worth_broadcasting
 from reachweave.plans.joins import join, lookup
-from reachweave.plans.workspace import Saved, Sized, Workspace, aggregate
+from reachweave.plans.workspace import Saved, Sized, Workspace
 
-# Words are counted in this many hashed counters. A shared counter makes a word seem less rare, which
-# costs some work but no match.
-COUNTER_BITS = 18
-
-# A word's rarity class is this many times the binary logarithm of its count.
-CLASSES_PER_DOUBLING = 3
+# Words are counted in two to the power of this many hashed counters. A shared counter makes a word
+# seem less rare than it is, which costs some work but no match.
+COUNTER_BITS = 17
 
 # Words at least this frequent could make a hot key in the first screening, so they skip it.
 HOT_WORD_COUNT = 100_000
@@ -38,52 +36,64 @@ HOT_WORD_COUNT = 100_000
 FIRST_WAVE = 4
 WAVE_GROWTH = 32
 
-# From this many words on a line gets a bitmap of 256 bits instead of 64.
-WIDE_BITMAP_WORDS = 72
+# A line's bitmap has one, two or four columns of 64 bits, so that long lines do not fill it up. Per
+# column: the fewest words of a line that has it, and the bits that a token needs to be entered in it.
+BITMAPS = {"bits": (0, 0), "half": (72, 64), "cross_half": (160, 128), "quarter": (160, 192)}
 
 # White space besides the space and the line feed.
 _OTHER_SPACES = "\t\v\f\r"
 
-_BITMAPS = ["bits", "bits_1", "bits_2", "bits_3"]
-_ENTRY = ["token", "set_id", "size", "rest", *_BITMAPS]
+_WORDS = "array_remove(array_distinct(split({}, ' ')), '')"
+_ENTRY = ["token", "line_id", "size", "rest", *BITMAPS]
+
+
+class _Rarity(NamedTuple):
+    """A token is a word's 32-bit hash with the rank of its counter in place of the counter's number.
+
+    So tokens sort by rarity. `swaps[counter]` makes that exchange by exclusive or.
+    """
+
+    bits: int
+    swaps: list[int]
+    first_hot_token: int
 
 
 def dedup_lines(workspace: Workspace, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove from `docs` (doc_id, text) the lines that `later_matches` finds.
 
     Every row is returned with its other lines in `text`, and with `n_lines_removed`. An input column
-    of that name is replaced and all others are kept. A null text stays null, and a text that loses
-    all its lines becomes empty.
+    of that name is replaced and all others are kept. A null text stays null, a text that loses all
+    its lines becomes empty, and an empty table stays empty.
     """
     return remove_lines(docs, later_matches(workspace, docs, threshold))
 
 
-def later_matches(workspace: Workspace, docs: DataFrame, threshold: float = 0.8, counter_bits: int = COUNTER_BITS) -> Sized:
-    """The lines (key, line_no) whose words have a Jaccard similarity of `threshold` or more with any earlier line.
+def later_matches(
+    workspace: Workspace, docs: DataFrame, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
+) -> Sized:
+    """The lines (key, line_no) whose words have a Jaccard similarity of `threshold` or more with an earlier line.
 
-    Lines end at line feeds and are numbered from 0. Words are separated by ASCII white space, keep
-    their case and punctuation, and are compared by their hashes. Lines are ordered by doc_id, nulls
-    first, then by a hash of the text, and then by their number. An earlier line counts even if it is
-    removed itself. A line without a word matches nothing. Rows with the same id and text are one
-    document, so they get the same result. Other columns are ignored.
+    Lines end at line feeds, are numbered from 0 and may have any length. Words are separated by ASCII
+    white space and keep their case and punctuation. Lines are ordered by doc_id, nulls first, then by
+    a hash of the text, and then by their number. An earlier line counts even if it is removed itself.
+    A line without a word matches nothing. Rows with the same id and text are one document, so they
+    get the same result. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(document_key().alias("key"), "text")
-    lines = workspace.save(_signatures(texts, _rarity_classes(texts, counter_bits), ratio))
-
-    shared = lines.aggregate(["set_id"], "count(1) AS copies").where("copies > 1").select("set_id").save()
-    copies = _narrowed(lines.select("set_id", "place"), shared, "semi").save()
-    firsts = copies.aggregate(["set_id"], "min(place) AS first").save()
-    repeats = _narrowed(copies, firsts, "inner").where("place <> first").select("place")
-    distinct = _narrowed(lines, firsts, "left").where("first IS NULL OR place = first")
-
-    candidates = workspace.save(_screened(distinct.df, ratio))
-    near = _near_copies(texts, distinct, candidates, ratio) if candidates.rows else repeats.where("false", rows=0)
-    removed = repeats.union(near).select("place.key", "place.line_no").save()
+    rarity = _rarity(texts, counter_bits)
+    lines = workspace.save(_signatures(texts, rarity, ratio))
+
+    repeats = _repeats(lines)
+    distinct = attach(lines.df, repeats.select("line_id"), ["line_id"], "anti")
+    candidates = _screened(workspace, distinct, rarity, ratio)
+    removed = repeats.where("is_later").select("place")
+    if candidates.rows:
+        removed = removed.union(_near_copies(texts, lines, candidates, ratio))
     workspace.discard(lines, candidates)
-    return removed
+    return removed.select("place.key", "place.line_no")
 
 
 def remove_lines(docs: DataFrame, lines: Sized) -> DataFrame:
@@ -100,10 +110,6 @@ def remove_lines(docs: DataFrame, lines: Sized) -> DataFrame:
     )
 
 
-def _narrowed(lines: Sized, sets: Sized, how: str) -> Sized:
-    return Sized(attach(lines.df, sets, ["set_id"], how), lines.rows, lines.workspace)
-
-
 def _lines(texts: DataFrame) -> DataFrame:
     """Each `line` with its `place`. All its white space is spaces, which split much faster than a pattern."""
     text = F.col("text")
@@ -113,107 +119,147 @@ def _lines(texts: DataFrame) -> DataFrame:
     return numbered.selectExpr("struct(key, line_no) AS place", "line")
 
 
-def _rarity_classes(texts: DataFrame, bits: int) -> bytes:
-    """One byte per counter, from 0 to 127, counted over all words of all lines. Its size is fixed by `bits`."""
+def _rarity(texts: DataFrame, bits: int) -> _Rarity:
+    """Count all words of all lines. Only the counters, whose number is fixed, are collected."""
+    low_bits, size = 32 - bits, 1 << bits
     words = _lines(texts).selectExpr("explode(split(line, ' ')) AS word")
-    counts = words.groupBy(F.expr(f"hash(word) & {(1 << bits) - 1}").alias("counter")).count()
-    packed = f"collect_list(counter * 128L + least(int({CLASSES_PER_DOUBLING} * log2(count)), 127))"
-    classes = bytearray(1 << bits)
-    for _, page in counts.groupBy(F.expr("counter % 64")).agg(F.expr(packed)).collect():
+    tally = words.groupBy(F.shiftrightunsigned(F.hash("word"), low_bits).alias("counter")).count()
+    pages = tally.groupBy(F.expr("counter % 64")).agg(F.expr(f"collect_list(count * {size} + counter)"))
+    counts = [0] * size
+    for _, page in pages.collect():
         for entry in page:
-            classes[entry >> 7] = entry & 127
-    return bytes(classes)
+            counts[entry % size] = entry // size
+    swaps = [0] * size
+    for rank, counter in enumerate(sorted(range(size), key=counts.__getitem__), start=-size // 2):
+        signed_counter = counter - size if 2 * counter >= size else counter
+        swaps[counter] = (rank ^ signed_counter) << low_bits
+    return _Rarity(bits, swaps, bisect_left(sorted(counts), HOT_WORD_COUNT) - size // 2 << low_bits)
 
 
-def _signatures(texts: DataFrame, classes: bytes, ratio: Fraction) -> DataFrame:
-    """Per line with a word: the id and `size` of its set, its `prefix` of rarest tokens, and its bitmaps.
+def _signatures(texts: DataFrame, rarity: _Rarity, ratio: Fraction) -> DataFrame:
+    """Per line with a word: an id, a `digest`, the `size` of its set, its `prefix` of rarest tokens and its bitmap.
 
-    A token is a word's hash below its rarity class, so tokens sort by rarity. Each flips one bit of a
-    bitmap, so two bitmaps differ in no more bits than their sets differ in words.
+    Each token flips one bit, so two bitmaps differ in no more bits than their sets differ in words.
     """
-    rarity = f"ascii(string(substr(classes, (hash(word) & {len(classes) - 1}) + 1, 1)))"
-    token = f"shiftleft(bigint({rarity}), 56) | shiftrightunsigned(xxhash64(word), 8)"
-    tokens = f"sort_array(array_distinct(transform(array_remove(split(line, ' '), ''), word -> {token})))"
-    worded = _lines(texts).where("ltrim(line) <> ''").withColumn("classes", F.lit(classes))
-
-    def bitmap(selector: int) -> str:
-        flip = "shiftleft(1L, int(token & 63L))"
-        if not selector:
-            return f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})"
-        step = f"if(token & {selector << 6}L = {selector << 6}L, bits ^ {flip}, bits)"
-        return f"if(size(tokens) < {WIDE_BITMAP_WORDS}, 0L, aggregate(tokens, 0L, (bits, token) -> {step}))"
+    # The optimizer folds this into one constant array.
+    swaps = F.split(F.lit(",".join(map(str, rarity.swaps))), ",").cast("array<int>")
+    token = f"hash(word) ^ get(swaps, shiftrightunsigned(hash(word), {32 - rarity.bits}))"
+    tokens = f"sort_array(transform({_WORDS.format('line')}, word -> coalesce({token}, 0)))"
+    worded = _lines(texts).where("ltrim(line) <> ''").withColumn("swaps", swaps)
+
+    def bitmap(least_words: int, selector: int) -> str:
+        flipped = "bits ^ shiftleft(1L, token)"
+        step = f"if(token & {selector} = {selector}, {flipped}, bits)" if selector else flipped
+        return f"if(size(tokens) < {least_words}, 0L, aggregate(tokens, 0L, (bits, token) -> {step}))"
 
     spare = f"size(tokens) * {ratio.denominator - ratio.numerator}L DIV {ratio.denominator}"
-    return worded.selectExpr("place", f"{tokens} AS tokens").selectExpr(
+    return worded.selectExpr("place", "xxhash64(line) AS digest", f"{tokens} AS tokens").selectExpr(
+        "monotonically_increasing_id() AS line_id",
         "place",
-        "xxhash64(tokens) AS set_id",
+        "digest",
         "size(tokens) AS size",
         f"slice(tokens, 1, int({spare}) + 1) AS prefix",
-        *(f"{bitmap(selector)} AS {name}" for selector, name in enumerate(_BITMAPS)),
+        *(f"{bitmap(*rule)} AS {name}" for name, rule in BITMAPS.items()),
     )
 
 
-def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.toDF(*(name if name == "token" else f"other_{name}" for name in entries.columns))
+def _repeats(lines: Saved) -> Saved:
+    """All but the first of equal lines. Each `is_later`, unless a repeated row gives it the first one's place."""
+    workspace, identity = lines.workspace, ["digest", "bits"]
+    shared = lines.aggregate(["digest"], "count(1) AS copies").where("copies > 1").select("digest").save()
+    copies = workspace.save(attach(lines.df.select(*identity, "place", "line_id"), shared, ["digest"], "semi"))
+    firsts = copies.aggregate(identity, "min(struct(place, line_id)) AS first").save()
+    others = attach(copies.df, firsts, identity).where("line_id <> first.line_id")
+    return workspace.save(others.selectExpr("line_id", "place", "place <> first.place AS is_later"))
 
 
-def _enough(overlap: str, ratio: Fraction) -> str:
+def _enough(overlap: str, ratio: Fraction, other_size: str = "other_size") -> str:
     """SQL that tells whether so many common words reach the threshold, in exact integers."""
-    return f"{overlap} * {ratio.denominator + ratio.numerator}L >= {ratio.numerator}L * (size + other_size)"
+    return f"{overlap} * {ratio.denominator + ratio.numerator}L >= {ratio.numerator}L * (size + {other_size})"
 
 
 def _may_match(ratio: Fraction) -> str:
     """The filters that every similar pair passes at its first common token. `rest` counts the tokens from there on."""
-    whole, first, second, both = (f"({name} ^ other_{name})" for name in _BITMAPS)
-    quarters = (both, f"{first} ^ {both}", f"{second} ^ {both}", f"{whole} ^ {first} ^ {second} ^ {both}")
-    allowed = f"{ratio.denominator - ratio.numerator}L * (size + other_size)"
-    scale = ratio.denominator + ratio.numerator
-    narrow = f"bit_count({whole}) * {scale}L <= {allowed}"
-    wide = f"({' + '.join(f'bit_count({quarter})' for quarter in quarters)}) * {scale}L <= {allowed}"
-    length, position = _enough("least(size, other_size)", ratio), _enough("least(rest, other_rest)", ratio)
-    return f"{narrow} AND {length} AND {position} AND (least(size, other_size) < {WIDE_BITMAP_WORDS} OR {wide})"
-
-
-def _screened(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with any other line. A semi join stops at the first such line."""
-    entries = sets.selectExpr("*", "posexplode(prefix) AS (position, token)").withColumn("rest", F.expr("size - position"))
-    is_hot = F.shiftright("token", 56) >= int(CLASSES_PER_DOUBLING * math.log2(HOT_WORD_COUNT))
-    ordinary = entries.select(*_ENTRY).dropna().where(~is_hot)
-    has_partner = (F.col("token") == F.col("other_token")) & F.expr(f"{_may_match(ratio)} AND set_id <> other_set_id")
-    others = _as_other(ordinary).withColumnRenamed("token", "other_token").hint("merge")
-    return ordinary.join(others, has_partner, "semi").union(entries.select(*_ENTRY).where(is_hot))
 
+    def few_differ(*parts: str) -> str:
+        differing = " + ".join(f"bit_count({part})" for part in parts)
+        allowed = f"{ratio.denominator - ratio.numerator}L * (size + other_size)"
+        return f"({differing}) * {ratio.denominator + ratio.numerator}L <= {allowed}"
+
+    whole, half, cross, quarter = (f"{name} ^ other_{name}" for name in BITMAPS)
+    halves = few_differ(half, f"{whole} ^ {half}")
+    quarters = few_differ(*(f"{quarter} ^ {part}" for part in ("0L", half, cross, f"{whole} ^ {half} ^ {cross}")))
+    smaller = "least(size, other_size)"
+    filters = (
+        few_differ(whole),
+        _enough(smaller, ratio),
+        _enough("least(rest, other_rest)", ratio),
+        f"({smaller} < {BITMAPS['half'][0]} OR {halves})",
+        f"({smaller} < {BITMAPS['quarter'][0]} OR {quarters})",
+        "line_id <> other_line_id",
+    )
+    return " AND ".join(filters)
 
-def _wave(turn: str) -> str:
-    """SQL for the wave in which a token's lines are tried, up to the given one of them."""
-    return f"int(ceil(log({WAVE_GROWTH}, greatest({turn} / {FIRST_WAVE}, 1))))"
 
+def _screened(workspace: Workspace, lines: DataFrame, rarity: _Rarity, ratio: Fraction) -> Saved:
+    """The prefix entries that pass the filters with some other line. A semi join stops at the first such line.
+
+    The shorter line of a pair has their first common token within an even shorter prefix, the indexed one.
+    """
+    exploded = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
+    entries = exploded.withColumn("rest", F.expr("size - position")).select(*_ENTRY)
+    is_hot = F.col("token") >= rarity.first_hot_token
+    probing = entries.where(~is_hot)
+    indexed = probing.where(_enough("rest", ratio, other_size="size"))
+
+    def with_partner(these: DataFrame, others: DataFrame, strategy: str) -> DataFrame:
+        renamed = others.toDF(*(f"other_{name}" for name in _ENTRY)).hint(strategy)
+        return these.join(renamed, F.expr(f"token = other_token AND {_may_match(ratio)}"), "semi")
 
-def _near_copies(texts: DataFrame, distinct: Sized, candidates: Saved, ratio: Fraction) -> Sized:
-    """The `place` of every distinct line that is verified to be similar to an earlier one."""
-    workspace = distinct.workspace
-    involved = candidates.select("set_id").distinct().save()
-    places = _narrowed(distinct.select("set_id", "place"), involved, "semi").distinct().save()
-    hashes = "array_distinct(transform(array_remove(split(line, ' '), ''), word -> xxhash64(word)))"
-    words = workspace.save(attach(_lines(texts), places, ["place"]).selectExpr("set_id", f"{hashes} AS words").distinct())
+    longer = workspace.save(with_partner(probing, indexed, "merge"))
+    shorter = with_partner(indexed, longer.df, "broadcast" if worth_broadcasting(longer) else "merge")
+    candidates = workspace.save(shorter.union(longer.df).distinct().union(entries.where(is_hot)))
+    workspace.discard(longer)
+    return candidates
 
-    crowds = candidates.aggregate(["token"], "count(1) AS crowd")
-    turn = "(set_id & 4294967295L) / 4294967296D"
-    entries = lookup(_narrowed(candidates, places, "inner"), crowds, ["token"]).select(
-        *_ENTRY, "place", f"{_wave(f'{turn} * crowd')} AS wave", f"{_wave('crowd')} AS last_wave"
-    ).save(waves="max(wave) + 1")
 
+def _wave(turn: str) -> str:
+    """SQL for the wave in which the line with this turn among a token's lines is tried."""
+    return f"int(ceil(log({WAVE_GROWTH}, greatest({turn} / {FIRST_WAVE}, 1))))"
+
+
+def _near_copies(texts: DataFrame, lines: Saved, candidates: Saved, ratio: Fraction) -> Sized:
+    """The `place` of every candidate line that is verified to be similar to an earlier one."""
+    workspace = lines.workspace
+    involved = candidates.select("line_id").distinct().save()
+    places = workspace.save(attach(lines.df.select("line_id", "place"), involved, ["line_id"], "semi"))
+    documents = attach(texts, places.select("place.key"), ["key"], "semi")
+    contents = workspace.save(attach(_lines(documents), places, ["place"]).select("line_id", "line").distinct())
+
+    # A line has the same turn at all its tokens, so that the pairs of a wave are few.
+    turn = f"pmod(xxhash64(line_id), {2**48}L) / {2**48}D * crowd"
+    crowds = candidates.aggregate(["token"], "count(1) AS crowd").where("crowd > 1").save()
+    crowded = attach(attach(candidates.df, crowds, ["token"]), places, ["line_id"])
+    entries = workspace.save(
+        crowded.selectExpr(*_ENTRY, "place", f"{_wave(turn)} AS wave", f"{_wave('crowd')} AS last_wave"),
+        waves="coalesce(max(wave), 0) + 1",
+    )
     matched: list[Saved] = []
+    seeking = entries
     for wave in range(entries.metrics["waves"]):
-        seeking = entries.where(f"last_wave >= {wave}").select(*_ENTRY, "place")
         if matched:
-            seeking = _narrowed(seeking, workspace.combine(matched), "anti").save()
-        if not seeking.rows:
-            break
-        offered = entries.where(f"wave = {wave}").select("token", *(f"{name} AS other_{name}" for name in seeking.df.columns if name != "token"))
-        met = join(seeking, offered, ["token"]).where(f"{_may_match(ratio)} AND other_place < place")
-        pairs = workspace.save(met.select("set_id", "size", "other_set_id", "other_size").distinct())
-        both = lookup(lookup(pairs, words.rename(set_id="other_set_id", words="other_words"), ["other_set_id"]), words, ["set_id"])
-        similar = both.where(_enough("size(array_intersect(words, other_words))", ratio))
-        matched.append(similar.select("set_id").distinct().save())
-    return _narrowed(places, workspace.combine(matched), "semi").select("place")
+            still_open = seeking.df.where(f"last_wave >= {wave}")
+            seeking = workspace.save(attach(still_open, matched[-1].select("line_id"), ["line_id"], "anti"))
+        matched.append(_verified(seeking, entries.where(f"wave = {wave}"), contents, ratio))
+    return workspace.combine(matched).select("place")
+
+
+def _verified(seeking: Sized, offered: Sized, contents: Sized, ratio: Fraction) -> Saved:
+    """The seeking lines (line_id, place) that are similar to an earlier one of those offered."""
+    others = offered.select("token", *(f"{name} AS other_{name}" for name in (*_ENTRY[1:], "place")))
+    met = join(seeking, others, ["token"]).where(f"{_may_match(ratio)} AND other_place < place")
+    pairs = seeking.workspace.save(met.select("line_id", "place", "size", "other_line_id", "other_size").distinct())
+    earlier = lookup(pairs, contents.rename(line_id="other_line_id", line="other_line"), ["other_line_id"])
+    common = "size(array_remove(array_intersect(split(line, ' '), split(other_line, ' ')), ''))"
+    similar = lookup(earlier, contents, ["line_id"]).where(_enough(common, ratio))
+    return similar.select("line_id", "place").distinct().save()

@@ -11,7 +11,7 @@ from reachweave.plans.joins import broadcast_limit, lookup, proven_bytes
 from reachweave.plans.workspace import Sized
 
 # Shuffling texts is dear, so a table is worth broadcasting to them up to this proven size.
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 48 << 20
 
 
 def document_key() -> Column:
@@ -32,8 +32,13 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def worth_broadcasting(table: Sized) -> bool:
+    """Whether a table's counted size is within the bound, unless the session forbids broadcasts."""
+    return broadcast_limit(table.workspace.spark) >= 0 and proven_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def attach(texts: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Look up wide rows in a table with one row per key; they are shuffled only if the table is large."""
-    if broadcast_limit(texts.sparkSession) >= 0 and proven_bytes(table) <= MAX_BROADCAST_BYTES:
+    if worth_broadcasting(table):
         return texts.join(F.broadcast(table.df), list(on), how)
     return lookup(table.workspace.measure(texts), table, on, how).df
