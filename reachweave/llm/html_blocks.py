@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
@@ -15,7 +15,8 @@ import numpy as np
 
 # HTML elements by the part they play in cutting text into blocks.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+RAW_TEXT_TAGS = frozenset("iframe noscript script style textarea title".split())
+UNSEEN_TAGS = frozenset("audio canvas object select svg template video".split())
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
@@ -23,7 +24,14 @@ BLOCK_TAGS = frozenset(
 )
 
 # The open elements that a start tag closes, as their end tags may be left out.
-IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+IMPLIED_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 # Words in class, id and role attributes by which authors say what a part of a page is for.
 HINTS = {
@@ -41,10 +49,23 @@ HINTS = {
 # The slots of a tag-path vector. Other tags leave no trace in it.
 PATH_TAGS = "article main nav header footer aside form section table li blockquote figure".split()
 PATH_BIT = {name: 1 << bit for bit, name in enumerate([*PATH_TAGS, *(f".{hint}" for hint in HINTS)])}
-LEAF_SLOT = {"p": 0, "h1": 1, "h2": 2, "h3": 3, "h4": 3, "h5": 3, "h6": 3, "li": 4, "div": 5, "td": 6, "th": 6, "pre": 7}
-LEAF_SLOTS = 9
+LEAF_KINDS = ("p", "h1", "h2", "h3 h4 h5 h6", "li dt dd", "div", "td th", "pre")
+LEAF_SLOT = {tag: slot for slot, tags in enumerate(LEAF_KINDS) for tag in tags.split()}
 WORD_SLOTS = 32
 
+# A comment, a start or end tag, or a declaration. The end of the page closes each, and nothing backtracks.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
+      | <[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
+
+# No code point has this many digits, and Python refuses to convert thousands of them.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 _HINT_BIT = {word: PATH_BIT[f".{hint}"] for hint, words in HINTS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -54,7 +75,10 @@ _LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|with|no|layout)[-_]\S+|[-_](?:with|an
 
 @dataclass(eq=False)
 class Element:
-    """`path` has a bit for every tag and hint from the root down; `nearest` only those of the closest marked element."""
+    """`path` has a bit for every tag and hint from the root down, and `nearest` those of the last marked element.
+
+    `box` is the block-level element that it lies in, or itself. `prose` counts its characters outside links.
+    """
 
     tag: str
     parent: Element | None
@@ -82,17 +106,26 @@ def split_blocks(html: str) -> list[Block]:
 
     A single `<br>` is a space and two are a boundary. Unclosed and stray tags are tolerated.
     """
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
-    return reader.blocks
+    reader, position, html = _BlockReader(), 0, _HUGE_REFERENCE.sub("\ufffd", html)
+    while markup := _MARKUP.search(html, position):
+        reader.text(html[position : markup.start()])
+        (is_end, name, attributes), position = markup.groups(""), markup.end()
+        tag = name.lower()
+        if is_end:
+            reader.end_tag(tag)
+        elif tag in RAW_TEXT_TAGS:
+            position = position if attributes.endswith("/") else _RAW_TEXT_END[tag].search(html, position).start()
+        elif tag:
+            reader.start_tag(tag, attributes)
+    reader.text(html[position:])
+    return reader.finish()
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     """Per block: its tag path, its own tag, its shape and surroundings, and its hashed words."""
     bits = np.array(list(PATH_BIT.values()))
     paths = np.array([(block.element.path, block.element.nearest) for block in blocks])[:, :, None] & bits
-    leaves = np.eye(LEAF_SLOTS)[[LEAF_SLOT.get(block.element.box.tag, -1) for block in blocks]]
+    leaves = np.eye(len(LEAF_KINDS) + 1)[[LEAF_SLOT.get(block.element.box.tag, -1) for block in blocks]]
 
     words = [block.text.encode(errors="replace").lower().split() for block in blocks]
     counts = np.array([len(some) for some in words])
@@ -127,9 +160,10 @@ def _shape(block: Block, page_prose: float) -> tuple[float, ...]:
     )
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the open elements of a page, and gathers the text between block boundaries."""
+
     def __init__(self):
-        super().__init__()
         root = Element("", None)
         root.box = root
         self.blocks: list[Block] = []
@@ -141,7 +175,7 @@ class _BlockReader(HTMLParser):
         self._after_break = False
         self._level = self._last_level = self._lowest_level = 0
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
             if self._stack[-1].box.tag == "p" and not self._stack[-1].unseen:
@@ -155,19 +189,20 @@ class _BlockReader(HTMLParser):
             self._after_break = True
         elif tag == "a" and self._stack[-1].tag == "a":
             self._close("a")
-        if tag not in VOID_TAGS:
-            self._enter(tag, dict(attrs))
+        if tag not in VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
+            self._enter(tag, attributes)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
         if self._open[tag] and (tag in BLOCK_TAGS or tag in UNSEEN_TAGS or self._is_open_inline(tag)):
             self._close(tag)
 
-    def handle_data(self, data):
+    def text(self, raw: str) -> None:
         element = self._stack[-1]
-        if element.unseen:
+        if element.unseen or not raw:
             return
+        data = unescape(raw)
         self._pieces.append(data)
         if chars := len(data.strip()):
             self._after_break = False
@@ -176,25 +211,23 @@ class _BlockReader(HTMLParser):
             if chars > self._longest[0]:
                 self._longest = chars, element
 
-    def updatepos(self, start, end):
-        """Line numbers are not needed, and counting them is a good part of the parser's work."""
-        return end
-
-    def close(self):
-        super().close()
+    def finish(self) -> list[Block]:
         self._end_block()
         while len(self._stack) > 1:
             self._close(self._stack[-1].tag)
+        return self.blocks
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _enter(self, tag: str, written: str) -> None:
         parent, own, hidden = self._stack[-1], PATH_BIT.get(tag, 0), False
-        if attributes and tag not in ("html", "body", "a"):
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        if written and tag not in ("html", "body", "a"):
+            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             for word in _NAME_WORDS.findall(_LAYOUT_NAMES.sub("", names)):
                 own |= _HINT_BIT.get(word.lower(), 0)
-            hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+            hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
         unseen = parent.unseen or hidden or tag in UNSEEN_TAGS
-        element = Element(tag, parent, parent.path | own, own or parent.nearest, unseen, parent.articles + (tag == "article"))
+        articles = parent.articles + (tag == "article")
+        element = Element(tag, parent, parent.path | own, own or parent.nearest, unseen, articles)
         element.box = element if tag in BLOCK_TAGS else parent.box
         self._level += tag in BLOCK_TAGS
         self._stack.append(element)
