@@ -118,8 +118,9 @@ def _cutoff(proposed: float, rung: Column) -> Column:
 def _propose(design: DataFrame) -> dict[str, float]:
     """Per rule, the cutoff that rejects the most bad documents for the fewest good ones.
 
-    Each class weighs the same however many labels it has, and a rule pays for the good documents
-    that it rejects as if all rules rejected that many. Of equally good cutoffs the middle one is taken.
+    Each class weighs the same however many labels it has. A rule pays for the good documents that it
+    rejects as if all rules rejected that many, and for one more, so that chance alone turns no rule on.
+    Of equally good cutoffs the middle one is taken.
     """
     steps = F.array(*(F.ceil(share * GRID) for share in shares(design).values()))
     histogram = np.zeros((len(SHARES), 2, GRID + 1))
@@ -127,7 +128,7 @@ def _propose(design: DataFrame) -> dict[str, float]:
     for rule, good, step, documents in tally.collect():
         histogram[rule, int(good), step] = documents
     totals = histogram.sum(axis=2, keepdims=True)
-    rejected = (totals - histogram.cumsum(axis=2)) / np.maximum(totals, 1)
+    rejected = (totals - histogram.cumsum(axis=2) + [[0], [1]]) / (totals + 1)
     proposed = {}
     for rule, gain in zip(SHARES, rejected[:, 0] - len(SHARES) * rejected[:, 1]):
         best = np.flatnonzero(gain == gain.max())
