@@ -87,11 +87,11 @@ def beta_lower_bound(a: Column, b: Column, credibility: float) -> Column:
     """The value that a Beta(a, b) share exceeds with the probability `credibility`.
 
     The share's odds are a ratio of two gamma variables, whose cube roots are nearly normal (Paulson,
-    1942). That makes the cube root of the bound's odds the root of a quadratic. The approximation
-    needs `b` of 1 or more; raising `b` to that can only lower the bound.
+    1942). That makes the cube root of the bound's odds the root of a quadratic. With next to no evidence
+    the result is up to 0.015 too low. It needs `b` of 0.25 or more; raising `b` to that only lowers it.
     """
     z = NormalDist().inv_cdf(credibility)
-    b = F.greatest(b, F.lit(1.0))
+    b = F.greatest(b, F.lit(0.25))
     spread_a, spread_b = 1 / (9 * a), 1 / (9 * b)
     mean_a, mean_b = 1 - spread_a, 1 - spread_b
     room = mean_a * mean_a - z * z * spread_a
