@@ -26,7 +26,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from reachweave.llm.tables import attach
-from reachweave.llm.texts import decode
 from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Sized, Workspace, aggregate
 
@@ -43,6 +42,8 @@ ROLE_NAMES = {
     ASSISTANT: ("assistant", "bot", "model"),
 }
 
+_WHOLE_CHAT = (f"{START} AS entry", "int(NULL) AS leaving")
+
 _RESULT = (
     "text string, roles array<string>, n_turns bigint, n_merged bigint, n_relabelled bigint, n_inserted bigint, "
     "cost double"
@@ -134,13 +135,12 @@ def format_chats(
         raise ValueError("turns_per_part must be at least 2")
     name = F.lower(F.trim("role"))
     role = F.coalesce(*(F.when(name.isin(*names), state) for state, names in ROLE_NAMES.items()))
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    keyed = turns.select(
-        F.struct("conv_id").alias("chat"), "turn", role.alias("role"), F.xxhash64(text).alias("digest"), text.alias("text")
-    )
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    keyed = turns.select(F.struct("conv_id").alias("chat"), "turn", role.alias("role"), text.alias("text"))
+    keyed = keyed.withColumn("digest", F.xxhash64("text"))
     long_chats = workspace.save(keyed.groupBy("chat").count().where(f"count > {turns_per_part}").select("chat"))
     short = attach(keyed, long_chats, ["chat"], "anti") if long_chats.rows else keyed
-    parts = _gather(short, ["chat"]).selectExpr("chat", "0L AS part", "turns", f"{START} AS entry", "int(NULL) AS leaving")
+    parts = _gather(short, ["chat"]).selectExpr("chat", "0L AS part", "turns", *_WHOLE_CHAT)
     if long_chats.rows:
         long = attach(keyed, long_chats, ["chat"], "semi")
         parts = parts.unionByName(_parts_of_long_chats(workspace, long, repairs, turns_per_part))
@@ -199,7 +199,8 @@ def _shortest_detour(before: int, after: int) -> tuple[int, ...] | None:
 
 def _gather(turns: DataFrame, keys: list[str]) -> DataFrame:
     """Shuffling first spares the many short lists that a partial aggregation would build."""
-    return aggregate(turns.repartition(*keys), keys, "sort_array(collect_set(struct(turn, role, digest, string(text) AS text))) AS turns")
+    in_order = "sort_array(collect_set(struct(turn, role, digest, text))) AS turns"
+    return aggregate(turns.repartition(*keys), keys, in_order)
 
 
 def _render_batches(
@@ -208,8 +209,8 @@ def _render_batches(
     for batch in batches:
         rendered = []
         for turns, entry, leaving in zip(batch["turns"], batch["entry"].to_pylist(), batch["leaving"].to_pylist()):
-            texts = map(decode, turns.values.field("text").cast(pa.large_binary()).to_pylist())
-            rendered.append(render(list(zip(turns.values.field("role").to_pylist(), texts)), repairs, template, entry, leaving))
+            spoken = [(turn["role"], turn["text"]) for turn in turns.as_py()]
+            rendered.append(render(spoken, repairs, template, entry, leaving))
         columns = [batch["conv_id"], batch["part"], *pa.array(rendered, kind).flatten()]
         yield pa.record_batch(columns, names=["conv_id", "part", *kind.names])
 
@@ -242,11 +243,12 @@ def _border_states(steps: Sized, repairs: Repairs, size: int) -> Sized:
         ["chat", "block"], "sort_array(collect_list(struct(part, matrix))) AS steps"
     )
     if most > size:
-        combined = blocks.df.select("chat", "block", F.udf(_combine, "array<double>")("steps.matrix"))
+        combine = F.udf(_combine, "array<double>", useArrow=False)
+        combined = blocks.df.select("chat", "block", combine("steps.matrix"))
         outer = _border_states(workspace.save(combined.toDF("chat", "part", "matrix")), repairs, size)
         blocks = lookup(blocks, outer.rename(part="block"), ["chat", "block"])
     else:
-        blocks = blocks.select("*", f"{START} AS entry", "int(NULL) AS leaving")
+        blocks = blocks.select("*", *_WHOLE_CHAT)
 
     @F.udf("array<struct<part: bigint, entry: int, leaving: int>>")
     def borders(members, entry, leaving):

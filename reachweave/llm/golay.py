@@ -15,6 +15,7 @@ follow Berkovich and El-Qawasmeh (2000); they are far more selective than single
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -32,13 +33,16 @@ WORD_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
 # Two unrelated segments share a given key with a probability of about two to the minus this.
 SELECTIVE_BITS = 16
 
+MAX_EXACT_BLOCKS = 4
+
 _NO_KEY = -1
+_LARGEST_32_BIT_PRIME = np.uint64(4_294_967_291)
 
 
 def syndrome(words: np.ndarray) -> np.ndarray:
     """The remainder of 23-bit words under the generator; 0 for codewords."""
     for bit in range(WORD_BITS - 1, CHECK_BITS - 1, -1):
-        words = words ^ (words >> bit & 1) * (GENERATOR << bit - CHECK_BITS)
+        words = words ^ (words >> bit & 1) * (GENERATOR << (bit - CHECK_BITS))
     return words
 
 
@@ -72,29 +76,30 @@ class GolayHasher:
         remainder, index = syndrome(words), self.decode(words)[:, None]
         crossings, inner = self._crossings[remainder], self._inner[remainder]
         other = index ^ crossings
-        pairs = 1 << 2 * INDEX_BITS | np.minimum(index, other) << INDEX_BITS | np.maximum(index, other)
+        pairs = (1 << 2 * INDEX_BITS) | (np.minimum(index, other) << INDEX_BITS) | np.maximum(index, other)
         within = index << CHECK_BITS | inner
         return np.hstack([np.where(crossings == _NO_KEY, _NO_KEY, pairs), np.where(inner == _NO_KEY, _NO_KEY, within)])
 
-    def keys(self, fingerprints: np.ndarray):
+    def keys(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield arrays of 64-bit keys, each with the signed fingerprints that they belong to."""
         table = 0
         for (lowest, width), masks in zip(SEGMENTS, self._masks):
-            keys = self.segment_keys(fingerprints >> lowest & (1 << width) - 1)
+            keys = self.segment_keys((fingerprints >> lowest) & ((1 << width) - 1))
             rows, columns = np.nonzero(keys != _NO_KEY)
             for mask in masks:
                 table += 1
-                blocks = (fingerprints[rows].view(np.uint64) & np.uint64(mask)) % np.uint64(4294967291)
-                yield blocks.view(np.int64) << 32 ^ table << 25 ^ keys[rows, columns], fingerprints[rows]
+                blocks = (fingerprints[rows].view(np.uint64) & np.uint64(mask)) % _LARGEST_32_BIT_PRIME
+                yield (blocks.view(np.int64) << 32) ^ (table << 25) ^ keys[rows, columns], fingerprints[rows]
 
 
 def exact_blocks_for(fingerprints: int, max_distance: int, bucket_size: int) -> int:
     """The fewest exact blocks that keep buckets of unrelated fingerprints below `bucket_size`."""
     outside = 64 - max(width for _, width in SEGMENTS)
-    blocks = 0
-    while blocks < 4 and fingerprints > bucket_size << SELECTIVE_BITS + outside * blocks // (max_distance + blocks or 1):
-        blocks += 1
-    return blocks
+    for blocks in range(MAX_EXACT_BLOCKS):
+        exact_bits = outside * blocks // max(max_distance + blocks, 1)
+        if fingerprints <= bucket_size * 2 ** (SELECTIVE_BITS + exact_bits):
+            return blocks
+    return MAX_EXACT_BLOCKS
 
 
 def _distinct_per_row(values: np.ndarray, most: int) -> np.ndarray:
@@ -106,4 +111,5 @@ def _block_masks(segment: tuple[int, int], max_distance: int, exact_blocks: int)
     lowest, width = segment
     outside = [1 << bit for bit in range(64) if not lowest <= bit < lowest + width]
     count = max_distance + exact_blocks
-    return [sum(chosen) for chosen in combinations([sum(outside[block::count]) for block in range(count)], exact_blocks)]
+    blocks = [sum(outside[block::count]) for block in range(count)]
+    return [sum(chosen) for chosen in combinations(blocks, exact_blocks)]

@@ -44,7 +44,8 @@ def fit_block_labeller(
     usable = pages.select("html", F.xxhash64("html").alias("draw")).where(F.octet_length("html") <= MAX_TRAINING_BYTES)
     draws = [row.draw for row in usable.select("draw").distinct().orderBy("draw").limit(max_pages).collect()]
     examples_of = partial(_training_examples, -(-layouts // max(len(draws), 1)))
-    spread = usable.where(F.col("draw").isin(draws)).distinct().repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    spread = usable.where(F.col("draw").isin(draws)).distinct().repartition(min(cores, max_pages))
     built = spread.select("draw", map_text("html", examples_of, "array<struct<vectors: binary, labels: binary>>"))
     examples = [example for _, some in sorted(built.collect()) for example in some] or examples_of(b"")
     labels = [np.frombuffer(labels, bool) for _, labels in examples]

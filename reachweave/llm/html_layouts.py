@@ -7,18 +7,24 @@ semantic, merely named by class, or entirely opaque.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from html import escape
 from random import Random
 
 from reachweave.llm.html_blocks import HINTS, PATH_BIT, Block, split_blocks
 
 # The element that semantic markup has for each kind of part.
-SEMANTIC_TAGS = {"content": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
-
-_BOILERPLATE = sum(
-    PATH_BIT[name] for name in ("nav", "header", "footer", "aside", "form", *(f".{hint}" for hint in HINTS if hint != "content"))
-)
+SEMANTIC_TAGS = {
+    "content": "article",
+    "menu": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
+}
+
+_BOILERPLATE = sum(PATH_BIT[tag] for kind, tag in SEMANTIC_TAGS.items() if kind != "content")
+_BOILERPLATE += sum(PATH_BIT[f".{kind}"] for kind in HINTS if kind != "content")
 _HEADERS = PATH_BIT["header"] | PATH_BIT[".header"]
 
 # A private-use character that marks main text while a layout is built. It is removed before learning.
@@ -26,161 +32,173 @@ _MAIN = ""
 
 
 def markup_labels(blocks: Sequence[Block]) -> list[bool] | None:
-    """Which blocks a page's own markup calls main text; None if it marks no article."""
+    """Which blocks a page's own markup calls main text; None unless its articles hold most of its prose."""
 
     def is_main(block: Block) -> bool:
-        allowed = _HEADERS if block.element.box.tag == "h1" else 0
-        return block.element.articles == 1 and not block.element.path & _BOILERPLATE & ~allowed and block.linked_share < 0.8
+        barred = _BOILERPLATE & ~_HEADERS if block.element.box.tag == "h1" else _BOILERPLATE
+        return block.element.articles == 1 and not block.element.path & barred and block.linked_share < 0.8
 
     labels = [is_main(block) for block in blocks]
-    return labels if any(labels) else None
+    unmarked = [block for block in blocks if not block.element.path & _BOILERPLATE and block.linked_share < 0.8]
+    inside = sum(len(block.text) for block in unmarked if block.element.articles)
+    return labels if 2 * inside > sum(len(block.text) for block in unmarked) else None
 
 
 class RandomLayout:
-    """One page in a random style, filled with runs of `words`."""
+    """One page in a random style, filled with runs of `words`.
+
+    Boilerplate inside an article is always `told_apart` by something: its tag, its name or its links.
+    """
 
     def __init__(self, words: Sequence[str], random: Random):
         self._words, self._random = words, random
         self._semantic = random.choice([0, 0, 0.5, 1])
         self._named = random.choice([0, 0.6, 1, 1])
         self._paragraph = random.choice(["p", "p", "p", "p", "div", "br"])
-        self._cell = random.choice(["div", "div", "div", "section", "td"])
+        self._frame = random.choice(["div", "div", "div", "section", "table"])
 
     def labelled_blocks(self) -> tuple[list[Block], list[bool]]:
         blocks = split_blocks(self._page())
-        return [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks], [_MAIN in b.text for b in blocks]
+        labels = [_MAIN in block.text for block in blocks]
+        return [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks], labels
 
     def _page(self) -> str:
+        columns = [self._main_column(), *(self._sidebar() for _ in range(self._one_of(0, 0, 1, 1, 2)))]
+        self._random.shuffle(columns)
+        middle = "".join(columns)
+        if self._frame == "table":
+            middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        elif self._chance(0.4):
+            middle = f"<div class='{self._one_of('', '', '', 'content', 'content-sidebar')}'>{middle}</div>"
         top = self._some({self._notice: 0.4, self._header: 0.6, self._menu: 0.8, self._advert: 0.4})
+        bottom = self._some({self._footer: 0.9, self._notice: 0.2, self._menu: 0.15})
+        wrapper = "form" if self._chance(0.04) else self._one_of("div", "span", "span")
+        return f"<html><body><{wrapper}>{top}{middle}{bottom}</{wrapper}></body></html>"
+
+    def _main_column(self) -> str:
         extras = self._some({self._comments: 0.55, self._sidebar: 0.3, self._form: 0.25, self._advert: 0.25})
-        if self._chance(0.15) and self._named == 1:
+        if self._named == 1 and self._chance(0.2):
             column = self._article(extras)
         else:
-            column = self._some({self._menu: 0.2, self._advert: 0.15}) + self._article("") + extras
-        if self._chance(0.4):
-            column = f"<main>{column}</main>" if self._chance(self._semantic) else self._box("content", column, semantic=False)
-        columns = [column, *(self._sidebar() for _ in range(self._random.choice([0, 0, 1, 1, 2])))]
-        middle = "".join(self._random.sample(columns, len(columns)))
-        if self._cell == "td":
-            middle = f"<table><tr><td>{'<td>'.join(self._random.sample(columns, len(columns)))}</table>"
-        elif self._chance(0.4):
-            middle = self._box(self._random.choice([None, None, "content"]), middle, semantic=False)
-        page = top + middle + self._some({self._footer: 0.9, self._notice: 0.2, self._menu: 0.15})
-        return f"<html><body>{self._box(None, page) if self._chance(0.4) else page}</body></html>"
+            column = self._some({self._menu: 0.2, self._advert: 0.15, self._notice: 0.1}) + self._article("") + extras
+        if self._chance(0.6):
+            return column
+        return f"<main>{column}</main>" if self._chance(self._semantic) else self._box("content", column, plain=True)
 
     def _article(self, extras: str) -> str:
         parts = [self._prose(_MAIN)]
-        for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 9, 14])):
-            if self._chance(0.3):
-                parts.append(self._inset())
-            parts.append(self._prose(_MAIN))
-        if self._chance(0.15):
-            parts.append(self._inset())
+        for _ in range(self._one_of(0, 1, 2, 3, 4, 6, 9, 14)):
+            parts += [self._some({self._inset: 0.22, self._intrusion: 0.1}), self._prose(_MAIN)]
+        parts.append(self._some({self._inset: 0.1, self._intrusion: 0.12}))
         if self._chance(0.12):
-            parts = [f"<section>{''.join(parts[start : start + 3])}</section>" for start in range(0, len(parts), 3)]
-        body = "".join(parts)
-        if self._chance(0.3):
-            body = self._box("content", body, semantic=False)
-        title = self._line(self._random.choice(["h1", "h1", "h1", "h1", "h2"]), 1, 14, _MAIN) if self._chance(0.8) else ""
-        if title and self._chance(0.15):
+            parts = [f"<section>{''.join(parts[start : start + 5])}</section>" for start in range(0, len(parts), 5)]
+        body = self._box("content", "".join(parts), plain=True) if self._chance(0.3) else "".join(parts)
+        if self._chance(0.2):
+            return self._box("content", body + extras)
+        title = self._line("h1" if self._chance(0.8) else "h2", 1, 14, _MAIN)
+        if self._chance(0.15):
             title = self._box("header", title)
-        if title and self._chance(0.1):
+        if self._chance(0.1):
             return self._box(None, title + self._box("content", body + extras))
         return self._box("content", title + body + extras)
 
     def _inset(self) -> str:
-        """Something between the paragraphs of an article, which may or may not belong to it."""
-        kind = self._random.randrange(9)
-        if kind < 3:
-            return self._line(self._random.choice(["h2", "h3"]), 1, 9, _MAIN)
-        if kind == 3:
-            return f"<ul>{self._repeat(2, 5, lambda: self._line('li', 1, 25, _MAIN))}</ul>"
-        if kind == 4:
-            quote = self._prose(_MAIN) if self._chance(0.5) else self._text(5, 60, _MAIN)
-            return f"<blockquote>{quote}</blockquote>" if self._chance(0.7) else self._line("pre", 3, 40, _MAIN)
-        if kind == 5:
-            rows = self._repeat(1, 3, lambda: f"<tr>{self._line('td', 1, 6, _MAIN)}{self._line('td', 1, 12, _MAIN)}</tr>")
-            return f"<table>{rows}</table>" if self._chance(0.6) else f"<figure>{self._line('figcaption', 3, 15, _MAIN)}</figure>"
-        return self._random.choice([self._advert, self._advert, self._form, self._sidebar])(told_apart=True)
+        """Main text other than a paragraph."""
+        match self._one_of("h2", "h2", "h3", "ul", "ul", "blockquote", "pre", "table", "figure"):
+            case "ul":
+                return f"<ul>{self._repeat(2, 5, lambda: self._line('li', 1, 25, _MAIN))}</ul>"
+            case "blockquote":
+                return f"<blockquote>{self._one_of(self._prose(_MAIN), self._text(5, 60, _MAIN))}</blockquote>"
+            case "pre":
+                return self._line("pre", 3, 40, _MAIN)
+            case "table":
+                return f"<table><tr>{self._repeat(2, 6, lambda: self._line('td', 1, 9, _MAIN))}</table>"
+            case "figure":
+                return f"<figure>{self._line('figcaption', 3, 15, _MAIN)}</figure>"
+            case heading:
+                return self._line(heading, 1, 9, _MAIN)
+
+    def _intrusion(self) -> str:
+        """Boilerplate between the paragraphs of an article."""
+        part = self._one_of(self._advert, self._advert, self._form, self._sidebar, self._notice, self._menu)
+        return part() if part == self._menu else part(told_apart=True)
 
     def _menu(self) -> str:
         return self._box("menu", self._links(1, 3))
 
     def _header(self) -> str:
-        name = self._link(1, 3) if self._chance(0.6) else self._text(1, 3)
-        tag = self._random.choice(["div", "div", "p", "h1", "h2"])
-        motto = self._line("p", 3, 14) if self._chance(0.4) else ""
-        return self._box("header", f"<{tag}>{name}</{tag}>{motto}{self._some({self._menu: 0.5, self._form: 0.15})}")
+        tag, name = self._one_of("div", "div", "p", "h1", "h2"), self._line(self._one_of("a", "a", "b"), 1, 3)
+        rest = self._some({lambda: self._line("p", 3, 14): 0.4, self._menu: 0.5, self._form: 0.15})
+        return self._box("header", f"<{tag}>{name}</{tag}>{rest}")
 
     def _footer(self) -> str:
-        legal = self._random.choice(["&copy; ", "&copy; ", ""]) + self._text(2, 30)
-        legal = legal if self._chance(0.4) else f"<p>{legal}</p>"
+        legal = self._one_of("&copy; {}", "<p>&copy; {}</p>", "{}", "<p>{}</p>").format(self._text(2, 30))
         return self._box("footer", self._some({lambda: legal: 1, lambda: self._links(1, 3): 0.5, self._prose: 0.15}))
 
-    def _notice(self) -> str:
-        button = self._random.choice([self._link(1, 2), f"<button>{self._text(1, 2)}</button>", ""])
-        return self._box("notice", self._line(self._random.choice(["p", "span"]), 6, 45) + " " + button)
+    def _notice(self, told_apart: bool = False) -> str:
+        button = self._line(self._one_of("a", "button"), 1, 2) if self._chance(0.6) else ""
+        return self._box("notice", f"{self._line(self._one_of('p', 'span'), 6, 45)} {button}", named=told_apart)
 
     def _advert(self, told_apart: bool = False) -> str:
-        pitch = self._random.choice([self._text(2, 30), self._line("p", 3, 45)])
-        if self._chance(0.4) or (told_apart and not self._named):
-            return self._box("advert", self._link(3, 14) if told_apart or self._chance(0.5) else f"{pitch} {self._link(1, 4)}")
+        if self._chance(0.25):
+            return self._box("advert", self._line("a", 3, 14))
+        pitch = self._line(self._one_of("span", "p"), 2, 40) + self._some({lambda: self._line("a", 1, 4): 0.3})
         return self._box("advert", pitch, named=told_apart)
 
     def _form(self, told_apart: bool = False) -> str:
         fields = f"{self._line('label', 1, 5)}<input><button>{self._text(1, 2)}</button>"
         inner = self._some({lambda: self._line("h3", 1, 5): 0.4, lambda: self._line("p", 4, 30): 0.6}) + fields
-        return f"<form>{inner}</form>" if told_apart or self._chance(0.6) else self._box("form", inner)
+        return f"<form>{inner}</form>" if self._chance(0.6) else self._box("form", inner, named=told_apart)
 
     def _sidebar(self, told_apart: bool = False) -> str:
-        def widget() -> str:
-            heading = self._line(self._random.choice(["h2", "h3", "h4", "div"]), 1, 4) if self._chance(0.7) else ""
-            if self._chance(0.6) or (told_apart and not self._named):
-                return heading + self._links(1, 10)
-            teaser = f"<div>{self._link(2, 9)}{self._line('p', 6, 35)}</div>"
-            return heading + self._random.choice([self._prose(), teaser, teaser + teaser])
-
-        widgets = self._repeat(1, 1 if told_apart else 2, lambda: self._box(None, widget()) if self._chance(0.4) else widget())
-        return self._box("sidebar", widgets, named=told_apart and self._named > 0)
+        widgets = self._repeat(1, 2, lambda: self._one_of("{}", "<div>{}</div>").format(self._widget()))
+        if told_apart and self._chance(self._semantic):
+            return f"<aside>{widgets}</aside>"
+        return self._box("sidebar", widgets, named=told_apart)
+
+    def _widget(self) -> str:
+        heading = self._line(self._one_of("h2", "h3", "h4", "div"), 1, 4) if self._chance(0.7) else ""
+        if self._chance(0.55):
+            return heading + self._links(1, 10)
+        teasers = self._repeat(1, 2, lambda: f"<div>{self._line('a', 2, 9)}{self._line('p', 6, 35)}</div>")
+        return heading + self._one_of(self._prose(), teasers)
 
     def _comments(self) -> str:
-        tag = "article" if self._chance(self._semantic / 2) else self._random.choice(["div", "div", "li"])
-        signed, answerable = self._chance(0.75), self._chance(0.4)
-        author = self._random.choice(["div", "p", "h4", "b", "span", "a"])
-        name = ' class="comment"' if self._chance(self._named) else ""
+        heading = self._line(self._one_of("h2", "h3", "h4"), 1, 3) if self._chance(0.65) else ""
+        if self._chance(0.15):
+            return self._box("comment", heading + self._repeat(1, 4, self._prose), named=self._named > 0)
+        tag = "article" if self._chance(self._semantic / 2) else self._one_of("div", "div", "li")
+        author, answerable = self._one_of("div", "p", "h4", "b", "span", "a", None, None), self._chance(0.4)
+        name = "comment" if self._chance(self._named) else ""
 
         def comment() -> str:
-            inner = (self._line(author, 1, 5) if signed else "") + " " + self._repeat(1, self._random.choice([1, 1, 2]), self._prose)
-            return f"<{tag}{name}>{inner}{self._link(1, 1) if answerable else ''}</{tag}>"
+            signature = self._line(author, 1, 5) if author else ""
+            body = self._repeat(1, self._one_of(1, 1, 2), self._prose) + (self._line("a", 1, 1) if answerable else "")
+            return f"<{tag} class='{name}'>{signature} {body}</{tag}>"
 
         thread = self._repeat(1, 5, comment)
-        heading = self._line(self._random.choice(["h2", "h3", "h4"]), 1, 3) if self._chance(0.65) else ""
-        if self._named and self._chance(0.15):
-            return self._box("comment", heading + self._repeat(1, 4, self._prose), named=True)
         return self._box("comment", heading + (f"<ol>{thread}</ol>" if tag == "li" else thread))
 
-    def _box(self, hint: str | None, inner: str, semantic: bool = True, named: bool = False) -> str:
-        tag = "section" if self._cell == "section" and self._chance(0.5) else "div"
-        if semantic and hint in SEMANTIC_TAGS and self._chance(self._semantic):
-            tag = SEMANTIC_TAGS[hint]
-        name = self._random.choice(HINTS[hint].split()) if hint and (named or self._chance(self._named)) else ""
-        return f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
+    def _box(self, kind: str | None, inner: str, plain: bool = False, named: bool = False) -> str:
+        """A container, in this page's style unless it must be `plain` of semantic tags or `named`."""
+        tag = "section" if self._frame == "section" and self._chance(0.5) else "div"
+        if kind in SEMANTIC_TAGS and not plain and self._chance(self._semantic):
+            tag = SEMANTIC_TAGS[kind]
+        name = self._one_of(*HINTS[kind].split()) if kind and (named or self._chance(self._named)) else ""
+        return f"<{tag} class='{name}'>{inner}</{tag}>"
 
     def _prose(self, mark: str = "") -> str:
-        most = self._random.choice([6, 25, 60, 60, 120, 200] if mark else [12, 25, 60, 90])
+        most = self._one_of(6, 25, 60, 60, 120, 200) if mark else self._one_of(12, 25, 60, 60, 120)
         text = self._text(most // 6, most, mark)
         if most > 12 and self._chance(0.2):
-            text += f" {self._link(1, 4)} {self._text(2, 20)}"
+            text += f" {self._line('a', 1, 6)} {self._text(2, 20)}"
         return f"{text}<br><br>" if self._paragraph == "br" else f"<{self._paragraph}>{text}</{self._paragraph}>"
 
     def _links(self, fewest: int, most: int) -> str:
-        form = self._random.choice(["<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "<p>{}</p>", "{} | ", "{} "])
-        links = self._repeat(2, 5, lambda: form.format(self._link(fewest, most)))
+        form = self._one_of("<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "<p>{}</p>", "{} | ", "{} ")
+        links = self._repeat(2, 5, lambda: form.format(self._line("a", fewest, most)))
         return f"<ul>{links}</ul>" if form.startswith("<li>") else links
 
-    def _link(self, fewest: int, most: int) -> str:
-        return self._line("a", fewest, most)
-
     def _line(self, tag: str, fewest: int, most: int, mark: str = "") -> str:
         return f"<{tag}>{self._text(fewest, most, mark)}</{tag}>"
 
@@ -190,12 +208,15 @@ class RandomLayout:
         text = " ".join(self._words[start : start + count]).replace(_MAIN, "?")
         return mark + escape(text) + ("." if self._chance(0.85 if count > 12 else 0.25) else "")
 
-    def _some(self, chances: dict) -> str:
+    def _some(self, chances: Mapping[Callable[[], str], float]) -> str:
         parts = [part() for part, chance in chances.items() if self._chance(chance)]
         return "".join(self._random.sample(parts, len(parts)))
 
-    def _repeat(self, fewest: int, most: int, part) -> str:
+    def _repeat(self, fewest: int, most: int, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._random.randint(fewest, most)))
 
+    def _one_of(self, *options):
+        return self._random.choice(options)
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

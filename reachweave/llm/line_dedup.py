@@ -133,7 +133,7 @@ def _rarity(texts: DataFrame, bits: int) -> _Rarity:
     for rank, counter in enumerate(sorted(range(size), key=counts.__getitem__), start=-size // 2):
         signed_counter = counter - size if 2 * counter >= size else counter
         swaps[counter] = (rank ^ signed_counter) << low_bits
-    return _Rarity(bits, swaps, bisect_left(sorted(counts), HOT_WORD_COUNT) - size // 2 << low_bits)
+    return _Rarity(bits, swaps, (bisect_left(sorted(counts), HOT_WORD_COUNT) - size // 2) << low_bits)
 
 
 def _signatures(texts: DataFrame, rarity: _Rarity, ratio: Fraction) -> DataFrame:

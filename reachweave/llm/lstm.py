@@ -10,6 +10,7 @@ from reachweave.llm.training import Adam, sigmoid
 
 HIDDEN = 32
 BATCH_SEQUENCES = 32
+LEARNING_RATE = 0.02
 
 # A padded batch has at most this many steps in all, unless one sequence alone is longer.
 BATCH_STEPS = 8_192
@@ -41,13 +42,14 @@ class BiLstm:
                 results[index] = sigmoid(logits[: len(sequences[index]), column])
         return [results[index] for index in range(len(sequences))]
 
-    def fit(self, sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], epochs: int, rate: float = 0.02) -> BiLstm:
+    def fit(self, sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], epochs: int) -> BiLstm:
         """Minimise the cross-entropy, with a learning rate that falls to zero."""
-        batches, random, descent = list(_batches(sequences, BATCH_SEQUENCES)), np.random.default_rng(0), Adam(self.parameters)
+        batches = list(_batches(sequences, BATCH_SEQUENCES))
+        random, descent = np.random.default_rng(0), Adam(self.parameters)
         order = [batches[index] for _ in range(epochs) for index in random.permutation(len(batches))]
         for step, batch in enumerate(order):
             gradients = self.gradients([sequences[index] for index in batch], [labels[index] for index in batch])
-            descent.step(gradients, rate * (1 - step / len(order)))
+            descent.step(gradients, LEARNING_RATE * (1 - step / len(order)))
         return self
 
     def gradients(self, sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray]) -> list[np.ndarray]:

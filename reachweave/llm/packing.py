@@ -56,7 +56,8 @@ def pack_documents(
     if window < 1:
         raise ValueError("window must be at least 1")
     definition = workspace.spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = map_texts("text", _Cutter(definition, window, end_id), "doc_tokens bigint, pieces array<binary>", _CHUNK_BYTES)
+    cutter = _Cutter(definition, window, end_id)
+    cut = map_texts("text", cutter, "doc_tokens bigint, pieces array<binary>", _CHUNK_BYTES)
     exploded = docs.select("doc_id", cut.alias("cut")).selectExpr(
         "doc_id", "cut.doc_tokens", "posexplode(cut.pieces) AS (number, ids)"
     )
@@ -73,7 +74,9 @@ def pack_documents(
     definition.destroy()
     salts = min(max(math.ceil(pieces.rows / TAILS_PER_SALT), MIN_SALTS), MAX_SALTS)
     tails, sequences = _place_tails(pieces.df.where(f"length < {window}"), window, max_padding, salts)
-    full = pieces.df.where(f"length = {window}").selectExpr("*", f"{sequences}L + piece_id AS sequence_id", "0L AS offset")
+    full = pieces.df.where(f"length = {window}").selectExpr(
+        "*", f"{sequences}L + piece_id AS sequence_id", "0L AS offset"
+    )
     return tails.unionByName(full.drop("piece_id"))
 
 

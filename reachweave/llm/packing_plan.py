@@ -104,7 +104,8 @@ def _solved_layouts(histogram: Mapping[int, int], window: int) -> tuple[Layouts,
     wanted = np.array([sum(left[length] for length in stock[size]) for size in range(sizes + 1)], float)
 
     layouts: Layouts = Counter()
-    for combination, repeats in zip(combinations, non_negative_least_squares(matrix, wanted).round().astype(int).tolist()):
+    rounded = non_negative_least_squares(matrix, wanted).round().astype(int).tolist()
+    for combination, repeats in zip(combinations, rounded):
         while repeats and (lengths := _next_lengths(combination, stock, left)):
             uses = Counter(lengths)
             count = min(repeats, *(left[length] // times for length, times in uses.items()))

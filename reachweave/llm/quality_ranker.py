@@ -139,7 +139,7 @@ def rank_documents(
         cut = int(np.searchsorted(weaker[1:], reject * ranked.rows, side="right"))
     cutoff = steps[cut] * STRENGTH_STEP if cut < len(steps) else STRENGTH_LIMIT + 1
 
-    # Half a step's margin would move the quantile; this one only outweighs rounding errors.
+    # The tiny margin keeps rounding errors from rejecting a strength that equals the cutoff.
     shift = math.log(score_at_cutoff / (1 - score_at_cutoff)) - cutoff + 1e-12
     scored = ranked.select("*", f"1 / (1 + exp(-(strength + {shift}D))) AS score")
     judged = scored.select("*", f"int(score >= {score_at_cutoff}D) AS predicted")

@@ -1,7 +1,12 @@
 """Each operator applied to a whole table of a corpus folder, with the parameters used in production.
 
-Every query is a function of `(spark, folder)`. Where SQL can state part of a result, that statement
-stands beside the query as a constant, in DuckDB's dialect, and the tests compare the two.
+Every query is a function of `(spark, folder)`. The folder holds these Parquet tables:
+
+documents      doc_id, text, lang, source, n_chars
+labels         doc_id, quality and toxic (0 or 1), for some of the documents
+benchmark      item_id, text
+pages          page_id, url, html
+conversations  conv_id, turn, role, text
 """
 
 from __future__ import annotations

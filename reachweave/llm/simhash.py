@@ -57,7 +57,7 @@ def drop_near_duplicates(
     """
     firsts = _grouped(workspace, docs, shingle_words, max_distance).where("key.doc_id <=> component_id")
     copies = firsts.aggregate(["root", "key"], "count(1) AS copies")
-    chosen = copies.aggregate(["root"], "min(key) AS key", "min_by(copies, key) > 1 AS repeated").select("key", "repeated")
+    chosen = copies.aggregate(["root"], "min(key) AS key", "min_by(copies, key) > 1 AS repeated")
     kept = chosen.save(repeated="count_if(repeated)")
     rows = boxed(docs, key=document_key())
     single = attach(rows, kept.where("NOT repeated").select("key"), ["key"], "semi")
@@ -116,7 +116,9 @@ def _grouped(workspace: Workspace, docs: DataFrame, shingle_words: int, max_dist
     names = placed.aggregate(["root"], "min(first_id) AS component_id")
     linked = lookup(placed, names, ["root"]).select("fingerprint", "root", "component_id")
     classes = lookup(distinct, linked, ["fingerprint"], "left").select(
-        "fingerprint", "coalesce(root, xxhash64(fingerprint)) AS root", "coalesce(component_id, first_id) AS component_id"
+        "fingerprint",
+        "coalesce(root, xxhash64(fingerprint)) AS root",
+        "coalesce(component_id, first_id) AS component_id",
     )
     return lookup(rows, classes.save(), ["fingerprint"])
 

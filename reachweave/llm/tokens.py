@@ -96,7 +96,7 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
         model.get("type") == "BPE"
         and not definition["normalizer"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and all(map(_stays_within_a_word, definition["added_tokens"]))
     ):
         return None
@@ -107,9 +107,8 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     to_byte = dict(enumerate(hidden, 0x100))
     special = {token["content"] for token in definition["added_tokens"]}
-    return {
-        token.translate(to_byte).encode("latin-1"): rank for token, rank in model["vocab"].items() if token not in special
-    }
+    ordinary = {token: rank for token, rank in model["vocab"].items() if token not in special}
+    return {token.translate(to_byte).encode("latin-1"): rank for token, rank in ordinary.items()}
 
 
 def _stays_within_a_word(special: dict) -> bool:

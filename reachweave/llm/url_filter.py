@@ -75,7 +75,8 @@ def filter_urls(
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1), ascii_uppercase, ascii_lowercase)
+    written = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    return F.translate(written, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column) -> Column:
@@ -119,9 +120,8 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
 
 def _reputation(workspace: Workspace, sightings: DataFrame, credibility: float, long_suffixes: Sequence[str]) -> Sized:
     """Per `site` the posterior of its share of bad pages. A numeric address is a domain of its own."""
-    counts = aggregate(
-        sightings.select(_site(F.col("host")).alias("site"), "bad"), ["site"], "count(bad) AS seen", "count_if(bad) AS bad"
-    )
+    placed = sightings.withColumn("site", _site(F.col("host")))
+    counts = aggregate(placed, ["site"], "count(bad) AS seen", "count_if(bad) AS bad")
     labels = F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in long_suffixes}):
         labels = F.when(F.substring_index("site", ".", -count).isin(*long_suffixes), count).otherwise(labels)
