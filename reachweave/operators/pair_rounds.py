@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachweave.operators.recurrence import Recurrence
-from reachweave.plans.joins import fits_broadcast, join, lookup, narrow
+from reachweave.plans.joins import GrowingSet, fits_broadcast, join, lookup, narrow
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,9 @@ PROBE_PAIRS = 2_000
 # Starting a pass takes about as long as each core needs for this many matches.
 PASS_OVERHEAD_ROWS = 100_000
 
+# Shuffling up to this many known pairs again costs less than the job that would cache them.
+FEW_KNOWN_PAIRS = 1_000_000
+
 
 def grow_pairs(edges: Saved, recurrence: Recurrence, by: Sequence[str] = ()) -> Sized:
     """Close distinct edges that come with `hops` 1. Each pass saves only the pairs that it adds."""
@@ -32,32 +35,39 @@ def grow_pairs(edges: Saved, recurrence: Recurrence, by: Sequence[str] = ()) ->
         return pairs if deepest == hops else pairs.where(f"hops <= {hops}")
 
     depth, frontier = 1, edges
-    while frontier.rows and depth < recurrence.max_hops:
-        known = within(depth)
-        strides = recurrence.strides(list(layers), lambda hops: fits_broadcast(within(hops)))
-        stride = _cheapest(strides, frontier, within(strides[-1]), known.rows, by)
-        found = new_pairs(known, known if recurrence.extends_all_pairs else frontier, within(stride), by)
-        depth += stride
-        layers[depth] = workspace.save(found, frontier=f"count_if(hops = {depth})")
-        frontier = layers[depth].where(f"hops = {depth}", rows=layers[depth].metrics["frontier"])
-        if not fits_broadcast(frontier) and fits_broadcast(starts):
-            # A hub's pairs mostly end where no edge starts; without them the next pass is small or needless.
-            frontier = workspace.measure(lookup(frontier, starts, [*by, "dst"], "semi").df)
-        log.debug("%d more pairs within %d hops", layers[depth].rows, depth)
+    with GrowingSet([*by, "src", "dst"]) as seen:
+        while frontier.rows and depth < recurrence.max_hops:
+            known = within(depth)
+            seen.add(layers[depth])
+            strides = recurrence.strides(list(layers), lambda hops: fits_broadcast(within(hops)))
+            stride = _cheapest(strides, frontier, within(strides[-1]), known.rows, by)
+            found = new_pairs(known, known if recurrence.extends_all_pairs else frontier, within(stride), by, seen)
+            depth += stride
+            layers[depth] = workspace.save(found, frontier=f"count_if(hops = {depth})")
+            frontier = layers[depth].where(f"hops = {depth}", rows=layers[depth].metrics["frontier"])
+            if not fits_broadcast(frontier) and fits_broadcast(starts):
+                # A hub's pairs mostly end where no edge starts; without them the next pass is small or needless.
+                frontier = workspace.measure(lookup(frontier, starts, [*by, "dst"], "semi").df)
+            log.debug("%d more pairs within %d hops", layers[depth].rows, depth)
     return within(depth)
 
 
-def new_pairs(known: Sized, extended: Sized, step: Sized, by: Sequence[str] = ()) -> DataFrame:
+def new_pairs(
+    known: Sized, extended: Sized, step: Sized, by: Sequence[str] = (), seen: GrowingSet | None = None
+) -> DataFrame:
     """Extend pairs by those of `step`, and keep what is not `known` with its fewest hops.
 
-    Known pairs enter the same aggregation with 0 hops, so one shuffle removes both them and the
-    repeats. Its key is the whole pair, which no hub can make hot.
+    The key of the shuffle is the whole pair, which no hub can make hot. Many known pairs stay where
+    they are, in the partitions of `seen`. Few enter the same aggregation with 0 hops, which needs no cache.
     """
+    pair = [*by, "src", "dst"]
     first = extended.select(*by, "src", "dst AS via", "hops")
     second = step.select(*by, "src AS via", "dst", "hops AS further")
-    walks = join(first, second, [*by, "via"]).selectExpr(*by, "src", "dst", "hops + further AS hops")
-    seen = narrow(known, extended, [*by, "src"]).df.selectExpr(*by, "src", "dst", "0L AS hops")
-    return aggregate(walks.union(seen), [*by, "src", "dst"], "min(hops) AS hops").where("hops > 0")
+    walks = join(first, second, [*by, "via"]).selectExpr(*pair, "hops + further AS hops")
+    if seen and known.rows > FEW_KNOWN_PAIRS:
+        return seen.without(aggregate(walks, pair, "min(hops) AS hops"))
+    old = narrow(known, extended, [*by, "src"]).df.selectExpr(*pair, "0L AS hops")
+    return aggregate(walks.union(old), pair, "min(hops) AS hops").where("hops > 0")
 
 
 def _cheapest(strides: list[int], frontier: Sized, step: Sized, known_pairs: int, by: Sequence[str]) -> int:

@@ -39,7 +39,9 @@ def twin_session(spark: SparkSession) -> SparkSession:
     return twin
 
 
-def write_counted(twin: SparkSession, df: DataFrame, path: str, metrics: Mapping[str, str]) -> dict[str, Any]:
+def write_counted(
+    twin: SparkSession, df: DataFrame, path: str, metrics: Mapping[str, str], options: Mapping[str, str]
+) -> dict[str, Any]:
     """Write Parquet to a new folder; return `rows` and the named aggregates over those rows.
 
     The aggregates are taken in the writing stage, where Spark counts a retried task only once.
@@ -49,7 +51,7 @@ def write_counted(twin: SparkSession, df: DataFrame, path: str, metrics: Mapping
     # A union runs in the session of its first part, and the optimizer drops a part that is empty.
     adopted = twin.read.schema(df.schema).parquet().limit(0).union(df)
     observation, delivery = Observation(), SimpleQueue()
-    adopted.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS).parquet(path)
+    adopted.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS, **options).parquet(path)
     Thread(target=lambda: delivery.put(observation.get), daemon=True).start()
     try:
         return delivery.get(timeout=METRICS_TIMEOUT_SECONDS)

@@ -11,6 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,9 @@ ROWS_PER_SMALL_FILE = 50_000
 # Against more broadcast rows than this, one row can have enough matches to hold up its task.
 HARMLESS_FAN_OUT = 500
 
+# Up to this many keys are fetched one by one from a table of more than ROWS_PER_SMALL_FILE rows.
+FEW_KEYS = 100
+
 _FIXED_WIDTH = (T.IntegralType, T.FloatType, T.DoubleType, T.BooleanType, T.DateType, T.TimestampNTZType)
 _CELL = ["_left_slice", "_right_slice"]
 
@@ -66,12 +72,13 @@ def fits_broadcast(table: Sized) -> bool:
 def join(left: Sized, right: Sized, on: Sequence[str]) -> DataFrame:
     """Inner join on columns of the same name; a key may be frequent on either side or both."""
     on = list(on)
+    left, right = _by_key(left, right, on), _by_key(right, left, on)
     if _better_to_broadcast(left, right):
         return F.broadcast(left.df).join(_spread(right, left), on)
     if fits_broadcast(right):
         return _spread(left, right).join(F.broadcast(right.df), on)
     if left.rows * right.rows <= _hot_key_rows(left.workspace.spark):
-        return left.df.join(right.df, on)
+        return left.df.join(right.df.hint("merge"), on)
     if not (left.is_scan and right.is_scan):
         return join(left.as_scan(), right.as_scan(), on)
     return _grid_join(left, right, on, "inner", _plan_grids(on, left, right))
@@ -83,12 +90,14 @@ def lookup(left: Sized, right: Sized, on: Sequence[str], how: str = "inner") ->
     `how` is inner, left, semi or anti. The last two also accept repeated keys on the right.
     """
     on = list(on)
+    left, right = _by_key(left, right, on) if how in ("inner", "semi") else left, _by_key(right, left, on)
     if how == "inner" and _better_to_broadcast(left, right):
         joined = F.broadcast(left.df).join(right.df, on)
     elif fits_broadcast(right):
         joined = left.df.join(F.broadcast(right.df), on, how)
     elif left.rows <= _hot_key_rows(left.workspace.spark):
-        joined = left.df.join(right.df, on, how)
+        needed = narrow(right, left, on) if left.is_scan else right
+        joined = left.df.join(needed.df.hint("merge"), on, how)
     elif not left.is_scan:
         return lookup(left.save(), right, on, how)
     else:
@@ -113,10 +122,53 @@ def narrow(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
     keys = wanted.select(*on)
     if keys.rows * 4 > table.rows or not fits_broadcast(keys):
         return table
-    kept = table.df.join(F.broadcast(keys.df), list(on), "semi")
+    kept = _by_key(table, keys, on).df.join(F.broadcast(keys.df), list(on), "semi")
     return Sized(kept, table.rows, table.workspace, table.is_scan and keys.is_scan)
 
 
+def overlay(table: Sized, changes: Sized, on: Sequence[str]) -> Sized:
+    """A table in which `changes` replace the rows of their keys. A few of them cause no copy of it."""
+    changed = lookup(table, changes, on, "anti").union(changes)
+    return replace(changed, is_scan=True) if changes.rows <= FEW_KEYS and fits_broadcast(changes) else changed.save()
+
+
+class GrowingSet:
+    """Rows that a loop has found, against which it tests new candidates in every pass.
+
+    The rows are cached in sorted partitions by their key, so a test shuffles only the candidates.
+    Layers of similar size are merged, which shuffles each row a logarithmic number of times in all.
+    """
+
+    def __init__(self, on: Sequence[str]):
+        self._on = list(on)
+        self._layers: list[tuple[Sized, DataFrame]] = []
+        self._waiting: list[Sized] = []
+
+    def __enter__(self) -> GrowingSet:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for _, cached in self._layers:
+            cached.unpersist()
+
+    def add(self, rows: Sized) -> None:
+        """Nothing is cached until a test needs it."""
+        self._waiting.append(rows.select(*self._on))
+
+    def without(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose key is not in the set, partitioned by that key."""
+        if self._waiting:
+            rows, self._waiting = reduce(Sized.union, self._waiting), []
+            while self._layers and self._layers[-1][0].rows <= 2 * rows.rows:
+                below, cached = self._layers.pop()
+                cached.unpersist()
+                rows = below.union(rows)
+            self._layers.append((rows, _cached_in_order(rows.df, self._on)))
+        for _, cached in self._layers:
+            candidates = candidates.join(cached.hint("merge"), self._on, "anti")
+        return candidates
+
+
 class RepeatedJoin:
     """Inner joins of changing rows with one fixed table, such as a search makes with its edges.
 
@@ -155,10 +207,7 @@ class RepeatedJoin:
     def _prepare(self) -> tuple[DataFrame, Sized]:
         keys, grids = self._on + _CELL, _plan_grids(self._on, self.fixed)
         cells = _into_cells(self.fixed.df, self._on, grids, "_left", "_right")
-        in_order = cells.repartition(_task_count(self.fixed.workspace.spark), *keys).sortWithinPartitions(*keys)
-        self._prepared = in_order.persist(), grids
-        # The planner learns how a cached table is partitioned only once it has been computed.
-        in_order.count()
+        self._prepared = _cached_in_order(cells, keys), grids
         return self._prepared
 
     def _release(self) -> None:
@@ -167,6 +216,26 @@ class RepeatedJoin:
             self._prepared = None
 
 
+def _cached_in_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    """A lost executor rebuilds its share from the table's files."""
+    cached = df.repartition(_task_count(df.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    # The planner learns how a cached table is partitioned only once it has been computed.
+    cached.count()
+    return cached
+
+
+def _by_key(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
+    """Filter a large table by the values of a few wanted ids, in a form that reaches the Parquet reader."""
+    if not table.workspace.reads_by_key or wanted.rows > FEW_KEYS or table.rows <= ROWS_PER_SMALL_FILE:
+        return table
+    ids = [name for name in on if wanted.df.schema[name].dataType == T.LongType()]
+    if not ids:
+        return table
+    values = {row[0] for row in wanted.df.select(ids[0]).collect()}
+    kept = table.df.where(reduce(or_, (F.col(ids[0]) == value for value in values), F.lit(False)))
+    return Sized(kept, table.rows, table.workspace, table.is_scan, table.payload_bytes)
+
+
 def _better_to_broadcast(table: Sized, other: Sized) -> bool:
     return fits_broadcast(table) and (table.rows < other.rows or not fits_broadcast(other))
 

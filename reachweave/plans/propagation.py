@@ -20,7 +20,6 @@ from reachweave.plans.workspace import Saved, Sized, aggregate
 # broadcast as well, one pass then takes several hops.
 SMALL_STATE_ROWS = 500_000
 HOPS_PER_SMALL_PASS = 4
-SENDERS_PER_TASK = 200
 
 # When there are this many saved passes, the next one rewrites them as one.
 MAX_SAVED_PASSES = 24
@@ -164,10 +163,10 @@ class Propagation:
         if known:
             rows = rows.union(known.df.selectExpr(*self._columns, "_keep", "false", "true"))
         if max(senders, known.rows if known else 0) <= SMALL_STATE_ROWS and fits_broadcast(self.edges.fixed):
-            # Many searches can get to one hub together, so their rows must not be merged into few tasks.
-            tasks = min(self._workspace.spark.sparkContext.defaultParallelism, senders // SENDERS_PER_TASK)
+            # Even a few searches can get to one hub together, so their rows must not be merged into one task.
+            tasks = self._workspace.spark.sparkContext.defaultParallelism
             for _ in range(hops_per_pass - 1):
-                if self._search_keys and tasks > 1:
+                if self._search_keys:
                     rows = rows.repartition(tasks, *self._ids)
                 rows = self._stay_and_send(self._merge(rows))
                 self.hops += 1

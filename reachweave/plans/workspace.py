@@ -105,10 +105,14 @@ class Workspace:
 
     Results of operators read from it, so write or collect them before the workspace is closed.
     One that is never closed lasts until the Spark application ends.
+
+    A job whose large tables are stored in key order sets `reads_by_key`. Its joins then hand a few
+    wanted keys to the Parquet reader, which skips the rest of the table.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, reads_by_key: bool = False):
         self.spark = spark
+        self.reads_by_key = reads_by_key
         self._folder = ScratchFolder(spark, shared_folder(spark), "reachweave")
 
     def __enter__(self) -> Workspace:
@@ -124,9 +128,11 @@ class Workspace:
     def new_path(self) -> str:
         return self._folder.new_path()
 
-    def write(self, df: DataFrame, path: str, **metrics: str) -> dict[str, Any]:
+    def write(
+        self, df: DataFrame, path: str, options: Mapping[str, str] | None = None, **metrics: str
+    ) -> dict[str, Any]:
         """Write Parquet to any new folder; return `rows` and the SQL aggregates `metrics` over them."""
-        return write_counted(self._twin, df, path, metrics)
+        return write_counted(self._twin, df, path, metrics, options or {})
 
     def save(self, df: DataFrame, **metrics: str) -> Saved:
         """Write `df` and return it as read back; `metrics` are SQL aggregates over its rows."""

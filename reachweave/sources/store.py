@@ -25,6 +25,12 @@ from reachweave.sources.files import FileSystem, ScratchFolder
 # Beyond this many folders, a table's newest ones are folded into one.
 MAX_PARTS = 16
 
+# If set, a job deletes the folders that it has itself written and folded, once they are this many versions old.
+KEEP_VERSIONS_SETTING = "spark.reachweave.keepVersions"
+
+# Row groups are what a Bloom filter can skip, so tables that are read by key get small ones.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -32,12 +38,16 @@ class Table:
 
     The newest value of a column wins unless `merge` gives an SQL aggregate for it, such as a sum.
     A key whose merged row fails the condition `alive` counts as deleted.
+
+    Rows can be fetched by the columns in `read_by` without a scan of the table: files are sorted by
+    the first of them, and carry Bloom filters for the others.
     """
 
     schema: str
     keys: Sequence[str] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
     alive: str = "true"
+    read_by: Sequence[str] = ()
 
 
 class _Part(NamedTuple):
@@ -54,6 +64,7 @@ class Store:
         self._tables = tables
         self._files = FileSystem(spark, path)
         self._writer = Workspace(spark)
+        self._own_folders: dict[str, tuple[ScratchFolder, int]] = {}
         self.version = self._last_version()
         manifest = json.loads(self._files.read_text(self._manifest(self.version))) if self.version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -107,14 +118,36 @@ class Store:
         if parts != self._parts or notes != self.notes:
             self._files.write_text(self._manifest(self.version + 1), json.dumps({"notes": notes, "parts": parts}))
             self.version, self.notes, self._parts = self.version + 1, notes, parts
+            self._expire()
         return {name: part.rows for name, part in written.items()}
 
     def _write(self, name: str, rows: DataFrame, folder: ScratchFolder) -> _Part:
-        columns = StructType.fromDDL(self._tables[name].schema)
+        table = self._tables[name]
+        columns = StructType.fromDDL(table.schema)
         typed = [f"cast({column.name} AS {column.dataType.simpleString()})" for column in columns]
+        stamped, options = rows.selectExpr(*typed, f"{self.version + 1}L AS _version"), {}
+        if table.read_by:
+            stamped = stamped.sortWithinPartitions(*table.read_by)
+            options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in table.read_by[1:]}
+            options |= {"parquet.block.size": str(_ROW_GROUP_BYTES), "parquet.bloom.filter.adaptive.enabled": "true"}
         path = folder.new_path()
-        written = self._writer.write(rows.selectExpr(*typed, f"{self.version + 1}L AS _version"), path)
-        return _Part(path.removeprefix(f"{self._root}/"), written["rows"])
+        part = _Part(path.removeprefix(f"{self._root}/"), self._writer.write(stamped, path, options)["rows"])
+        if part.rows:
+            self._own_folders[part.folder] = folder, self.version + 1
+        return part
+
+    def _expire(self) -> None:
+        """Folders of earlier runs are never deleted, as this one cannot know who else reads them."""
+        keep = self._spark.conf.get(KEEP_VERSIONS_SETTING, None)
+        current = {part.folder for parts in self._parts.values() for part in parts}
+        for name, (folder, last_listed) in list(self._own_folders.items()):
+            if name in current:
+                self._own_folders[name] = folder, self.version
+            elif keep is None:
+                del self._own_folders[name]
+            elif last_listed <= self.version - int(keep):
+                del self._own_folders[name]
+                folder.close()
 
     def _fold(self, name: str, parts: list[_Part]) -> list[_Part]:
         """Merge the newest parts, up to the first that is much larger than all of them together.

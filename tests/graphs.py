@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from reachweave import distinct_edges
+from reachweave import Workspace, distinct_edges
 from reachweave.sources.output import report_table
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -20,6 +20,18 @@ def random_graph(seed, nodes, edges, first=0):
     return [(first + draw.randrange(nodes), first + draw.randrange(nodes)) for _ in range(edges)]
 
 
+def hubs_in_series(width, hubs=2, first=0):
+    """Layers of `width` nodes, each joined to the next through one hub. Returns the edges and the layers."""
+    layers = [range(first + layer * (width + 1), first + layer * (width + 1) + width) for layer in range(hubs + 1)]
+    edges = [(node, layer.stop) for layer in layers[:-1] for node in layer]
+    return edges + [(layer.start - 1, node) for layer in layers[1:] for node in layer], layers
+
+
+def shift_graph(size, degree=4):
+    """One strong component of small diameter and without any hub."""
+    return [(node, (node * degree + digit) % size) for node in range(size) for digit in range(degree)]
+
+
 # Every awkward shape in one graph, each on ids of its own.
 TANGLE = [
     (1, 1),
@@ -44,13 +56,13 @@ def nodes_of(edges):
     return {node for edge in complete(edges) for node in edge}
 
 
-def distances(edges):
-    """The length of the shortest non-empty walk for each pair, by one breadth-first search per node."""
+def distances(edges, sources=None):
+    """The length of the shortest non-empty walk for each pair, by one breadth-first search per source."""
     following = defaultdict(set)
     for src, dst in complete(edges):
         following[src].add(dst)
     found = {}
-    for src in list(following):
+    for src in list(following if sources is None else set(sources)):
         level, hops = following[src], 1
         while level:
             found.update({(src, dst): hops for dst in level})
@@ -89,6 +101,19 @@ def rows_of(table, *columns):
     return rows
 
 
+def record_saves(monkeypatch):
+    """A list that receives every table saved from now on."""
+    written, save = [], Workspace.save
+
+    def recording(*args, **kwargs):
+        table = save(*args, **kwargs)
+        written.append(table)
+        return table
+
+    monkeypatch.setattr(Workspace, "save", recording)
+    return written
+
+
 def with_values(mapping):
     """A mapping from tuples to values, as a multiset of rows."""
     return Counter((*key, value) for key, value in mapping.items())

@@ -14,7 +14,6 @@ from reachweave.operators.hub_index import ask_index, build_index
 from reachweave.operators.questions import shortest_walks
 from reachweave.plans import propagation
 from reachweave.plans.concurrency import run_together
-from reachweave.plans.workspace import Workspace
 from tests.graphs import (
     TANGLE,
     chain,
@@ -23,6 +22,7 @@ from tests.graphs import (
     distances,
     nodes_of,
     random_graph,
+    record_saves,
     rows_of,
     saved,
     saved_edges,
@@ -43,18 +43,6 @@ def hops_from(origins, edges):
     return found
 
 
-def record_saves(monkeypatch):
-    """A list that receives every table saved from now on."""
-    written, save = [], Workspace.save
-
-    def recording(*args, **kwargs):
-        written.append(save(*args, **kwargs))
-        return written[-1]
-
-    monkeypatch.setattr(Workspace, "save", recording)
-    return written
-
-
 def member_rows(component_of):
     sizes = Counter(component_of.values())
     return Counter((node, component, sizes[component]) for node, component in component_of.items())

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from reachweave import Sized, Workspace
 from reachweave.plans import propagation
-from reachweave.plans.joins import HOT_KEY_ROWS_SETTING, RepeatedJoin, broadcast_limit, fits_broadcast, join, lookup
+from reachweave.plans.joins import (
+    HOT_KEY_ROWS_SETTING,
+    GrowingSet,
+    RepeatedJoin,
+    broadcast_limit,
+    fits_broadcast,
+    join,
+    lookup,
+)
 from reachweave.plans.propagation import Label, propagate
 from reachweave.plans.workspace import shared_folder
 from tests.graphs import chain, rows_of, saved
@@ -93,6 +101,18 @@ def test_many_rows_from_a_small_file_are_not_broadcast(spark, workspace, capsys)
     packed = workspace.save(spark.range(1))
     unfolded = Sized(packed.df.selectExpr("explode(sequence(id, 999999)) AS key"), 10**6, workspace, is_scan=True)
     assert "Broadcast" not in plan_of(join(unfolded, unfolded, ["key"]), capsys)
+    one_row = Sized(packed.df.toDF("key"), 1, workspace)
+    assert "Broadcast" not in plan_of(lookup(one_row, unfolded, ["key"], "left").df, capsys)
+
+
+def test_a_growing_set_shuffles_only_the_candidates(spark, workspace, capsys):
+    with GrowingSet(["id"]) as seen:
+        for first, last in ((0, 50), (50, 55), (55, 60)):
+            seen.add(workspace.save(spark.range(first, last)))
+            unseen = seen.without(spark.range(70))
+            assert rows_of(workspace.save(unseen)) == Counter((number,) for number in range(last, 70))
+        plan = plan_of(seen.without(spark.range(70)), capsys)
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and plan.count("InMemoryTableScan") == 2
 
 
 def test_joins_keep_every_match_of_hot_keys_once(at_both_scales):

@@ -9,7 +9,7 @@ import pytest
 
 from reachweave.sources import store as store_module
 from reachweave.sources.output import report_table
-from reachweave.sources.store import Store, Table
+from reachweave.sources.store import KEEP_VERSIONS_SETTING, Store, Table
 from tests.graphs import files_below, rows_of
 
 SCHEMA = "key int, value bigint"
@@ -40,6 +40,21 @@ def test_appends_upserts_deletes_and_sums_survive_folding_and_reopening(spark, t
     assert store.version == 6
 
 
+@pytest.mark.parametrize("keep", [None, 1])
+def test_only_a_job_that_is_told_to_deletes_folders_and_only_its_own(spark, tmp_path, monkeypatch, keep):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 1)
+    session, rows = spark.newSession(), report_table(spark, [(1, 1)], SCHEMA)
+    if keep:
+        session.conf.set(KEEP_VERSIONS_SETTING, keep)
+    Store(session, str(tmp_path), TABLES).commit({"totals": rows})
+    of_the_earlier_run, store = files_below(tmp_path), Store(session, str(tmp_path), TABLES)
+    for _ in range(4):
+        store.commit({"totals": rows})
+    assert rows_of(store.table("totals")) == Counter([(1, 5)])
+    assert len(list((tmp_path / "totals").iterdir())) == (3 if keep else 9)
+    assert of_the_earlier_run.items() <= files_below(tmp_path).items()
+
+
 def test_a_commit_that_fails_in_one_table_changes_none(spark, tmp_path):
     store = Store(spark, str(tmp_path), TABLES)
     rows = spark.range(3).selectExpr("id AS key", "id AS value")
