@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.functions.lines import TAB
-from reachweave.operators.relations import IS_PAIR
-from reachweave.plans.joins import lookup
-from reachweave.plans.workspace import Sized, Workspace, aggregate
+from reachweave.operators.relations import IS_PAIR, PAIR
+from reachweave.plans.joins import lookup, narrow
+from reachweave.plans.workspace import Workspace, aggregate
 from reachweave.sources.edge_list import convert_to_parquet, malformed_lines, parse
 from reachweave.sources.output import OutputFolder
 from reachweave.sources.store import Store, Table
@@ -19,9 +19,10 @@ MERGED_TABLES = {
         merge={"inserted": "min(inserted)", "files": "sum(files)", "listings": "sum(listings)"},
     ),
     "quarantine": Table("file_name string, line_no bigint, line_text string, reason string"),
-    "merged_files": Table("file_name string, first_line bigint"),
 }
 
+_LISTING = ["src", "dst", "file_name"]
+
 
 def load_edge_list(spark: SparkSession, input_path: str, output_path: str, delimiter: str = TAB) -> DataFrame:
     """Store every data line as a row of `edges`, repeats included. One malformed line fails it all."""
@@ -38,10 +39,15 @@ class MergedEdges:
     was `inserted` by a merge or there from the start.
     """
 
+    TABLES = {
+        **MERGED_TABLES,
+        "listings": Table("src bigint, dst bigint, file_name string, listings bigint", keys=_LISTING),
+    }
+
     def __init__(self, spark: SparkSession, path: str, delimiter: str = TAB):
         self._spark = spark
         self._delimiter = delimiter
-        self.store = Store(spark, path, MERGED_TABLES)
+        self.store = Store(spark, path, self.TABLES)
 
     def begin(self, lines: DataFrame) -> MergedEdges:
         """Store the edges of a line table as the starting table, unless the folder has one."""
@@ -52,24 +58,31 @@ class MergedEdges:
         return self
 
     def merge(self, lines: DataFrame) -> DataFrame:
-        """Upsert the files of a line table that have not been merged before; return the stored edges."""
+        """Upsert the edges of a line table, and return the stored edges.
+
+        Files are judged by their content. One that comes again repaired or grown adds what it did not
+        list before, and still counts once for each edge. An identical one changes nothing.
+        """
         with Workspace(self._spark) as workspace:
-            whole_files = workspace.measure(lines).select("file_name", "line_no", "line_text", "1L AS first_line")
-            self.store.commit(merge_changes(self.store, whole_files, self._delimiter))
+            listed = workspace.save(listings_per_file(lines, self._delimiter))
+            stored = narrow(self.store.read("listings", workspace), listed, PAIR).rename(listings="before")
+            grown = lookup(listed, stored, _LISTING, "left").where("listings > coalesce(before, 0)").save().df
+            gains = aggregate(
+                grown, PAIR, "count_if(before IS NULL) AS files", "sum(listings - coalesce(before, 0)) AS listings"
+            )
+            quarantine = newly_malformed(self.store, lines, self._delimiter)
+            edges = gains.selectExpr("*", "true AS inserted")
+            self.store.commit({"edges": edges, "listings": grown, "quarantine": quarantine})
         return self.store.table("edges")
 
 
-def merge_changes(store: Store, lines: Sized, delimiter: str) -> dict[str, DataFrame]:
-    """The commit that merges numbered lines. The stored edges need not be read, as counts add up."""
-    file = ["file_name", "first_line"]
-    merged, quarantined = (store.read(name, lines.workspace) for name in ("merged_files", "quarantine"))
-    fresh = lookup(lines, merged, file, "anti") if merged.rows else lines
-    fresh = fresh.df if fresh.is_scan else fresh.save().df
-    listed = parse(fresh, delimiter).where(IS_PAIR).select("src", "dst", "file_name", "line_no").distinct()
-    per_file = aggregate(listed, ["src", "dst", "file_name"], "count(1) AS listings")
-    edges = aggregate(per_file, ["src", "dst"], "count(1) AS files", "sum(listings) AS listings")
-    return {
-        "edges": edges.selectExpr("*", "true AS inserted"),
-        "quarantine": malformed_lines(fresh, delimiter).join(quarantined.df, quarantined.df.columns, "anti"),
-        "merged_files": fresh.select(*file).distinct(),
-    }
+def listings_per_file(lines: DataFrame, delimiter: str) -> DataFrame:
+    """In how many `listings`, that is lines, each file of a line table names each edge."""
+    listed = parse(lines, delimiter).where(IS_PAIR).select(*_LISTING, "line_no").distinct()
+    return aggregate(listed, _LISTING, "count(1) AS listings")
+
+
+def newly_malformed(store: Store, lines: DataFrame, delimiter: str) -> DataFrame:
+    """The malformed lines that are not in the quarantine yet."""
+    quarantined = store.table("quarantine")
+    return malformed_lines(lines, delimiter).join(quarantined.hint("merge"), quarantined.columns, "anti")

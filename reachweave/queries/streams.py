@@ -29,7 +29,7 @@ def stream_edge_list_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the crawler files from a watched folder, counting the lines that list each edge."""
     network = Network(spark, folder)
     job = EdgeListIngest(spark, network.workspace.new_path())
-    job.run(replay_text_files(spark, network.text_files("crawl_lines")))
+    job.run(replay_text_files(spark, network.deliveries("crawl_lines")))
     return job.store.table("edges").select("src", "dst", "listings")
 
 
@@ -91,7 +91,7 @@ GROUP BY hour_start"""
 
 
 def stream_request_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Serve the requests from a stored closure, writing each answer and keeping hourly totals."""
+    """Serve the requests from a stored index, writing each answer and keeping hourly totals."""
     network = Network(spark, folder)
     job = RequestAnswers(spark, network.workspace.new_path()).begin(network.table("peer_links"))
     job.run(replay(network.workspace, network.table("reach_requests"), "asked_at", "request_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachweave.operators.relations import IS_PAIR, as_pairs, distinct_edges
+from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Saved, Sized, Workspace
 from reachweave.sources.text_files import distinct_lines, unpack_lines
 
@@ -76,3 +77,12 @@ class Network:
         lines = self.table(name)
         unpack_lines(distinct_lines(lines) if name == "crawl_lines" else lines, folder)
         return folder
+
+    def deliveries(self, name: str) -> str:
+        """Like `text_files`, but a file that the table holds twice lands twice, in two subfolders."""
+        folder = self.workspace.new_path()
+        lines = self.workspace.save(self.table(name).groupBy("file_name", "line_no", "line_text").count())
+        repeated = lines.aggregate(["file_name"], "min(count) AS deliveries").where("deliveries > 1")
+        unpack_lines(lines.df, f"{folder}/first")
+        unpack_lines(lookup(lines, repeated, ["file_name"], "semi").df, f"{folder}/again")
+        return folder

@@ -7,8 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.functions.lines import TAB
-from reachweave.jobs.edge_tables import MERGED_TABLES, merge_changes
-from reachweave.plans.workspace import Workspace
+from reachweave.jobs.edge_tables import MERGED_TABLES, listings_per_file, newly_malformed
+from reachweave.operators.relations import PAIR
+from reachweave.plans.joins import lookup
+from reachweave.plans.workspace import Workspace, aggregate
+from reachweave.sources.store import Table
 from reachweave.sources.text_files import number_lines
 from reachweave.streaming.job import StreamJob
 
@@ -19,11 +22,20 @@ class EdgeListIngest(StreamJob):
     It takes a stream from `watch_lines`. A file that arrives again under a known name is ignored.
     """
 
-    TABLES = MERGED_TABLES
+    TABLES = {**MERGED_TABLES, "merged_files": Table("file_name string, first_line bigint")}
 
     def __init__(self, spark: SparkSession, path: str, delimiter: str = TAB):
         super().__init__(spark, path)
         self._delimiter = delimiter
 
     def changes(self, batch: DataFrame, workspace: Workspace) -> Mapping[str, DataFrame]:
-        return merge_changes(self.store, number_lines(workspace, batch, once_per_name=True), self._delimiter)
+        """The stored edges need not be read, as counts add up."""
+        file = ["file_name", "first_line"]
+        lines, merged = number_lines(workspace, batch, once_per_name=True), self.store.read("merged_files", workspace)
+        fresh = (lookup(lines, merged, file, "anti") if merged.rows else lines).save().df
+        listed = listings_per_file(fresh, self._delimiter)
+        return {
+            "edges": aggregate(listed, PAIR, "true AS inserted", "count(1) AS files", "sum(listings) AS listings"),
+            "quarantine": newly_malformed(self.store, fresh, self._delimiter),
+            "merged_files": fresh.select(*file).distinct(),
+        }

@@ -107,6 +107,16 @@ def test_merging_upserts_quarantines_and_can_be_repeated(spark, tmp_path):
     assert rows_of(table.store.table("quarantine"), "file_name", "line_no") == Counter([("start", 3), ("a", 4)])
 
 
+def test_a_repaired_file_adds_its_edges_and_still_counts_once(spark, tmp_path):
+    MergedEdges(spark, str(tmp_path)).merge(line_table(spark, a=["1\t2", "3\tx"], b=["5\t6"]))
+    repaired = line_table(spark, a=["1\t2", "3\t4", "5\t6", "1\t2"])
+    expected = Counter([(1, 2, True, 1, 2), (3, 4, True, 1, 1), (5, 6, True, 2, 2)])
+    assert rows_of(MergedEdges(spark, str(tmp_path)).merge(repaired)) == expected
+    before = files_below(tmp_path)
+    assert rows_of(MergedEdges(spark, str(tmp_path)).merge(repaired)) == expected
+    assert files_below(tmp_path) == before
+
+
 def test_an_export_loads_back_and_a_rerun_replaces_it(spark, workspace, tmp_path):
     schema = "crawl int, src bigint, dst bigint"
     export_snapshots(report_table(spark, [(1, 8, 9), (3, 8, 9)], schema), "crawl", str(tmp_path))
