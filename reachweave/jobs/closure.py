@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.functions.lines import IS_DATA, TAB
 from reachweave.operators.closure import Closure, Round, count_matches, transitive_closure
+from reachweave.operators.maintenance import audit_closure
 from reachweave.operators.relations import IS_PAIR, distinct_edges, preview
 from reachweave.plans.concurrency import run_together
 from reachweave.plans.joins import lookup
@@ -53,7 +54,7 @@ class Report:
 
 
 class Outcome(NamedTuple):
-    """The stored `pairs` with their `found_round`, the `report`, and in debug mode the `preview`."""
+    """The stored `pairs` with their `found_round` and `hops`, the `report`, and in debug mode the `preview`."""
 
     pairs: DataFrame
     report: Report
@@ -97,6 +98,21 @@ def close_table(
         return _publish(transitive_closure(edges, method, max_rounds), None, output_path, debug)
 
 
+def audit_stored_closure(
+    closure_path: str, links: DataFrame, output_path: str, src: str = "src", dst: str = "dst"
+) -> DataFrame:
+    """Check what a closure job has stored against a table of links, and store the `findings`.
+
+    No closure is computed. There are no findings exactly if the stored pairs are the whole closure of
+    the links, with the right hops; see `audit_closure`.
+    """
+    spark = links.sparkSession
+    with Workspace(spark) as workspace:
+        stored = OutputFolder(spark, closure_path).read("pairs", "src bigint, dst bigint, hops bigint")
+        findings = audit_closure(workspace.measure(stored), distinct_edges(workspace, links, src, dst))
+        return OutputFolder(spark, output_path).write("findings", findings)
+
+
 def report_run(closure: Closure, graph: EdgeList | None = None) -> Report:
     """Gather the figures of a run and log them, as a warning if the round limit ended it."""
     lines = (graph.all_lines, graph.data_lines) if graph else ()
@@ -170,7 +186,7 @@ def close_each_file(
 def _publish(closure: Closure, graph: EdgeList | None, output_path: str, debug: bool) -> Outcome:
     spark = closure.pairs.workspace.spark
     output = OutputFolder(spark, output_path)
-    found = closure.pairs.df.selectExpr("src", "dst", f"{closure.recurrence.found_round} AS found_round")
+    found = closure.pairs.df.selectExpr("src", "dst", f"{closure.recurrence.found_round} AS found_round", "hops")
     pairs, report = run_together(spark, partial(output.write, "pairs", found), partial(report_run, closure, graph))
     with output.replacing("report.json") as draft:
         FileSystem(spark, draft).write_text(draft, report.to_json())

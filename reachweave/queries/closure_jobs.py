@@ -12,7 +12,6 @@ from reachweave.jobs.closure import (
     close_edge_list,
     close_table,
     compare_methods,
-    report_run,
 )
 from reachweave.jobs.resumable import ResumableClosure
 from reachweave.operators.closure import transitive_closure
@@ -24,7 +23,6 @@ from reachweave.queries.definitions import (
     edges_of,
     shortest_walks,
 )
-from reachweave.sources.edge_list import load_graph
 from reachweave.sources.network import Network
 from reachweave.sources.output import report_table
 
@@ -52,13 +50,8 @@ def _close_files(spark: SparkSession, folder: str, table: str, **options) -> Out
 
 
 def closure_job_single_step(spark: SparkSession, folder: str) -> DataFrame:
-    """Report how the closure of the published edge list grows when each round goes one edge further.
-
-    Matching older pairs again could only repeat what is known, so just the newest are extended.
-    """
-    network = Network(spark, folder)
-    graph = load_graph(network.workspace, network.text_files("edge_lines"))
-    report = report_run(transitive_closure(graph.edges, max_rounds=DEFAULT_MAX_ROUNDS), graph)
+    """Report how the closure of the published edge list grows when each round extends all known pairs by an edge."""
+    report = _close_files(spark, folder, "edge_lines", method="single_step").report
     rows = [(*entry, report.all_lines, report.data_lines) for entry in report.trace]
     return report_table(spark, rows, f"{_TRACE}, all_lines bigint, data_lines bigint")
 
@@ -69,7 +62,7 @@ SELECT *, (SELECT count(*) FROM edge_lines) AS all_lines, (SELECT count(*) FROM
 
 def closure_job_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Store the closure of the published edge list, each pair with the round that found it."""
-    return _close_files(spark, folder, "edge_lines", method="delta").pairs
+    return _close_files(spark, folder, "edge_lines", method="delta").pairs.drop("hops")
 
 
 CLOSURE_JOB_DELTA_SQL = f"""{_closure_of_lines('edge_lines')}
@@ -86,7 +79,7 @@ CLOSURE_JOB_SMALL_GRAPH_SQL = f"{_closure_of_lines('mesh_lines')} SELECT src, ds
 
 def closure_job_doubling(spark: SparkSession, folder: str) -> DataFrame:
     """Store the closure of the published edge list, doubling the covered length in each round."""
-    return _close_files(spark, folder, "edge_lines", method="doubling").pairs
+    return _close_files(spark, folder, "edge_lines", method="doubling").pairs.drop("hops")
 
 
 CLOSURE_JOB_DOUBLING_SQL = f"""{_closure_of_lines('edge_lines')}

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachweave.jobs.closure import audit_stored_closure, close_table
 from reachweave.jobs.snapshots import close_snapshots, store_history, summarize_snapshots
 from reachweave.jobs.upkeep import ChangingClosure, GrowingClosure
-from reachweave.operators.closure import transitive_closure
-from reachweave.operators.maintenance import audit_closure
-from reachweave.operators.relations import distinct_edges
 from reachweave.operators.timeline import link_changes
 from reachweave.queries.definitions import CHANGED_NETWORK, CHANGES, PEER_CLOSURE, PEER_EDGES, shortest_walks
 from reachweave.sources.network import Network
@@ -51,10 +49,11 @@ FROM old_pairs o FULL JOIN new_pairs n USING (src, dst) WHERE o.hops IS DISTINCT
 
 
 def closure_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the closure of all crawls against the latest crawl's links, to see where it has gone stale."""
+    """Store the closure of all crawls, then audit that table against the latest crawl to see where it is stale."""
     network = Network(spark, folder)
-    current = distinct_edges(network.workspace, network.latest_crawl())
-    return audit_closure(transitive_closure(network.edges()).pairs, current)
+    path = network.workspace.new_path()
+    close_table(network.table("peer_links"), "src", "dst", path)
+    return audit_stored_closure(path, network.latest_crawl(), path)
 
 
 CLOSURE_AUDIT_SQL = f"""{PEER_CLOSURE}, {CHANGED_NETWORK},
