@@ -1,8 +1,9 @@
 """Reach between strong components, and the totals that follow from it.
 
-Most pairs of a large closure come in two blocks. The n nodes of a component hold n * n pairs, and
+Most pairs of a large closure come in blocks. The n nodes of a component hold n * n pairs, and
 everything upstream of a hub reaches everything downstream of it. Whatever is counted or summed over
-the closure is worked out once per component and once per side of the hub, without listing either block.
+the closure is worked out once per component, and once per group of components that have the same hubs
+ahead or behind them, without listing any block.
 """
 
 from __future__ import annotations
@@ -25,18 +26,41 @@ from reachweave.plans.joins import join, lookup, lookup_ends
 from reachweave.plans.propagation import Label
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
-# With up to this many nodes that reach a lot, listing their pairs is cheaper than looking for a hub.
+# With up to this many nodes that reach a lot, listing their pairs is cheaper than looking for hubs.
 FEW_OVERFLOWED = 32
 
+# A component is a hub if at least this many two-link walks pass through it. The busiest one always is.
+HUB_WALKS = 256
+
+# Sets of hubs are bit masks. Pairs across the lighter hubs beyond this many are listed like any others.
+MAX_HUBS = 1_024
 
-class SplitReach(NamedTuple):
-    """Reach between components: the `listed` pairs, and all pairs from one side of a hub to the other.
 
-    `sides` has the hub and each `node` upstream of it as `backward`, and those downstream as not.
+class HubSides(NamedTuple):
+    """Components by the set of `hubs` that they are or reach (`backward`), and by the set that reaches them.
+
+    `blocks` pairs a set of the first kind (`src`) with one of the second (`dst`) if they share a hub.
+    Every component of the one group then reaches every component of the other.
     """
 
+    groups: Sized
+    blocks: Sized
+    words: Sequence[str]
+
+    def share_a_hub(self, first: str, second: str) -> str:
+        """SQL that tells whether two sets overlap; null is the empty set."""
+        common = " | ".join(f"({first}.{word} & {second}.{word})" for word in self.words)
+        return f"coalesce({common}, 0) <> 0"
+
+    def at(self, end: str, *, backward: bool, name: str) -> Sized:
+        return self.groups.where(f"backward = {backward}").select(f"node AS {end}", f"hubs AS {name}")
+
+
+class SplitReach(NamedTuple):
+    """Reach between components: the `listed` pairs, and all those that a hub joins. No pair is both."""
+
     listed: Sized
-    sides: Sized | None
+    sides: HubSides | None
 
 
 class Condensation:
@@ -48,7 +72,14 @@ class Condensation:
     @cached_property
     def members(self) -> Saved:
         """Every `node` with its `component` and the `component_size`."""
-        return strong_components(self._edges, self._short)
+        return strong_components(self._edges, self.short_lists)
+
+    @property
+    def cyclic_members(self) -> Sized:
+        """Every `node` with its `component`, and whether that is `cyclic`."""
+        cyclic = self.links.where("src = dst").select("src AS component", "true AS cyclic")
+        marked = lookup(self.members, cyclic, ["component"], "left")
+        return marked.select("node", "component", "coalesce(cyclic, false) AS cyclic")
 
     @property
     def components(self) -> Sized:
@@ -72,31 +103,24 @@ class Condensation:
         Overflowed nodes may form large components, so they go on by the links between components
         rather than by their own edges. A single one cannot, and spares the work of finding the links.
         """
-        links = self.links if self._short.overflowed.rows > 1 else self._edges
-        pairs = complete_closure(self._short, links, Recurrence()).pairs
+        links = self.links if self.short_lists.overflowed.rows > 1 else self._edges
+        pairs = complete_closure(self.short_lists, links, Recurrence()).pairs
         return lookup_ends(pairs, self.components.select("node"), "semi").select(*PAIR).save()
 
     @cached_property
     def split_reach(self) -> SplitReach:
-        """The same pairs, split at the component that most two-link walks pass through.
-
-        A walk that does not start upstream never gets there, and one that does not end downstream has
-        never been there. So the pairs outside the block lie in two graphs that each lack one side.
-        """
-        if self._short.overflowed.rows <= FEW_OVERFLOWED:
+        """The same pairs, of which only those are listed that no walk from or through a hub joins."""
+        if self.short_lists.overflowed.rows <= FEW_OVERFLOWED:
             return SplitReach(self.reach, None)
-        busiest = degrees(self.acyclic_links).df.orderBy(F.expr("double(in_degree) * out_degree").desc(), "node")
-        hub = self._edges.workspace.save(busiest.select("node").limit(1))
-        below = lookup(self.acyclic_links, hub.rename(node="src"), ["src"]).select("false AS backward", "dst AS node")
-        seeds = below.union(hub.select("true AS backward", "node"))
-        sides = spread(seeds, both_ways(self.acyclic_links), labels=[], keys=["backward"])
-        upstream = sides.where("backward").select("node AS src")
-        downstream = sides.where("NOT backward").select("node AS dst")
-        lower = lookup(self.links, upstream, ["src"], "anti").select("false AS upper", *PAIR)
-        upper = lookup(self.links, downstream, ["dst"], "anti").select("true AS upper", *PAIR)
-        pairs = transitive_closure(lower.union(upper).save(), by=["upper"]).pairs
-        listed = pairs.where("NOT upper").union(lookup(pairs.where("upper"), upstream, ["src"], "semi"))
-        return SplitReach(listed.select(*PAIR).save(), sides)
+        hubs = _busiest(self.acyclic_links)
+        if not hubs.rows:
+            return SplitReach(self.links.select(*PAIR), None)
+        sides = _sides_of(hubs, self.acyclic_links)
+        past_hubs = lookup(self.links, hubs.rename(node="src"), ["src"], "left").where("bit IS NULL OR src = dst")
+        pairs = transitive_closure(past_hubs.select(*PAIR).save()).pairs.select(*PAIR)
+        pairs = lookup(pairs, sides.at("src", backward=True, name="ahead"), ["src"], "left")
+        pairs = lookup(pairs, sides.at("dst", backward=False, name="behind"), ["dst"], "left")
+        return SplitReach(pairs.where(f"NOT {sides.share_a_hub('ahead', 'behind')}").select(*PAIR).save(), sides)
 
     def sum_over_reach(self, weights: Sized, by: Sequence[str] = (), *, backward_too: bool) -> DataFrame:
         """Per `component` and the columns in `by`, the sums of the weights of all components it reaches.
@@ -106,22 +130,26 @@ class Condensation:
         """
         listed, sides = self.split_reach
         sums = [f"sum({name}) AS {name}" for name in weights.df.columns if name not in ("component", *by)]
-        weights = weights.rename(component="dst")
+        workspace, weights = weights.workspace, weights.rename(component="dst")
 
         def weighted(arcs: Sized) -> DataFrame:
             return join(arcs, weights, ["dst"]) if by else lookup(arcs, weights, ["dst"]).df
 
         terms = weighted(both_ways(listed) if backward_too else listed.select("*", "false AS backward"))
         if sides:
-            far_sides = (sides if backward_too else sides.where("NOT backward")).rename(node="dst")
-            totals = weights.workspace.save(aggregate(weighted(far_sides), ["backward", *by], *sums))
-            across = join(sides.select("NOT backward AS backward", "node AS src"), totals, ["backward"])
+            far = sides.groups if backward_too else sides.groups.where("NOT backward")
+            totals = aggregate(weighted(far.rename(node="dst")), ["backward", "hubs", *by], *sums)
+            opposite = join(both_ways(sides.blocks), workspace.save(totals).rename(hubs="dst"), ["backward", "dst"])
+            reached = workspace.save(aggregate(opposite, ["backward", "src", *by], *sums)).rename(src="hubs")
+            near = sides.groups.select("NOT backward AS backward", "node AS src", "hubs")
+            across = join(near, reached, ["backward", "hubs"]).drop("hubs")
             terms = terms.unionByName(across, allowMissingColumns=True)
         summed = aggregate(terms, ["backward", "src", *by], *sums, "count_if(src = dst) > 0 AS has_own")
         return summed.withColumnRenamed("src", "component")
 
     @cached_property
-    def _short(self) -> ShortLists:
+    def short_lists(self) -> ShortLists:
+        """What the nodes reach that reach little."""
         return grow_lists(self._edges, Recurrence())
 
 
@@ -206,10 +234,12 @@ def transitive_reduction(graph: Condensation) -> DataFrame:
     links = graph.links.where("src <> dst")
     detours = compose(links, listed.where("src <> dst"))
     if sides:
-        # A link across the hub is redundant unless it starts at the hub, which links to nothing upstream.
-        placed = lookup_ends(links, sides).save()
-        above_hub = placed.where("dst_backward").select("src").distinct()
-        detours = detours.union(lookup(placed.where("NOT dst_backward"), above_hub, ["src"], "semi").df.select(*PAIR))
+        # A link is redundant too if a hub that reaches its end lies beyond any link from its start.
+        onward = lookup(links, sides.at("dst", backward=True, name="ahead"), ["dst"])
+        union = ", ".join(f"bit_or(ahead.{word}) AS {word}" for word in sides.words)
+        placed = lookup(links, onward.aggregate(["src"], f"struct({union}) AS beyond"), ["src"])
+        placed = lookup(placed, sides.at("dst", backward=False, name="behind"), ["dst"])
+        detours = detours.union(placed.df.where(sides.share_a_hub("beyond", "behind")).select(*PAIR))
     needed = aggregate(links.df.union(detours.selectExpr(*PAIR, "0L")), PAIR, "min(edges) AS edges").where("edges > 0")
     return needed.selectExpr("src AS src_component", "dst AS dst_component", "edges")
 
@@ -222,6 +252,32 @@ def dependency_levels(graph: Condensation) -> DataFrame:
     return _per_member(graph, levels.rename(node="component").df).df
 
 
+def _busiest(links: Sized) -> Saved:
+    """The hubs of an acyclic graph as `node`, each with its own `bit`. The window holds `MAX_HUBS` rows at most."""
+    walks = degrees(links).df.selectExpr("node", "double(in_degree) * out_degree AS walks")
+    ranked = walks.orderBy(F.desc("walks"), "node").limit(MAX_HUBS)
+    numbered = ranked.selectExpr("*", "row_number() OVER (PARTITION BY true ORDER BY walks DESC, node) - 1 AS bit")
+    return links.workspace.save(numbered.where(f"bit = 0 OR walks >= {HUB_WALKS}").drop("walks"))
+
+
+def _sides_of(hubs: Saved, links: Sized) -> HubSides:
+    """One search serves all hubs, and keeps a single row per component and direction."""
+    workspace, words = hubs.workspace, [f"word_{place}" for place in range((hubs.rows + 63) // 64)]
+    masks = (f"if(bit DIV 64 = {place}, shiftleft(1L, bit % 64), 0L) AS {word}" for place, word in enumerate(words))
+    marked = hubs.select("node", *masks)
+    below = lookup(links, marked.rename(node="src"), ["src"]).select("false AS backward", "dst AS node", *words)
+    seeds = below.union(marked.select("true AS backward", "*"))
+    found = spread(seeds, both_ways(links), [Label(word, "bit_or") for word in words], keys=["backward"])
+    groups = found.select("backward", "node", f"struct({', '.join(words)}) AS hubs").save()
+
+    word_of_bit = f"array({', '.join(f'hubs.{word}' for word in words)})[int(bit DIV 64)]"
+    bits = f"explode(filter(sequence(0, {hubs.rows - 1}), bit -> getbit({word_of_bit}, bit % 64) = 1)) AS bit"
+    members = workspace.save(groups.df.select("backward", "hubs").distinct().selectExpr("*", bits))
+    upper = members.where("backward").select("hubs AS src", "bit")
+    lower = members.where("NOT backward").select("hubs AS dst", "bit")
+    return HubSides(groups, workspace.save(join(upper, lower, ["bit"]).select(*PAIR).distinct()), words)
+
+
 def _per_member(graph: Condensation, totals: DataFrame) -> Sized:
     """Hand the numbers in each component's one row to its nodes; components without a row get zeros."""
     names = [name for name in totals.columns if name != "component"]
