@@ -18,7 +18,7 @@ from reachweave.functions.summaries import shared_count
 from reachweave.learning.models import area_under_roc, score_by_logistic_model, with_features
 from reachweave.learning.surroundings import DEGREE_FEATURES, degree_profiles, two_hop_sketches
 from reachweave.operators.condensation import Condensation, reach_counts
-from reachweave.operators.questions import answer_requests
+from reachweave.operators.hub_index import ask_index, build_index
 from reachweave.operators.relations import PAIR, nodes
 from reachweave.plans.concurrency import run_together
 from reachweave.plans.joins import lookup, lookup_ends
@@ -61,7 +61,7 @@ def guess_reachability(requests: Sized, edges: Sized) -> ReachGuesses:
     """Learn whether `src` reaches `dst` from their degrees and from where their neighbourhoods overlap."""
     labels, described = run_together(
         edges.workspace.spark,
-        partial(answer_requests, requests.select("request_id", *PAIR, "int(NULL) AS max_hops"), edges),
+        lambda: ask_index(build_index(Condensation(edges)), requests.select("request_id", *PAIR)),
         partial(_describe_pairs, requests, edges),
     )
     rows = lookup(described, labels.select("request_id", "reachable"), ["request_id"])

@@ -2,17 +2,25 @@
 
 All questions are searched together, each from both of its ends. A question is closed as soon as
 its two searches meet, one of them runs dry or its hop limit is used up. In every pass it advances
-only the side with fewer edges to follow, so a hub is not unfolded once per question that names it.
+only the side with fewer edges to follow.
+
+Two things keep the work from growing as questions times graph. Where many questions are about to
+unfold the same hub, they all stop; the hub is searched from once, and its distances serve them all.
+And if the searches grow large nevertheless, the reach index closes the hopeless ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from reachweave.operators.relations import IS_PAIR, both_ways, degrees
-from reachweave.plans.joins import RepeatedJoin, lookup, lookup_ends
+from reachweave.operators.condensation import Condensation
+from reachweave.operators.hub_index import HubIndex, ask_index, build_index
+from reachweave.operators.relations import IS_PAIR, PAIR, both_ways, degrees
+from reachweave.plans.joins import RepeatedJoin, join, lookup, lookup_ends
+from reachweave.plans.propagation import Label, propagate
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 # A side waits while it has more edges to follow than this many, and than this multiple of the
@@ -20,45 +28,133 @@ from reachweave.plans.workspace import Saved, Sized, aggregate
 CHEAP_EDGES = 32
 IMBALANCE = 3
 
+# Questions stop at a node if this many of them would together follow more than this share of all edges there.
+HUB_QUESTIONS = 4
+HUB_SHARE = 0.5
+
+# The index is built once the visited rows exceed this multiple of the edges and questions.
+VISITS_BEFORE_INDEX = 4
+
+
+class SearchGraph(NamedTuple):
+    """A graph as searches need it: its `degrees`, and its `arcs` both ways with the edges at their far ends."""
+
+    degrees: Sized
+    arcs: Sized
+    index: HubIndex | None = None
+
+    @classmethod
+    def of(cls, edges: Sized | SearchGraph) -> SearchGraph:
+        if isinstance(edges, SearchGraph):
+            return edges
+        counted = degrees(edges).save()
+        arcs = lookup(both_ways(edges), counted.rename(node="dst"), ["dst"]).select(
+            "backward",
+            "src AS here",
+            "dst AS there",
+            "if(backward, in_degree, out_degree) AS edges_there",
+            *(name for name in edges.df.columns if name not in PAIR),
+        )
+        return cls(counted, arcs.save())
 
-def shortest_walks(
-    questions: Sized, edges: Sized, *, context: Sequence[str] = (), usable: str = "true", routes: bool = False
-) -> Sized:
+
+class Searched(NamedTuple):
+    """The best `walks` that the searches found, and the `stops` at which some were cut short.
+
+    A stop has the question's key, its side (`backward`), the node (`here`), the `hops` there, the
+    `edges` left to follow, and whether it `is_hub` or only waited meanwhile. A question without a stop
+    has its shortest walk. For the others a shorter walk, if any, passes through a hub.
+    """
+
+    walks: Sized
+    stops: Sized | None
+
+
+def shortest_walks(questions: Sized, edges: Sized | SearchGraph, *, routes: bool = False) -> Sized:
     """The `hops` of the shortest non-empty walk, for those questions that have one.
 
-    `questions` holds distinct rows of `src`, `dst`, the `context` columns and `max_hops`, which
-    is null for no limit. `usable` is SQL over the context and an edge's columns that tells whether
-    a question may use the edge. With `routes`, the nodes of one such walk come as `route`.
+    `questions` holds distinct rows of `src`, `dst` and `max_hops`, which is null for no limit. With
+    `routes`, the nodes of one such walk come as `route`.
+    """
+    graph = SearchGraph.of(edges)
+    walks, stops = search_both_ends(questions, graph, routes=routes)
+    if not stops:
+        return walks
+    hubs = stops.where("is_hub").select("here AS node").distinct().save()
+    options = walks.df.unionByName(_through_hubs(questions, hubs, graph, routes))
+    best = aggregate(options, PAIR, f"min(struct({', '.join(walks.df.columns[2:])})) AS best")
+    return questions.workspace.save(best.select(*PAIR, "best.*"))
+
+
+def search_both_ends(
+    questions: Sized,
+    graph: SearchGraph,
+    *,
+    context: Sequence[str] = (),
+    usable: str = "true",
+    routes: bool = False,
+    stop_at_hubs: bool = True,
+) -> Searched:
+    """Run the searches for questions that may have further `context` columns in their key.
+
+    `usable` is SQL over the context and an edge's columns that tells whether a question may use the edge.
     """
-    search = _Search(edges, ["src", "dst", *context], usable, routes)
+    workspace, edge_count = questions.workspace, graph.arcs.rows // 2
+    search = _Search(graph.degrees, [*PAIR, *context], usable, routes)
     visited = search.start(questions)
-    verdicts = [search.judge(visited)]
-    with RepeatedJoin(search.arcs, ["backward", "here"]) as arcs:
-        while verdicts[-1].metrics["open"]:
-            earlier, visited = visited, search.advance(visited, verdicts[-1], arcs)
-            edges.workspace.discard(earlier)
+    verdicts, stops, screened = [search.judge(visited)], [], False
+    with RepeatedJoin(graph.arcs, ["backward", "here"]) as arcs:
+        while (counts := verdicts[-1].metrics)["open"]:
+            orders = verdicts[-1].where("go_out OR go_in", rows=counts["open"]).select(*search.key, "go_out", "go_in")
+            if not screened and visited.rows > VISITS_BEFORE_INDEX * (edge_count + questions.rows):
+                orders, screened = _reachable_only(orders, graph), True
+            rows = lookup(visited, orders, search.key)
+            frontier = search.frontier(rows, counts["frontier"])
+            if stop_at_hubs and counts["heavy_edges"] > HUB_SHARE * edge_count:
+                hubs = _crowded_hubs(frontier, HUB_SHARE * edge_count)
+                if hubs.rows:
+                    stops.append(_stops_at(hubs, frontier, search.key))
+                    frontier = lookup(frontier, hubs, ["backward", "here"], "anti")
+            earlier, visited = visited, search.advance(rows, frontier, arcs)
+            workspace.discard(earlier)
             verdicts.append(search.judge(visited))
     answered = sum(verdict.metrics["answered"] for verdict in verdicts)
-    found = edges.workspace.combine(verdicts).where("hops <= max_hops", rows=answered)
-    return found.select(*search.key, "hops", *(["route"] if routes else []))
+    found = workspace.combine(verdicts).where("hops <= max_hops", rows=answered)
+    walks = found.select(*search.key, "hops", *(["route"] if routes else []))
+    return Searched(walks, workspace.combine(stops) if stops else None)
 
 
 def shortest_cycles(edges: Sized) -> Sized:
-    """Every `node` that reaches itself, with its least `cycle_length`."""
-    questions = edges.select("src").distinct().select("src", "src AS dst", "int(NULL) AS max_hops")
-    return shortest_walks(questions, edges).select("src AS node", "hops AS cycle_length")
+    """Every `node` that reaches itself, with its least `cycle_length`.
+
+    A node with a short list finds itself there. Of the others, a self-loop has the length 1, and a
+    strong component that is a plain ring has its size. Only the rest is searched, within its component.
+    """
+    graph = Condensation(edges)
+    short = graph.short_lists
+    cycles = short.pairs.where("src = dst", rows=short.lists.rows).select("src", "hops")
+    if short.overflowed.rows:
+        loops = lookup(edges.where("src = dst"), short.overflowed, ["src"], "semi").select("src", "1L AS hops")
+        inner = lookup_ends(edges, graph.members).where("src_component = dst_component AND src <> dst")
+        inner = inner.select(*PAIR, "src_component AS component").save()
+        members = lookup(lookup(short.overflowed, loops, ["src"], "anti"), graph.members.rename(node="src"), ["src"])
+        cyclic = lookup(members, inner.aggregate(["component"], "count(1) AS edges"), ["component"])
+        cyclic = cyclic.save(tangled="count_if(edges > component_size)")
+        cycles = cycles.union(loops).union(cyclic.where("edges = component_size").select("src", "edges AS hops"))
+        tangled = cyclic.where("edges > component_size", rows=cyclic.metrics["tangled"])
+        if tangled.rows:
+            questions = tangled.select("src", "src AS dst", "int(NULL) AS max_hops")
+            cycles = cycles.union(shortest_walks(questions, inner.select(*PAIR)).select("src", "hops"))
+    return cycles.select("src AS node", "hops AS cycle_length")
 
 
-def answer_requests(requests: Sized, edges: Sized, *, context: Sequence[str] = (), usable: str = "true") -> Sized:
+def answer_requests(requests: Sized, edges: Sized | SearchGraph) -> Sized:
     """Add `reachable` and `hops` to rows that have `src`, `dst` and `max_hops`.
 
     Requests for the same pair share one search, which runs to the loosest of their limits.
     """
-    key = ["src", "dst", *context]
-    questions = requests.where(IS_PAIR).aggregate(
-        key, "if(count(max_hops) = count(1), max(max_hops), NULL) AS max_hops"
-    )
-    return with_answers(requests, shortest_walks(questions, edges, context=context, usable=usable), key)
+    loosest = "if(count(max_hops) = count(1), max(max_hops), NULL) AS max_hops"
+    return with_answers(requests, shortest_walks(requests.where(IS_PAIR).aggregate(PAIR, loosest), edges))
 
 
 def with_answers(requests: Sized, walks: Sized, key: Sequence[str] = ("src", "dst")) -> Sized:
@@ -71,6 +167,50 @@ def with_answers(requests: Sized, walks: Sized, key: Sequence[str] = ("src", "ds
     )
 
 
+def _reachable_only(questions: Sized, graph: SearchGraph) -> Sized:
+    edges = graph.arcs.where("NOT backward").select("here AS src", "there AS dst").distinct()
+    index = graph.index or build_index(Condensation(edges.save()))
+    return ask_index(index, questions).where("reachable").select(*questions.df.columns).save()
+
+
+def _crowded_hubs(frontier: Sized, affordable_edges: float) -> Saved:
+    crowds = frontier.where(f"moves AND edges > {CHEAP_EDGES}").aggregate(
+        ["backward", "here"], f"count(1) >= {HUB_QUESTIONS} AND sum(edges) > {affordable_edges} AS is_hub"
+    )
+    return crowds.where("is_hub").save()
+
+
+def _stops_at(hubs: Sized, frontier: Sized, key: list[str]) -> Saved:
+    heavy = frontier.where(f"edges > {CHEAP_EDGES}").select(*key, "backward", "here", "hops", "edges")
+    marked = lookup(heavy, hubs, ["backward", "here"], "left").save()
+    return lookup(marked, marked.where("is_hub").select(*key), key, "semi").save()
+
+
+def _through_hubs(questions: Sized, hubs: Sized, graph: SearchGraph, routes: bool) -> DataFrame:
+    """For each question the walks to a hub and on from it, given by one search each way from every hub."""
+    route = ", array_append(way.route, dst) AS route" if routes else ""
+    way = Label("way", send=f"struct(way.hops + 1 AS hops{route})")
+    arcs = graph.arcs.select("backward", "here AS src", "there AS dst")
+    start = f"struct(0L AS hops{', array(node) AS route' if routes else ''}) AS way"
+    at_hub = hubs.select("node AS hub", "node", start)
+    first_steps = lookup(arcs, at_hub.rename(node="src"), ["src"])
+    seeds = first_steps.select("backward", "hub", "dst AS node", f"{way.sent} AS way")
+    found = propagate(seeds, arcs, [way], keys=["backward", "hub"]).as_scan()
+
+    def leg(end: str, side: str) -> Sized:
+        ways = found.where(side).select("hub", "node", "way").union(at_hub)
+        return ways.rename(node=end, way=f"{end}_way")
+
+    halfway = questions.workspace.save(join(questions, leg("src", "backward"), ["src"]))
+    walks = join(halfway, leg("dst", "NOT backward"), ["hub", "dst"]).selectExpr(
+        *PAIR,
+        "max_hops",
+        "src_way.hops + dst_way.hops AS hops",
+        *(["concat(reverse(src_way.route), slice(dst_way.route, 2, int(dst_way.hops))) AS route"] if routes else []),
+    )
+    return walks.where("hops BETWEEN 1 AND coalesce(max_hops, hops)").drop("max_hops")
+
+
 class _Search:
     """The steps of the two-sided search.
 
@@ -80,19 +220,11 @@ class _Search:
     node, which keeps it apart from the source when a question asks for a cycle.
     """
 
-    def __init__(self, edges: Sized, key: list[str], usable: str, routes: bool):
+    def __init__(self, node_degrees: Sized, key: list[str], usable: str, routes: bool):
         self.key = key
         self._usable = usable
         self._routes = routes
-        self._degrees = degrees(edges).save()
-        arcs = lookup(both_ways(edges), self._degrees.rename(node="dst"), ["dst"])
-        self.arcs = arcs.select(
-            "backward",
-            "src AS here",
-            "dst AS there",
-            "if(backward, in_degree, out_degree) AS edges_there",
-            *(name for name in edges.df.columns if name not in ("src", "dst")),
-        ).save()
+        self._degrees = node_degrees
 
     def start(self, questions: Sized) -> Saved:
         """The two ends of every question that has an edge to start and to finish with."""
@@ -121,6 +253,7 @@ class _Search:
             "sum(in_edges) AS in_edges",
             "count_if(out_edges > 0) AS out_nodes",
             "count_if(in_edges > 0) AS in_nodes",
+            *(f"sum(if({side}_edges > {CHEAP_EDGES}, {side}_edges, 0)) AS {side}_heavy" for side in ("out", "in")),
             *([f"{best}.route AS route"] if self._routes else []),
         )
         is_open = "hops IS NULL AND covered < max_hops AND out_edges > 0 AND in_edges > 0"
@@ -132,38 +265,40 @@ class _Search:
         return verdicts.where("go_out OR go_in OR hops <= max_hops").save(
             open="count_if(go_out OR go_in)",
             answered="count(hops)",
-            frontier="sum(if(go_out, out_nodes, 0) + if(go_in, in_nodes, 0))",
+            frontier="sum(if(go_out OR go_in, out_nodes + in_nodes, 0))",
+            heavy_edges="sum(if(go_out, out_heavy, 0) + if(go_in, in_heavy, 0))",
         )
 
-    def advance(self, visited: Saved, verdicts: Saved, arcs: RepeatedJoin) -> Saved:
-        """Take one hop on the chosen sides, and forget the questions that are closed."""
-        orders = verdicts.where("go_out OR go_in", rows=verdicts.metrics["open"]).select(*self.key, "go_out", "go_in")
-        rows = lookup(visited, orders, self.key)
-        moving = rows.df.selectExpr("*", "explode(array(false, true)) AS backward").where(
-            "if(backward, go_in AND in_edges > 0, go_out AND out_edges > 0)"
-        )
-        frontier = Sized(moving, verdicts.metrics["frontier"], rows.workspace).select(
+    def frontier(self, rows: Sized, count: int) -> Sized:
+        """The visits of open questions that have `edges` left to follow, and whether their side `moves` now."""
+        sides = rows.df.selectExpr("*", "explode(array(false, true)) AS backward").selectExpr(
             *self.key,
             "max_hops",
             "backward",
             "coalesce(node, dst) AS here",
             "if(backward, in_hops, out_hops) AS hops",
+            "if(backward, in_edges, out_edges) AS edges",
+            "if(backward, go_in, go_out) AS moves",
             *(["if(backward, in_way, out_way).route AS route"] if self._routes else []),
         )
+        return Sized(sides.where("edges > 0"), count, rows.workspace)
+
+    def advance(self, rows: Sized, frontier: Sized, arcs: RepeatedJoin) -> Saved:
+        """Take one hop on the chosen sides of the open questions, whose visited `rows` are given."""
         arrivals = self._visits(
-            arcs.join(frontier).where(self._usable),
+            arcs.join(frontier.where("moves")).where(self._usable),
             node="if(backward, there, nullif(there, dst))",
             hops="hops + 1",
             edges="edges_there",
             route="array_append(route, here)",
         )
         earlier = rows.df.selectExpr(
-            *(name for name in visited.df.columns if not name.endswith("_edges")),
+            *(name for name in arrivals.columns if not name.endswith("_edges")),
             "if(go_out AND out_edges > 0, 0, out_edges) AS out_edges",
             "if(go_in AND in_edges > 0, 0, in_edges) AS in_edges",
         )
         ids = [*self.key, "max_hops", "node"]
-        least = [f"min({name}) AS {name}" for name in visited.df.columns if name not in ids]
+        least = [f"min({name}) AS {name}" for name in arrivals.columns if name not in ids]
         return rows.workspace.save(aggregate(earlier.unionByName(arrivals), ids, *least))
 
     def _visits(self, rows: DataFrame, node: str, hops: str, edges: str, route: str) -> DataFrame:

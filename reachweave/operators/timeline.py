@@ -6,20 +6,17 @@ false for a dropped one. Of the changes of one link, the last by time and then b
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reachweave.operators.questions import answer_requests
+from reachweave.operators.questions import SearchGraph, answer_requests, search_both_ends
 from reachweave.operators.relations import IS_PAIR, PAIR
 from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Sized, aggregate
 
 LINK_STATE_SCHEMA = "src bigint, dst bigint, is_up boolean, last_event_id bigint, changed_at timestamp_ntz"
 
-# A pair with more requests than this is worth searches of its own.
-POPULAR_REQUESTS = 50
-
 _DECIDING = "max(struct(event_time, event_id, is_up))"
 
 
@@ -69,26 +66,42 @@ def link_lifetimes(start: DataFrame, changes: DataFrame) -> DataFrame:
 def answer_as_of(requests: Sized, lifetimes: Sized) -> Sized:
     """Add `reachable` to requests with both ends, each by the links that existed at its `asked_at`.
 
-    Every moment needs a search of its own. Pairs that are asked about again and again are first
-    settled as far as possible by two searches that hold at all times: what the lasting links join is
-    always reachable, and what all links together do not join never is.
+    Every moment needs a search of its own, but these searches stop at crowded hubs. What they leave
+    open is settled as far as possible by two searches that hold at all times: what lasting links join
+    is always reachable, and what all links together do not join never is. Only questions whose way
+    between their hubs depends on the moment are then searched in full.
     """
-    columns = requests.df.columns
-    popular = requests.aggregate(PAIR, f"count(1) > {POPULAR_REQUESTS} AS popular").where("popular")
-    marked = lookup(requests, popular.at_most(requests.rows // POPULAR_REQUESTS), PAIR, "left")
-    marked = marked.save(popular="count(popular)")
-    undecided, decided = marked.where("popular IS NULL").select(*columns), []
-    if marked.metrics["popular"]:
-        repeated = marked.where("popular", rows=marked.metrics["popular"]).select(*columns)
-        lasting = lifetimes.where("up_from IS NULL AND up_until IS NULL").select(*PAIR)
-        at_worst = answer_requests(repeated, lasting).save()
-        ever = lifetimes.select(*PAIR).distinct().save()
-        at_best = answer_requests(at_worst.where("NOT reachable").select(*columns), ever).save()
-        decided = [at_worst.where("reachable"), at_best.where("NOT reachable")]
-        undecided = undecided.union(at_best.where("reachable").select(*columns)).at_most(requests.rows)
+    key, graph = [*PAIR, "asked_at", "hop_limit"], SearchGraph.of(lifetimes)
     existed = "coalesce(up_from <= asked_at, true) AND coalesce(asked_at < up_until, true)"
-    answers = answer_requests(undecided, lifetimes, context=["asked_at"], usable=existed)
-    return reduce(Sized.union, decided, answers).select(*columns, "reachable")
+    search = partial(search_both_ends, graph=graph, context=key[2:], usable=existed)
+    limited = requests.select("*", f"coalesce(bigint(max_hops), {2**63 - 1}) AS hop_limit")
+    questions = limited.select(*key, "hop_limit AS max_hops").distinct()
+    walks, stops = search(questions)
+    reachable = walks.select(*key)
+    if stops:
+        crossings = _crossings(lookup(stops, walks, key, "anti"), key).save()
+        lasting = lifetimes.where("up_from IS NULL AND up_until IS NULL").select(*PAIR)
+        at_worst = answer_requests(crossings, lasting).select("question.*", "reachable")
+        at_worst = at_worst.save(open="count_if(NOT reachable)")
+        reachable = reachable.union(at_worst.where("reachable").select(*key))
+        if at_worst.metrics["open"]:
+            undecided = at_worst.where("NOT reachable").select(*key, "hop_limit AS max_hops")
+            at_best = answer_requests(undecided, lifetimes.select(*PAIR).distinct().save())
+            remaining = at_best.where("reachable").select(*key, "max_hops")
+            reachable = reachable.union(search(remaining, stop_at_hubs=False).walks.select(*key))
+    judged = lookup(limited, reachable.select("*", "true AS found"), key, "left")
+    return judged.select(*requests.df.columns, "found IS NOT NULL AS reachable")
+
+
+def _crossings(stops: Sized, key: list[str]) -> Sized:
+    """Per `question`, a request for the way between the busiest nodes that its two searches got to."""
+    busiest = "max(if({}, struct(edges, here, hops), NULL))".format
+    return stops.aggregate(key, f"{busiest('NOT backward')} AS first", f"{busiest('backward')} AS last").select(
+        f"struct({', '.join(key)}) AS question",
+        "coalesce(first.here, src) AS src",
+        "coalesce(last.here, dst) AS dst",
+        "hop_limit - coalesce(first.hops, 0) - coalesce(last.hops, 0) AS max_hops",
+    )
 
 
 def unbroken_runs(pairs: Sized, snapshots: DataFrame, snapshot: str) -> DataFrame:
