@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reachweave.operators.condensation import Condensation, condensed_closure
-from reachweave.operators.estimates import reach_filters
 from reachweave.operators.hub_index import HubIndex, build_index
 from reachweave.operators.relations import distinct_edges
+from reachweave.operators.screening import SKETCH_BITS, ReachFilters, build_filters
 from reachweave.plans.concurrency import run_together
-from reachweave.plans.workspace import Sized, Workspace
+from reachweave.plans.workspace import Workspace
 from reachweave.sources.output import OutputFolder
 
 
@@ -37,14 +37,16 @@ def load_index(workspace: Workspace, path: str) -> HubIndex:
     )
 
 
-def store_filters(links: DataFrame, output_path: str) -> None:
-    """Store two fixed-size rows per node as `filters`, from which most unreachable pairs are told."""
+def store_filters(links: DataFrame, output_path: str, sketch_bits: int = SKETCH_BITS) -> None:
+    """Store the summaries of `reachweave.operators.screening`: at most five rows of bounded size per node."""
     with Workspace(links.sparkSession) as workspace:
-        _write_all(workspace, output_path, filters=reach_filters(distinct_edges(workspace, links)))
+        filters = build_filters(Condensation(distinct_edges(workspace, links)), sketch_bits)
+        _write_all(workspace, output_path, **{name: table.df for name, table in filters._asdict().items()})
 
 
-def load_filters(workspace: Workspace, path: str) -> Sized:
-    return workspace.measure(workspace.spark.read.parquet(OutputFolder(workspace.spark, path).path("filters")))
+def load_filters(workspace: Workspace, path: str) -> ReachFilters:
+    output, reader = OutputFolder(workspace.spark, path), workspace.spark.read
+    return ReachFilters(*(workspace.measure(reader.parquet(output.path(name))) for name in ReachFilters._fields))
 
 
 def _write_all(workspace: Workspace, output_path: str, **tables: DataFrame) -> list[DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachweave.jobs.closure import DEFAULT_MAX_ROUNDS
 from reachweave.jobs.indexes import load_filters, store_filters
 from reachweave.operators import estimates
+from reachweave.operators.screening import screen_requests
 from reachweave.plans.joins import lookup
 from reachweave.sources.edge_list import load_graph
 from reachweave.sources.network import Network
@@ -35,7 +36,7 @@ def approx_reach_filter(spark: SparkSession, folder: str) -> DataFrame:
     network = Network(spark, folder)
     path = network.workspace.new_path()
     store_filters(network.table("peer_links"), path)
-    screened = estimates.screen_requests(network.complete_requests(), load_filters(network.workspace, path))
+    screened = screen_requests(network.complete_requests(), load_filters(network.workspace, path))
     return screened.df.select("request_id", "maybe_reachable")
 
 
