@@ -12,7 +12,6 @@ from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachweave.operators.pair_rounds import grow_pairs
@@ -124,18 +123,3 @@ def count_matches(closure: Closure) -> int:
         f"sum(if({on_left}, ending, 0)) * sum(if({on_right}, starting, 0)) AS matches",
     )
     return products.selectExpr("coalesce(sum(matches), 0)").first()[0]
-
-
-def closeness(closure: Closure) -> DataFrame:
-    """Per `node`, the `max_hops` and `mean_hops` to the others it reaches, and the `harmonic` sum.
-
-    The reciprocals are added as decimals, so the sum does not depend on the order of the rows.
-    """
-    others = closure.pairs.df.where("src <> dst").selectExpr("src AS node", "hops")
-    return aggregate(
-        aggregate(others, ["node", "hops"], "count(1) AS nodes"),
-        ["node"],
-        "max(hops) AS max_hops",
-        "sum(hops * nodes) / sum(nodes) AS mean_hops",
-        "double(sum(cast(nodes / hops AS decimal(38, 20)))) AS harmonic",
-    )

@@ -7,9 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reachweave.operators.closure import transitive_closure
 from reachweave.operators.relations import both_ways, nodes
-from reachweave.operators.search import nearest
+from reachweave.operators.search import nearest, reach_from
 from reachweave.plans.joins import join, lookup, lookup_ends
 from reachweave.plans.workspace import Sized, aggregate
 
@@ -36,14 +35,16 @@ def meeting_points(pairs: Sized, edges: Sized) -> Sized:
     """For distinct pairs, the `meeting_node` with the least sum of `src_hops` and `dst_hops`.
 
     Ties go to the smallest id, and an end itself counts at 0 hops. Pairs that share nothing
-    upstream are left out. Only the end with fewer nodes above it is unfolded.
+    upstream are left out. The search starts from the ends of the pairs and visits nothing else; to
+    compare two ends, only the one with fewer nodes above it is unfolded.
     """
     workspace = edges.workspace
-    itself = nodes(edges).select("node AS src", "node AS dst", "0L AS hops")
-    upstream = transitive_closure(edges).pairs.where("src <> dst").union(itself)
-    upstream = lookup(upstream, nodes(pairs).rename(node="src"), ["src"], "semi").save()
+    pairs = lookup_ends(pairs.select("src", "dst"), nodes(edges).save(), "semi").save()
+    asked = nodes(pairs).save()
+    above = reach_from(asked, edges).select("origin AS src", "node AS dst", "hops").where("src <> dst")
+    upstream = above.union(asked.select("node AS src", "node AS dst", "0L AS hops")).save()
     heights = upstream.rename(src="node").aggregate(["node"], "count(1) AS above").at_most(2 * pairs.rows)
-    sides = lookup_ends(pairs.select("src", "dst"), heights).select(
+    sides = lookup_ends(pairs, heights).select(
         "src", "dst", "if(src_above <= dst_above, src, dst) AS near", "if(src_above <= dst_above, dst, src) AS far"
     )
     options = workspace.save(join(sides, upstream.select("src AS near", "dst AS node", "hops AS near_hops"), ["near"]))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.operators import condensation, search
-from reachweave.operators.closure import closeness, transitive_closure
+from reachweave.operators.closeness import closeness
+from reachweave.operators.closure import transitive_closure
 from reachweave.operators.condensation import Condensation
 from reachweave.operators.relations import as_pairs, distinct_edges, nodes
 from reachweave.plans.joins import lookup
@@ -155,7 +156,7 @@ FROM pairs LEFT JOIN peers a ON a.peer_id = src LEFT JOIN peers b ON b.peer_id =
 
 def node_closeness(spark: SparkSession, folder: str) -> DataFrame:
     """Score how quickly each node gets to the others: farthest, mean and harmonic distance."""
-    return closeness(transitive_closure(Network(spark, folder).edges()))
+    return closeness(Network(spark, folder).edges())
 
 
 NODE_CLOSENESS_SQL = f"""{PEER_CLOSURE}
