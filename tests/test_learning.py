@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from reachweave.learning.embeddings import training_pairs
+from reachweave.learning.factorization import factorize
 from reachweave.learning.link_prediction import predict_links
 from reachweave.learning.models import with_features
 from reachweave.learning.surroundings import degree_profiles, two_hop_sketches
 from reachweave.plans.concurrency import run_together
 from reachweave.sources.network import Network
-from tests.graphs import chain, rows_of, saved_edges, saved_nodes
+from tests.graphs import HIGHEST, TANGLE, chain, distances, rows_of, saved, saved_edges, saved_nodes, shift_graph
 
 
 def test_link_scores_ignore_the_last_crawl_and_need_only_one_before_it(spark, workspace, data_dir):
@@ -41,6 +44,20 @@ def test_features_see_no_edge_beyond_the_direct_neighbours(workspace):
     assert features_of_zero(near) != features_of_zero([*near, (1, 3)])
 
 
+@pytest.mark.parametrize("edges", [shift_graph(256), TANGLE], ids=["one component", "tangle"])
+def test_every_training_pair_of_the_embeddings_has_its_true_label(workspace, edges):
+    pairs, reach = rows_of(training_pairs(saved_edges(workspace, edges), 3), "src", "dst", "reaches"), distances(edges)
+    assert len(pairs) > 2 * len(edges)
+    assert all(reaches == ((src, dst) in reach) for src, dst, reaches in pairs)
+
+
+def test_factors_fit_a_matrix_of_low_rank_whatever_the_size_of_the_ids(workspace):
+    ratings = [(HIGHEST - a, -(2**40) * b, float(a % 2 == b % 2)) for a in range(12) for b in range(9)]
+    table = saved(workspace, ratings, "src bigint, dst bigint, rating float")
+    rows, columns = (dict(vectors.df.collect()) for vectors in factorize(table, dimensions=3, sweeps=4))
+    assert [np.dot(rows[a], columns[b]) for a, b, _ in ratings] == pytest.approx([r for *_, r in ratings], abs=0.15)
+
+
 def test_other_models_work_in_the_same_session_as_the_library(spark, workspace):
     workspace.save(spark.range(1))
     rows = with_features(spark.range(10).selectExpr("id", "double(id > 4) AS label"), ["id"])
