@@ -12,6 +12,7 @@ from reachweave.operators.closure import transitive_closure
 from reachweave.operators.maintenance import closure_changes, extend_closure
 from reachweave.operators.relations import PAIR, as_pairs, distinct_edges
 from reachweave.operators.timeline import latest_state, link_changes
+from reachweave.plans.joins import lookup
 from reachweave.plans.workspace import Workspace
 from reachweave.sources.store import Store, Table
 
@@ -43,9 +44,9 @@ class GrowingClosure:
             dated = as_pairs(batches.where("added_on IS NOT NULL"), keep=["added_on"])
             added = workspace.save(dated.groupBy(*PAIR).agg(F.expr("unix_date(min(added_on)) AS since")))
             stored = self.store.read("pairs", workspace).select(*PAIR, f"int({-(2**31)}) AS since", "is_link")
-            found = workspace.save(
-                extend_closure(stored, added).selectExpr(*PAIR, "date_from_unix_date(since) AS added_on", "is_link")
-            )
+            pairs, links = extend_closure(stored, stored.where("is_link").select(*PAIR, "since"), added)
+            marked = lookup(pairs, links.select(*PAIR, "true AS is_link"), PAIR, "left")
+            found = marked.select(*PAIR, "date_from_unix_date(since) AS added_on", "is_link <=> true AS is_link").save()
             inserted = {}
             for day in sorted(row.added_on for row in found.df.select("added_on").distinct().collect()):
                 inserted[day] = self.store.commit({"pairs": found.df.where(F.col("added_on") == day)})["pairs"]

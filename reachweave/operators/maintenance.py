@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from reachweave.operators.closure import transitive_closure
 from reachweave.operators.relations import PAIR
 from reachweave.operators.search import HOPS, hops_from_any, spread
-from reachweave.plans.joins import join, lookup, narrow
+from reachweave.plans.joins import join, lookup, narrow, overlay
 from reachweave.plans.propagation import Label, propagate
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
@@ -15,20 +17,25 @@ from reachweave.plans.workspace import Saved, Sized, aggregate
 REPAIR_SHARE = 0.01
 
 
-def extend_closure(stored: Sized, added: Sized) -> DataFrame:
-    """The rows that added edges insert into a closure or move to an earlier time.
+class Extension(NamedTuple):
+    """The rows to upsert into a closure's `pairs`, and into the `links` that generate them."""
+
+    pairs: Sized
+    links: Saved
+
+
+def extend_closure(stored: Sized, stored_links: Sized, added: Sized) -> Extension:
+    """What added edges insert into a closure or move to an earlier time.
 
     Edges and pairs have a time `since`. A walk exists since the latest of its edges, and a pair
-    since its earliest walk. `is_link` marks the stored pairs that came in as edges; they generate
-    all the others, so the closure needs no edge table beside it. An edge that is no earlier than
-    its pair can never matter and is not kept.
+    since its earliest walk. An edge that is no earlier than its pair can never matter and is not
+    kept among the links. Only pairs of nodes that reach an added edge are looked at.
     """
-    workspace, stored = stored.workspace, stored.as_scan()
+    workspace = stored.workspace
     stored_since = narrow(stored, added, PAIR).select(*PAIR, "since AS stored_since")
     compared = lookup(added, stored_since, PAIR, "left")
     links = compared.where("stored_since IS NULL OR since < stored_since").select(*PAIR, "since").save()
-    old_links = lookup(stored.where("is_link").select(*PAIR, "since"), links, PAIR, "anti")
-    edges = old_links.union(links).rename(since="opened").save()
+    edges = overlay(stored_links, links, PAIR).rename(since="opened")
 
     leading_in = join(stored.select("src AS source", "dst AS src", "since AS before"), links, ["src"])
     offers = leading_in.selectExpr("source", "dst AS node", "greatest(before, since) AS since").union(links.df)
@@ -38,9 +45,7 @@ def extend_closure(stored: Sized, added: Sized) -> DataFrame:
         settled = lookup(settled, seeds.select("source").distinct(), ["source"], "semi").save()
     since = Label("since", send="greatest(since, opened)")
     improved = propagate(seeds, edges, [since], keys=["source"], settled=settled)
-
-    marked = lookup(improved.rename(source="src", node="dst"), edges, PAIR, "left")
-    return marked.df.selectExpr(*PAIR, "since", "opened IS NOT NULL AS is_link")
+    return Extension(improved.rename(source="src", node="dst"), links)
 
 
 def effective_changes(edges: Sized, states: Sized) -> Saved:

@@ -54,5 +54,5 @@ class StreamJob(ABC):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.notes.get("batch_id", -1):
             return
-        with Workspace(self.spark) as workspace:
+        with Workspace(self.spark, reads_by_key=True) as workspace:
             self.store.commit(self.changes(batch, workspace), batch_id=batch_id)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reachweave.operators.closure import transitive_closure
+from reachweave.operators.condensation import Condensation
+from reachweave.operators.hub_index import HubIndex, ask_index, build_index
 from reachweave.operators.maintenance import extend_closure, hop_changes
-from reachweave.operators.questions import with_answers
-from reachweave.operators.relations import PAIR, distinct_edges
+from reachweave.operators.questions import SearchGraph, answer_requests
+from reachweave.operators.relations import IS_PAIR, PAIR, distinct_edges
 from reachweave.operators.search import hops_from_any
 from reachweave.operators.timeline import LINK_STATE_SCHEMA, latest_state, link_changes
-from reachweave.plans.joins import lookup, narrow
-from reachweave.plans.workspace import Workspace, aggregate
+from reachweave.plans.joins import lookup, narrow, overlay
+from reachweave.plans.workspace import Sized, Workspace, aggregate
 from reachweave.sources.store import Table
 from reachweave.streaming.job import StreamJob
 from reachweave.streaming.repeats import hour_of, save_timed, unseen
@@ -22,14 +24,21 @@ from reachweave.streaming.repeats import hour_of, save_timed, unseen
 class ClosureGrowth(StreamJob):
     """Keeps `pairs`: the closure of all links added so far, each pair with the time `since` it holds.
 
-    It takes link events. A late add can insert pairs and move stored ones to an earlier time.
+    It takes link events. A late add can insert pairs and move stored ones to an earlier time. The
+    `links` that matter are a table of their own, so that searches do not read the pairs.
     """
 
-    TABLES = {"pairs": Table("src bigint, dst bigint, since timestamp_ntz, is_link boolean", keys=PAIR)}
+    TABLES = {
+        "pairs": Table("src bigint, dst bigint, since timestamp_ntz", keys=PAIR, read_by=PAIR),
+        "links": Table("src bigint, dst bigint, since timestamp_ntz", keys=PAIR, read_by=["src"]),
+    }
 
     def changes(self, batch: DataFrame, workspace: Workspace) -> Mapping[str, DataFrame]:
         added = workspace.save(aggregate(link_changes(batch).where("is_up"), PAIR, "min(event_time) AS since"))
-        return {"pairs": extend_closure(self.store.read("pairs", workspace), added)} if added.rows else {}
+        if not added.rows:
+            return {}
+        pairs, links = extend_closure(self.store.read("pairs", workspace), self.store.read("links", workspace), added)
+        return {"pairs": pairs.df, "links": links.df}
 
 
 class OriginReach(StreamJob):
@@ -40,8 +49,8 @@ class OriginReach(StreamJob):
 
     NEEDS_BEGINNING = True
     TABLES = {
-        "reach": Table("node bigint, hops bigint", keys=["node"], alive="hops IS NOT NULL"),
-        "links": Table(LINK_STATE_SCHEMA, keys=PAIR),
+        "reach": Table("node bigint, hops bigint", keys=["node"], alive="hops IS NOT NULL", read_by=["node"]),
+        "links": Table(LINK_STATE_SCHEMA, keys=PAIR, read_by=PAIR),
         "origins": Table("node bigint"),
     }
 
@@ -67,19 +76,25 @@ class OriginReach(StreamJob):
         flipped = newer.where("flipped", rows=newer.metrics["flipped"]).select(*PAIR, "is_up")
         if not flipped.rows:
             return {"links": newer.df}
-        kept = lookup(links.where("is_up").select(*PAIR), flipped, PAIR, "anti")
-        edges = kept.union(flipped.where("is_up").select(*PAIR)).save()
+        edges = overlay(links.select(*PAIR, "is_up"), flipped, PAIR).where("is_up").select(*PAIR)
         moved = hop_changes(reach, origins, edges, flipped)
         return {"links": newer.df, "reach": moved.selectExpr("node", "new_hops AS hops")}
 
 
 class RequestAnswers(StreamJob):
-    """Answers a stream of requests from stored `pairs`, keeping `answers` and totals per hour in `hours`."""
+    """Answers a stream of requests, keeping `answers` and totals per hour in `hours`.
+
+    The stored reach index says whether there is a walk at all. Only reachable requests with a hop
+    limit are searched in the stored graph, so only their answers have `hops`.
+    """
 
     NEEDS_BEGINNING = True
     OUTCOMES = {"reachable": "reachable", "unreachable": "NOT reachable", "invalid": "reachable IS NULL"}
     TABLES = {
-        "pairs": Table("src bigint, dst bigint, hops bigint"),
+        "members": Table("node bigint, component bigint, cyclic boolean", read_by=["node"]),
+        "hubs": Table("component bigint, outgoing boolean, hub bigint", read_by=["component"]),
+        "degrees": Table("node bigint, out_degree bigint, in_degree bigint", read_by=["node"]),
+        "arcs": Table("backward boolean, here bigint, there bigint, edges_there bigint", read_by=["here"]),
         "answers": Table("request_id bigint, asked_at timestamp_ntz, reachable boolean, hops bigint"),
         "hours": Table(
             "hour_start timestamp_ntz, reachable bigint, unreachable bigint, invalid bigint",
@@ -89,20 +104,34 @@ class RequestAnswers(StreamJob):
     }
 
     def begin(self, links: DataFrame) -> RequestAnswers:
-        """Store the closure that all answers come from, unless that is done."""
+        """Store the index and the graph that all answers come from, unless that is done."""
         if not self.store.version:
             with Workspace(self.spark) as workspace:
-                self.store.commit({"pairs": transitive_closure(distinct_edges(workspace, links)).pairs.df}, begun=True)
+                edges = distinct_edges(workspace, links)
+                (members, hubs), graph = build_index(Condensation(edges)), SearchGraph.of(edges)
+                tables = {"members": members.df, "hubs": hubs.df, "degrees": graph.degrees.df, "arcs": graph.arcs.df}
+                self.store.commit(tables, begun=True)
         return self
 
     def changes(self, batch: DataFrame, workspace: Workspace) -> Mapping[str, DataFrame]:
         received = save_timed(workspace, batch.distinct(), "asked_at")
         requests = unseen(received, self.store.read("answers", workspace), "request_id", "asked_at")
-        walks = narrow(self.store.read("pairs", workspace), requests, PAIR)
-        answers = with_answers(requests, walks).save().df
+        answers = self._answer(requests).df
         hours = aggregate(
             answers.selectExpr(f"{hour_of('asked_at')} AS hour_start", "reachable"),
             ["hour_start"],
             *(f"count_if({condition}) AS {name}" for name, condition in self.OUTCOMES.items()),
         )
         return {"answers": answers, "hours": hours}
+
+    def _answer(self, requests: Sized) -> Sized:
+        read = partial(self.store.read, workspace=requests.workspace)
+        index, needs_search = HubIndex(read("members"), read("hubs")), "reachable AND max_hops IS NOT NULL"
+        asked = ask_index(index, requests).save(limited=f"count_if({needs_search})")
+        answers = asked.where(f"NOT ({needs_search})").select(
+            *requests.df.columns, f"if({IS_PAIR}, reachable, NULL) AS reachable", "bigint(NULL) AS hops"
+        )
+        limited = asked.where(needs_search, rows=asked.metrics["limited"]).select(*requests.df.columns)
+        if not limited.rows:
+            return answers
+        return answers.union(answer_requests(limited, SearchGraph(read("degrees"), read("arcs"), index))).save()

@@ -9,7 +9,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reachweave.plans import propagation
 from reachweave.queries import streams
+from reachweave.sources import store
 from reachweave.sources.network import SCHEMAS, Network
 from reachweave.sources.output import report_table
 from reachweave.sources.text_files import watch_lines
@@ -17,8 +19,8 @@ from reachweave.streaming.ingest import EdgeListIngest
 from reachweave.streaming.links import HourlyLinkCounts, LinkState, TwoHopRoutes
 from reachweave.streaming.reach import ClosureGrowth, OriginReach, RequestAnswers
 from reachweave.streaming.sources import replay, watch_table
-from tests.graphs import rows_of, write_edges
-from tests.networks import connect, odd_tables, write_network
+from tests.graphs import record_saves, rows_of, write_edges
+from tests.networks import START, connect, odd_tables, write_network
 
 # Per job: the log that it reads, the table that it keeps, and the statement of that table.
 JOBS = {
@@ -65,7 +67,7 @@ def deliver_with_stops(spark, kind, folder):
         job = kind(spark, state)
         job.run(stream)
         expected = connect(write_network(folder, {**tables, log_name: log[:last]})).execute(statement).fetchall()
-        outcomes.append((rows_of(job.store.table(table).drop("is_link")), Counter(expected)))
+        outcomes.append((rows_of(job.store.table(table)), Counter(expected)))
     if kind is RequestAnswers:
         outcomes.append((rows_of(job.store.table("answers"), "request_id"), Counter({row[:1] for row in log})))
     return outcomes
@@ -96,6 +98,42 @@ def test_files_count_once_by_name_and_bad_lines_are_set_aside(spark, tmp_path):
     assert rows_of(job.store.table("quarantine")) == Counter([("a.txt", 2, "1\tx", "bad_dst")])
 
 
+def bytes_read(spark):
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(counters.getBytesRead() for counters in file_systems)
+
+
+@pytest.mark.parametrize("kind", [ClosureGrowth, OriginReach])
+def test_a_batch_of_one_edge_neither_scans_nor_rewrites_a_large_table(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(store, "_ROW_GROUP_BYTES", 1 << 20)
+    monkeypatch.setattr(propagation, "SMALL_STATE_ROWS", 1000)
+    session = spark.newSession()
+    # Vectored reads would bypass the file system's counters.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    links = session.range(0, 3_000_000, numPartitions=1).selectExpr("xxhash64(id) AS src", "xxhash64(-1 - id) AS dst")
+    (first, second), (third, fourth) = links.take(2)
+    job = kind(session, str(tmp_path / "state"))
+    if kind is ClosureGrowth:
+        dated = links.selectExpr("*", f"TIMESTAMP_NTZ '{START}' AS since")
+        job.store.commit({"pairs": dated, "links": dated})
+    else:
+        states = links.selectExpr("*", "true AS is_up", "NULL AS last_event_id", "NULL AS changed_at")
+        reach = report_table(session, [(first, 0), (second, 1)], "node bigint, hops bigint")
+        job.store.commit({"links": states, "reach": reach, "origins": reach.where("hops = 0")})
+    events = report_table(session, [(1, second, third, "add", START, START)], SCHEMAS["link_events"])
+    events.write.parquet(str(tmp_path / "inbox"))
+    stored_bytes = sum(path.stat().st_size for path in (tmp_path / "state").rglob("*.parquet"))
+
+    written, before = record_saves(monkeypatch), bytes_read(spark)
+    job.run(watch_table(session, str(tmp_path / "inbox"), SCHEMAS["link_events"]))
+    assert bytes_read(spark) - before < stored_bytes / 2
+    assert max(table.rows for table in written) < 10
+    if kind is ClosureGrowth:
+        assert job.store.table("pairs").where(f"src = {first} AND dst = {fourth}").count() == 1
+    else:
+        assert (fourth, 3) in rows_of(job.store.table("reach"))
+
+
 def test_a_replay_comes_in_several_batches(spark, workspace, tmp_path):
     events = report_table(spark, odd_tables()["link_events"], SCHEMAS["link_events"])
     job = LinkState(spark, str(tmp_path))
