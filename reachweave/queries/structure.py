@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachweave.jobs.indexes import store_condensed
-from reachweave.operators import components, condensation, hierarchy
+from reachweave.operators import components, condensation, hierarchy, regions
 from reachweave.operators.condensation import Condensation
 from reachweave.operators.dominators import cut_off_counts
 from reachweave.operators.questions import shortest_cycles
 from reachweave.plans.joins import lookup
-from reachweave.queries.definitions import ORIGINS, PEER_CLOSURE, PEER_EDGES, RELAY_CLOSURE
+from reachweave.queries.definitions import ORIGINS, PEER_CLOSURE, PEER_EDGES, RELAY_CLOSURE, edges_of, shortest_walks
 from reachweave.sources.network import Network
 
 _COMPONENTS = f"""{PEER_CLOSURE},
@@ -92,6 +92,31 @@ chains AS (
 SELECT node, max(length) AS level_no FROM members JOIN chains USING (component) GROUP BY node"""
 
 
+def bow_tie_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Map the network around its giant strong component, given that the best-known host answers all its callers."""
+    return regions.bow_tie(Condensation(regions.with_answering_hub(Network(spark, folder).edges())))
+
+
+BOW_TIE_REGIONS_SQL = f"""WITH RECURSIVE
+links AS (SELECT DISTINCT src, dst FROM peer_links WHERE src IS NOT NULL AND dst IS NOT NULL),
+hub AS (SELECT dst FROM links GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
+{edges_of('(FROM links UNION SELECT dst, src FROM links SEMI JOIN hub USING (dst))')}, {shortest_walks()},
+reach AS (SELECT src, dst FROM pairs UNION SELECT node, node FROM nodes),
+pivot_node AS (
+    SELECT a.src AS node FROM reach a JOIN reach b ON a.src = b.dst AND a.dst = b.src
+    GROUP BY a.src ORDER BY count(*) DESC, a.src LIMIT 1),
+feeding AS (SELECT src FROM reach JOIN pivot_node ON dst = node),
+fed AS (SELECT dst FROM reach JOIN pivot_node ON src = node),
+marks AS (
+    SELECT node, node IN (FROM feeding) AS feeds, node IN (FROM fed) AS is_fed,
+           node IN (SELECT dst FROM reach SEMI JOIN feeding USING (src)) AS from_in,
+           node IN (SELECT src FROM reach SEMI JOIN fed USING (dst)) AS to_out
+    FROM nodes)
+SELECT node, CASE WHEN feeds AND is_fed THEN 'core' WHEN feeds THEN 'in' WHEN is_fed THEN 'out'
+                  WHEN from_in AND to_out THEN 'tube' WHEN from_in OR to_out THEN 'tendril' ELSE 'other' END AS region
+FROM marks"""
+
+
 def relay_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Follow every relay chain to its nearest root, and expose the chains that end in a loop."""
     return hierarchy.roots(Network(spark, folder).edges("relay_links"))
