@@ -1,43 +1,30 @@
 """Find benchmark passages in documents, even when they have been edited.
 
-By the q-gram lemma, a passage of m characters that matches with k edits still shares m - q + 1 - k·q
-of its q-grams with the text, all on k + 1 neighbouring diagonals (Rasmussen, Stoye and Myers, 2006).
-Shared q-grams are counted in every such band. The few bands that reach the bound are verified by
-banded alignment. The filter loses no match, and the alignment admits no false one.
-
-The benchmark is indexed in blocks of bounded size. Each block is broadcast and searched in one scan
-of the documents, which are never shuffled.
+The search is the q-gram filter and banded alignment of `llm.gram_index`. The benchmark is indexed in
+blocks of bounded size. Each block is sent to the executors and searched for in one scan of the
+documents, which are not shuffled for it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachweave.llm.gram_index import GramIndex, Tolerance, best_matches, build_indexes, even_parts
 from reachweave.llm.tables import attach, boxed, document_key, unboxed
-from reachweave.llm.texts import balanced_slices, code_points, decode, gram_hashes, map_text, map_texts
+from reachweave.llm.texts import decode, map_text, map_texts
 from reachweave.plans.joins import join
 from reachweave.plans.workspace import Sized, Workspace
 
-# The characters of benchmark text that one index holds, on average. It takes about 30 bytes for each.
+# The characters of benchmark text that one index holds, on average. It takes about 25 bytes for each.
 BLOCK_CHARS = 2_000_000
 
-MAX_GRAM = 8
-
-# Shorter q-grams are used until the lemma asks for this share of a passage's length in hits.
-MIN_HIT_SHARE = 0.12
-
-_HITS_AT_ONCE = 1_000_000
-_BANDS_AT_ONCE = 5_000
-
-# Not a code point: it fills the gaps between texts, and equals no character of a passage.
-_GAP = np.uint32(0xFFFFFFFF)
+# Longer items are cut into passages of at least this many windows.
+WINDOWS_PER_PASSAGE = 8
 
 _MATCHES = "array<struct<passage_id: bigint, edits: int, position: bigint>>"
 
@@ -47,24 +34,24 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     edit_rate: float = 0.1,
-    passage_chars: int = 64,
+    window: int = 64,
     min_item_chars: int = 24,
 ) -> Sized:
     """Matches between `docs` (doc_id, text) and `benchmark` (item_id, text).
 
-    Texts are compared case-folded and with runs of white space as one space. An item is cut evenly
-    into passages of `passage_chars` up to twice that, and a shorter item is one passage. A passage
-    matches if some stretch of a document is within `edit_rate` edits per character of it. An item
-    that matches as a whole always has such a passage, and long excerpts are found too.
+    Texts are compared case-folded and with runs of white space as one space. A document leaks an item
+    if it holds a stretch of it within `edit_rate` edits per character. Stretches have `window`
+    characters or somewhat more, unless the item is shorter. Every item that matches as a whole is found,
+    and so is every verbatim excerpt that is an eighth longer than the window.
 
     There is one row per document, item and passage: the document's `key` and doc_id, item_id, `passage`,
     the fewest `edits`, and the `position` at which that match ends in the normalised text. Items under
     `min_item_chars`, null ones included, prove nothing and are not searched for. Null texts match
     nothing, repeated rows count once, null ids are ids like any other, and other columns are ignored.
     """
-    if not 0 <= edit_rate < 0.5 or min(passage_chars, min_item_chars) < 1:
+    if not 0 <= edit_rate < 0.5 or min(window, min_item_chars) < 1:
         raise ValueError("edit_rate must be at least 0 and below 0.5, and lengths must be positive")
-    cut = map_text("text", partial(_passages, passage_chars, min_item_chars), "array<string>")
+    cut = map_text("text", partial(_passages, window, min_item_chars), "array<string>")
     cuts = benchmark.select("item_id", cut.alias("cuts")).select("item_id", F.explode("cuts").alias("passage"))
     passages = workspace.save(
         cuts.distinct().withColumn("passage_id", F.xxhash64("passage")), size="coalesce(sum(octet_length(passage)), 0)"
@@ -73,7 +60,7 @@ def find_leaks(
     found = []
     for block in range(blocks):
         wanted = passages.df.where(f"pmod(passage_id, {blocks}) = {block}").select("passage_id", "passage").distinct()
-        indexes = build_indexes(dict(wanted.collect()), edit_rate)
+        indexes = build_indexes(dict(wanted.collect()), Tolerance(window, edit_rate))
         matches = map_texts("text", partial(_search, indexes), _MATCHES)
         searched = docs.select(document_key().alias("key"), matches.alias("matches"))
         found.append(workspace.save(searched.select("key", F.inline("matches")).distinct()))
@@ -107,113 +94,13 @@ def normalise(text: bytes) -> str:
     return " ".join(decode(text).casefold().split())
 
 
-class GramIndex:
-    """The places of all q-grams in some passages. Q-grams are hashed, which can only add hits."""
-
-    def __init__(self, passages: dict[int, str], gram: int, edit_rate: float):
-        self._ids, self._gram = list(passages), gram
-        self._lengths = np.array([len(passage) for passage in passages.values()])
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._budgets = np.array([_edit_budget(length, edit_rate) for length in self._lengths])
-        self._needed = _shared_grams(self._lengths, self._budgets, gram)
-        self._codes = code_points("".join(passages.values()))
-        self._bits = min(len(self._codes).bit_length() + 5, 22)
-        self.reach = int((self._lengths + self._budgets).max())
-
-        hashes = gram_hashes(self._codes, gram, self._bits)
-        owner = np.repeat(np.arange(len(passages), dtype=np.int32), self._lengths)[: len(hashes)]
-        offset = (np.arange(len(hashes)) - self._starts[owner]).astype(np.int32)
-        inside = np.flatnonzero(offset + gram <= self._lengths[owner])
-        in_order = inside[np.argsort(hashes[inside])]
-        self._owner, self._offset = owner[in_order], offset[in_order]
-        counts = np.bincount(hashes[inside], minlength=1 << self._bits)
-        self._occurs = counts > 0
-        self._first = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-
-    def matches(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Yield the passage id, the edits, the end and the middle of matches in code points, some repeatedly."""
-        hashes = gram_hashes(text, self._gram, self._bits)
-        positions = np.flatnonzero(self._occurs.take(hashes))
-        first = self._first[hashes[positions]]
-        counts = self._first[hashes[positions] + 1] - first
-        for some in balanced_slices(counts, _HITS_AT_ONCE):
-            overlapping = slice(some.start, some.stop + self.reach)
-            owner, diagonal = self._full_bands(positions[overlapping], first[overlapping], counts[overlapping])
-            for start in range(0, len(owner), _BANDS_AT_ONCE):
-                bands = slice(start, start + _BANDS_AT_ONCE)
-                yield from self._align(text, owner[bands], diagonal[bands])
-
-    def _full_bands(self, positions: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passage and lowest diagonal of each band with enough hits. A band starts at every diagonal with a hit."""
-        entries = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        diagonals = np.repeat(positions, counts) - self._offset[entries] + self.reach
-        hits = np.sort(self._owner[entries].astype(np.int64) << 32 | diagonals)
-        starts = np.flatnonzero(np.diff(hits, prepend=-1))
-        owner = hits[starts] >> 32
-        last = starts + self._needed[owner] - 1
-        full = (last < len(hits)) & (hits.take(last, mode="clip") - hits[starts] <= self._budgets[owner])
-        return owner[full], (hits[starts[full]] & 0xFFFFFFFF) - self.reach
-
-    def _align(self, text: np.ndarray, owner: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Edit distance within the budget around each diagonal, with a free start and end in the text."""
-        half = int(self._budgets[owner].max())
-        band = np.arange(2 * half + 1, dtype=np.int32)
-        costs = np.zeros((len(owner), len(band)), np.int32)
-        for row in range(self._lengths[owner].max()):
-            seen = text.take((diagonal + row - half)[:, None] + band, mode="clip")
-            after = costs + (seen != self._codes[self._starts[owner] + row, None])
-            np.minimum(after[:, :-1], costs[:, 1:] + 1, out=after[:, :-1])
-            costs = np.minimum.accumulate(after - band, axis=1) + band
-            edits = costs.min(axis=1)
-            alive, done = edits <= self._budgets[owner], self._lengths[owner] == row + 1
-            for match in np.flatnonzero(alive & done).tolist():
-                end = int(diagonal[match] + row + 1 - half + costs[match].argmin())
-                yield self._ids[owner[match]], int(edits[match]), end, end - 1 - row // 2
-            going_on = alive & ~done
-            owner, diagonal, costs = owner[going_on], diagonal[going_on], costs[going_on]
-            if not len(owner):
-                return
-
-
-def build_indexes(passages: dict[int, str], edit_rate: float) -> list[GramIndex]:
-    """Index each passage by the longest q-grams for which the lemma still makes a strong filter."""
-    by_gram: dict[int, dict[int, str]] = {}
-    for passage_id, passage in passages.items():
-        length, budget = len(passage), _edit_budget(len(passage), edit_rate)
-        gram = max(q for q in range(1, MAX_GRAM + 1) if _shared_grams(length, budget, q) >= MIN_HIT_SHARE * length)
-        by_gram.setdefault(gram, {})[passage_id] = passage
-    return [GramIndex(group, gram, edit_rate) for gram, group in by_gram.items()]
-
-
-def best_matches(indexes: Sequence[GramIndex], texts: Sequence[str]) -> list[list[tuple[int, int, int]]]:
-    """For each normalised text, the id, fewest edits and end of every passage that it holds."""
-    gap = np.full(max((index.reach for index in indexes), default=0) // 2 + 1, _GAP)
-    joined = np.concatenate([gap, *(part for text in texts for part in (code_points(text), gap))])
-    starts = np.cumsum([len(gap), *(len(text) + len(gap) for text in texts)])
-    best: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-    for index in indexes:
-        for passage_id, edits, end, middle in index.matches(joined):
-            row = int(np.searchsorted(starts, middle, side="right")) - 1
-            match = edits, min(end - int(starts[row]), len(texts[row]))
-            best[row][passage_id] = min(best[row].get(passage_id, match), match)
-    return [[(passage_id, *match) for passage_id, match in found.items()] for found in best]
-
-
 def _search(indexes: Sequence[GramIndex], texts: list[bytes]) -> list:
     return best_matches(indexes, [normalise(text) for text in texts])
 
 
-def _passages(passage_chars: int, min_item_chars: int, text: bytes) -> list[str]:
+def _passages(window: int, min_item_chars: int, text: bytes) -> list[str]:
+    """An item as a whole, or the parts of a long one and the seams between them."""
     item = normalise(text)
-    if len(item) < min_item_chars:
-        return []
-    count = max(len(item) // passage_chars, 1)
-    return [item[start:end] for start, end in pairwise(len(item) * part // count for part in range(count + 1))]
-
-
-def _edit_budget(length: int, edit_rate: float) -> int:
-    return math.floor(round(length * edit_rate, 9))
-
-
-def _shared_grams(length, budget, gram: int):
-    return length - gram + 1 - budget * gram
+    parts = even_parts(len(item), WINDOWS_PER_PASSAGE * window) if len(item) >= min_item_chars else []
+    seams = [(start - window, start + window) for start, _ in parts[1:]]
+    return [item[start:end] for start, end in parts + seams]

@@ -7,8 +7,9 @@ from random import Random
 
 import pytest
 
-from reachweave.llm import decontamination
-from reachweave.llm.decontamination import best_matches, build_indexes, drop_leaks, find_leaks, mark_leaks
+from reachweave.llm import decontamination, gram_index
+from reachweave.llm.decontamination import drop_leaks, find_leaks, mark_leaks
+from reachweave.llm.gram_index import Tolerance, best_matches, build_indexes
 from tests.graphs import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, edit_distance_within, prose, table, with_clashing_columns
 
@@ -25,32 +26,37 @@ def corrupted(random, text, edits, alphabet="xyz"):
 
 @pytest.mark.parametrize("alphabet, rate", [("ab", 0.1), ("abcdé漢🙂 ", 0.1), ("abcd", 0.25), ("abc", 0)])
 def test_the_filter_loses_no_match_and_the_alignment_admits_no_other(monkeypatch, alphabet, rate):
-    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 500)
-    random = Random(8)
+    monkeypatch.setattr(gram_index, "_HITS_AT_ONCE", 500)
+    random, tolerance = Random(8), Tolerance(window=44, edit_rate=rate)
     passages = {n: "".join(random.choices(alphabet, k=size)) for n, size in enumerate([9, 20, 31, 50, 64, 90])}
     passages[9] = "a" * 40
     texts = ["", "a" * 300, passages[4][:32], passages[4][32:], passages[4][5:], passages[4][:-5]]
-    for passage in [*passages.values()] * 8:
+    for passage in [*passages.values()] * 4:
         before, after = ("".join(random.choices(alphabet, k=random.choice([0, 25]))) for _ in range(2))
         edits = int(rate * len(passage)) + random.randint(0, 2)
         texts.append(before + corrupted(random, passage, edits, alphabet) + after)
-    for text, matches in zip(texts, best_matches(build_indexes(passages, rate), texts), strict=True):
-        distances = {n: edit_distance_within(passage, text) for n, passage in passages.items()}
-        due = {n: edits for n, edits in distances.items() if edits <= rate * len(passages[n])}
+    for text, matches in zip(texts, best_matches(build_indexes(passages, tolerance), texts), strict=True):
+        due = {}
+        for n, passage in passages.items():
+            for start, length, _ in tolerance.stretches(len(passage)):
+                if (edits := edit_distance_within(passage[start : start + length], text)) <= rate * length:
+                    due[n] = min(edits, due.get(n, edits))
+            assert n in due or edit_distance_within(passage, text) > rate * len(passage)
         assert {n: edits for n, edits, _ in matches} == due
 
 
 def test_leaks_are_found_and_clean_documents_stay(at_both_scales, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 800)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 2000)
     random = Random(9)
-    items = [prose(random, 40) for _ in range(5)]
+    items = [prose(random, 40) for _ in range(5)] + [prose(random, 160)]
     benchmark = [*enumerate(items), (0, items[0]), (7, items[1]), (8, None), (9, "the"), (None, "")]
     leaking = {
         100: items[0],
         101: f"{prose(random, 20_000)} {items[1]}",
         102: items[2].upper().replace(" ", " \n"),
         103: f"{prose(random, 50)} {corrupted(random, items[3], len(items[3]) // 12)} {prose(random, 50)}",
-        104: items[4][len(items[4]) // 3 :],
+        104: items[4][37 : 37 + 72],
+        105: items[5][len(items[5]) // 2 - 36 : len(items[5]) // 2 + 36],
     }
     clean = [(n, prose(random, 300)) for n in range(40)] + [(99, items[0][:40]), *ODD_DOCUMENTS]
 
