@@ -63,6 +63,8 @@ class RandomLayout:
         return [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks], labels
 
     def _page(self) -> str:
+        if self._chance(0.04):
+            return self._repeat(1, self._one_of(1, 3, 8), lambda: self._prose(_MAIN))
         columns = [self._main_column(), *(self._sidebar() for _ in range(self._one_of(0, 0, 1, 1, 2)))]
         self._random.shuffle(columns)
         middle = "".join(columns)
