@@ -29,7 +29,7 @@ from reachweave.plans.workspace import Saved, Sized, aggregate
 # With up to this many nodes that reach a lot, listing their pairs is cheaper than looking for hubs.
 FEW_OVERFLOWED = 32
 
-# A component is a hub if at least this many two-link walks pass through it. The busiest one always is.
+# A component is a hub if its links and the two-link walks through it are this many. The busiest always is.
 HUB_WALKS = 256
 
 # Sets of hubs are bit masks. Pairs across the lighter hubs beyond this many are listed like any others.
@@ -109,12 +109,13 @@ class Condensation:
 
     @cached_property
     def split_reach(self) -> SplitReach:
+        """The same pairs, split at the hubs if that is worth the search for them."""
+        return self.split_at_hubs if self.short_lists.overflowed.rows > FEW_OVERFLOWED else SplitReach(self.reach, None)
+
+    @cached_property
+    def split_at_hubs(self) -> SplitReach:
         """The same pairs, of which only those are listed that no walk from or through a hub joins."""
-        if self.short_lists.overflowed.rows <= FEW_OVERFLOWED:
-            return SplitReach(self.reach, None)
         hubs = _busiest(self.acyclic_links)
-        if not hubs.rows:
-            return SplitReach(self.links.select(*PAIR), None)
         sides = _sides_of(hubs, self.acyclic_links)
         past_hubs = lookup(self.links, hubs.rename(node="src"), ["src"], "left").where("bit IS NULL OR src = dst")
         pairs = transitive_closure(past_hubs.select(*PAIR).save()).pairs.select(*PAIR)
@@ -254,7 +255,7 @@ def dependency_levels(graph: Condensation) -> DataFrame:
 
 def _busiest(links: Sized) -> Saved:
     """The hubs of an acyclic graph as `node`, each with its own `bit`. The window holds `MAX_HUBS` rows at most."""
-    walks = degrees(links).df.selectExpr("node", "double(in_degree) * out_degree AS walks")
+    walks = degrees(links).df.selectExpr("node", "(in_degree + 1D) * out_degree AS walks")
     ranked = walks.orderBy(F.desc("walks"), "node").limit(MAX_HUBS)
     numbered = ranked.selectExpr("*", "row_number() OVER (PARTITION BY true ORDER BY walks DESC, node) - 1 AS bit")
     return links.workspace.save(numbered.where(f"bit = 0 OR walks >= {HUB_WALKS}").drop("walks"))
@@ -262,7 +263,7 @@ def _busiest(links: Sized) -> Saved:
 
 def _sides_of(hubs: Saved, links: Sized) -> HubSides:
     """One search serves all hubs, and keeps a single row per component and direction."""
-    workspace, words = hubs.workspace, [f"word_{place}" for place in range((hubs.rows + 63) // 64)]
+    workspace, words = hubs.workspace, [f"word_{place}" for place in range(max(hubs.rows - 1, 0) // 64 + 1)]
     masks = (f"if(bit DIV 64 = {place}, shiftleft(1L, bit % 64), 0L) AS {word}" for place, word in enumerate(words))
     marked = hubs.select("node", *masks)
     below = lookup(links, marked.rename(node="src"), ["src"]).select("false AS backward", "dst AS node", *words)

@@ -8,7 +8,10 @@ from reachweave.jobs.indexes import store_condensed
 from reachweave.operators import components, condensation, hierarchy, regions
 from reachweave.operators.condensation import Condensation
 from reachweave.operators.dominators import cut_off_counts
+from reachweave.operators.impact import link_impact
 from reachweave.operators.questions import shortest_cycles
+from reachweave.operators.relations import PAIR, distinct_edges
+from reachweave.operators.timeline import link_changes
 from reachweave.plans.joins import lookup
 from reachweave.queries.definitions import ORIGINS, PEER_CLOSURE, PEER_EDGES, RELAY_CLOSURE, edges_of, shortest_walks
 from reachweave.sources.network import Network
@@ -117,6 +120,24 @@ SELECT node, CASE WHEN feeds AND is_fed THEN 'core' WHEN feeds THEN 'in' WHEN is
 FROM marks"""
 
 
+def proposed_link_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Review each logged new link: how many pairs it alone would make reachable, and whether it closes a cycle."""
+    network = Network(spark, folder)
+    edges = network.edges()
+    added = distinct_edges(network.workspace, link_changes(network.table("link_events")).where("is_up"))
+    return link_impact(Condensation(edges), lookup(added, edges, PAIR, "anti").save())
+
+
+PROPOSED_LINK_IMPACT_SQL = f"""{PEER_CLOSURE},
+proposals AS (
+    SELECT DISTINCT src, dst FROM link_events ANTI JOIN edges USING (src, dst)
+    WHERE change_kind = 'add' AND src IS NOT NULL AND dst IS NOT NULL),
+reach AS (SELECT src, dst FROM pairs UNION SELECT src, src FROM proposals UNION SELECT dst, dst FROM proposals)
+SELECT p.src, p.dst, count(*) - count(known.src) AS new_pairs, bool_or(before.src = p.dst) AS closes_cycle
+FROM proposals p JOIN reach before ON before.dst = p.src JOIN reach beyond ON beyond.src = p.dst
+LEFT JOIN pairs known ON known.src = before.src AND known.dst = beyond.dst GROUP BY p.src, p.dst"""
+
+
 def relay_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Follow every relay chain to its nearest root, and expose the chains that end in a loop."""
     return hierarchy.roots(Network(spark, folder).edges("relay_links"))

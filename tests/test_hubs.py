@@ -15,6 +15,7 @@ from reachweave import transitive_closure
 from reachweave.operators import closeness, condensation, pair_rounds, questions, short_lists
 from reachweave.operators.condensation import Condensation
 from reachweave.operators.hierarchy import meeting_points
+from reachweave.operators.impact import link_impact
 from reachweave.operators.screening import build_filters, screen_requests
 from reachweave.operators.timeline import answer_as_of
 from reachweave.plans.propagation import Label, Propagation, propagate
@@ -125,6 +126,16 @@ def test_totals_are_exact_with_more_hubs_than_one_mask_holds(workspace, monkeypa
     assert rows_of(condensation.transitive_reduction(graph)) == Counter((*link, 1) for link in links - redundant)
 
 
+def test_the_impact_of_links_is_counted_across_hubs(workspace, linear):
+    (source, *_), (middle, other, *_), (sink, *_) = LAYERS
+    known = 2000 * 4002 + 4001 + 2000 * 2001 + 2000
+    expected = [(source, sink, 0, False), (middle, other, 1, False), (sink, source, 4003**2 - known, True)]
+    expected += [(sink, -1, 4003, False), (-1, -1, 1, True)]
+    with linear(TWO_HUBS):
+        graph = Condensation(saved_edges(workspace, TWO_HUBS))
+        assert rows_of(link_impact(graph, saved_edges(workspace, [row[:2] for row in expected]))) == Counter(expected)
+
+
 def layered_graph(width=500, depth=10):
     draw = random.Random(2)
     return [(n, (n // width + 1) * width + draw.randrange(width)) for n in range(width * (depth - 1)) for _ in range(3)]
