@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reachweave.operators.relations import both_ways, nodes
+from reachweave.operators.relations import PAIR, both_ways, degrees, nodes
 from reachweave.operators.search import nearest, reach_from
 from reachweave.plans.joins import join, lookup, lookup_ends
 from reachweave.plans.workspace import Sized, aggregate
@@ -15,6 +15,9 @@ from reachweave.plans.workspace import Sized, aggregate
 # Each pass follows the current pointers this many times, and so gets that much further, plus one.
 JUMPS_PER_PASS = 3
 
+# A node with more parents than this is searched once, not once for every node below it.
+MANY_PARENTS = 64
+
 
 def roots(edges: Sized) -> DataFrame:
     """Every `node` with its nearest `root` and the `depth` below it; nulls if it only finds loops.
@@ -35,28 +38,57 @@ def meeting_points(pairs: Sized, edges: Sized) -> Sized:
     """For distinct pairs, the `meeting_node` with the least sum of `src_hops` and `dst_hops`.
 
     Ties go to the smallest id, and an end itself counts at 0 hops. Pairs that share nothing
-    upstream are left out. The search starts from the ends of the pairs and visits nothing else; to
-    compare two ends, only the one with fewer nodes above it is unfolded.
+    upstream are left out. The search starts from the ends of the pairs and visits nothing else. It
+    stops at nodes with many parents: each of these is searched once, and stands in for all ends below it.
     """
     workspace = edges.workspace
-    pairs = lookup_ends(pairs.select("src", "dst"), nodes(edges).save(), "semi").save()
+    counted = degrees(edges).save(hubs=f"count_if(out_degree > {MANY_PARENTS})")
+    pairs = lookup_ends(pairs.select(*PAIR), counted.select("node"), "semi").save()
     asked = nodes(pairs).save()
-    above = reach_from(asked, edges).select("origin AS src", "node AS dst", "hops").where("src <> dst")
-    upstream = above.union(asked.select("node AS src", "node AS dst", "0L AS hops")).save()
+    if not counted.metrics["hubs"]:
+        return _nearest_shared(pairs, _upstream(asked, edges))
+
+    hubs = counted.where(f"out_degree > {MANY_PARENTS}", rows=counted.metrics["hubs"]).select("node")
+    nearby = _upstream(asked, lookup(edges, hubs.rename(node="src"), ["src"], "anti").save())
+    met = lookup(nearby, hubs.rename(node="dst"), ["dst"], "semi").save()
+    upstream = lookup(nearby, hubs.rename(node="src"), ["src"], "anti").union(
+        _upstream(met.select("dst AS node").distinct().save(), edges)
+    )
+    stand_ins, options = met.union(nearby.where("hops = 0")).distinct().save(), pairs
+    for end in PAIR:
+        of_end = stand_ins.select(f"src AS {end}", f"dst AS {end}_stand_in", f"hops AS {end}_before")
+        options = workspace.save(join(options, of_end, [end]))
+    options = options.rename(src="first", dst="second", src_stand_in="src", dst_stand_in="dst")
+    found = lookup(options, _nearest_shared(options.select(*PAIR).distinct().save(), upstream.save()), PAIR)
+    ways = found.df.selectExpr("first", "second", "meeting_node", "src_before + src_hops", "dst_before + dst_hops")
+    return _best(ways, pairs)
+
+
+def _upstream(starts: Sized, edges: Sized) -> Sized:
+    """Each start as `src`, with itself and every `dst` above it, and the `hops`."""
+    above = reach_from(starts, edges).select("origin AS src", "node AS dst", "hops").where("src <> dst")
+    return above.union(starts.select("node AS src", "node AS dst", "0L AS hops")).save()
+
+
+def _best(ways: DataFrame, pairs: Sized) -> Sized:
+    """Per pair the best of rows that hold its two ends, a shared node, and the hops there from each end."""
+    columns = ["meeting_node", "src_hops", "dst_hops"]
+    shortest = f"min(struct(src_hops + dst_hops, {', '.join(columns)})) AS best"
+    best = aggregate(ways.toDF(*PAIR, *columns), PAIR, shortest)
+    return Sized(best, pairs.rows, pairs.workspace).select(*PAIR, *(f"best.{name}" for name in columns))
+
+
+def _nearest_shared(pairs: Sized, upstream: Sized) -> Sized:
+    """Only the end with fewer nodes above it is unfolded."""
+    workspace = pairs.workspace
     heights = upstream.rename(src="node").aggregate(["node"], "count(1) AS above").at_most(2 * pairs.rows)
     sides = lookup_ends(pairs, heights).select(
         "src", "dst", "if(src_above <= dst_above, src, dst) AS near", "if(src_above <= dst_above, dst, src) AS far"
     )
     options = workspace.save(join(sides, upstream.select("src AS near", "dst AS node", "hops AS near_hops"), ["near"]))
     shared = lookup(options, upstream.select("src AS far", "dst AS node", "hops AS far_hops"), ["far", "node"])
-    best = aggregate(
-        shared.df,
-        ["src", "dst"],
-        "min(struct(near_hops + far_hops AS total, node, if(near = src, near_hops, far_hops) AS src_hops)) AS best",
-    )
-    return Sized(best, pairs.rows, workspace).select(
-        "src", "dst", "best.node AS meeting_node", "best.src_hops", "best.total - best.src_hops AS dst_hops"
-    )
+    hops = (f"if(near = {end}, near_hops, far_hops)" for end in PAIR)
+    return _best(shared.df.selectExpr(*PAIR, "node", *hops), pairs)
 
 
 def _chain_ends(edges: Sized) -> Sized:

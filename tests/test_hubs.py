@@ -168,6 +168,13 @@ def test_a_meeting_point_request_expands_no_other_island(workspace, linear):
         assert rows_of(meeting_points(saved_edges(workspace, [(-1, -2)]), edges)) == Counter([(-1, -2, -3, 1, 1)])
 
 
+def test_meeting_points_unfold_a_hub_once(workspace, linear):
+    asked = {(a, b) for a, b in random_pairs(LAYERS[0], 500) if a != b}
+    with linear(TWO_HUBS, asked):
+        found = meeting_points(saved_edges(workspace, list(asked)), saved_edges(workspace, TWO_HUBS))
+        assert rows_of(found) == Counter((*pair, LAYERS[0].stop, 1, 1) for pair in asked)
+
+
 def test_closeness_is_exact_without_holding_all_pairs(workspace, monkeypatch):
     monkeypatch.setattr(closeness, "MIN_BATCH_PAIRS", 120_000)
     edges = random_graph(seed=5, nodes=700, edges=2500) + hubs_in_series(300, first=1000)[0] + [(1601, 1300)]

@@ -8,9 +8,8 @@ from datetime import timedelta
 
 import pytest
 
-from reachweave.operators import questions, search, short_lists
+from reachweave.operators import hierarchy, questions, search, short_lists
 from reachweave.operators.condensation import Condensation
-from reachweave.operators.hierarchy import meeting_points
 from reachweave.operators.regions import bow_tie
 from reachweave.operators.timeline import answer_as_of
 from tests.graphs import TANGLE, complete, distances, nodes_of, rows_of, saved, saved_edges, saved_nodes, with_values
@@ -60,7 +59,9 @@ def test_lowest_costs_and_earliest_arrivals(at_both_scales):
     at_both_scales(cheapest, earliest)
 
 
-def test_meeting_points_of_all_pairs(at_both_scales):
+@pytest.mark.parametrize("many_parents", [2, hierarchy.MANY_PARENTS])
+def test_meeting_points_of_all_pairs(at_both_scales, monkeypatch, many_parents):
+    monkeypatch.setattr(hierarchy, "MANY_PARENTS", many_parents)
     hops = REACH | {(node, node): 0 for node in NODES}
     asked, expected = [(a, b) for a in [*NODES, 999] for b in NODES], Counter()
     for a, b in asked:
@@ -69,7 +70,8 @@ def test_meeting_points_of_all_pairs(at_both_scales):
             expected[a, b, node, hops[a, node], hops[b, node]] = 1
 
     def check(workspace):
-        assert rows_of(meeting_points(saved_edges(workspace, asked), saved_edges(workspace, EDGES))) == expected
+        found = hierarchy.meeting_points(saved_edges(workspace, asked), saved_edges(workspace, EDGES))
+        assert rows_of(found) == expected
 
     at_both_scales(check)
 
