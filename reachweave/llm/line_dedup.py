@@ -26,13 +26,16 @@ from reachweave.llm.tables import attach, boxed, document_key, unboxed, worth_br
 from reachweave.plans.joins import join, lookup
 from reachweave.plans.workspace import Saved, Sized, Workspace
 
-# Words are counted in two to the power of this many hashed counters. A shared counter makes a word
-# seem less rare than it is, which costs some work but no match.
-COUNTER_BITS = 17
+# Words are counted in hashed counters: about one for every two documents, within these powers of two.
+# A shared counter makes a word seem less rare than it is, which costs some work but no match.
+MIN_COUNTER_BITS, MAX_COUNTER_BITS = 15, 20
 
-# Words at least this frequent could make a hot key in the first screening, so they skip it.
+# A counter this far above the median holds a word that could make a hot key, so it skips the screening.
 HOT_WORD_COUNT = 100_000
 
+# The tokens are screened in this many shares, one after the other, which divides the disk for the shuffle.
+SCREENING_PASSES = 3
+
 FIRST_WAVE = 4
 WAVE_GROWTH = 32
 
@@ -68,9 +71,7 @@ def dedup_lines(workspace: Workspace, docs: DataFrame, threshold: float = 0.8) -
     return remove_lines(docs, later_matches(workspace, docs, threshold))
 
 
-def later_matches(
-    workspace: Workspace, docs: DataFrame, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
-) -> Sized:
+def later_matches(workspace: Workspace, docs: DataFrame, threshold: float = 0.8) -> Sized:
     """The lines (key, line_no) whose words have a Jaccard similarity of `threshold` or more with an earlier line.
 
     Lines end at line feeds, are numbered from 0 and may have any length. Words are separated by ASCII
@@ -83,7 +84,7 @@ def later_matches(
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(document_key().alias("key"), "text")
-    rarity = _rarity(texts, counter_bits)
+    rarity = _rarity(texts)
     lines = workspace.save(_signatures(texts, rarity, ratio))
 
     repeats = _repeats(lines)
@@ -119,8 +120,9 @@ def _lines(texts: DataFrame) -> DataFrame:
     return numbered.selectExpr("struct(key, line_no) AS place", "line")
 
 
-def _rarity(texts: DataFrame, bits: int) -> _Rarity:
-    """Count all words of all lines. Only the counters, whose number is fixed, are collected."""
+def _rarity(texts: DataFrame) -> _Rarity:
+    """Count all words of all lines. Only the counters, whose number is bounded, are collected."""
+    bits = min(max(texts.count().bit_length() - 1, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
     low_bits, size = 32 - bits, 1 << bits
     words = _lines(texts).selectExpr("explode(split(line, ' ')) AS word")
     tally = words.groupBy(F.shiftrightunsigned(F.hash("word"), low_bits).alias("counter")).count()
@@ -129,11 +131,12 @@ def _rarity(texts: DataFrame, bits: int) -> _Rarity:
     for _, page in pages.collect():
         for entry in page:
             counts[entry % size] = entry // size
-    swaps = [0] * size
-    for rank, counter in enumerate(sorted(range(size), key=counts.__getitem__), start=-size // 2):
+    swaps, ranking = [0] * size, sorted(range(size), key=counts.__getitem__)
+    for rank, counter in enumerate(ranking, start=-size // 2):
         signed_counter = counter - size if 2 * counter >= size else counter
         swaps[counter] = (rank ^ signed_counter) << low_bits
-    return _Rarity(bits, swaps, (bisect_left(sorted(counts), HOT_WORD_COUNT) - size // 2) << low_bits)
+    cool = bisect_left(ranking, counts[ranking[size // 2]] + HOT_WORD_COUNT, key=counts.__getitem__)
+    return _Rarity(bits, swaps, (cool - size // 2) << low_bits)
 
 
 def _signatures(texts: DataFrame, rarity: _Rarity, ratio: Fraction) -> DataFrame:
@@ -209,18 +212,21 @@ def _screened(workspace: Workspace, lines: DataFrame, rarity: _Rarity, ratio: Fr
     exploded = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
     entries = exploded.withColumn("rest", F.expr("size - position")).select(*_ENTRY)
     is_hot = F.col("token") >= rarity.first_hot_token
-    probing = entries.where(~is_hot)
-    indexed = probing.where(_enough("rest", ratio, other_size="size"))
 
     def with_partner(these: DataFrame, others: DataFrame, strategy: str) -> DataFrame:
         renamed = others.toDF(*(f"other_{name}" for name in _ENTRY)).hint(strategy)
         return these.join(renamed, F.expr(f"token = other_token AND {_may_match(ratio)}"), "semi")
 
-    longer = workspace.save(with_partner(probing, indexed, "merge"))
-    shorter = with_partner(indexed, longer.df, "broadcast" if worth_broadcasting(longer) else "merge")
-    candidates = workspace.save(shorter.union(longer.df).distinct().union(entries.where(is_hot)))
-    workspace.discard(longer)
-    return candidates
+    found = []
+    for share in range(SCREENING_PASSES):
+        own = entries.where(f"pmod(token, {SCREENING_PASSES}) = {share}")
+        probing = own.where(~is_hot)
+        indexed = probing.where(_enough("rest", ratio, other_size="size"))
+        longer = workspace.save(with_partner(probing, indexed, "merge"))
+        shorter = with_partner(indexed, longer.df, "broadcast" if worth_broadcasting(longer) else "merge")
+        found.append(workspace.save(shorter.union(longer.df).distinct().union(own.where(is_hot))))
+        workspace.discard(longer)
+    return workspace.combine(found)
 
 
 def _wave(turn: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reachweave import Workspace
 from reachweave.llm import line_dedup
-from reachweave.llm.line_dedup import dedup_lines, later_matches, remove_lines
+from reachweave.llm.line_dedup import dedup_lines
 from tests.graphs import record_saves, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, table, with_clashing_columns, words
 
@@ -62,9 +62,10 @@ def test_exactly_the_later_matches_go(at_both_scales):
 
 
 def test_shared_counters_hot_words_and_other_thresholds_lose_no_match(spark, workspace, monkeypatch):
-    monkeypatch.setattr(line_dedup, "HOT_WORD_COUNT", 2_500)
+    monkeypatch.setattr(line_dedup, "HOT_WORD_COUNT", 1)
+    monkeypatch.setattr(line_dedup, "MAX_COUNTER_BITS", 2)
     docs = table(spark, drifting_lines(2))
-    cleaned = remove_lines(docs, later_matches(workspace, docs, threshold=0.7, counter_bits=3))
+    cleaned = dedup_lines(workspace, docs, threshold=0.7)
     assert rows_of(cleaned) == by_all_pairs(docs, Fraction(7, 10))
 
 
