@@ -139,10 +139,10 @@ def format_chats(
     keyed = turns.select(F.struct("conv_id").alias("chat"), "turn", role.alias("role"), text.alias("text"))
     keyed = keyed.withColumn("digest", F.xxhash64("text"))
     long_chats = workspace.save(keyed.groupBy("chat").count().where(f"count > {turns_per_part}").select("chat"))
-    short = attach(keyed, long_chats, ["chat"], "anti") if long_chats.rows else keyed
+    short = attach(keyed, long_chats, ["chat"], "anti", skewed=True) if long_chats.rows else keyed
     parts = _gather(short, ["chat"]).selectExpr("chat", "0L AS part", "turns", *_WHOLE_CHAT)
     if long_chats.rows:
-        long = attach(keyed, long_chats, ["chat"], "semi")
+        long = attach(keyed, long_chats, ["chat"], "semi", skewed=True)
         parts = parts.unionByName(_parts_of_long_chats(workspace, long, repairs, turns_per_part))
     named = parts.select("chat.conv_id", "part", "turns", "entry", "leaving")
     result = StructType.fromDDL(_RESULT)

@@ -170,9 +170,10 @@ def _repeats(lines: Saved) -> Saved:
     """All but the first of equal lines. Each `is_later`, unless a repeated row gives it the first one's place."""
     workspace, identity = lines.workspace, ["digest", "bits"]
     shared = lines.aggregate(["digest"], "count(1) AS copies").where("copies > 1").select("digest").save()
-    copies = workspace.save(attach(lines.df.select(*identity, "place", "line_id"), shared, ["digest"], "semi"))
+    named = lines.df.select(*identity, "place", "line_id")
+    copies = workspace.save(attach(named, shared, ["digest"], "semi", skewed=True))
     firsts = copies.aggregate(identity, "min(struct(place, line_id)) AS first").save()
-    others = attach(copies.df, firsts, identity).where("line_id <> first.line_id")
+    others = attach(copies.df, firsts, identity, skewed=True).where("line_id <> first.line_id")
     return workspace.save(others.selectExpr("line_id", "place", "place <> first.place AS is_later"))
 
 
@@ -245,7 +246,7 @@ def _near_copies(texts: DataFrame, lines: Saved, candidates: Saved, ratio: Fract
     # A line has the same turn at all its tokens, so that the pairs of a wave are few.
     turn = f"pmod(xxhash64(line_id), {2**48}L) / {2**48}D * crowd"
     crowds = candidates.aggregate(["token"], "count(1) AS crowd").where("crowd > 1").save()
-    crowded = attach(attach(candidates.df, crowds, ["token"]), places, ["line_id"])
+    crowded = attach(attach(candidates.df, crowds, ["token"], skewed=True), places, ["line_id"])
     entries = workspace.save(
         crowded.selectExpr(*_ENTRY, "place", f"{_wave(turn)} AS wave", f"{_wave('crowd')} AS last_wave"),
         waves="coalesce(max(wave), 0) + 1",

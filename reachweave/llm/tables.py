@@ -37,8 +37,14 @@ def worth_broadcasting(table: Sized) -> bool:
     return broadcast_limit(table.workspace.spark) >= 0 and proven_bytes(table) <= MAX_BROADCAST_BYTES
 
 
-def attach(texts: DataFrame, table: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Look up wide rows in a table with one row per key; they are shuffled only if the table is large."""
+def attach(texts: DataFrame, table: Sized, on: Sequence[str], how: str = "inner", *, skewed: bool = False) -> DataFrame:
+    """Look up wide rows in a table with one row per key; they are shuffled only if the table is large.
+
+    A key that many different rows may share is `skewed`, and gets split. One that names a single row
+    needs no such search for hot keys.
+    """
     if worth_broadcasting(table):
         return texts.join(F.broadcast(table.df), list(on), how)
-    return lookup(table.workspace.measure(texts), table, on, how).df
+    if skewed:
+        return lookup(table.workspace.measure(texts), table, on, how).df
+    return texts.join(table.df.hint("merge"), list(on), how)
