@@ -178,7 +178,7 @@ class _BlockReader:
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-            if self._stack[-1].box.tag == "p" and not self._stack[-1].unseen:
+            if self._stack[-1].box.tag == "p" and not any(map(self._open.get, UNSEEN_TAGS)):
                 self._close("p")
             while self._stack[-1].box.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(self._stack[-1].box.tag)

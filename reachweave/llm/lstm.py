@@ -89,8 +89,9 @@ class BiLstm:
         size, inputs = self.hidden, _both_ways(sequences, self.from_input.dtype)
         states = np.zeros((2, inputs.shape[1] + 1, len(sequences), size), inputs.dtype)
         cell = states[:, 0]
+        driven = (inputs.reshape(2, -1, inputs.shape[-1]) @ self.from_input).reshape(*inputs.shape[:3], -1)
         for time in range(inputs.shape[1]):
-            drive = inputs[:, time] @ self.from_input + states[:, time] @ self.from_hidden + self.gate_bias
+            drive = driven[:, time] + states[:, time] @ self.from_hidden + self.gate_bias
             gates, news = sigmoid(drive[..., : 3 * size]), np.tanh(drive[..., 3 * size :])
             admit, forget, show = gates[..., :size], gates[..., size : 2 * size], gates[..., 2 * size :]
             cell_before, cell = cell, forget * cell + admit * news

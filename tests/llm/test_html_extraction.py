@@ -58,6 +58,7 @@ def labeller(spark):
     [
         ("<p>a&amp;b&nbsp; &#233;\n<b>c</b>d<p>e", ["a&b é cd", "e"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c -->a<i hidden>h</i>", ["a"]),
+        ("<p style='display: none'>a<p>b", ["b"]),
         ("<p>a<br>b<br> <br>c</i></div><li>d<li>e", ["a b", "c", "d", "e"]),
         ("<b><div>a</b>b</div>1 < 2 &lt;p&gt;", ["ab", "1 < 2 <p>"]),
         ("<P title='>'>a<SCRIPT src=x /><svg><title>t</title></svg> b<!-- cut off", ["a b"]),
