@@ -2,7 +2,7 @@
 
 In Spark 4.1 a session that has used an `Observation` can no longer be serialized, which breaks
 MLlib models that carry a training summary. The writes therefore run in a private twin session with
-the caller's settings. The twin also frees the shuffle files of each write as soon as it ends.
+the caller's settings. The twin also adds a few settings of its own that bound disk and memory.
 """
 
 from __future__ import annotations
@@ -22,6 +22,12 @@ METRICS_TIMEOUT_SECONDS = 30
 # Node ids rarely repeat enough for dictionaries, and nothing here looks for a _SUCCESS file.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Free the shuffle files of a write when it ends, and hand Python small batches, unless the caller says otherwise.
+_TWIN_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
 _twins: WeakKeyDictionary[SparkSession, tuple[dict[str, str], SparkSession]] = WeakKeyDictionary()
 
 
@@ -31,10 +37,9 @@ def twin_session(spark: SparkSession) -> SparkSession:
     known_settings, twin = _twins.get(spark, (None, None))
     if settings != known_settings:
         twin = spark.newSession()
-        for key, value in settings.items() - twin.conf.getAll.items():
+        for key, value in (_TWIN_DEFAULTS | settings).items() - twin.conf.getAll.items():
             if twin.conf.isModifiable(key) or not key.startswith("spark."):
                 twin.conf.set(key, value)
-        twin.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
         _twins[spark] = settings, twin
     return twin
 
