@@ -13,6 +13,7 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ MIN_SALTS, MAX_SALTS = 16, 1_024
 TAILS_PER_SALT = 1_000_000
 
 # Words repeat more often in larger chunks, and each is encoded once per chunk.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 5 << 20
 
 
 def pack_documents(
@@ -106,7 +107,10 @@ class _Cutter:
         return TextEncoder(self._definition.value)
 
     def __call__(self, texts: list[bytes]) -> list[tuple[int, list[bytes]]]:
-        return [self._cut(ids) for ids in self._encoder.encode(texts)]
+        documents = [self._cut(ids) for ids in self._encoder.encode(texts)]
+        # A worker outlives its task, and Arrow would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
+        return documents
 
     def _cut(self, ids: np.ndarray) -> tuple[int, list[bytes]]:
         whole = ids.astype("<u4", copy=False).tobytes() + self._end
