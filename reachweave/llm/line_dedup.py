@@ -1,11 +1,11 @@
 """Remove lines that repeat an earlier line, exactly or nearly, by an exact set-similarity join.
 
-A line is the set of its words. The join is PPJoin (Xiao et al., 2008), in Spark's own functions:
+A line is the set of its words. The join is PPJoin (Xiao et al., 2008):
 
 1. Words are ordered by rarity over the whole corpus. Similar lines share a word of their short prefixes.
 2. Equal lines are merged, so copies enter the join once.
-3. Lines that share a prefix word must pass the length and positional filters, and a bitmap filter
-   (Sandes et al., 2017). None of these can lose a match.
+3. Lines that share a prefix word must pass the length, positional and bitmap filters of
+   `llm.line_filters`. None of these can lose a match.
 4. What is left is verified by the Jaccard similarity of the words themselves.
 
 A line needs only one earlier match to go. So the lines that share a word are tried in waves of
@@ -15,14 +15,14 @@ copies thus costs about as much as it has lines, not as much as it has pairs.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachweave.llm.tables import attach, boxed, document_key, unboxed, worth_broadcasting
+from reachweave.llm import line_screen_numpy, line_screen_sql
+from reachweave.llm.line_filters import ENTRY, Rarity, enough, may_match, split_lines
+from reachweave.llm.tables import attach, boxed, document_key, unboxed
 from reachweave.plans.joins import join, lookup
 from reachweave.plans.workspace import Saved, Sized, Workspace
 
@@ -30,48 +30,21 @@ from reachweave.plans.workspace import Saved, Sized, Workspace
 # A shared counter makes a word seem less rare than it is, which costs some work but no match.
 MIN_COUNTER_BITS, MAX_COUNTER_BITS = 15, 20
 
-# A counter this far above the median holds a word that could make a hot key, so it skips the screening.
-HOT_WORD_COUNT = 100_000
-
-# The tokens are screened in this many shares, one after the other, which divides the disk for the shuffle.
-SCREENING_PASSES = 3
-
 FIRST_WAVE = 4
 WAVE_GROWTH = 32
 
-# A line's bitmap has one, two or four columns of 64 bits, so that long lines do not fill it up. Per
-# column: the fewest words of a line that has it, and the bits that a token needs to be entered in it.
-BITMAPS = {"bits": (0, 0), "half": (72, 64), "cross_half": (160, 128), "quarter": (160, 192)}
-
-# White space besides the space and the line feed.
-_OTHER_SPACES = "\t\v\f\r"
-
-_WORDS = "array_remove(array_distinct(split({}, ' ')), '')"
-_ENTRY = ["token", "line_id", "size", "rest", *BITMAPS]
-
-
-class _Rarity(NamedTuple):
-    """A token is a word's 32-bit hash with the rank of its counter in place of the counter's number.
-
-    So tokens sort by rarity. `swaps[counter]` makes that exchange by exclusive or.
-    """
-
-    bits: int
-    swaps: list[int]
-    first_hot_token: int
-
 
-def dedup_lines(workspace: Workspace, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def dedup_lines(workspace: Workspace, docs: DataFrame, threshold: float = 0.8, native: bool = True) -> DataFrame:
     """Remove from `docs` (doc_id, text) the lines that `later_matches` finds.
 
     Every row is returned with its other lines in `text`, and with `n_lines_removed`. An input column
     of that name is replaced and all others are kept. A null text stays null, a text that loses all
     its lines becomes empty, and an empty table stays empty.
     """
-    return remove_lines(docs, later_matches(workspace, docs, threshold))
+    return remove_lines(docs, later_matches(workspace, docs, threshold, native))
 
 
-def later_matches(workspace: Workspace, docs: DataFrame, threshold: float = 0.8) -> Sized:
+def later_matches(workspace: Workspace, docs: DataFrame, threshold: float = 0.8, native: bool = True) -> Sized:
     """The lines (key, line_no) whose words have a Jaccard similarity of `threshold` or more with an earlier line.
 
     Lines end at line feeds, are numbered from 0 and may have any length. Words are separated by ASCII
@@ -79,17 +52,24 @@ def later_matches(workspace: Workspace, docs: DataFrame, threshold: float = 0.8)
     a hash of the text, and then by their number. An earlier line counts even if it is removed itself.
     A line without a word matches nothing. Rows with the same id and text are one document, so they
     get the same result. Other columns are ignored.
+
+    If `native`, only Spark's own functions run in tasks. Otherwise NumPy does steps 1 and 3, which
+    gives the same result for much less CPU time, as Spark interprets functions over arrays word by word.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(document_key().alias("key"), "text")
-    rarity = _rarity(texts)
-    lines = workspace.save(_signatures(texts, rarity, ratio))
+    screen = line_screen_sql if native else line_screen_numpy
+    bits = min(max(texts.count().bit_length() - 1, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
+    rarity = Rarity.of(_collected(screen.count_words(texts, bits), 1 << bits))
+    worded = split_lines(texts).where("ltrim(line) <> ''").withColumn("digest", F.xxhash64("line"))
+    signed = screen.signatures(worded, rarity, ratio).drop("line")
+    lines = workspace.save(signed.withColumn("line_id", F.monotonically_increasing_id()), entries="sum(size(prefix))")
 
     repeats = _repeats(lines)
     distinct = attach(lines.df, repeats.select("line_id"), ["line_id"], "anti")
-    candidates = _screened(workspace, distinct, rarity, ratio)
+    candidates = screen.screened(workspace, distinct, lines.metrics["entries"] or 1, rarity, ratio)
     removed = repeats.where("is_later").select("place")
     if candidates.rows:
         removed = removed.union(_near_copies(texts, lines, candidates, ratio))
@@ -111,59 +91,14 @@ def remove_lines(docs: DataFrame, lines: Sized) -> DataFrame:
     )
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Each `line` with its `place`. All its white space is spaces, which split much faster than a pattern."""
-    text = F.col("text")
-    has_other = F.greatest(*(text.contains(space) for space in _OTHER_SPACES))
-    spaced = F.when(has_other, F.regexp_replace(text, f"[{_OTHER_SPACES}]", " ")).otherwise(text)
-    numbered = texts.select("key", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
-    return numbered.selectExpr("struct(key, line_no) AS place", "line")
-
-
-def _rarity(texts: DataFrame) -> _Rarity:
-    """Count all words of all lines. Only the counters, whose number is bounded, are collected."""
-    bits = min(max(texts.count().bit_length() - 1, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
-    low_bits, size = 32 - bits, 1 << bits
-    words = _lines(texts).selectExpr("explode(split(line, ' ')) AS word")
-    tally = words.groupBy(F.shiftrightunsigned(F.hash("word"), low_bits).alias("counter")).count()
-    pages = tally.groupBy(F.expr("counter % 64")).agg(F.expr(f"collect_list(count * {size} + counter)"))
+def _collected(tally: DataFrame, size: int) -> list[int]:
+    """The counts of all counters, whose number is bounded."""
     counts = [0] * size
+    pages = tally.groupBy(F.expr("counter % 64")).agg(F.expr(f"collect_list(count * {size} + counter)"))
     for _, page in pages.collect():
         for entry in page:
             counts[entry % size] = entry // size
-    swaps, ranking = [0] * size, sorted(range(size), key=counts.__getitem__)
-    for rank, counter in enumerate(ranking, start=-size // 2):
-        signed_counter = counter - size if 2 * counter >= size else counter
-        swaps[counter] = (rank ^ signed_counter) << low_bits
-    cool = bisect_left(ranking, counts[ranking[size // 2]] + HOT_WORD_COUNT, key=counts.__getitem__)
-    return _Rarity(bits, swaps, (cool - size // 2) << low_bits)
-
-
-def _signatures(texts: DataFrame, rarity: _Rarity, ratio: Fraction) -> DataFrame:
-    """Per line with a word: an id, a `digest`, the `size` of its set, its `prefix` of rarest tokens and its bitmap.
-
-    Each token flips one bit, so two bitmaps differ in no more bits than their sets differ in words.
-    """
-    # The optimizer folds this into one constant array.
-    swaps = F.split(F.lit(",".join(map(str, rarity.swaps))), ",").cast("array<int>")
-    token = f"hash(word) ^ get(swaps, shiftrightunsigned(hash(word), {32 - rarity.bits}))"
-    tokens = f"sort_array(transform({_WORDS.format('line')}, word -> coalesce({token}, 0)))"
-    worded = _lines(texts).where("ltrim(line) <> ''").withColumn("swaps", swaps)
-
-    def bitmap(least_words: int, selector: int) -> str:
-        flipped = "bits ^ shiftleft(1L, token)"
-        step = f"if(token & {selector} = {selector}, {flipped}, bits)" if selector else flipped
-        return f"if(size(tokens) < {least_words}, 0L, aggregate(tokens, 0L, (bits, token) -> {step}))"
-
-    spare = f"size(tokens) * {ratio.denominator - ratio.numerator}L DIV {ratio.denominator}"
-    return worded.selectExpr("place", "xxhash64(line) AS digest", f"{tokens} AS tokens").selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "place",
-        "digest",
-        "size(tokens) AS size",
-        f"slice(tokens, 1, int({spare}) + 1) AS prefix",
-        *(f"{bitmap(*rule)} AS {name}" for name, rule in BITMAPS.items()),
-    )
+    return counts
 
 
 def _repeats(lines: Saved) -> Saved:
@@ -177,59 +112,6 @@ def _repeats(lines: Saved) -> Saved:
     return workspace.save(others.selectExpr("line_id", "place", "place <> first.place AS is_later"))
 
 
-def _enough(overlap: str, ratio: Fraction, other_size: str = "other_size") -> str:
-    """SQL that tells whether so many common words reach the threshold, in exact integers."""
-    return f"{overlap} * {ratio.denominator + ratio.numerator}L >= {ratio.numerator}L * (size + {other_size})"
-
-
-def _may_match(ratio: Fraction) -> str:
-    """The filters that every similar pair passes at its first common token. `rest` counts the tokens from there on."""
-
-    def few_differ(*parts: str) -> str:
-        differing = " + ".join(f"bit_count({part})" for part in parts)
-        allowed = f"{ratio.denominator - ratio.numerator}L * (size + other_size)"
-        return f"({differing}) * {ratio.denominator + ratio.numerator}L <= {allowed}"
-
-    whole, half, cross, quarter = (f"{name} ^ other_{name}" for name in BITMAPS)
-    halves = few_differ(half, f"{whole} ^ {half}")
-    quarters = few_differ(*(f"{quarter} ^ {part}" for part in ("0L", half, cross, f"{whole} ^ {half} ^ {cross}")))
-    smaller = "least(size, other_size)"
-    filters = (
-        few_differ(whole),
-        _enough(smaller, ratio),
-        _enough("least(rest, other_rest)", ratio),
-        f"({smaller} < {BITMAPS['half'][0]} OR {halves})",
-        f"({smaller} < {BITMAPS['quarter'][0]} OR {quarters})",
-        "line_id <> other_line_id",
-    )
-    return " AND ".join(filters)
-
-
-def _screened(workspace: Workspace, lines: DataFrame, rarity: _Rarity, ratio: Fraction) -> Saved:
-    """The prefix entries that pass the filters with some other line. A semi join stops at the first such line.
-
-    The shorter line of a pair has their first common token within an even shorter prefix, the indexed one.
-    """
-    exploded = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
-    entries = exploded.withColumn("rest", F.expr("size - position")).select(*_ENTRY)
-    is_hot = F.col("token") >= rarity.first_hot_token
-
-    def with_partner(these: DataFrame, others: DataFrame, strategy: str) -> DataFrame:
-        renamed = others.toDF(*(f"other_{name}" for name in _ENTRY)).hint(strategy)
-        return these.join(renamed, F.expr(f"token = other_token AND {_may_match(ratio)}"), "semi")
-
-    found = []
-    for share in range(SCREENING_PASSES):
-        own = entries.where(f"pmod(token, {SCREENING_PASSES}) = {share}")
-        probing = own.where(~is_hot)
-        indexed = probing.where(_enough("rest", ratio, other_size="size"))
-        longer = workspace.save(with_partner(probing, indexed, "merge"))
-        shorter = with_partner(indexed, longer.df, "broadcast" if worth_broadcasting(longer) else "merge")
-        found.append(workspace.save(shorter.union(longer.df).distinct().union(own.where(is_hot))))
-        workspace.discard(longer)
-    return workspace.combine(found)
-
-
 def _wave(turn: str) -> str:
     """SQL for the wave in which the line with this turn among a token's lines is tried."""
     return f"int(ceil(log({WAVE_GROWTH}, greatest({turn} / {FIRST_WAVE}, 1))))"
@@ -241,14 +123,14 @@ def _near_copies(texts: DataFrame, lines: Saved, candidates: Saved, ratio: Fract
     involved = candidates.select("line_id").distinct().save()
     places = workspace.save(attach(lines.df.select("line_id", "place"), involved, ["line_id"], "semi"))
     documents = attach(texts, places.select("place.key"), ["key"], "semi")
-    contents = workspace.save(attach(_lines(documents), places, ["place"]).select("line_id", "line").distinct())
+    contents = workspace.save(attach(split_lines(documents), places, ["place"]).select("line_id", "line").distinct())
 
     # A line has the same turn at all its tokens, so that the pairs of a wave are few.
     turn = f"pmod(xxhash64(line_id), {2**48}L) / {2**48}D * crowd"
     crowds = candidates.aggregate(["token"], "count(1) AS crowd").where("crowd > 1").save()
     crowded = attach(attach(candidates.df, crowds, ["token"], skewed=True), places, ["line_id"])
     entries = workspace.save(
-        crowded.selectExpr(*_ENTRY, "place", f"{_wave(turn)} AS wave", f"{_wave('crowd')} AS last_wave"),
+        crowded.selectExpr(*ENTRY, "place", f"{_wave(turn)} AS wave", f"{_wave('crowd')} AS last_wave"),
         waves="coalesce(max(wave), 0) + 1",
     )
     matched: list[Saved] = []
@@ -263,10 +145,10 @@ def _near_copies(texts: DataFrame, lines: Saved, candidates: Saved, ratio: Fract
 
 def _verified(seeking: Sized, offered: Sized, contents: Sized, ratio: Fraction) -> Saved:
     """The seeking lines (line_id, place) that are similar to an earlier one of those offered."""
-    others = offered.select("token", *(f"{name} AS other_{name}" for name in (*_ENTRY[1:], "place")))
-    met = join(seeking, others, ["token"]).where(f"{_may_match(ratio)} AND other_place < place")
+    others = offered.select("token", *(f"{name} AS other_{name}" for name in (*ENTRY[1:], "place")))
+    met = join(seeking, others, ["token"]).where(f"{may_match(ratio)} AND other_place < place")
     pairs = seeking.workspace.save(met.select("line_id", "place", "size", "other_line_id", "other_size").distinct())
     earlier = lookup(pairs, contents.rename(line_id="other_line_id", line="other_line"), ["other_line_id"])
     common = "size(array_remove(array_intersect(split(line, ' '), split(other_line, ' ')), ''))"
-    similar = lookup(earlier, contents, ["line_id"]).where(_enough(common, ratio))
+    similar = lookup(earlier, contents, ["line_id"]).where(enough(common, ratio))
     return similar.select("line_id", "place").distinct().save()

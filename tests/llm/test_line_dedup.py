@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachweave import Workspace
-from reachweave.llm import line_dedup
+from reachweave.llm import line_dedup, line_filters, line_screen_numpy
 from reachweave.llm.line_dedup import dedup_lines
 from tests.graphs import record_saves, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, table, with_clashing_columns, words
@@ -47,12 +47,13 @@ def drifting_lines(seed):
     return [(n, "\n".join([*lines[n : n + 5], "", lines[n // 2]])) for n in range(0, len(lines), 5)]
 
 
-def test_exactly_the_later_matches_go(at_both_scales):
+@pytest.mark.parametrize("native", [True, False])
+def test_exactly_the_later_matches_go(at_both_scales, native):
     rows = [*drifting_lines(1), *ODD_DOCUMENTS, (900, "p q r s\np q r s t\np q r t u")]
 
     def check(workspace):
         docs = with_clashing_columns(table(workspace.spark, rows), "n_lines_removed")
-        cleaned = dedup_lines(workspace, docs)
+        cleaned = dedup_lines(workspace, docs, native=native)
         assert cleaned.columns == docs.columns
         found = rows_of(cleaned, "doc_id", "text", "n_lines_removed")
         assert found == by_all_pairs(docs, Fraction(4, 5))
@@ -61,11 +62,13 @@ def test_exactly_the_later_matches_go(at_both_scales):
     at_both_scales(check)
 
 
-def test_shared_counters_hot_words_and_other_thresholds_lose_no_match(spark, workspace, monkeypatch):
-    monkeypatch.setattr(line_dedup, "HOT_WORD_COUNT", 1)
+@pytest.mark.parametrize("native", [True, False])
+def test_shared_counters_hot_words_and_other_thresholds_lose_no_match(spark, workspace, monkeypatch, native):
+    monkeypatch.setattr(line_screen_numpy, "ENTRIES_PER_BUCKET", 1000)
+    monkeypatch.setattr(line_filters, "HOT_WORD_COUNT", 1)
     monkeypatch.setattr(line_dedup, "MAX_COUNTER_BITS", 2)
     docs = table(spark, drifting_lines(2))
-    cleaned = dedup_lines(workspace, docs, threshold=0.7)
+    cleaned = dedup_lines(workspace, docs, threshold=0.7, native=native)
     assert rows_of(cleaned) == by_all_pairs(docs, Fraction(7, 10))
 
 
@@ -83,5 +86,6 @@ def test_a_large_group_of_near_copies_costs_no_pairs_and_no_python(spark, worksp
 
 def test_an_empty_table_stays_empty_and_a_wrong_threshold_is_refused(spark, workspace):
     assert not rows_of(dedup_lines(workspace, table(spark, [])))
+    assert not rows_of(dedup_lines(workspace, table(spark, []), native=False))
     with pytest.raises(ValueError, match="threshold"):
         dedup_lines(workspace, table(spark, []), threshold=0)
