@@ -25,21 +25,23 @@ _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcom
 # Free the shuffle files of a write when it ends, and hand Python small batches, unless the caller says otherwise.
 _TWIN_DEFAULTS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 _twins: WeakKeyDictionary[SparkSession, tuple[dict[str, str], SparkSession]] = WeakKeyDictionary()
 
 
 def twin_session(spark: SparkSession) -> SparkSession:
-    """A private session with the present settings of `spark`; it is reused until they change."""
-    settings = spark.conf.getAll
-    known_settings, twin = _twins.get(spark, (None, None))
+    """A private session with the present settings of `spark`.
+
+    Every session has Python workers of its own, so a twin is kept for as long as it can follow the changes.
+    """
+    settings = _TWIN_DEFAULTS | spark.conf.getAll
+    known_settings, twin = _twins.get(spark, ({}, None))
     if settings != known_settings:
-        twin = spark.newSession()
-        for key, value in (_TWIN_DEFAULTS | settings).items() - twin.conf.getAll.items():
-            if twin.conf.isModifiable(key) or not key.startswith("spark."):
-                twin.conf.set(key, value)
+        if not (twin and known_settings.keys() <= settings.keys() and _adopt(twin, settings)):
+            twin = spark.newSession()
+            _adopt(twin, settings)
         _twins[spark] = settings, twin
     return twin
 
@@ -62,3 +64,11 @@ def write_counted(
         return delivery.get(timeout=METRICS_TIMEOUT_SECONDS)
     except Empty:
         return twin.read.schema(df.schema).parquet(path).agg(*aggregates).first().asDict()
+
+
+def _adopt(session: SparkSession, settings: Mapping[str, str]) -> bool:
+    """Set what can be set, and tell whether the session now has all these settings."""
+    for key, value in settings.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key) or key.startswith("spark.reachweave.") or not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session.conf.getAll.items() >= settings.items()
