@@ -31,7 +31,7 @@ MIN_SALTS, MAX_SALTS = 16, 1_024
 TAILS_PER_SALT = 1_000_000
 
 # Words repeat more often in larger chunks, and each is encoded once per chunk.
-_CHUNK_BYTES = 5 << 20
+_CHUNK_BYTES = 2_500_000
 
 
 def pack_documents(

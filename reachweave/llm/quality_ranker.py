@@ -82,7 +82,7 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> Da
     return report_table(labels.sparkSession, pairs, "better bigint, worse bigint")
 
 
-def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> np.ndarray:
+def fit_ranker(workspace: Workspace, docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> np.ndarray:
     """The feature weights that best explain up to `max_pairs` preferences (better, worse), drawn by hash.
 
     Only the feature vectors of those documents leave the executors. Pairs that name a null or unknown
@@ -93,7 +93,8 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
     ids = report_table(docs.sparkSession, {(doc_id,) for pair in pairs for doc_id in pair}, "doc_id bigint")
     named = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "semi")
     texts = named.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
-    sample = texts.select("doc_id", map_text("text", text_features, "array<float>").alias("features")).toArrow()
+    described = texts.select("doc_id", map_text("text", text_features, "array<float>").alias("features"))
+    sample = workspace.save(described).df.toArrow()
     row_of = {doc_id: row for row, doc_id in enumerate(sample["doc_id"].to_pylist())}
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(text_features(b"")))
     known = [(row_of[better], row_of[worse]) for better, worse in pairs if better in row_of and worse in row_of]

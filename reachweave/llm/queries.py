@@ -117,7 +117,7 @@ def quality_ranking(spark: SparkSession, docs: DataFrame, folder: str) -> Rankin
     workspace = Workspace(spark)
     training = workspace.measure(read_table(spark, folder, "labels").where(f"{FOLD} <> 0")).select("doc_id", "quality")
     labels = lookup(training, workspace.measure(docs).select("doc_id").distinct(), ["doc_id"], "semi").save().df
-    weights = fit_ranker(docs, preferences_from_labels(labels))
+    weights = fit_ranker(workspace, docs, preferences_from_labels(labels))
     return rank_documents(workspace, docs, weights, reject=labels, score_at_cutoff=QUALITY_CUTOFF)
 
 

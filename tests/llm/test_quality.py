@@ -79,7 +79,8 @@ def test_rules_reject_junk_only_in_strata_with_enough_evidence(at_both_scales):
 def test_without_labels_nothing_is_rejected(spark, workspace, count):
     docs, labels = table(spark, mixed_corpus(count)).selectExpr("*", "'de' AS lang"), table(spark, [], LABELS)
     assert rows_of(apply_quality_rules(workspace, docs, labels).documents, "kept") == Counter([(True,)] * count)
-    ranking = rank_documents(workspace, docs, fit_ranker(docs, preferences_from_labels(labels)), labels, 0.3)
+    weights = fit_ranker(workspace, docs, preferences_from_labels(labels))
+    ranking = rank_documents(workspace, docs, weights, labels, 0.3)
     assert rows_of(ranking.scores, "predicted") == Counter([(1,)] * count)
 
 
@@ -104,7 +105,7 @@ def test_the_ranker_separates_unlabelled_documents_and_cuts_at_a_quantile(at_bot
     def check(workspace):
         docs = with_clashing_columns(table(workspace.spark, rows), "score", "strength")
         labels = table(workspace.spark, [(n, int(n % 6 > 0)) for n in range(150)], LABELS)
-        weights = fit_ranker(docs, preferences_from_labels(labels))
+        weights = fit_ranker(workspace, docs, preferences_from_labels(labels))
         ranking = rank_documents(workspace, docs, weights, labels, score_at_cutoff=0.3)
         scores = ranking.scores.collect()
         assert Counter(row.doc_id for row in scores) == Counter(doc_id for doc_id, _ in rows)
