@@ -28,7 +28,7 @@ from reachweave.plans.workspace import Saved, Sized, Workspace
 
 # Words are counted in hashed counters: about one for every two documents, within these powers of two.
 # A shared counter makes a word seem less rare than it is, which costs some work but no match.
-MIN_COUNTER_BITS, MAX_COUNTER_BITS = 15, 20
+MIN_COUNTER_BITS, MAX_COUNTER_BITS = 17, 20
 
 FIRST_WAVE = 4
 WAVE_GROWTH = 32
