@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachweave.llm.line_filters import BITMAPS, ENTRY, Rarity, enough, may_match, split_lines
@@ -12,9 +12,12 @@ from reachweave.llm.tables import worth_broadcasting
 from reachweave.plans.workspace import Saved, Workspace
 
 # The tokens are screened in up to this many shares, one after the other, which divides the disk for the shuffle.
-MAX_PASSES = 3
+MAX_PASSES = 2
 MIN_ENTRIES_PER_PASS = 1_000_000
 
+# A band holds the sizes from one power of two up to the next, so this many bits number all bands.
+_BAND_BITS = 5
+
 
 def count_words(texts: DataFrame, bits: int) -> DataFrame:
     """The `count` of each `counter` that a word of any text falls into."""
@@ -44,25 +47,49 @@ def signatures(lines: DataFrame, rarity: Rarity, ratio: Fraction) -> DataFrame:
 
 
 def screened(workspace: Workspace, lines: DataFrame, count: int, rarity: Rarity, ratio: Fraction) -> Saved:
-    """Of up to `count` prefix entries, those that pass the filters with some other line, found by semi joins.
+    """Of up to `count` prefix entries, those that pass the filters with some other line, and those of hot tokens.
 
     The shorter line of a pair has their first common token within an even shorter prefix, the indexed one.
+    One semi join finds the longer lines, and a second one their partners. The first has the shorter line's
+    band of sizes in its key, so lines of very different sizes never meet. Entries may be repeated.
     """
-    exploded = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
-    entries = exploded.withColumn("rest", F.expr("size - position")).select(*ENTRY)
     is_hot = F.col("token") >= rarity.first_hot_token
-
-    def with_partner(these: DataFrame, others: DataFrame, strategy: str) -> DataFrame:
-        renamed = others.toDF(*(f"other_{name}" for name in ENTRY)).hint(strategy)
-        return these.join(renamed, F.expr(f"token = other_token AND {may_match(ratio)}"), "semi")
-
-    found, passes = [], min(max(count // MIN_ENTRIES_PER_PASS, 1), MAX_PASSES)
+    is_indexed = F.expr(enough("rest", ratio, other_size="size"))
+    shortest_partner = f"(size * {ratio.numerator}L + {ratio.denominator - 1}) DIV {ratio.denominator}"
+    bands = F.explode(F.sequence(_band(shortest_partner), _band("size")))
+    probing = _entries(lines.withColumn("band", bands)).where(enough("rest", ratio, other_size="shiftleft(1L, band)"))
+    indexed = _entries(lines.withColumn("band", _band("size"))).where(is_indexed)
+    passing = may_match(ratio)
+
+    with_hot_token = lines.where(F.array_max("prefix") >= rarity.first_hot_token)
+    found = [workspace.save(_entries(with_hot_token).where(is_hot).select(*ENTRY))]
+    passes = min(max(count // MIN_ENTRIES_PER_PASS, 1), MAX_PASSES)
     for share in range(passes):
-        own = entries.where(f"pmod(token, {passes}) = {share}")
-        probing = own.where(~is_hot)
-        indexed = probing.where(enough("rest", ratio, other_size="size"))
-        longer = workspace.save(with_partner(probing, indexed, "merge"))
-        shorter = with_partner(indexed, longer.df, "broadcast" if worth_broadcasting(longer) else "merge")
-        found.append(workspace.save(shorter.union(longer.df).distinct().union(own.where(is_hot))))
+        is_due = ~is_hot & (F.pmod("token", passes) == share)
+        met = _with_partner(_banded(probing.where(is_due)), _banded(indexed.where(is_due)).hint("merge"), passing)
+        longer = workspace.save(met.withColumn("token", F.shiftright("token", _BAND_BITS).cast("int")))
+        # The indexed entries of `longer` find themselves, which spares the union a shuffle.
+        partners = longer.df.hint("broadcast" if worth_broadcasting(longer) else "merge")
+        shorter = _with_partner(indexed.where(is_due), partners, f"{passing} OR line_id = other_line_id")
+        found.append(workspace.save(shorter.select(*ENTRY).union(longer.df.where(~is_indexed))))
         workspace.discard(longer)
     return workspace.combine(found)
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    exploded = lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
+    return exploded.withColumn("rest", F.expr("size - position"))
+
+
+def _band(size: str) -> Column:
+    return F.expr(f"length(bin({size})) - 1")
+
+
+def _banded(entries: DataFrame) -> DataFrame:
+    """Entries whose token ends in their `band`. A key of one column is sorted much faster than one of two."""
+    return entries.withColumn("token", F.expr(f"shiftleft(bigint(token), {_BAND_BITS}) | band")).select(*ENTRY)
+
+
+def _with_partner(entries: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+    renamed = others.toDF(*(f"other_{name}" for name in ENTRY))
+    return entries.join(renamed, F.expr(f"token = other_token AND ({condition})"), "semi")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from reachweave import Workspace
-from reachweave.llm import line_dedup, line_filters, line_screen_numpy
+from reachweave.llm import line_dedup, line_filters, line_screen_numpy, line_screen_sql
 from reachweave.llm.line_dedup import dedup_lines
 from tests.graphs import record_saves, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, table, with_clashing_columns, words
@@ -72,6 +74,20 @@ def test_shared_counters_hot_words_and_other_thresholds_lose_no_match(spark, wor
     assert rows_of(cleaned) == by_all_pairs(docs, Fraction(7, 10))
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 5)])
+def test_lines_in_different_bands_of_sizes_still_meet(spark, workspace, monkeypatch, threshold):
+    monkeypatch.setattr(line_screen_sql, "MIN_ENTRIES_PER_PASS", 1)
+    rows = []
+    for size, missing, longer_first in product((2, 4, 5, 8, 9, 16, 19, 32, 39, 64, 79, 128, 256), (0, 1), (0, 1)):
+        longer = [f"{len(rows)}-{n}" for n in range(size)]
+        pair = [" ".join(longer[: math.ceil(size * threshold) - missing]), " ".join(longer)]
+        rows.append((len(rows), "\n".join(reversed(pair) if longer_first else pair)))
+    docs = table(spark, rows)
+    found = rows_of(dedup_lines(workspace, docs, float(threshold)))
+    assert found == by_all_pairs(docs, threshold)
+    assert sum(removed for _, _, removed in found) == len(rows) // 2
+
+
 def test_a_large_group_of_near_copies_costs_no_pairs_and_no_python(spark, workspace, monkeypatch, capsys):
     base = [f"word{n}" for n in range(40)]
     rows = [(n, " ".join([*base[: n % 40], f"own{n}", *base[n % 40 + 1 :]])) for n in range(3000)]
