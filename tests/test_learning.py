@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from reachweave import Workspace
+from reachweave.learning import factorization
 from reachweave.learning.embeddings import training_pairs
 from reachweave.learning.factorization import factorize
 from reachweave.learning.link_prediction import predict_links
@@ -62,3 +67,32 @@ def test_other_models_work_in_the_same_session_as_the_library(spark, workspace):
     workspace.save(spark.range(1))
     rows = with_features(spark.range(10).selectExpr("id", "double(id > 4) AS label"), ["id"])
     assert len(LogisticRegression(maxIter=2).fit(rows).transform(rows).collect()) == 10
+
+
+def test_only_hubs_shuffle_their_sums_and_shares_change_no_factor(workspace, monkeypatch, capsys):
+    ratings = [(a, b, float((a + b) % 3 == 0)) for a in range(9) for b in range(a + 1)]
+    table, save = saved(workspace, ratings, "src bigint, dst bigint, rating float"), Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda self, df, **metrics: df.explain() or save(self, df, **metrics))
+
+    def fit():
+        sides = [sorted(vectors.df.collect()) for vectors in factorize(table, dimensions=2, sweeps=1)]
+        shuffles_sums = re.search(r"Exchange .*\n.*partial_sum", capsys.readouterr().out)
+        return np.array([[node, *vector] for side in sides for node, vector in side]), bool(shuffles_sums)
+
+    whole, shuffles_sums = fit()
+    assert not shuffles_sums
+    monkeypatch.setattr(factorization, "HUB_RATINGS", 6)
+    monkeypatch.setattr(factorization, "ROWS_PER_SHARE", 30)
+    in_parts, shuffles_sums = fit()
+    assert shuffles_sums and in_parts == pytest.approx(whole, abs=1e-5)
+
+
+def test_training_pairs_leave_no_other_table_and_are_right_in_shares(workspace, monkeypatch):
+    monkeypatch.setattr(factorization, "ROWS_PER_SHARE", 1)
+    monkeypatch.setattr(factorization, "MAX_SHARES", 2)
+    edges, reach = saved_edges(workspace, chain(0, 4)), distances(chain(0, 4))
+    pairs = training_pairs(edges, 2)
+    labels = {(src, dst): reaches for src, dst, reaches in rows_of(pairs, "src", "dst", "reaches")}
+    assert labels.keys() > set(chain(0, 4)) and labels == {pair: pair in reach for pair in labels}
+    kept = {Path(urlparse(path).path) for path in edges.paths + pairs.paths}
+    assert {folder for folder in min(kept).parent.iterdir() if folder.is_dir()} == kept
