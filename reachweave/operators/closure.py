@@ -18,7 +18,7 @@ from reachweave.operators.pair_rounds import grow_pairs
 from reachweave.operators.recurrence import Recurrence
 from reachweave.operators.short_lists import ShortLists, grow_lists, unfold
 from reachweave.plans.joins import lookup
-from reachweave.plans.workspace import Sized, aggregate
+from reachweave.plans.workspace import Saved, Sized, aggregate
 
 
 class Round(NamedTuple):
@@ -81,13 +81,19 @@ def transitive_closure(
 
 
 def complete_closure(short: ShortLists, edges: Sized, recurrence: Recurrence, by: Sequence[str] = ()) -> Closure:
-    """Add the pairs of the nodes that overflowed their lists.
+    """Add the pairs of the nodes that overflowed their lists."""
+    if not short.overflowed.rows:
+        return Closure(short.pairs, short.longest, recurrence)
+    long = overflowed_pairs(short, edges, recurrence, by)
+    return Closure(short.pairs.union(long), max(short.longest, long.metrics["longest"]), recurrence)
+
+
+def overflowed_pairs(short: ShortLists, edges: Sized, recurrence: Recurrence, by: Sequence[str] = ()) -> Saved:
+    """The pairs that start at a node without a list, and their `longest` walk as a metric.
 
     Only the edges that leave such nodes are closed. Wherever a walk gets to a node with a list, that
     list is the rest of the way.
     """
-    if not short.overflowed.rows:
-        return Closure(short.pairs, short.longest, recurrence)
     leaving = lookup(edges, short.overflowed, [*by, "src"], "semi").select(*by, "src", "dst", "1L AS hops")
     marked = lookup(leaving, short.overflowed.select(*by, "src AS dst", "true AS stays"), [*by, "dst"], "left")
     marked = marked.save(staying="count(stays)")
@@ -97,8 +103,7 @@ def complete_closure(short: ShortLists, edges: Sized, recurrence: Recurrence, by
     onward = unfold(lookup(inside.rename(dst="via", hops="so_far"), short.lists.rename(src="via"), [*by, "via"]).df)
     walks = inside.df.union(onward.selectExpr(*by, "src", "dst", "so_far + hops AS hops"))
     shortest = aggregate(walks.where(F.col("hops") <= recurrence.max_hops), [*by, "src", "dst"], "min(hops) AS hops")
-    long = edges.workspace.save(shortest, longest="coalesce(max(hops), 0)")
-    return Closure(short.pairs.union(long), max(short.longest, long.metrics["longest"]), recurrence)
+    return edges.workspace.save(shortest, longest="coalesce(max(hops), 0)")
 
 
 def count_matches(closure: Closure) -> int:
@@ -116,7 +121,7 @@ def count_matches(closure: Closure) -> int:
     sides = aggregate(ends, ["node", "found"], "count_if(NOT starts) AS ending", "count_if(starts) AS starting")
     on_left = "found < round_no" if method in ("single_step", "doubling") else "found = round_no - 1"
     on_right = "found < round_no" if method == "doubling" else "found = 0"
-    in_rounds = sides.selectExpr("*", f"explode(sequence(1, {closure.rounds})) AS round_no")
+    in_rounds = sides.repartition("node").selectExpr("*", f"explode(sequence(1, {closure.rounds})) AS round_no")
     products = aggregate(
         in_rounds.where(f"{on_left} OR {on_right}"),
         ["node", "round_no"],

@@ -6,6 +6,9 @@ row per frontier pair instead of one per match, which is several times cheaper.
 No list is ever longer than MAX_LIST, so no group is larger than MAX_LIST lists. A node whose list
 would grow beyond that overflows, and so does any node that needs its list. Overflowed nodes are
 closed exactly, one row per pair, by `reachweave.operators.pair_rounds`.
+
+Nodes with similar lists need much the same lists next. In a large graph they meet at a `home`, the least
+hash in their lists, and each needed list is shuffled there once instead of once per frontier pair.
 """
 
 from __future__ import annotations
@@ -31,6 +34,12 @@ MAX_EXPECTED_MATCHES = 32_768
 # If the open nodes expect more matches than this on average, the next pass takes a shorter stride.
 AFFORDABLE_MATCHES = 1_024
 
+# A task extends about this many pairs. A home with more than a small part of that is cut into slices.
+ENDS_PER_TASK = 200_000
+ENDS_PER_HOME = 20_000
+
+_HOME = "array_min(transform(array_append(flatten(levels), src), node -> xxhash64(node)))"
+
 # `own` is a node's levels and `gathered` holds those of its frontier. Level i of the gathered lists,
 # without all that came before, is the next level. On a chain there is nothing to merge.
 _EXTENDED_LEVELS = """
@@ -109,26 +118,50 @@ class _Growth:
         *shorter, stride = self._recurrence.strides(depths, lambda depth: fits_broadcast(self._step(depth)))
         if shorter and last.metrics["expected_matches"] > AFFORDABLE_MATCHES:
             stride = shorter[-1]
-        open_lists = last.df.where("open")
+        open_lists, step = last.where("open", rows=last.metrics["open"]), self._step(stride)
         if self._recurrence.extends_all_pairs:
             ends, end_count = "flatten(levels)", last.metrics["open_pairs"]
+            open_lists = open_lists.select(*self._source, "levels", "home", "size AS ends")
         else:
             ends, end_count = "element_at(levels, -1)", last.metrics["frontier"]
-        to_extend = open_lists.selectExpr(*self._source, f"explode({ends}) AS via")
+        to_extend = open_lists.df.selectExpr(*self._source, f"explode({ends}) AS via")
         frontier = Sized(to_extend, end_count, self._workspace, is_scan=True)
-        matched = lookup(frontier, self._step(stride), [*self._by, "via"]).df
-        rows = matched.selectExpr(*self._source, "levels", "NULL AS own").union(
-            open_lists.selectExpr(*self._source, "NULL", "levels")
-        )
+        little_in_common = depths == [1] or end_count == open_lists.rows
+        if little_in_common or fits_broadcast(frontier):
+            matched = lookup(frontier, step, [*self._by, "via"]).df.selectExpr(*self._source, "levels", "NULL AS own")
+            rows = matched.union(open_lists.df.selectExpr(*self._source, "NULL", "levels"))
+        else:
+            rows = self._matched_at_homes(open_lists, ends, end_count, step)
         groups = aggregate(
             rows,
-            self._source,
+            rows.drop("levels", "own").columns,
             "collect_list(levels) AS gathered",
             "flatten(collect_list(own)) AS own",
             "max(levels IS NULL AND own IS NULL) AS overflowed",
         )
         self._save(groups.selectExpr(*self._source, f"{_EXTENDED_LEVELS} AS levels"), depths[-1] + stride)
 
+    def _matched_at_homes(self, open_lists: Sized, ends: str, end_count: int, step: Sized) -> DataFrame:
+        """Each node's `own` list and the `levels` of its ends, partitioned so that grouping them needs no shuffle."""
+        crowded = open_lists.aggregate(["home"], f"ceil(sum(ends) / {ENDS_PER_HOME}) AS slices").where("slices > 1")
+        asking = lookup(open_lists, crowded.save(), ["home"], "left").df.selectExpr(
+            "hash(home, pmod(xxhash64(src), coalesce(slices, 1))) AS home", *self._source, "levels", "true AS asks"
+        )
+        wanted = self._workspace.save(asking.selectExpr("home", *self._by, f"explode({ends}) AS via").distinct())
+        fetched = lookup(wanted, step, [*self._by, "via"]).df.selectExpr("home", *self._by, "via", "levels", "false")
+        tasks = max(self._workspace.spark.sparkContext.defaultParallelism, end_count // ENDS_PER_TASK)
+        together = asking.union(fetched).repartition(tasks, "home")
+        # A node's own list stays in a row without `via`. A fetched list comes first among the rows that ask for it.
+        by_end = together.selectExpr("*", f"explode(if(asks, concat({ends}, array(NULL)), array(src))) AS via")
+        lean = by_end.selectExpr(
+            "home", *self._source, "via", "asks", "if(asks AND via IS NOT NULL, NULL, levels) AS list"
+        )
+        same_end = f"(PARTITION BY {', '.join(['home', *self._by, 'via'])} ORDER BY asks ROWS UNBOUNDED PRECEDING)"
+        served = lean.selectExpr("*", f"first(list) OVER {same_end} AS onward", f"first(asks) OVER {same_end} AS unmet")
+        return served.where("asks AND (via IS NULL OR NOT unmet)").selectExpr(
+            "home", *self._source, "if(via IS NULL, NULL, onward) AS levels", "if(via IS NULL, list, NULL) AS own"
+        )
+
     def result(self) -> ShortLists:
         current = self._current()
         overflowed = self._total("overflowed")
@@ -153,6 +186,7 @@ class _Growth:
             f"if({fits}, size, 0) AS size",
             f"{fits} AND ends > 0 AS open",
             "ends",
+            f"if({fits} AND ends > 0 AND {depth} > 1, {_HOME}, NULL) AS home",
             f"{depth} AS depth",
         )
         saved = self._workspace.save(

@@ -22,6 +22,9 @@ METRICS_TIMEOUT_SECONDS = 30
 # Node ids rarely repeat enough for dictionaries, and nothing here looks for a _SUCCESS file.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Tables keyed by node hold ids and sketches, which Snappy hardly shrinks.
+_NODE_COLUMNS = {"src", "node", "component", "hub"}
+
 # Free the shuffle files of a write when it ends, and hand Python small batches, unless the caller says otherwise.
 _TWIN_DEFAULTS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -57,6 +60,8 @@ def write_counted(
     aggregates = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **metrics}.items()]
     # A union runs in the session of its first part, and the optimizer drops a part that is empty.
     adopted = twin.read.schema(df.schema).parquet().limit(0).union(df)
+    if not _NODE_COLUMNS.isdisjoint(df.columns):
+        options = {"compression": "zstd", **options}
     observation, delivery = Observation(), SimpleQueue()
     adopted.observe(observation, *aggregates).write.options(**_WRITE_OPTIONS, **options).parquet(path)
     Thread(target=lambda: delivery.put(observation.get), daemon=True).start()

@@ -7,7 +7,7 @@ from functools import partial
 
 import pytest
 
-from reachweave import as_pairs, compose, preview, reverse, transitive_closure, union
+from reachweave import Workspace, as_pairs, compose, preview, reverse, transitive_closure, union
 from reachweave.operators import short_lists
 from reachweave.operators.closure import count_matches
 from reachweave.operators.recurrence import METHODS, Recurrence
@@ -21,6 +21,7 @@ from tests.graphs import (
     complete,
     distances,
     pairs_table,
+    record_saves,
     rows_of,
     saved,
     saved_edges,
@@ -173,3 +174,17 @@ def test_preview_lists_the_numerically_first_pairs(spark):
     pairs = report_table(spark, [(n % 2, n, 0) for n in range(-20, 20)], "parity int, src bigint, dst bigint")
     assert rows_of(preview(pairs, 2)) == Counter([(1, -20, 0), (2, -19, 0)])
     assert rows_of(preview(pairs, 1, by=["parity"])) == Counter([(0, 1, -20, 0), (1, 1, -19, 0)])
+
+
+@pytest.mark.parametrize("method", ["single_step", "doubling"])
+def test_nodes_with_similar_lists_fetch_together_even_in_a_sliced_home(shuffling_spark, monkeypatch, method):
+    monkeypatch.setattr(short_lists, "ENDS_PER_HOME", 1000)
+    starts, middles = range(60), range(200, 240)
+    edges = [(a, 100) for a in starts] + [(100, b) for b in middles] + [(b, HIGHEST) for b in middles[::2]]
+    written = record_saves(monkeypatch)
+    with Workspace(shuffling_spark) as workspace:
+        closure = transitive_closure(saved_edges(workspace, edges), method)
+        assert rows_of(closure.pairs, "src", "dst", "hops") == with_values(distances(edges))
+    fetched = sum(table.rows for table in written if table.df.columns == ["home", "via"])
+    assert 0 < fetched < len(starts) * len(middles) / 3
+    assert any(table.rows for table in written if table.df.columns == ["home", "slices"])

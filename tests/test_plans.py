@@ -173,3 +173,9 @@ def test_labels_that_improve_again_and_again_end_at_their_best(workspace, monkey
     start = saved(workspace, [(0, 0)], "node bigint, total bigint")
     totals = propagate(start, edges, [Label("total", send="total + cost")])
     assert rows_of(totals) == Counter((node, node if node <= 7 else 100) for node in range(100))
+
+
+def test_tables_of_nodes_are_compressed_harder_than_others(spark, workspace):
+    for column, codec in (("node", "zstd"), ("doc_id", "snappy")):
+        files = workspace.save(spark.range(3).toDF(column)).df.inputFiles()
+        assert {name.split(".")[-2] for name in files} == {codec}
