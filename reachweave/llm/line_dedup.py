@@ -62,7 +62,9 @@ def later_matches(workspace: Workspace, docs: DataFrame, threshold: float = 0.8,
     texts = docs.select(document_key().alias("key"), "text")
     screen = line_screen_sql if native else line_screen_numpy
     bits = min(max(texts.count().bit_length() - 1, MIN_COUNTER_BITS), MAX_COUNTER_BITS)
-    rarity = Rarity.of(_collected(screen.count_words(texts, bits), 1 << bits))
+    tally = screen.count_words(texts, bits)
+    # Saving runs Python in small batches and in the workers that the later steps use, so no second set stays idle.
+    rarity = Rarity.of(_collected(tally if native else workspace.save(tally).df, 1 << bits))
     worded = split_lines(texts).where("ltrim(line) <> ''").withColumn("digest", F.xxhash64("line"))
     signed = screen.signatures(worded, rarity, ratio).drop("line")
     lines = workspace.save(signed.withColumn("line_id", F.monotonically_increasing_id()), entries="sum(size(prefix))")

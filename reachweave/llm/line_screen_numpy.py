@@ -6,6 +6,8 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +66,16 @@ def screened(workspace: Workspace, lines: DataFrame, count: int, rarity: Rarity,
     pack = partial(_packed, math.ceil(count / ENTRIES_PER_BUCKET), first_hot_token)
     parcels = lines.select("line_id", "size", "prefix", *BITMAPS).mapInArrow(pack, "bucket bigint, entries binary")
 
-    def screen(bucket: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(bucket["entries"].to_pylist()), _ENTRY)
-        is_hot = entries["token"].astype(np.int64) >= first_hot_token
-        passing = np.concatenate([entries[is_hot], _with_partner(entries[~is_hot], ratio)])
-        return pa.table({name: passing[name] for name in ENTRY})
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["entries"].to_pylist()))
+        for _, bucket in groupby(rows, itemgetter(0)):
+            entries = np.frombuffer(b"".join(parcel for _, parcel in bucket), _ENTRY)
+            is_hot = entries["token"].astype(np.int64) >= first_hot_token
+            passing = np.concatenate([entries[is_hot], _with_partner(entries[~is_hot], ratio)])
+            yield pa.record_batch({name: passing[name] for name in ENTRY})
 
     schema = f"token int, line_id bigint, size int, rest int, {_BITMAP_SCHEMA}"
-    return workspace.save(parcels.groupBy("bucket").applyInArrow(screen, schema))
+    return workspace.save(parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(screen, schema))
 
 
 def _hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

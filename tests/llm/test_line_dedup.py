@@ -105,3 +105,12 @@ def test_an_empty_table_stays_empty_and_a_wrong_threshold_is_refused(spark, work
     assert not rows_of(dedup_lines(workspace, table(spark, []), native=False))
     with pytest.raises(ValueError, match="threshold"):
         dedup_lines(workspace, table(spark, []), threshold=0)
+
+
+def test_all_python_steps_stream_batches_through_the_workspace(spark, workspace, monkeypatch, capsys):
+    save = Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda self, df, **metrics: df.explain() or save(self, df, **metrics))
+    docs = table(spark, [(1, "p q r s"), (2, "p q r s t\nu v")])
+    assert rows_of(dedup_lines(workspace, docs, native=False)) == by_all_pairs(docs, Fraction(4, 5))
+    plans = capsys.readouterr().out
+    assert "MapInArrow tally" in plans and "MapInArrow screen" in plans and "FlatMapGroups" not in plans
