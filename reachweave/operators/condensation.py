@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachweave.operators.closure import complete_closure, transitive_closure
+from reachweave.operators.closure import overflowed_pairs, transitive_closure
 from reachweave.operators.components import strong_components
 from reachweave.operators.recurrence import Recurrence
 from reachweave.operators.relations import PAIR, both_ways, compose, degrees, reverse_edges
@@ -96,16 +96,27 @@ class Condensation:
     def acyclic_links(self) -> Sized:
         return self.links.where("src <> dst").select(*PAIR)
 
-    @cached_property
+    @property
     def reach(self) -> Sized:
-        """All pairs of components where a node of `src` reaches a node of `dst`.
+        """All pairs of components where a node of `src` reaches a node of `dst`."""
+        return self.sized_reach.select(*PAIR)
+
+    @cached_property
+    def sized_reach(self) -> Saved:
+        """The same pairs with `src_size` and `dst_size`. Only the list of the node that names a component is unfolded.
 
         Overflowed nodes may form large components, so they go on by the links between components
         rather than by their own edges. A single one cannot, and spares the work of finding the links.
         """
-        links = self.links if self.short_lists.overflowed.rows > 1 else self._edges
-        pairs = complete_closure(self.short_lists, links, Recurrence()).pairs
-        return lookup_ends(pairs, self.components.select("node"), "semi").select(*PAIR).save()
+        short, starts = self.short_lists, self.components.rename(node="src", size="src_size")
+        lists = lookup(short.lists, starts, ["src"]).select("src", "src_size", "flatten(levels) AS reached")
+        lists = lists.save(pairs="coalesce(sum(size(reached)), 0)")
+        unfolded = lists.df.selectExpr("src", "src_size", "explode(reached) AS dst")
+        pairs = Sized(unfolded, lists.metrics["pairs"], lists.workspace, is_scan=True)
+        if short.overflowed.rows:
+            long = overflowed_pairs(short, self.links if short.overflowed.rows > 1 else self._edges, Recurrence())
+            pairs = pairs.union(lookup(long.select(*PAIR), starts, ["src"]).save())
+        return lookup(pairs, self.components.rename(node="dst", size="dst_size"), ["dst"]).save()
 
     @cached_property
     def split_reach(self) -> SplitReach:
@@ -156,7 +167,7 @@ class Condensation:
 
 def condensed_closure(graph: Condensation) -> DataFrame:
     """The closure as pairs of components, each with the `node_pairs` that it stands for."""
-    return lookup_ends(graph.reach, graph.components).df.selectExpr(
+    return graph.sized_reach.df.selectExpr(
         "src AS src_component", "dst AS dst_component", "src_size * dst_size AS node_pairs"
     )
 

@@ -229,3 +229,12 @@ def test_repairing_distances_equals_searching_again(workspace, monkeypatch, seed
     )
     expected = Counter((node, old.get(node), new.get(node)) for node in old | new if old.get(node) != new.get(node))
     assert expected and rows_of(changes) == expected
+
+
+def test_only_one_list_of_a_component_is_unfolded(workspace, monkeypatch):
+    joined, lookup = [], condensation.lookup
+    monkeypatch.setattr(condensation, "lookup", lambda left, *args: joined.append(left.rows) or lookup(left, *args))
+    monkeypatch.setattr(short_lists, "unfold", lambda _: pytest.fail("all lists were unfolded"))
+    graph = Condensation(saved_edges(workspace, [*chain(0, 6), (6, 0), (3, 9)]))
+    assert rows_of(condensation.condensed_closure(graph)) == Counter([(0, 0, 49), (0, 9, 7)])
+    assert max(joined) == 8
