@@ -22,7 +22,7 @@ from reachweave.operators.relations import PAIR, both_ways, compose, degrees, re
 from reachweave.operators.search import spread
 from reachweave.operators.short_lists import ShortLists, grow_lists
 from reachweave.plans.concurrency import run_together
-from reachweave.plans.joins import join, lookup, lookup_ends
+from reachweave.plans.joins import join, lookup, lookup_ends, one_to_one
 from reachweave.plans.propagation import Label
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
@@ -109,8 +109,11 @@ class Condensation:
         rather than by their own edges. A single one cannot, and spares the work of finding the links.
         """
         short, starts = self.short_lists, self.components.rename(node="src", size="src_size")
-        lists = lookup(short.lists, starts, ["src"]).select("src", "src_size", "flatten(levels) AS reached")
-        lists = lists.save(pairs="coalesce(sum(size(reached)), 0)")
+        lists = short.lists.select("src", "sort_array(flatten(levels)) AS reached")
+        # Nodes on cycles that have the same list are one component, which only the least of them can name.
+        cyclic = lists.where("array_contains(reached, src)").aggregate(["reached"], "min(src) AS src")
+        lists = lists.where("NOT array_contains(reached, src)").union(cyclic).at_most(lists.rows)
+        lists = one_to_one(lists, starts, ["src"]).save(pairs="coalesce(sum(size(reached)), 0)")
         unfolded = lists.df.selectExpr("src", "src_size", "explode(reached) AS dst")
         pairs = Sized(unfolded, lists.metrics["pairs"], lists.workspace, is_scan=True)
         if short.overflowed.rows:

@@ -9,6 +9,7 @@ closed exactly, one row per pair, by `reachweave.operators.pair_rounds`.
 
 Nodes with similar lists need much the same lists next. In a large graph they meet at a `home`, the least
 hash in their lists, and each needed list is shuffled there once instead of once per frontier pair.
+Before that, `reachweave.operators.islands` finishes the lists that need not travel at all.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from reachweave.operators.islands import close_islands
 from reachweave.operators.recurrence import Recurrence
 from reachweave.plans.joins import fits_broadcast, lookup
 from reachweave.plans.workspace import Saved, Sized, aggregate
@@ -85,6 +87,18 @@ def grow_lists(edges: Sized, recurrence: Recurrence, by: Sequence[str] = ()) ->
     return _Growth(edges, recurrence, by).run().result()
 
 
+def island_lists(edges: Sized) -> ShortLists:
+    """Only the lists of a large graph's small islands. All other nodes with an outgoing edge count as overflowed."""
+    first = _Growth(edges, Recurrence(), ()).passes[0]
+    others = first.metrics["open"] + first.metrics["overflowed"]
+    return ShortLists(
+        first.where("size > 0 AND NOT open", rows=first.rows - others).select("src", "levels"),
+        first.where("size = 0 OR open", rows=others).select("src"),
+        first.metrics["finished_pairs"],
+        first.metrics["longest"],
+    )
+
+
 def shortcuts(edges: Sized, by: Sequence[str] = ()) -> Sized:
     """Pairs at a `length` of 8, 16, 32, ... hops, wherever the graph is thin enough for short lists."""
     passes = edges.workspace.combine(_Growth(edges, Recurrence("doubling"), by).run().passes)
@@ -106,7 +120,14 @@ class _Growth:
         hubs = edges.aggregate(self._source, f"count(1) > {MAX_LIST} AS is_hub").where("is_hub")
         marked = lookup(edges, hubs.at_most(edges.rows // MAX_LIST), self._source, "left")
         neighbours = "if(max(is_hub), NULL, array(collect_list(if(is_hub, NULL, dst)))) AS levels"
-        self._save(aggregate(marked.df, self._source, neighbours), depth=1)
+        lists = aggregate(marked.df, self._source, neighbours)
+        # Only delta rounds that may be fused and have no limit can all run at once.
+        if recurrence == Recurrence() and not fits_broadcast(edges):
+            starts = self._workspace.save(lists)
+            self._save(close_islands(starts, edges.rows, MAX_LIST, by), depth=1, closed="closed")
+            self._workspace.discard(starts)
+        else:
+            self._save(lists, depth=1)
 
     def run(self) -> _Growth:
         while self.passes[-1].metrics["open"]:
@@ -172,8 +193,8 @@ class _Growth:
             max(saved.metrics["longest"] for saved in self.passes),
         )
 
-    def _save(self, lists: DataFrame, depth: int) -> None:
-        goes_on = depth < self._recurrence.max_hops
+    def _save(self, lists: DataFrame, depth: int, closed: str = "false") -> None:
+        goes_on = f"{depth < self._recurrence.max_hops} AND NOT {closed}"
         measured = lists.selectExpr(
             "*",
             "size(flatten(levels)) AS size",

@@ -15,11 +15,11 @@ from dataclasses import replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachweave.plans.workspace import Sized, aggregate
+from reachweave.plans.workspace import Saved, Sized, aggregate
 
 # A key is split only if it would give one task more rows than this setting says.
 HOT_KEY_ROWS_SETTING = "spark.reachweave.hotKeyRows"
@@ -105,6 +105,20 @@ def lookup(left: Sized, right: Sized, on: Sequence[str], how: str = "inner") ->
     return Sized(joined, left.rows, left.workspace)
 
 
+def one_to_one(left: Sized, right: Sized, on: Sequence[str], how: str = "inner") -> Sized:
+    """A `lookup` for rows that have no key twice. None can be hot, so they are neither saved nor probed."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return lookup(left, right, on, how)
+    return Sized(left.df.join(right.df.hint("merge"), list(on), how), left.rows, left.workspace)
+
+
+def without_hot_keys(table: Sized, on: Sequence[str]) -> DataFrame:
+    """The rows of the keys that one task can hold. The caller must be right whichever keys these are."""
+    if table.rows <= _hot_key_rows(table.workspace.spark):
+        return table.df
+    return table.df.join(F.broadcast(_plan_grids(list(on), table).df), _is_hot(on), "anti")
+
+
 def lookup_ends(edges: Sized, nodes: Sized, how: str = "inner") -> Sized:
     """Look up both ends of edges in a table keyed by `node`; its columns come as src_* and dst_*."""
     values = [name for name in nodes.df.columns if name != "node"]
@@ -258,7 +272,7 @@ def _task_count(spark: SparkSession) -> int:
     return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _plan_grids(on: list[str], left: Sized, right: Sized | None = None) -> Sized:
+def _plan_grids(on: list[str], left: Sized, right: Sized | None = None) -> Saved:
     """For each hot key, the number of slices that each side is cut into.
 
     Without `right` only the left side is cut, as outer, semi and anti joins require.
@@ -301,6 +315,10 @@ def _grid_join(left: Sized, right: Sized, on: list[str], how: str, grids: Sized)
     return left_cells.join(right_cells.hint("merge"), on + _CELL, how).drop(*_CELL)
 
 
+def _is_hot(on: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
+
+
 def _into_cells(df: DataFrame, on: list[str], grids: Sized, own: str, other: str) -> DataFrame:
     """Put each row into one slice of its own side, and copy it to every slice of the other side.
 
@@ -308,8 +326,7 @@ def _into_cells(df: DataFrame, on: list[str], grids: Sized, own: str, other: str
     repeats. A null key can be hot too, as an outer join keeps its rows.
     """
     columns = [f"`{name}`" for name in df.columns]
-    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in on))
-    return df.join(F.broadcast(grids.df), is_hot, "left").selectExpr(
+    return df.join(F.broadcast(grids.df), _is_hot(on), "left").selectExpr(
         *columns,
         f"if({own}_slices > 1, int(pmod(xxhash64({', '.join(columns)}), {own}_slices)), 0) AS {own}_slice",
         f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
