@@ -81,7 +81,7 @@ def join(left: Sized, right: Sized, on: Sequence[str]) -> DataFrame:
         return left.df.join(right.df.hint("merge"), on)
     if not (left.is_scan and right.is_scan):
         return join(left.as_scan(), right.as_scan(), on)
-    return _grid_join(left, right, on, "inner", _plan_grids(on, left, right))
+    return _grid_join(narrow(left, right, on), narrow(right, left, on), on, "inner", _plan_grids(on, left, right))
 
 
 def lookup(left: Sized, right: Sized, on: Sequence[str], how: str = "inner") -> Sized:
@@ -101,7 +101,7 @@ def lookup(left: Sized, right: Sized, on: Sequence[str], how: str = "inner") ->
     elif not left.is_scan:
         return lookup(left.save(), right, on, how)
     else:
-        joined = _grid_join(left, right, on, how, _plan_grids(on, left))
+        joined = _grid_join(left, narrow(right, left, on), on, how, _plan_grids(on, left))
     return Sized(joined, left.rows, left.workspace)
 
 
@@ -134,12 +134,20 @@ def narrow(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
     This only saves a later shuffle some work. The caller must be right with or without it.
     """
     keys = wanted.select(*on)
-    if keys.rows * 4 > table.rows or not fits_broadcast(keys):
+    if keys.rows * 4 > table.rows or not can_narrow_by(keys):
         return table
-    kept = _by_key(table, keys, on).df.join(F.broadcast(keys.df), list(on), "semi")
+    if fits_broadcast(keys):
+        kept = _by_key(table, keys, on).df.join(F.broadcast(keys.df), list(on), "semi")
+    else:
+        kept = _sieved(table.df, keys)
     return Sized(kept, table.rows, table.workspace, table.is_scan and keys.is_scan)
 
 
+def can_narrow_by(keys: Sized) -> bool:
+    """Whether the keys can be broadcast, or else a bitmap that has at least two bits for each of them."""
+    return fits_broadcast(keys) or 0 < 2 * keys.rows <= 64 * _bitmap_words(keys)
+
+
 def overlay(table: Sized, changes: Sized, on: Sequence[str]) -> Sized:
     """A table in which `changes` replace the rows of their keys. A few of them cause no copy of it."""
     changed = lookup(table, changes, on, "anti").union(changes)
@@ -250,6 +258,23 @@ def _by_key(table: Sized, wanted: Sized, on: Sequence[str]) -> Sized:
     return Sized(kept, table.rows, table.workspace, table.is_scan, table.payload_bytes)
 
 
+def _bitmap_words(keys: Sized) -> int:
+    """Up to 16 bits per key, within the broadcast threshold. A numbered word takes 24 bytes as a row."""
+    return min(keys.rows // 4 + 1, broadcast_limit(keys.workspace.spark) // 24)
+
+
+def _sieved(df: DataFrame, keys: Sized) -> DataFrame:
+    """The rows whose key hashes to the bit of a wanted key: all wanted rows and some others."""
+    on = keys.df.columns
+    if df.select(*on).dtypes != keys.df.dtypes or proven_bytes(keys) == math.inf:
+        # Values of different types, or strings under a collation, can be equal and yet hash differently.
+        return df
+    bit = f"pmod(xxhash64({', '.join(on)}), {64 * _bitmap_words(keys)}L)"
+    word, mask = f"{bit} DIV 64", f"shiftleft(1L, int({bit} % 64))"
+    bitmap = aggregate(keys.df.selectExpr(f"{word} AS _word", f"{mask} AS _mask"), ["_word"], "bit_or(_mask) AS _bits")
+    return df.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {mask} <> 0"), "semi")
+
+
 def _better_to_broadcast(table: Sized, other: Sized) -> bool:
     return fits_broadcast(table) and (table.rows < other.rows or not fits_broadcast(other))
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachweave.plans.joins import RepeatedJoin, fits_broadcast, narrow
+from reachweave.plans.joins import RepeatedJoin, can_narrow_by, fits_broadcast, narrow
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 # Up to this many labelled rows a pass costs more to start than to run. If the edges can be
@@ -147,7 +147,7 @@ class Propagation:
             self._workspace.discard(logged)
             self._log, self._outdated_rows = [saved], 0
             return saved
-        if few_senders and fits_broadcast(senders.select(*self._ids)):
+        if few_senders and can_narrow_by(senders.select(*self._ids)):
             merged = aggregate(offers, self._ids, *(label.merged for label in self._labels))
             return self._run_sparse_pass(self._workspace.save(merged), known)
         if self._search_keys:
