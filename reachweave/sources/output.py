@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from reachweave.sources.files import ScratchFolder
 
+# Neither Snappy nor a dictionary shrinks node ids much.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 class OutputFolder:
     """Named results below one path. A rerun replaces them, but only once it has succeeded.
@@ -43,7 +46,7 @@ class OutputFolder:
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table and return it as read back."""
         with self.replacing(name) as draft:
-            table.write.parquet(draft, partitionBy=list(partition_by) or None)
+            table.write.options(**_PARQUET_OPTIONS).parquet(draft, partitionBy=list(partition_by) or None)
         return self.read(name, table.schema).select(*table.columns)
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
