@@ -15,10 +15,11 @@ from typing import NamedTuple
 
 from reachweave.functions.summaries import may_contain, overlap_sketch
 from reachweave.operators.condensation import Condensation
+from reachweave.operators.estimates import summarize_both_ways
 from reachweave.operators.relations import PAIR, both_ways
 from reachweave.operators.search import spread
 from reachweave.plans.concurrency import run_together
-from reachweave.plans.joins import lookup, lookup_ends
+from reachweave.plans.joins import lookup, lookup_ends, one_to_one
 from reachweave.plans.propagation import Label
 from reachweave.plans.workspace import Sized
 
@@ -46,12 +47,15 @@ def build_filters(graph: Condensation, sketch_bits: int = SKETCH_BITS) -> ReachF
     weights = [f"{_weight(order, 'node')} AS {name}" for order, name in enumerate(_DEPTHS)]
     deeper = [Label(name, "max", f"{name} + {_weight(order, 'dst')}") for order, name in enumerate(_DEPTHS)]
     itself = starts.select("*", "node AS member").aggregate(["backward", "node"], *sketch.build)
-    summaries = run_together(
+    # Weights are positive, so the heaviest walk to a node starts where no arc ends.
+    roots = one_to_one(starts, arcs.select("backward", "dst AS node").distinct(), ["backward", "node"], "anti")
+    depths, others = run_together(
         arcs.workspace.spark,
-        lambda: spread(starts.select("*", *weights), arcs.select("*", "1 AS length"), deeper, keys=["backward"]),
-        lambda: spread(itself, arcs, sketch.labels, keys=["backward"]),
+        lambda: spread(roots.select("*", *weights), arcs.select("*", "1 AS length"), deeper, keys=["backward"]),
+        lambda: summarize_both_ways(graph.acyclic_links, sketch).rename(downstream="backward"),
     )
-    return ReachFilters(graph.cyclic_members, *summaries)
+    sketches = itself.union(others).aggregate(["backward", "node"], *(label.merged for label in sketch.labels))
+    return ReachFilters(graph.cyclic_members, depths, sketches.at_most(starts.rows))
 
 
 def screen_requests(requests: Sized, filters: ReachFilters) -> Sized:
