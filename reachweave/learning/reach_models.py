@@ -21,7 +21,7 @@ from reachweave.operators.condensation import Condensation, reach_counts
 from reachweave.operators.hub_index import ask_index, build_index
 from reachweave.operators.relations import PAIR, nodes
 from reachweave.plans.concurrency import run_together
-from reachweave.plans.joins import lookup, lookup_ends
+from reachweave.plans.joins import lookup, lookup_ends, one_to_one
 from reachweave.plans.workspace import Saved, Sized
 
 log = logging.getLogger(__name__)
@@ -99,7 +99,7 @@ def predict_reach_sizes(edges: Sized) -> ReachSizes:
 
 
 def _describe_pairs(requests: Sized, edges: Sized) -> Saved:
-    around = lookup(two_hop_sketches(edges, nodes(requests).save()), degree_profiles(edges), ["node"]).save()
+    around = one_to_one(two_hop_sketches(edges, nodes(requests).save()), degree_profiles(edges), ["node"]).save()
     return lookup_ends(requests, around, "left").select(
         "request_id",
         *(f"{end}_{name}" for end in PAIR for name in DEGREE_FEATURES),

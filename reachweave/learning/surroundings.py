@@ -39,11 +39,11 @@ def two_hop_sketches(edges: Sized, wanted: Sized) -> Sized:
     steps = lookup(arcs, wanted.rename(node="src"), ["src"], "semi").select("backward", "src AS node", "dst")
     for backward in ("false", "true"):
         steps = steps.union(wanted.select(f"{backward} AS backward", "node", "node AS dst"))
-    two_hops = lookup(steps, one_hop.rename(src="dst"), ["backward", "dst"], "left").aggregate(
-        ["backward", "node"],
-        f"theta_union(theta_sketch_agg(node, {SKETCH_BITS}), theta_union_agg(beyond, {SKETCH_BITS}), {SKETCH_BITS})"
-        " AS sketch",
-    )
-    return two_hops.aggregate(
-        ["node"], "max(if(backward, NULL, sketch)) AS ahead", "max(if(backward, sketch, NULL)) AS behind"
+
+    def on_side(condition: str) -> str:
+        others = f"theta_union_agg(if({condition}, beyond, NULL), {SKETCH_BITS})"
+        return f"theta_union(theta_sketch_agg(node, {SKETCH_BITS}), {others}, {SKETCH_BITS})"
+
+    return lookup(steps, one_hop.rename(src="dst"), ["backward", "dst"], "left").aggregate(
+        ["node"], f"{on_side('NOT backward')} AS ahead", f"{on_side('backward')} AS behind"
     )
