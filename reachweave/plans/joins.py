@@ -220,7 +220,8 @@ class RepeatedJoin:
             rows, self.fixed = rows.as_scan(), self.fixed.as_scan()
         if fits_broadcast(rows) or fits_broadcast(self.fixed):
             return lookup(self.fixed, rows, self._on).df if unique_keys else join(rows, self.fixed, self._on)
-        if not unique_keys and (grids := _plan_grids(self._on, rows, self.fixed)).rows:
+        # A key that is hot in the fixed table alone is already split in the cache.
+        if not unique_keys and (grids := _plan_grids(self._on, rows, self.fixed)).metrics["repeated_on_left"]:
             return _grid_join(rows, self.fixed, self._on, "inner", grids)
         fixed, grids = self._prepared or self._prepare()
         cells = _into_cells(rows.df, self._on, grids, "_right", "_left")
@@ -327,8 +328,9 @@ def _plan_grids(on: list[str], left: Sized, right: Sized | None = None) -> Saved
         *(f"{key} AS _hot_{key}" for key in on),
         f"int(ceil(cells / {right_slices})) AS _left_slices",
         f"int({right_slices}) AS _right_slices",
+        "left_rows AS _left_rows",
     )
-    return left.workspace.save(grids)
+    return left.workspace.save(grids, repeated_on_left="count_if(_left_rows > 1)")
 
 
 def _grid_join(left: Sized, right: Sized, on: list[str], how: str, grids: Sized) -> DataFrame:
