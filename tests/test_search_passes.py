@@ -17,3 +17,12 @@ def test_a_hub_of_the_fixed_side_alone_is_served_from_the_cache(shuffling_spark,
         joined.explain()
         assert "InMemoryTableScan" in capsys.readouterr().out
         assert rows_of(joined, "src", "dst") == Counter([*edges, (1, 2)])
+
+
+def test_the_visits_of_open_questions_are_looked_up_once_per_pass(shuffling_spark, monkeypatch):
+    written = record_saves(monkeypatch)
+    with Workspace(shuffling_spark) as workspace:
+        questions = saved(workspace, [(1, 3, None)], "src bigint, dst bigint, max_hops int")
+        walks = shortest_walks(questions, saved_edges(workspace, chain(1, 3)), routes=True)
+        assert [row.route for row in walks.df.collect()] == [[1, 2, 3]]
+    assert [table.rows for table in written if {"node", "go_out"} <= set(table.df.columns)] == [2]
