@@ -56,7 +56,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose words are at least 80% those of an earlier line."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return dedup_lines(Workspace(spark), docs, native=False)
+    return dedup_lines(Workspace(spark), docs)
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
