@@ -42,7 +42,10 @@ def extend_closure(stored: Sized, stored_links: Sized, added: Sized) -> Extensio
     seeds = workspace.save(aggregate(offers, ["source", "node"], "min(since) AS since"))
     settled = stored.select("src AS source", "dst AS node", "since")
     if stored.rows:
-        settled = lookup(settled, seeds.select("source").distinct(), ["source"], "semi").save()
+        sources = seeds.select("source").distinct().save()
+        # Pairs of other sources do no harm, so a filter on the scan is enough where there is one.
+        nearby = narrow(settled, sources, ["source"])
+        settled = (lookup(settled, sources, ["source"], "semi") if nearby is settled else nearby).save()
     since = Label("since", send="greatest(since, opened)")
     improved = propagate(seeds, edges, [since], keys=["source"], settled=settled)
     return Extension(improved.rename(source="src", node="dst"), links)
