@@ -25,8 +25,11 @@ def strong_components(edges: Sized, short: ShortLists) -> Saved:
     """Group the nodes that can all reach one another, given the graph's finished short lists.
 
     Nodes on cycles share a component exactly if their lists hold the same nodes, so such a group is
-    no larger than a list. A component with any overflowed node is found by sweeps instead.
+    no larger than a list. A component with any overflowed node is found by sweeps instead. The edges that
+    leave condensed islands are not needed.
     """
+    if condensed := short.condensed:
+        short = short._replace(lists=condensed.other_lists)
     on_cycles = short.lists.select("src AS node", "sort_array(flatten(levels)) AS reached").where(
         "array_contains(reached, node)"
     )
@@ -37,6 +40,9 @@ def strong_components(edges: Sized, short: ShortLists) -> Saved:
             "count(1) OVER (PARTITION BY reached) AS component_size",
         )
     )
+    if condensed:
+        ends = condensed.links.select("dst AS node", "dst AS component", "1L AS component_size")
+        members = members.union(condensed.members).union(ends)
     if short.overflowed.rows:
         overflowed = short.overflowed.rename(src="node")
         upstream = lookup(short.pairs, short.overflowed.rename(src="dst"), ["dst"], "semi").select("src AS node")

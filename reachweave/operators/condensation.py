@@ -20,7 +20,7 @@ from reachweave.operators.components import strong_components
 from reachweave.operators.recurrence import Recurrence
 from reachweave.operators.relations import PAIR, both_ways, compose, degrees, reverse_edges
 from reachweave.operators.search import spread
-from reachweave.operators.short_lists import ShortLists, grow_lists
+from reachweave.operators.short_lists import ShortLists, condensed_lists
 from reachweave.plans.concurrency import run_together
 from reachweave.plans.joins import join, lookup, lookup_ends, one_to_one
 from reachweave.plans.propagation import Label
@@ -72,7 +72,7 @@ class Condensation:
     @cached_property
     def members(self) -> Saved:
         """Every `node` with its `component` and the `component_size`."""
-        return strong_components(self._edges, self.short_lists)
+        return strong_components(self._other_edges, self.short_lists)
 
     @property
     def cyclic_members(self) -> Sized:
@@ -89,8 +89,10 @@ class Condensation:
     @cached_property
     def links(self) -> Saved:
         """The number of `edges` from one component to another, or within one that has a cycle."""
-        ends = lookup_ends(self._edges, self.members.select("node", "component"))
-        return ends.select("src_component AS src", "dst_component AS dst").aggregate(PAIR, "count(1) AS edges").save()
+        ends = lookup_ends(self._other_edges, self.members.select("node", "component"))
+        links = ends.select("src_component AS src", "dst_component AS dst").aggregate(PAIR, "count(1) AS edges")
+        condensed = self.short_lists.condensed
+        return (links.union(condensed.links) if condensed else links).save()
 
     @property
     def acyclic_links(self) -> Sized:
@@ -102,14 +104,15 @@ class Condensation:
         return self.sized_reach.select(*PAIR)
 
     @cached_property
-    def sized_reach(self) -> Saved:
+    def sized_reach(self) -> Sized:
         """The same pairs with `src_size` and `dst_size`. Only the list of the node that names a component is unfolded.
 
         Overflowed nodes may form large components, so they go on by the links between components
         rather than by their own edges. A single one cannot, and spares the work of finding the links.
         """
         short, starts = self.short_lists, self.components.rename(node="src", size="src_size")
-        lists = short.lists.select("src", "sort_array(flatten(levels)) AS reached")
+        lists = short.condensed.other_lists if short.condensed else short.lists
+        lists = lists.select("src", "sort_array(flatten(levels)) AS reached")
         # Nodes on cycles that have the same list are one component, which only the least of them can name.
         cyclic = lists.where("array_contains(reached, src)").aggregate(["reached"], "min(src) AS src")
         lists = lists.where("NOT array_contains(reached, src)").union(cyclic).at_most(lists.rows)
@@ -119,7 +122,8 @@ class Condensation:
         if short.overflowed.rows:
             long = overflowed_pairs(short, self.links if short.overflowed.rows > 1 else self._edges, Recurrence())
             pairs = pairs.union(lookup(long.select(*PAIR), starts, ["src"]).save())
-        return lookup(pairs, self.components.rename(node="dst", size="dst_size"), ["dst"]).save()
+        pairs = lookup(pairs, self.components.rename(node="dst", size="dst_size"), ["dst"]).save()
+        return pairs.union(short.condensed.reach) if short.condensed else pairs
 
     @cached_property
     def split_reach(self) -> SplitReach:
@@ -165,7 +169,17 @@ class Condensation:
     @cached_property
     def short_lists(self) -> ShortLists:
         """What the nodes reach that reach little."""
-        return grow_lists(self._edges, Recurrence())
+        return condensed_lists(self._edges)
+
+    @cached_property
+    def _other_edges(self) -> Sized:
+        """The edges of the nodes whose component was not found within an island."""
+        short = self.short_lists
+        if not short.condensed:
+            return self._edges
+        listed = short.condensed.other_lists.df.selectExpr("src", "explode(levels[0]) AS dst")
+        unlisted = lookup(self._edges, short.overflowed, ["src"], "semi").select(*PAIR)
+        return self._edges.workspace.save(listed.union(unlisted.df))
 
 
 def condensed_closure(graph: Condensation) -> DataFrame:

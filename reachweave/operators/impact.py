@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from reachweave.operators.condensation import Condensation, SplitReach
 from reachweave.operators.relations import PAIR, both_ways, nodes, reverse_edges
-from reachweave.plans.joins import join, lookup, lookup_ends
+from reachweave.plans.joins import join, lookup, lookup_ends, narrow, one_to_one
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 
@@ -34,7 +34,7 @@ def link_impact(graph: Condensation, proposals: Sized) -> DataFrame:
     lower = cells.where("NOT backward").select("src AS dst", "cell AS lower", "size AS lower_size")
     facing = join(workspace.save(join(open_links, upper, ["src"])), lower, ["dst"])
     apart = workspace.save(facing.where(f"NOT {split.sides.share_a_hub('upper.hubs', 'lower.hubs')}"))
-    gains = lookup(apart, _listed_between_cells(units, split.listed), ["upper", "lower"], "left").aggregate(
+    gains = lookup(apart, _listed_between_cells(cells, units, split.listed), ["upper", "lower"], "left").aggregate(
         PAIR, "sum(upper_size * lower_size - coalesce(pairs, 0)) AS gain"
     )
     returning = reverse_edges(_joined(reverse_edges(asked), split)).select(*PAIR, "true AS comes_back")
@@ -68,14 +68,26 @@ def _cells(ends: Sized, units: Sized, split: SplitReach) -> Saved:
     return ends.workspace.save(both.selectExpr(*side, "struct(node, hubs) AS cell", "size"))
 
 
-def _listed_between_cells(units: Sized, listed: Sized) -> Saved:
-    """How many listed `pairs` of nodes lead from an `upper` cell to a `lower` one."""
+def _listed_between_cells(cells: Sized, units: Sized, listed: Sized) -> Saved:
+    """How many listed `pairs` of nodes lead from an `upper` cell to a `lower` one.
+
+    A single component counts only on the side where it is among the `cells`.
+    """
+    singles = cells.select("backward", "cell.node", "true AS single").where("node IS NOT NULL").distinct()
+    needed = one_to_one(units, singles, ["backward", "node"], "left").where("single OR hubs IS NOT NULL")
+    needed = needed.save(src="count_if(backward)", dst="count_if(NOT backward)")
+    at_ends = {
+        end: needed.where(side, rows=needed.metrics[end]).rename(node=end, hubs=f"{end}_hubs", size=f"{end}_size")
+        for end, side in (("src", "backward"), ("dst", "NOT backward"))
+    }
     pairs = listed
-    for end, side in (("src", "backward"), ("dst", "NOT backward")):
-        at_end = units.where(side).select(f"node AS {end}", f"hubs AS {end}_hubs", f"size AS {end}_size")
-        pairs = lookup(pairs, at_end, [end])
+    for end, at_end in at_ends.items():
+        pairs = narrow(pairs, at_end, [end])
+    for end, at_end in at_ends.items():
+        pairs = lookup(pairs, at_end.rename(single=f"{end}_single"), [end])
     rows = pairs.df
     for end, cell in (("src", "upper"), ("dst", "lower")):
-        rows = rows.selectExpr("*", f"explode(if({end}_hubs IS NULL, array({end}), array({end}, NULL))) AS {cell}_node")
+        in_group = f"if({end}_single, array({end}, NULL), array(NULL))"
+        rows = rows.selectExpr("*", f"explode(if({end}_hubs IS NULL, array({end}), {in_group})) AS {cell}_node")
         rows = rows.selectExpr("*", f"struct({cell}_node AS node, {end}_hubs AS hubs) AS {cell}")
     return listed.workspace.save(aggregate(rows, ["upper", "lower"], "sum(src_size * dst_size) AS pairs"))

@@ -29,22 +29,48 @@ MAX_ISLAND_EDGES = 8_192
 
 # `onward` holds the next nodes of each node, and `first` those of the one in question, as places in `nodes`.
 _LEVELS = """
-transform(
-    filter(
-        aggregate(
-            sequence(1, size(onward)),
-            array(first),
-            (known, hop) -> if(size(element_at(known, -1)) = 0, known, array_append(known, array_except(
-                flatten(transform(element_at(known, -1), place -> coalesce(get(onward, place), array()))),
-                flatten(known))))),
-        level -> size(level) > 0),
-    level -> transform(level, place -> nodes[place]))"""
-
-
-def close_islands(starts: Saved, edge_count: int, max_nodes: int, by: Sequence[str] = ()) -> DataFrame:
-    """Complete the `levels` of the nodes in islands of up to `max_nodes` nodes, and mark them as `closed`.
+filter(
+    aggregate(
+        sequence(1, size(onward)),
+        array(first),
+        (known, hop) -> if(size(element_at(known, -1)) = 0, known, array_append(known, array_except(
+            flatten(transform(element_at(known, -1), place -> coalesce(get(onward, place), array()))),
+            flatten(known))))),
+    level -> size(level) > 0)"""
+
+# Each node's strong component. A node on a cycle shares it with those of its list that reach just as much.
+_MATES = """
+transform(nodes, (node, i) -> if(
+    array_contains(get(reached, i), i),
+    filter(reached[i], place -> size(get(reached, place)) = size(reached[i])),
+    array(i)))"""
+
+# A component with a member in another row is left out, so that either all its members are `condensed` or none.
+_CONDENSED = """
+if(onward IS NULL OR array_max(mates[i]) >= size(own), NULL, named_struct(
+    'component', names[i],
+    'size', bigint(size(mates[i])),
+    'targets', if(
+        names[i] = list.src,
+        transform(flatten(transform(mates[i], place -> onward[place])), place -> names[place]),
+        NULL),
+    'reach', if(
+        names[i] = list.src,
+        transform(
+            filter(reached[i], place -> names[place] = nodes[place]),
+            place -> named_struct('dst', nodes[place], 'dst_size', bigint(size(mates[place])))),
+        NULL)))"""
+
+
+def close_islands(
+    starts: Saved, edge_count: int, max_nodes: int, by: Sequence[str] = (), *, condense: bool = False
+) -> DataFrame:
+    """Complete the `levels` of the nodes in an `island` of up to `max_nodes` nodes, and mark them as `closed`.
 
     `starts` has each `src` with its next nodes as the only level, or with null if they are too many to list.
+
+    With `condense`, the struct `condensed` gives a node's strong `component` and its `size`. The node that
+    names a component also has the components that it can `reach`, and as `targets` the one behind each edge.
     """
     workspace, source, island = starts.workspace, [*by, "src"], [*by, "island"]
     lists = starts.where("levels IS NOT NULL").select(*source, "levels[0] AS next")
@@ -59,15 +85,25 @@ def close_islands(starts: Saved, edge_count: int, max_nodes: int, by: Sequence[s
 
     fits = f"size(nodes) <= {max_nodes} AND size(flatten(lists.next)) <= {MAX_ISLAND_EDGES}"
     places = "transform(lists.next, next -> transform(next, node -> int(array_position(nodes, node)) - 1))"
-    by_node = (
+    firsts = "onward" if condense else "slice(onward, 1, size(own))"
+    walked = (
         marked.selectExpr("*", "if(guests IS NULL, own, array_union(own, guests)) AS lists")
         .selectExpr("*", "array_union(lists.src, flatten(lists.next)) AS nodes")
         .selectExpr("*", f"if(NOT (large OR leads_on <=> true) AND {fits}, {places}, NULL) AS onward")
-        .selectExpr(*by, "nodes", "onward", "posexplode(own) AS (own_place, list)")
-        .selectExpr("*", "onward[own_place] AS first", "onward IS NOT NULL AS closed")
+        .selectExpr("*", f"transform({firsts}, first -> {_LEVELS}) AS walks")
     )
-    listed = by_node.selectExpr(*by, "list.src", f"if(closed, {_LEVELS}, array(list.next)) AS levels", "closed")
-    return listed.union(starts.df.where("levels IS NULL").selectExpr(*source, "levels", "false"))
+    levels = "transform(walks[i], level -> transform(level, place -> nodes[place]))"
+    fields = f"'src', list.src, 'levels', if(walks IS NULL, array(list.next), {levels}), 'closed', walks IS NOT NULL"
+    if condense:
+        fields += f", 'condensed', {_CONDENSED}"
+        walked = (
+            walked.selectExpr("*", "transform(walks, walk -> flatten(walk)) AS reached")
+            .selectExpr("*", f"{_MATES} AS mates")
+            .selectExpr("*", "transform(mates, same -> array_min(transform(same, place -> nodes[place]))) AS names")
+        )
+    listed = walked.selectExpr(*island, f"inline(transform(own, (list, i) -> named_struct({fields})))")
+    unlisted = starts.df.where("levels IS NULL").selectExpr(*source, "levels", "false AS closed")
+    return listed.unionByName(unlisted, allowMissingColumns=True)
 
 
 def _borrowed(groups: Saved, starts: Saved, edge_count: int, max_nodes: int, by: Sequence[str]) -> Sized:

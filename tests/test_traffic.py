@@ -47,3 +47,30 @@ def test_stored_pairs_are_picked_by_source_without_a_shuffle(spark, monkeypatch)
         found = rows_of(maintenance.extend_closure(*tables).pairs, "src", "dst", "since")
     assert found == Counter((src, dst, 1) for src in range(4) for _, dst in added)
     assert "SortMergeJoin" not in plans["source", "node", "since"]
+
+
+@pytest.mark.parametrize(
+    "module, limit, value", [(islands, "MAX_MERGES", 2), (islands, "MAX_TIES", 1), (short_lists, "MAX_LIST", 9)]
+)
+def test_components_within_and_across_islands_are_whole(large, monkeypatch, module, limit, value):
+    monkeypatch.setattr(module, limit, value)
+    edges = [*TANGLE, *((src + 9000, dst + 9000) for src, dst in [*EDGES, (40, 40)])]
+    pairs, nodes = distances(edges), nodes_of(edges)
+    name = {a: min(b for b in nodes if a == b or ((a, b) in pairs and (b, a) in pairs)) for a in nodes}
+    size = Counter(name.values())
+    graph = condensation.Condensation(saved_edges(large, edges))
+    assert rows_of(graph.members) == Counter((node, name[node], size[name[node]]) for node in nodes)
+    assert rows_of(graph.links) == with_values(Counter((name[a], name[b]) for a, b in set(edges)))
+    reach = Counter({(name[a], name[b], size[name[a]], size[name[b]]) for a, b in pairs})
+    assert rows_of(graph.sized_reach, "src", "dst", "src_size", "dst_size") == reach
+    assert 0 < graph.short_lists.condensed.members.rows < len({src for src, _ in edges})
+
+
+def test_impact_counts_pairs_only_between_the_cells_of_proposals(workspace, monkeypatch):
+    edges = [edge for first in range(0, 200, 10) for edge in chain(first, first + 4)]
+    written, pairs = record_saves(monkeypatch), distances(edges)
+    graph = condensation.Condensation(saved_edges(workspace, edges))
+    found = rows_of(impact.link_impact(graph, saved_edges(workspace, [(13, 11)])))
+    assert found == Counter([(13, 11, len(distances([*edges, (13, 11)])) - len(pairs), True)])
+    [between] = [table.rows for table in written if table.df.columns == ["upper", "lower", "pairs"]]
+    assert between < len(pairs) // 10
