@@ -74,3 +74,10 @@ def test_impact_counts_pairs_only_between_the_cells_of_proposals(workspace, monk
     assert found == Counter([(13, 11, len(distances([*edges, (13, 11)])) - len(pairs), True)])
     [between] = [table.rows for table in written if table.df.columns == ["upper", "lower", "pairs"]]
     assert between < len(pairs) // 10
+
+
+def test_the_sketches_of_an_island_are_built_together(large):
+    counts = estimates.reach_counts(saved_edges(large, EDGES))
+    reaches, reached_by = map(Counter, zip(*PAIRS))
+    assert "hashpartitioning(home" in plan_of(counts)
+    assert rows_of(counts) == Counter((node, reaches[node], reached_by[node]) for node in nodes_of(EDGES))
