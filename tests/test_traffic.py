@@ -81,3 +81,11 @@ def test_the_sketches_of_an_island_are_built_together(large):
     reaches, reached_by = map(Counter, zip(*PAIRS))
     assert "hashpartitioning(home" in plan_of(counts)
     assert rows_of(counts) == Counter((node, reaches[node], reached_by[node]) for node in nodes_of(EDGES))
+
+
+def test_overlaps_store_no_sketch_per_pair(large, monkeypatch):
+    written = record_saves(monkeypatch)
+    asked = [*[(0, 1)] * 12, (8, 8), (8, 12), (16, 20), (0, -1), (None, 0)]
+    overlaps = estimates.reach_overlap(saved(large, asked, "src bigint, dst bigint"), saved_edges(large, EDGES))
+    assert rows_of(overlaps) == Counter([*[(0, 1, 1.0)] * 12, (8, 8, 1.0), (8, 12, 1 / 9), (16, 20, 0.0)])
+    assert not [table for table in written if "src_sketch" in table.df.columns]
