@@ -89,3 +89,22 @@ def test_overlaps_store_no_sketch_per_pair(large, monkeypatch):
     overlaps = estimates.reach_overlap(saved(large, asked, "src bigint, dst bigint"), saved_edges(large, EDGES))
     assert rows_of(overlaps) == Counter([*[(0, 1, 1.0)] * 12, (8, 8, 1.0), (8, 12, 1 / 9), (16, 20, 0.0)])
     assert not [table for table in written if "src_sketch" in table.df.columns]
+
+
+@pytest.fixture(scope="module")
+def condensed(shuffling_spark):
+    """The condensation of EDGES, and how many rows it saved in tables with each column."""
+    with Workspace(shuffling_spark) as workspace:
+        with pytest.MonkeyPatch.context() as patch:
+            written = record_saves(patch)
+            graph = condensation.Condensation(saved_edges(workspace, EDGES))
+            assert graph.links.rows and graph.reach.rows
+        yield graph, sum((Counter(dict.fromkeys(table.df.columns, table.rows)) for table in written), Counter())
+
+
+def test_the_index_answers_without_looking_up_the_edges_of_islands(condensed):
+    graph, saved_rows = condensed
+    asked = [(src, dst) for src in nodes_of(EDGES) for dst in nodes_of(EDGES)]
+    answers = hub_index.ask_index(hub_index.build_index(graph), saved_edges(graph.links.workspace, asked))
+    assert rows_of(answers) == Counter((*pair, pair in PAIRS) for pair in asked)
+    assert not saved_rows["src_component"]
