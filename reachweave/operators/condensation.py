@@ -191,7 +191,11 @@ def condensed_closure(graph: Condensation) -> DataFrame:
 
 def reach_counts(graph: Condensation) -> Sized:
     """For every `node`, how many nodes it `reaches` and is `reached_by`."""
-    sizes = graph.sum_over_reach(graph.components.rename(node="component"), backward_too=True)
+    if graph.split_reach.sides:
+        sizes = graph.sum_over_reach(graph.components.rename(node="component"), backward_too=True)
+    else:
+        both_ends = "stack(2, src, false, dst_size, dst, true, src_size) AS (component, backward, size)"
+        sizes = graph.sized_reach.df.selectExpr(both_ends)
     counts = aggregate(
         sizes, ["component"], "sum(if(backward, 0, size)) AS reaches", "sum(if(backward, size, 0)) AS reached_by"
     )

@@ -108,3 +108,10 @@ def test_the_index_answers_without_looking_up_the_edges_of_islands(condensed):
     answers = hub_index.ask_index(hub_index.build_index(graph), saved_edges(graph.links.workspace, asked))
     assert rows_of(answers) == Counter((*pair, pair in PAIRS) for pair in asked)
     assert not saved_rows["src_component"]
+
+
+def test_exact_counts_use_the_sizes_that_come_with_the_pairs(condensed):
+    counts = condensation.reach_counts(condensed[0])
+    reaches, reached_by = map(Counter, zip(*PAIRS))
+    assert plan_of(counts.df).count("SortMergeJoin") == 1
+    assert rows_of(counts) == Counter((node, reaches[node], reached_by[node]) for node in nodes_of(EDGES))
