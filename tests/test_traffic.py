@@ -115,3 +115,11 @@ def test_exact_counts_use_the_sizes_that_come_with_the_pairs(condensed):
     reaches, reached_by = map(Counter, zip(*PAIRS))
     assert plan_of(counts.df).count("SortMergeJoin") == 1
     assert rows_of(counts) == Counter((node, reaches[node], reached_by[node]) for node in nodes_of(EDGES))
+
+
+def test_zones_are_summed_without_saving_the_lists_of_islands_again(condensed):
+    graph, saved_rows = condensed
+    matrix = condensation.reach_between_zones(graph, graph.members.select("node", "pmod(node, 3) AS zone"))
+    pairs = Counter((src % 3, dst % 3) for src, dst in PAIRS if src != dst)
+    assert rows_of(matrix, "src_zone", "dst_zone", "pairs") == with_values(pairs)
+    assert not saved_rows["reached"]
