@@ -123,3 +123,10 @@ def test_zones_are_summed_without_saving_the_lists_of_islands_again(condensed):
     pairs = Counter((src % 3, dst % 3) for src, dst in PAIRS if src != dst)
     assert rows_of(matrix, "src_zone", "dst_zone", "pairs") == with_values(pairs)
     assert not saved_rows["reached"]
+
+
+def test_cycles_are_labelled_without_looking_up_the_edges_of_islands(condensed):
+    graph, saved_rows = condensed
+    expected = Counter((node, (node, node) in PAIRS) for node in nodes_of(EDGES))
+    assert rows_of(graph.cyclic_members, "node", "cyclic") == expected
+    assert not saved_rows["src_component"]
