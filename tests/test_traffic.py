@@ -130,3 +130,10 @@ def test_cycles_are_labelled_without_looking_up_the_edges_of_islands(condensed):
     expected = Counter((node, (node, node) in PAIRS) for node in nodes_of(EDGES))
     assert rows_of(graph.cyclic_members, "node", "cyclic") == expected
     assert not saved_rows["src_component"]
+
+
+def test_the_reduction_takes_links_and_reach_from_the_islands(condensed):
+    graph, saved_rows = condensed
+    kept = [(0, 4, 2), (4, 8, 1), (8, -1, 1), (12, -1, 1), (30, 16, 1)]
+    assert rows_of(condensation.transitive_reduction(graph)) == Counter(kept)
+    assert not saved_rows["src_component"] and not saved_rows["dst_size"]
