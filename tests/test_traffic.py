@@ -137,3 +137,11 @@ def test_the_reduction_takes_links_and_reach_from_the_islands(condensed):
     kept = [(0, 4, 2), (4, 8, 1), (8, -1, 1), (12, -1, 1), (30, 16, 1)]
     assert rows_of(condensation.transitive_reduction(graph)) == Counter(kept)
     assert not saved_rows["src_component"] and not saved_rows["dst_size"]
+
+
+def test_totals_are_summed_without_saving_the_pairs_of_islands(condensed):
+    graph, saved_rows = condensed
+    totals = condensation.reach_totals(graph, graph.members.select("node", "node AS files"))
+    expected = Counter((node, sum(dst for src, dst in PAIRS if src == node)) for node in nodes_of(EDGES))
+    assert rows_of(totals, "node", "files") == expected
+    assert not saved_rows["dst_size"]
