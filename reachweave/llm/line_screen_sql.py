@@ -30,7 +30,7 @@ def signatures(lines: DataFrame, rarity: Rarity, ratio: Fraction) -> DataFrame:
     # The optimizer folds this into one constant array.
     swaps = F.split(F.lit(",".join(map(str, rarity.swaps))), ",").cast("array<int>")
     token = f"hash(word) ^ get(swaps, shiftrightunsigned(hash(word), {32 - rarity.bits}))"
-    tokens = f"sort_array(transform(array_remove(array_distinct(split(line, ' ')), ''), word -> coalesce({token}, 0)))"
+    tokens = f"sort_array(transform(array_except(split(line, ' '), array('')), word -> coalesce({token}, 0)))"
 
     def bitmap(least_words: int, selector: int) -> str:
         flipped = "bits ^ shiftleft(1L, token)"

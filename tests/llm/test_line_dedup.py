@@ -114,3 +114,11 @@ def test_all_python_steps_stream_batches_through_the_workspace(spark, workspace,
     assert rows_of(dedup_lines(workspace, docs, native=False)) == by_all_pairs(docs, Fraction(4, 5))
     plans = capsys.readouterr().out
     assert "MapInArrow tally" in plans and "MapInArrow screen" in plans and "FlatMapGroups" not in plans
+
+
+def test_repeated_and_empty_words_leave_a_signature_in_one_step(spark, capsys):
+    lines = spark.range(1).selectExpr("concat(' a  b a ', id, ' ') AS line")
+    signed = line_screen_sql.signatures(lines, line_filters.Rarity.of([1, 2, 3, 4]), Fraction(4, 5))
+    signed.explain()
+    assert "array_remove" not in capsys.readouterr().out
+    assert rows_of(signed, "size") == Counter([(3,)])
