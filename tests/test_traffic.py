@@ -60,7 +60,7 @@ def test_components_within_and_across_islands_are_whole(large, monkeypatch, modu
     size = Counter(name.values())
     graph = condensation.Condensation(saved_edges(large, edges))
     assert rows_of(graph.members) == Counter((node, name[node], size[name[node]]) for node in nodes)
-    assert rows_of(graph.links) == with_values(Counter((name[a], name[b]) for a, b in set(edges)))
+    assert rows_of(graph.links) == with_values(Counter((name[a], name[b]) for a, b in set(edges) if None not in (a, b)))
     reach = Counter({(name[a], name[b], size[name[a]], size[name[b]]) for a, b in pairs})
     assert rows_of(graph.sized_reach, "src", "dst", "src_size", "dst_size") == reach
     assert 0 < graph.short_lists.condensed.members.rows < len({src for src, _ in edges})
