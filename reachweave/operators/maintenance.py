@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from reachweave.operators.closure import transitive_closure
 from reachweave.operators.relations import PAIR
 from reachweave.operators.search import HOPS, hops_from_any, spread
-from reachweave.plans.joins import join, lookup, narrow, overlay
+from reachweave.operators.short_lists import ENDS_PER_TASK, MAX_LIST
+from reachweave.plans.joins import fits_broadcast, join, lookup, narrow, overlay
 from reachweave.plans.propagation import Label, propagate
 from reachweave.plans.workspace import Saved, Sized, aggregate
 
 # Once more than this share of the edges has changed, a new search is cheaper than a repair.
 REPAIR_SHARE = 0.01
 
+# An audit checks this many consecutive stored pairs together.
+PAIRS_PER_RUN = 8_192
+
 
 class Extension(NamedTuple):
     """The rows to upsert into a closure's `pairs`, and into the `links` that generate them."""
@@ -84,10 +88,24 @@ def audit_closure(stored: Sized, edges: Sized) -> DataFrame:
     An edge implies 1 hop, and a stored pair followed by an edge implies one hop more than that pair.
     Only the true closure agrees with the least implied hops everywhere, so an empty result proves the
     table right. Otherwise the result names where the errors start, not all that follow from them.
+
+    A closure job stores the pairs of a source side by side, so a large table is cut into runs that each
+    fetch the edges they need. Sources that lie in several runs or in none, or that get to a hub, are
+    joined pair by pair. The order of the table thus affects only the work.
     """
-    onward = join(stored.rename(dst="via"), edges.select("src AS via", "dst"), ["via"])
-    implied = onward.selectExpr(*PAIR, "hops + 1 AS hops").union(edges.df.selectExpr(*PAIR, "1L"))
-    return _differences(stored.df, implied, PAIR).toDF(*PAIR, "stored_hops", "implied_hops")
+    if fits_broadcast(stored):
+        return _audit_pairs(stored, edges)
+    runs = stored.select(*PAIR, "hops", f"monotonically_increasing_id() DIV {PAIRS_PER_RUN} AS run").save()
+    fan_out = edges.aggregate(["src"], f"count(1) > {MAX_LIST} AS at_hub").save(hubs="count_if(at_hub)")
+    hubs = fan_out.where("at_hub", rows=fan_out.metrics["hubs"]).rename(src="dst")
+    places = lookup(runs, hubs, ["dst"], "left").select("src", "at_hub", "run")
+    sources = places.union(fan_out.select("*", "NULL AS run")).aggregate(
+        ["src"], "count(run) > 0 AND min(run) = max(run) AND count_if(at_hub) = 0 AS in_one_run"
+    )
+    apart = sources.where("NOT in_one_run").select("src").save()
+    other_pairs = lookup(runs, apart, ["src"], "semi").union(runs.where("src IS NULL")).select(*PAIR, "hops")
+    findings = _audit_pairs(other_pairs.save(), edges, lookup(edges, apart, ["src"], "semi"))
+    return findings.union(_audit_runs(lookup(runs.where("src IS NOT NULL"), apart, ["src"], "anti"), edges))
 
 
 def hop_changes(stored: Sized, origins: Sized, edges: Sized, changed: Sized) -> DataFrame:
@@ -116,6 +134,40 @@ def hop_changes(stored: Sized, origins: Sized, edges: Sized, changed: Sized) ->
     return _differences(before.df, repaired.df, ["node"])
 
 
+def _audit_pairs(stored: Sized, edges: Sized, first_edges: Sized | None = None) -> DataFrame:
+    """The findings of all sources, or of those whose pairs are `stored` and whose edges are `first_edges`."""
+    onward = join(stored.rename(dst="via"), edges.select("src AS via", "dst"), ["via"])
+    implied = onward.selectExpr(*PAIR, "hops + 1 AS hops").union((first_edges or edges).df.selectExpr(*PAIR, "1L"))
+    return _differences(stored.df, implied, PAIR).toDF(*PAIR, "stored_hops", "implied_hops")
+
+
+def _audit_runs(runs: Sized, edges: Sized) -> DataFrame:
+    """The findings of sources that lie within one `run`. Their pairs are shuffled once, and implied pairs never."""
+    workspace, meeting = runs.workspace, ["run", "via"]
+    ends = runs.df.selectExpr("run", "stack(2, src, true, dst, false) AS (via, is_source)")
+    wanted = workspace.save(aggregate(ends, meeting, "max(is_source) AS is_source"))
+    fetched = join(wanted, edges.select("src AS via", "dst AS next"), ["via"])
+    tasks = max(workspace.spark.sparkContext.defaultParallelism, runs.rows // ENDS_PER_TASK)
+    met = aggregate(
+        runs.rename(dst="via").df.unionByName(fetched, allowMissingColumns=True).repartition(tasks, "run"),
+        meeting,
+        "collect_list(if(src IS NULL, NULL, struct(src, hops, true AS is_stored))) AS walks",
+        "collect_list(next) AS onward",
+        "max(is_source) AS is_source",
+    )
+    # A source's own edges extend its empty walk. The step without a `next` node stands for the stored pair itself.
+    empty_walk = "struct(via AS src, 0L AS hops, false AS is_stored)"
+    walks = met.selectExpr(*meeting, "onward", f"inline(if(is_source, concat(walks, array({empty_walk})), walks))")
+    steps = walks.selectExpr("*", "explode(concat(onward, array(NULL))) AS next")
+    compared = aggregate(
+        steps.selectExpr("*", "coalesce(next, via) AS dst"),
+        ["run", *PAIR],
+        "min(if(next IS NULL AND is_stored, hops, NULL)) AS stored_hops",
+        "min(if(next IS NULL, NULL, hops + 1)) AS implied_hops",
+    )
+    return compared.where("NOT stored_hops <=> implied_hops").drop("run")
+
+
 def _differences(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
     both = before.selectExpr(*key, "hops AS old_hops", "NULL AS new_hops").union(after.selectExpr(*key, "NULL", "hops"))
     compared = aggregate(both, key, "min(old_hops) AS old_hops", "min(new_hops) AS new_hops")

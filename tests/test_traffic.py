@@ -145,3 +145,24 @@ def test_totals_are_summed_without_saving_the_pairs_of_islands(condensed):
     expected = Counter((node, sum(dst for src, dst in PAIRS if src == node)) for node in nodes_of(EDGES))
     assert rows_of(totals, "node", "files") == expected
     assert not saved_rows["dst_size"]
+
+
+@pytest.mark.parametrize("order", [("src", "dst"), ("hops", "dst")])
+def test_an_audit_checks_runs_of_pairs_in_place_and_misses_no_error(large, monkeypatch, order):
+    monkeypatch.setattr(maintenance, "PAIRS_PER_RUN", 32, raising=False)
+    monkeypatch.setattr(maintenance, "MAX_LIST", 3, raising=False)
+    edges = [*EDGES[1:], (50, 0), *((21, node) for node in range(60, 64))]
+    # The damage is made up for the test: lost, repeated and incomplete pairs.
+    damage = [(8, 9, 7), (None, 4, 1), (12, None, 2), (13, 4, None), (70, 8, 0)]
+    stored = [row for row in with_values(PAIRS) if sum(row) % 7] + damage
+    walks = [*stored, *((src, src, 0) for src, _ in edges)]
+    implied = [(a, c, hops + 1) for a, b, hops in walks for via, c in edges if via == b and hops is not None]
+
+    def least(rows, pair):
+        return min((row[2] for row in rows if row[:2] == pair and row[2] is not None), default=None)
+
+    compared = {(*row[:2], least(stored, row[:2]), least(implied, row[:2])) for row in stored + implied}
+    table = saved(large, stored, "src bigint, dst bigint, hops bigint").df.coalesce(1).sortWithinPartitions(*order)
+    findings = maintenance.audit_closure(large.save(table), saved_edges(large, edges))
+    assert rows_of(findings) == Counter(row for row in compared if row[2] != row[3])
+    assert "hashpartitioning(run" in plan_of(findings)
