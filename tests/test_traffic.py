@@ -166,3 +166,10 @@ def test_an_audit_checks_runs_of_pairs_in_place_and_misses_no_error(large, monke
     findings = maintenance.audit_closure(large.save(table), saved_edges(large, edges))
     assert rows_of(findings) == Counter(row for row in compared if row[2] != row[3])
     assert "hashpartitioning(run" in plan_of(findings)
+
+
+def test_the_index_stores_no_random_bits_with_its_weights(condensed, monkeypatch):
+    written = record_saves(monkeypatch)
+    hub_index.build_index(condensed[0])
+    [weights] = [table for table in written if table.df.columns == ["node", "weight"]]
+    assert rows_of(weights) == Counter([(0, 1), (4, 2), (8, 2), (12, 1), (-1, 1), (30, 1), (16, 1)])
