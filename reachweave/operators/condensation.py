@@ -235,13 +235,14 @@ def reach_lost_without(removed: Sized, edges: Sized) -> DataFrame:
     return compared.where("reach_after < reach_before")
 
 
-def reach_between_zones(graph: Condensation, zones: Sized) -> DataFrame:
+def reach_between_zones(graph: Condensation, zones: Sized, *, is_placed: bool = False) -> DataFrame:
     """Reachable pairs of different nodes by the zones of their ends, with the distinct ends.
 
     `zones` gives every `node` of the graph a `zone`. The nodes that share a component and a zone
-    are alike, so they are handled as one group with a count.
+    are alike, so they are handled as one group with a count. With `is_placed` the caller vouches that
+    `zones` has each node's `component` already.
     """
-    placed = lookup(zones, graph.members.select("node", "component"), ["node"])
+    placed = zones if is_placed else lookup(zones, graph.members.select("node", "component"), ["node"])
     groups = placed.aggregate(["component", "zone"], "count(1) AS nodes").save()
     far_groups = groups.rename(zone="far_zone", nodes="far_nodes")
     reached = groups.workspace.save(graph.sum_over_reach(far_groups, ["far_zone"], backward_too=True))

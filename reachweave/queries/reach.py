@@ -9,7 +9,7 @@ from reachweave.operators.closeness import closeness
 from reachweave.operators.closure import transitive_closure
 from reachweave.operators.condensation import Condensation
 from reachweave.operators.relations import as_pairs, distinct_edges, nodes
-from reachweave.plans.joins import lookup
+from reachweave.plans.joins import lookup, one_to_one
 from reachweave.plans.workspace import aggregate
 from reachweave.queries.definitions import ORIGINS, PEER_CLOSURE, listed, shortest_walks
 from reachweave.sources.network import Network
@@ -144,8 +144,9 @@ def zone_reach_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up reachability between network zones, to see which zones are exposed to which."""
     network = Network(spark, folder)
     graph = Condensation(network.edges())
-    registered = lookup(graph.members, network.peers().select("node", "net_zone"), ["node"], "left")
-    return condensation.reach_between_zones(graph, registered.select("node", "coalesce(net_zone, 'unknown') AS zone"))
+    registered = one_to_one(graph.members, network.peers().select("node", "net_zone"), ["node"], "left")
+    zones = registered.select("node", "component", "coalesce(net_zone, 'unknown') AS zone")
+    return condensation.reach_between_zones(graph, zones, is_placed=True)
 
 
 ZONE_REACH_MATRIX_SQL = f"""{PEER_CLOSURE}

@@ -10,6 +10,7 @@ import pytest
 
 from reachweave import Workspace
 from reachweave.operators import condensation, estimates, hub_index, impact, islands, maintenance, short_lists
+from reachweave.queries.reach import zone_reach_matrix
 from tests.graphs import TANGLE, chain, distances, nodes_of, record_saves, rows_of, saved, saved_edges, with_values
 
 RINGS = [(first + n, first + (n + 1) % 4) for first in range(0, 24, 4) for n in range(4)]
@@ -173,3 +174,21 @@ def test_the_index_stores_no_random_bits_with_its_weights(condensed, monkeypatch
     hub_index.build_index(condensed[0])
     [weights] = [table for table in written if table.df.columns == ["node", "weight"]]
     assert rows_of(weights) == Counter([(0, 1), (4, 2), (8, 2), (12, 1), (-1, 1), (30, 1), (16, 1)])
+
+
+@pytest.fixture
+def network(large, tmp_path):
+    """A folder with EDGES as its links, and the zone and files of its peers, which are not quite its nodes."""
+    peers = {node: ("ab"[node % 2], node) for node in range(2, 33)}
+    rows = [(node, *values) for node, values in peers.items()]
+    register = saved(large, rows, "peer_id bigint, net_zone string, shared_files bigint")
+    register.df.write.parquet(str(tmp_path / "peers.parquet"))
+    saved_edges(large, EDGES).df.write.parquet(str(tmp_path / "peer_links.parquet"))
+    return str(tmp_path), peers
+
+
+def test_zones_meet_the_components_in_one_join(large, network, monkeypatch):
+    (folder, peers), written = network, record_saves(monkeypatch)
+    pairs = Counter(tuple(peers.get(node, ["unknown"])[0] for node in pair) for pair in PAIRS if pair[0] != pair[1])
+    assert rows_of(zone_reach_matrix(large.spark, folder), "src_zone", "dst_zone", "pairs") == with_values(pairs)
+    assert ["node", "zone"] not in [table.df.columns for table in written]
