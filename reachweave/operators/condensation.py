@@ -76,10 +76,10 @@ class Condensation:
 
     @property
     def cyclic_members(self) -> Sized:
-        """Every `node` with its `component`, and whether that is `cyclic`."""
-        cyclic = self.links.where("src = dst").select("src AS component", "true AS cyclic")
-        marked = lookup(self.members, cyclic, ["component"], "left")
-        return marked.select("node", "component", "coalesce(cyclic, false) AS cyclic")
+        """Every `node` with its `component`, and whether that is `cyclic`: it has several nodes or a self-loop."""
+        loops = self._edges.where("src = dst").select("src AS node", "true AS has_loop").distinct().save()
+        marked = one_to_one(self.members, loops, ["node"], "left")
+        return marked.select("node", "component", "component_size > 1 OR has_loop <=> true AS cyclic")
 
     @property
     def components(self) -> Sized:

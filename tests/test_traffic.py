@@ -192,3 +192,10 @@ def test_zones_meet_the_components_in_one_join(large, network, monkeypatch):
     pairs = Counter(tuple(peers.get(node, ["unknown"])[0] for node in pair) for pair in PAIRS if pair[0] != pair[1])
     assert rows_of(zone_reach_matrix(large.spark, folder), "src_zone", "dst_zone", "pairs") == with_values(pairs)
     assert ["node", "zone"] not in [table.df.columns for table in written]
+
+
+def test_cycles_are_labelled_from_sizes_and_self_loops_alone(workspace, monkeypatch):
+    edges, written = [*EDGES, (30, 30), (1, 1)], record_saves(monkeypatch)
+    members, pairs = condensation.Condensation(saved_edges(workspace, edges)).cyclic_members, distances(edges)
+    assert rows_of(members, "node", "cyclic") == Counter((node, (node, node) in pairs) for node in nodes_of(edges))
+    assert not [table for table in written if "edges" in table.df.columns]
