@@ -89,11 +89,15 @@ class Condensation:
     @cached_property
     def links(self) -> Saved:
         """The number of `edges` from one component to another, or within one that has a cycle."""
-        ends = lookup_ends(self._other_edges, self.members.select("node", "component"))
-        links = ends.select("src_component AS src", "dst_component AS dst").aggregate(PAIR, "count(1) AS edges")
-        condensed = self.short_lists.condensed
+        links, condensed = self.other_links, self.short_lists.condensed
         return (links.union(condensed.links) if condensed else links).save()
 
+    @cached_property
+    def other_links(self) -> Sized:
+        """The links that start at a component that was not found within an island."""
+        ends = lookup_ends(self._other_edges, self.members.select("node", "component"))
+        return ends.select("src_component AS src", "dst_component AS dst").aggregate(PAIR, "count(1) AS edges")
+
     @property
     def acyclic_links(self) -> Sized:
         return self.links.where("src <> dst").select(*PAIR)
@@ -263,9 +267,12 @@ def reach_between_zones(graph: Condensation, zones: Sized, *, is_placed: bool =
 
 
 def transitive_reduction(graph: Condensation) -> DataFrame:
-    """The links between components that no longer chain of links makes redundant."""
-    listed, sides = graph.split_reach
-    links = graph.links.where("src <> dst")
+    """The links between components that no longer chain of links makes redundant.
+
+    Condensed islands know theirs already, so only the other links are joined with the reach.
+    """
+    (listed, sides), condensed = graph.split_reach, graph.short_lists.condensed
+    links = (graph.other_links.save() if condensed else graph.links).where("src <> dst")
     detours = compose(links, listed.where("src <> dst"))
     if sides:
         # A link is redundant too if a hub that reaches its end lies beyond any link from its start.
@@ -275,6 +282,8 @@ def transitive_reduction(graph: Condensation) -> DataFrame:
         placed = lookup(placed, sides.at("dst", backward=False, name="behind"), ["dst"])
         detours = detours.union(placed.df.where(sides.share_a_hub("beyond", "behind")).select(*PAIR))
     needed = aggregate(links.df.union(detours.selectExpr(*PAIR, "0L")), PAIR, "min(edges) AS edges").where("edges > 0")
+    if condensed:
+        needed = needed.union(condensed.needed_links.df)
     return needed.selectExpr("src AS src_component", "dst AS dst_component", "edges")
 
 

@@ -45,8 +45,12 @@ transform(nodes, (node, i) -> if(
     filter(reached[i], place -> size(get(reached, place)) = size(reached[i])),
     array(i)))"""
 
+# The places outside a component that its edges lead to, and those that lie beyond the components of these.
+_EXITS = "array_except(flatten(transform(mates[i], place -> onward[place])), mates[i])"
+_BEYOND = f"flatten(transform({_EXITS}, place -> array_except(coalesce(get(reached, place), array()), mates[place])))"
+
 # A component with a member in another row is left out, so that either all its members are `condensed` or none.
-_CONDENSED = """
+_CONDENSED = f"""
 if(onward IS NULL OR array_max(mates[i]) >= size(own), NULL, named_struct(
     'component', names[i],
     'size', bigint(size(mates[i])),
@@ -54,6 +58,7 @@ if(onward IS NULL OR array_max(mates[i]) >= size(own), NULL, named_struct(
         names[i] = list.src,
         transform(flatten(transform(mates[i], place -> onward[place])), place -> names[place]),
         NULL),
+    'implied', if(names[i] = list.src, transform(array_intersect({_BEYOND}, {_EXITS}), place -> names[place]), NULL),
     'reach', if(
         names[i] = list.src,
         transform(
@@ -71,6 +76,7 @@ def close_islands(
 
     With `condense`, the struct `condensed` gives a node's strong `component` and its `size`. The node that
     names a component also has the components that it can `reach`, and as `targets` the one behind each edge.
+    Those targets are `implied` that a longer chain of components leads to as well.
     """
     workspace, source, island = starts.workspace, [*by, "src"], [*by, "island"]
     lists = starts.where("levels IS NOT NULL").select(*source, "levels[0] AS next")

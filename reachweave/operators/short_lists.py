@@ -69,10 +69,12 @@ class CondensedIslands(NamedTuple):
     """The strong components that lie within one small island, in the forms that `Condensation` has for them.
 
     `links` and `reach` hold all that start at these components. `other_lists` are those of all other nodes.
+    `needed_links` are the links to other components that no longer chain makes redundant.
     """
 
     members: Sized
     links: Sized
+    needed_links: Sized
     reach: Sized
     other_lists: Sized
 
@@ -226,12 +228,16 @@ class _Growth:
         if not (count := first.metrics.get("condensed")):
             return None
         members = first.where("condensed.component IS NOT NULL", rows=count)
-        targets = first.df.selectExpr("src", "condensed.targets", "explode(array_distinct(condensed.targets)) AS dst")
-        links = targets.selectExpr("src", "dst", "bigint(size(targets) - size(array_remove(targets, dst))) AS edges")
+        targets = first.df.selectExpr(
+            "src", "condensed.targets", "condensed.implied", "explode(array_distinct(condensed.targets)) AS dst"
+        )
+        links = Sized(targets, first.metrics["targets"], self._workspace, is_scan=True)
+        counted = ["src", "dst", "bigint(size(targets) - size(array_remove(targets, dst))) AS edges"]
         reach = first.df.selectExpr("src", "condensed.size AS src_size", "inline(condensed.reach)")
         return CondensedIslands(
             members.select("src AS node", "condensed.component", "condensed.size AS component_size"),
-            Sized(links, first.metrics["targets"], self._workspace, is_scan=True),
+            links.select(*counted),
+            links.where("src <> dst AND NOT array_contains(implied, dst)").select(*counted),
             Sized(reach, first.metrics["reach"], self._workspace, is_scan=True),
             self._current().where("size > 0 AND condensed IS NULL", rows=first.rows - count).select("src", "levels"),
         )

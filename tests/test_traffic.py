@@ -199,3 +199,16 @@ def test_cycles_are_labelled_from_sizes_and_self_loops_alone(workspace, monkeypa
     members, pairs = condensation.Condensation(saved_edges(workspace, edges)).cyclic_members, distances(edges)
     assert rows_of(members, "node", "cyclic") == Counter((node, (node, node) in pairs) for node in nodes_of(edges))
     assert not [table for table in written if "edges" in table.df.columns]
+
+
+@pytest.mark.parametrize("few_overflowed", [0, 32])
+def test_redundant_links_of_islands_are_found_without_a_join(large, monkeypatch, few_overflowed):
+    monkeypatch.setattr(short_lists, "MAX_LIST", 16)
+    monkeypatch.setattr(condensation, "FEW_OVERFLOWED", few_overflowed)
+    joined, compose = [], condensation.compose
+    monkeypatch.setattr(condensation, "compose", lambda links, reach: joined.append(links) or compose(links, reach))
+    edges = [*EDGES, (3, -1), (30, 30), *((40, node) for node in range(20))]
+    kept = [(0, 4, 2), (4, 8, 1), (8, -1, 1), (12, -1, 1), (30, 16, 1), (40, 0, 4), (40, 12, 4), (40, 16, 4)]
+    graph = condensation.Condensation(saved_edges(large, edges))
+    assert rows_of(condensation.transitive_reduction(graph)) == Counter(kept)
+    assert [set(rows_of(links, "src")) for links in joined] == [{(40,)}]
