@@ -206,16 +206,20 @@ def reach_counts(graph: Condensation) -> Sized:
     return _per_member(graph, counts)
 
 
-def reach_totals(graph: Condensation, values: Sized) -> Sized:
+def reach_totals(graph: Condensation, values: Sized, *, keep: Sequence[str] = ()) -> Sized:
     """Sum the columns of a table keyed by `node` over what each node reaches, each once.
 
     `on_cycle` is 1 where a node's own values are part of its sums, because it reaches itself.
+
+    With `keep`, the table must have each node's `component` already, or null outside the graph. The sums
+    then come back on its own rows, beside these columns, which spares all joins by node.
     """
-    names = [name for name in values.df.columns if name != "node"]
-    placed = lookup(values, graph.members.select("node", "component"), ["node"])
+    placed = values.as_scan() if keep else lookup(values, graph.members.select("node", "component"), ["node"])
+    names = [name for name in values.df.columns if name not in ("node", "component", *keep)]
     weights = placed.aggregate(["component"], *(f"sum({name}) AS {name}" for name in names))
     totals = graph.sum_over_reach(weights, backward_too=False)
-    return _per_member(graph, totals.selectExpr("component", *names, "int(has_own) AS on_cycle"))
+    members = placed.select("node", "component", *keep) if keep else None
+    return _per_member(graph, totals.selectExpr("component", *names, "int(has_own) AS on_cycle"), members)
 
 
 def reach_lost_without(removed: Sized, edges: Sized) -> DataFrame:
@@ -321,8 +325,9 @@ def _sides_of(hubs: Saved, links: Sized) -> HubSides:
     return HubSides(groups, workspace.save(join(upper, lower, ["bit"]).select(*PAIR).distinct()), words)
 
 
-def _per_member(graph: Condensation, totals: DataFrame) -> Sized:
+def _per_member(graph: Condensation, totals: DataFrame, members: Sized | None = None) -> Sized:
     """Hand the numbers in each component's one row to its nodes; components without a row get zeros."""
     names = [name for name in totals.columns if name != "component"]
-    joined = lookup(graph.members, Sized(totals, graph.members.rows, graph.members.workspace), ["component"], "left")
-    return joined.select("node", *(f"coalesce({name}, 0) AS {name}" for name in names))
+    members = members or graph.members.select("node", "component")
+    joined = lookup(members, Sized(totals, graph.members.rows, members.workspace), ["component"], "left")
+    return joined.select(*members.df.drop("component").columns, *(f"coalesce({name}, 0) AS {name}" for name in names))

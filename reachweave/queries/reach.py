@@ -126,8 +126,10 @@ def reachable_files(spark: SparkSession, folder: str) -> DataFrame:
     network = Network(spark, folder)
     graph = Condensation(network.edges())
     peers = network.peers().select("node", "coalesce(shared_files, 0) AS own_files")
-    values = lookup(graph.members, peers, ["node"], "left").select("node", "1L AS nodes", "own_files AS files")
-    return lookup(peers, condensation.reach_totals(graph, values), ["node"], "left").df.selectExpr(
+    placed = graph.members.df.join(peers.df, "node", "full").select("node", "component", "own_files")
+    values = network.workspace.save(placed).select("*", "1L AS nodes", "own_files AS files")
+    totals = condensation.reach_totals(graph, values, keep=["own_files"])
+    return totals.df.where("own_files IS NOT NULL").selectExpr(
         "node AS peer_id",
         "coalesce(nodes - on_cycle, 0) AS other_nodes",
         "coalesce(files - on_cycle * own_files, 0) AS files",

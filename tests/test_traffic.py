@@ -10,7 +10,7 @@ import pytest
 
 from reachweave import Workspace
 from reachweave.operators import condensation, estimates, hub_index, impact, islands, maintenance, short_lists
-from reachweave.queries.reach import zone_reach_matrix
+from reachweave.queries.reach import reachable_files, zone_reach_matrix
 from tests.graphs import TANGLE, chain, distances, nodes_of, record_saves, rows_of, saved, saved_edges, with_values
 
 RINGS = [(first + n, first + (n + 1) % 4) for first in range(0, 24, 4) for n in range(4)]
@@ -212,3 +212,12 @@ def test_redundant_links_of_islands_are_found_without_a_join(large, monkeypatch,
     graph = condensation.Condensation(saved_edges(large, edges))
     assert rows_of(condensation.transitive_reduction(graph)) == Counter(kept)
     assert [set(rows_of(links, "src")) for links in joined] == [{(40,)}]
+
+
+def test_file_totals_return_to_the_peers_without_a_shuffle_by_node(large, network):
+    folder, peers = network
+    others = {node: [dst for src, dst in PAIRS if src == node != dst] for node in peers}
+    expected = [(node, len(ends), sum(peers[end][1] for end in ends if end in peers)) for node, ends in others.items()]
+    totals = reachable_files(large.spark, folder)
+    assert rows_of(totals) == Counter(expected)
+    assert "hashpartitioning(node" not in plan_of(totals)
