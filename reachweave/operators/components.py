@@ -33,6 +33,8 @@ def strong_components(edges: Sized, short: ShortLists) -> Saved:
     on_cycles = short.lists.select("src AS node", "sort_array(flatten(levels)) AS reached").where(
         "array_contains(reached, node)"
     )
+    if short.overflowed.rows:
+        on_cycles = on_cycles.save(pairs="coalesce(sum(size(reached)), 0)")
     members = nodes(edges).select("node", "node AS component", "1L AS component_size").union(
         on_cycles.select(
             "node",
@@ -44,11 +46,11 @@ def strong_components(edges: Sized, short: ShortLists) -> Saved:
         ends = condensed.links.select("dst AS node", "dst AS component", "1L AS component_size")
         members = members.union(condensed.members).union(ends)
     if short.overflowed.rows:
-        overflowed = short.overflowed.rename(src="node")
-        upstream = lookup(short.pairs, short.overflowed.rename(src="dst"), ["dst"], "semi").select("src AS node")
-        suspects = overflowed.union(upstream).distinct().save()
+        suspects = _suspects(short.overflowed.rename(src="node"), on_cycles)
         if suspects.rows > 1:
-            members = reduce(Sized.union, _swept_components(lookup_ends(edges, suspects, "semi")), members)
+            # No edge is left that leads to any other node, so the sweeps trim those without being told.
+            entering = lookup(edges, suspects.rename(node="dst"), ["dst"], "semi")
+            members = reduce(Sized.union, _swept_components(entering), members)
     return members.aggregate(["node"], "min(component) AS component", "max(component_size) AS component_size").save()
 
 
@@ -93,6 +95,14 @@ def _nearby_leaders(links: Sized, draw: int) -> Sized:
     return run.result().as_scan()
 
 
+def _suspects(overflowed: Sized, on_cycles: Saved) -> Saved:
+    """The nodes that may share a component with an overflowed one: these, and those on cycles that reach any."""
+    unfolded = on_cycles.df.selectExpr("node", "explode(reached) AS dst")
+    pairs = Sized(unfolded, on_cycles.metrics["pairs"], on_cycles.workspace, is_scan=True)
+    upstream = lookup(pairs, overflowed.rename(node="dst"), ["dst"], "semi").select("node")
+    return overflowed.union(upstream).distinct().save()
+
+
 def _swept_components(edges: Sized) -> Iterator[Sized]:
     """Yield the members of strong components, sweep by sweep; nodes on no cycle may be left out.
 
@@ -103,11 +113,14 @@ def _swept_components(edges: Sized) -> Iterator[Sized]:
     """
     undecided = edges.select("src", "dst").where("src <> dst").save()
     for first_draw in count(0, ORDERS_PER_SWEEP):
-        inner = degrees(undecided).where("out_degree > 0 AND in_degree > 0").select("node").save()
+        entered = degrees(undecided).where("in_degree > 0").select("node", "double(in_degree) * out_degree AS walks")
+        entered = entered.save(inner="count_if(walks > 0)", busiest="max(struct(walks, node)).node")
+        inner = entered.where("walks > 0", rows=entered.metrics["inner"]).select("node")
         if not inner.rows:
             return
-        undecided = lookup_ends(undecided, inner, "semi").select("src", "dst").save()
-        marks = _sweep(inner, undecided, range(first_draw, first_draw + ORDERS_PER_SWEEP))
+        dead_ends = entered.where("walks = 0", rows=entered.rows - inner.rows).select("node")
+        undecided = _between(inner, dead_ends, undecided)
+        marks = _sweep(inner, undecided, range(first_draw, first_draw + ORDERS_PER_SWEEP), entered.metrics["busiest"])
         yield _name_groups(marks.where("draw IS NOT NULL"), ["draw", "pivot"])
         if not marks.metrics["open"]:
             return
@@ -115,12 +128,26 @@ def _swept_components(edges: Sized) -> Iterator[Sized]:
         undecided = lookup_ends(undecided, open_nodes).where("src_ranks = dst_ranks").select("src", "dst").save()
 
 
-def _sweep(inner: Sized, edges: Sized, draws: range) -> Saved:
-    """Per node a digest of its `ranks`, and the first `draw` and `pivot` that settle it, if any."""
+def _between(inner: Sized, dead_ends: Sized, edges: Sized) -> Saved:
+    """The edges between `inner` nodes. Every edge leads to one of the two sets, so the smaller is looked up."""
+    leaving = lookup(edges, inner.rename(node="src"), ["src"], "semi")
+    ends, how = (dead_ends, "anti") if dead_ends.rows < inner.rows else (inner, "semi")
+    return lookup(leaving, ends.rename(node="dst"), ["dst"], how).select("src", "dst").save()
+
+
+def _sweep(inner: Sized, edges: Sized, draws: range, busiest: int) -> Saved:
+    """Per node a digest of its `ranks`, and the first `draw` and `pivot` that settle it, if any.
+
+    The `busiest` node comes first in every order. Otherwise each better rank that got to it would send
+    another wave through all that lies around it.
+    """
     orders = range(len(draws))
-    ranked = inner.select("node", *(f"{_rank(draws[order], 'node')} AS rank_{order}" for order in orders))
+    # XOR with a constant keeps all ranks different, and this one gives the busiest node the least bigint.
+    ranks = (f"{_rank(draw, 'node')} ^ {_rank(draw, f'bigint({busiest})')} ^ {-(2**63)}L" for draw in draws)
+    ranked = inner.select("node", *(f"{rank} AS rank_{order}" for order, rank in enumerate(ranks)))
     seeds = ranked.select("false AS backward", "*").union(ranked.select("true AS backward", "*"))
-    best = spread(seeds, both_ways(edges), [Label(f"rank_{order}") for order in orders], keys=["backward"])
+    arcs = both_ways(edges, one_scan=True)
+    best = spread(seeds, arcs, [Label(f"rank_{order}") for order in orders], keys=["backward"])
     sides = best.aggregate(
         ["node"],
         *(f"min(if(backward, NULL, rank_{order})) AS up_{order}" for order in orders),

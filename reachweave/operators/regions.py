@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,16 @@ def bow_tie(graph: Condensation) -> DataFrame:
 
     That component is the 'core'. What reaches it is 'in' and what it reaches is 'out'. Of the rest, a
     'tube' is reached from 'in' and reaches 'out', a 'tendril' does one of the two, and 'other' neither.
-    Two searches do it all, each with one row per component and direction.
+    Two searches do it all, each with one row per component and direction. The core's own links give only
+    the first step: whatever a later walk could find across the core is 'in' or 'out' already.
     """
-    arcs = both_ways(graph.acyclic_links)
-    core = arcs.workspace.save(graph.components.df.orderBy(F.desc("size"), "node").limit(1))
-    around = spread(both_ways(core), arcs, labels=[], keys=["backward"])
+    links = graph.acyclic_links
+    core = links.workspace.save(graph.components.df.orderBy(F.desc("size"), "node").limit(1), node="min(node)")
+    marked = replace(links, df=links.df.withColumn("core", F.lit(core.metrics["node"])))
+    at_core = marked.where("src = core OR dst = core")
+    beside = at_core.select("if(dst = core, src, dst) AS node", "dst = core AS backward")
+    arcs = both_ways(marked.where("src <> core AND dst <> core").select(*PAIR).save(), one_scan=True)
+    around = spread(both_ways(core.select("node")).union(beside), arcs, labels=[], keys=["backward"])
     beyond = spread(around.select("NOT backward AS backward", "node"), arcs, labels=[], keys=["backward"])
     marks = around.select("*", "true AS near").union(beyond.select("*", "false AS near"))
     region = """CASE WHEN count_if(near) = 2 THEN 'core'

@@ -45,9 +45,16 @@ def reverse_edges(edges: Sized) -> Sized:
     return edges.rename(src="dst", dst="src")
 
 
-def both_ways(edges: Sized) -> Sized:
-    """Every edge as it is and turned around, told apart by the column `backward`."""
-    return edges.select("*", "false AS backward").union(reverse_edges(edges).select("*", "true AS backward"))
+def both_ways(edges: Sized, *, one_scan: bool = False) -> Sized:
+    """Every edge as it is and turned around, told apart by the column `backward`.
+
+    Each direction is read by tasks of its own. With `one_scan`, for edges that are read often, a task gives both.
+    """
+    if not one_scan:
+        return edges.select("*", "false AS backward").union(reverse_edges(edges).select("*", "true AS backward"))
+    twice = edges.df.selectExpr("*", "explode(array(false, true)) AS backward")
+    turned = twice.withColumns({"src": F.expr("if(backward, dst, src)"), "dst": F.expr("if(backward, src, dst)")})
+    return Sized(turned, 2 * edges.rows, edges.workspace, edges.is_scan)
 
 
 def nodes(edges: Sized) -> Sized:
