@@ -57,7 +57,7 @@ class HubSides(NamedTuple):
 
 
 class SplitReach(NamedTuple):
-    """Reach between components: the `listed` pairs, and all those that a hub joins. No pair is both."""
+    """Reach between components: the `listed` pairs, and all those that a hub joins."""
 
     listed: Sized
     sides: HubSides | None
@@ -131,19 +131,24 @@ class Condensation:
 
     @cached_property
     def split_reach(self) -> SplitReach:
-        """The same pairs, split at the hubs if that is worth the search for them."""
-        return self.split_at_hubs if self.short_lists.overflowed.rows > FEW_OVERFLOWED else SplitReach(self.reach, None)
+        """The same pairs, split at the hubs if that is worth the search for them. No hub joins a listed pair."""
+        if self.short_lists.overflowed.rows <= FEW_OVERFLOWED:
+            return SplitReach(self.reach, None)
+        pairs, sides = self.split_at_hubs
+        pairs = lookup(pairs, sides.at("src", backward=True, name="ahead"), ["src"], "left")
+        pairs = lookup(pairs, sides.at("dst", backward=False, name="behind"), ["dst"], "left")
+        return SplitReach(pairs.where(f"NOT {sides.share_a_hub('ahead', 'behind')}").select(*PAIR).save(), sides)
 
     @cached_property
     def split_at_hubs(self) -> SplitReach:
-        """The same pairs, of which only those are listed that no walk from or through a hub joins."""
+        """The same pairs, of which those are listed that need no walk from or through a hub.
+
+        A hub may join a listed pair as well, so whoever counts pairs must leave these out, as `split_reach` does.
+        """
         hubs = _busiest(self.acyclic_links)
         sides = _sides_of(hubs, self.acyclic_links)
         past_hubs = lookup(self.links, hubs.rename(node="src"), ["src"], "left").where("bit IS NULL OR src = dst")
-        pairs = transitive_closure(past_hubs.select(*PAIR).save()).pairs.select(*PAIR)
-        pairs = lookup(pairs, sides.at("src", backward=True, name="ahead"), ["src"], "left")
-        pairs = lookup(pairs, sides.at("dst", backward=False, name="behind"), ["dst"], "left")
-        return SplitReach(pairs.where(f"NOT {sides.share_a_hub('ahead', 'behind')}").select(*PAIR).save(), sides)
+        return SplitReach(transitive_closure(past_hubs.select(*PAIR).save()).pairs.select(*PAIR), sides)
 
     def sum_over_reach(self, weights: Sized, by: Sequence[str] = (), *, backward_too: bool) -> DataFrame:
         """Per `component` and the columns in `by`, the sums of the weights of all components it reaches.
@@ -314,7 +319,8 @@ def _sides_of(hubs: Saved, links: Sized) -> HubSides:
     marked = hubs.select("node", *masks)
     below = lookup(links, marked.rename(node="src"), ["src"]).select("false AS backward", "dst AS node", *words)
     seeds = below.union(marked.select("true AS backward", "*"))
-    found = spread(seeds, both_ways(links), [Label(word, "bit_or") for word in words], keys=["backward"])
+    arcs = both_ways(links, one_scan=True)
+    found = spread(seeds, arcs, [Label(word, "bit_or") for word in words], keys=["backward"])
     groups = found.select("backward", "node", f"struct({', '.join(words)}) AS hubs").save()
 
     word_of_bit = f"array({', '.join(f'hubs.{word}' for word in words)})[int(bit DIV 64)]"

@@ -23,44 +23,64 @@ def link_impact(graph: Condensation, proposals: Sized) -> DataFrame:
     workspace, split = proposals.workspace, graph.split_at_hubs
     placed = lookup_ends(proposals, graph.members.select("node", "component"), "left").select(
         "struct(src, dst) AS link", "coalesce(src_component, src) AS src", "coalesce(dst_component, dst) AS dst"
-    )
+    ).save()
     asked = placed.select(*PAIR).distinct().save()
-    sizes = graph.components.union(nodes(asked).select("node", "1L AS size")).aggregate(["node"], "max(size) AS size")
-    units = lookup(both_ways(sizes), split.sides.groups, ["backward", "node"], "left").save()
+    units = _units(graph.components.union(nodes(asked).select("node", "1L AS size")), split.sides.groups)
 
-    open_links = lookup(asked, _joined(asked, split), PAIR, "anti").save()
+    is_open, comes_back = "NOT backward AND NOT joined", "backward AND joined"
+    known = _joined(both_ways(asked, one_scan=True), split)
+    known = known.save(open=f"count_if({is_open})", returning=f"count_if({comes_back})")
+    open_links = known.where(is_open, rows=known.metrics["open"]).select(*PAIR)
     cells = _cells(both_ways(open_links).select("backward", "dst AS src").distinct().save(), units, split)
     upper = cells.where("backward").select("src", "cell AS upper", "size AS upper_size")
     lower = cells.where("NOT backward").select("src AS dst", "cell AS lower", "size AS lower_size")
     facing = join(workspace.save(join(open_links, upper, ["src"])), lower, ["dst"])
     apart = workspace.save(facing.where(f"NOT {split.sides.share_a_hub('upper.hubs', 'lower.hubs')}"))
-    gains = lookup(apart, _listed_between_cells(cells, units, split.listed), ["upper", "lower"], "left").aggregate(
+    gains = lookup(apart, _listed_between_cells(cells, units, split), ["upper", "lower"], "left").aggregate(
         PAIR, "sum(upper_size * lower_size - coalesce(pairs, 0)) AS gain"
     )
-    returning = reverse_edges(_joined(reverse_edges(asked), split)).select(*PAIR, "true AS comes_back")
+    ways_back = known.where(comes_back, rows=known.metrics["returning"])
+    returning = reverse_edges(ways_back).select(*PAIR, "true AS comes_back")
     judged = lookup(lookup(placed, gains.at_most(asked.rows), PAIR, "left"), returning, PAIR, "left")
     return judged.df.selectExpr(
         "link.*", "coalesce(gain, 0) AS new_pairs", "src = dst OR comes_back IS NOT NULL AS closes_cycle"
     )
 
 
+def _units(sizes: Sized, groups: Sized) -> Sized:
+    """Every `node` with its `size`, and with its `hubs` in either direction. Both are stored in one row."""
+    merged = aggregate(
+        sizes.df.unionByName(groups.df, allowMissingColumns=True),
+        ["node"],
+        "max(size) AS size",
+        "max(if(backward, hubs, NULL)) AS ahead",
+        "max(if(backward, NULL, hubs)) AS behind",
+    )
+    stored = sizes.workspace.save(merged)
+    both = stored.df.selectExpr("node", "size", "stack(2, true, ahead, false, behind) AS (backward, hubs)")
+    return Sized(both, 2 * stored.rows, sizes.workspace, is_scan=True)
+
+
 def _joined(pairs: Sized, split: SplitReach) -> Sized:
-    """The pairs of components that the closure holds."""
+    """Pairs of components, each with whether the closure holds it: `joined`."""
     marked = lookup(pairs, split.listed.select(*PAIR, "true AS is_listed"), PAIR, "left")
     marked = lookup(marked, split.sides.at("src", backward=True, name="ahead"), ["src"], "left")
     marked = lookup(marked, split.sides.at("dst", backward=False, name="behind"), ["dst"], "left")
-    return marked.where(f"is_listed OR {split.sides.share_a_hub('ahead', 'behind')}").select(*PAIR)
+    joined = f"is_listed IS NOT NULL OR {split.sides.share_a_hub('ahead', 'behind')} AS joined"
+    return marked.select(*pairs.df.columns, joined)
 
 
 def _cells(ends: Sized, units: Sized, split: SplitReach) -> Saved:
     """For each end `src`, the disjoint cells that it is or reaches or, `backward`, that are or reach it.
 
-    A `cell` is a `node` with its `hubs`, or with a null node all components that have those hubs.
+    A `cell` is a `node` with its `hubs`, or with a null node all components that have those hubs. A component
+    that a hub joins to the end is in such a group, so it is no single cell even if the pair is listed.
     """
     side = ["backward", "src"]
-    near = lookup(both_ways(split.listed.where("src <> dst")), ends, side, "semi").union(ends.select("*", "src AS dst"))
-    single = lookup(near.rename(dst="node"), units, ["backward", "node"])
-    own_hubs = lookup(ends, units.select("NOT backward AS backward", "node AS src", "hubs AS own"), side)
+    own_hubs = lookup(ends, units.select("NOT backward AS backward", "node AS src", "hubs AS own"), side).save()
+    listed = narrow(both_ways(split.listed.where("src <> dst"), one_scan=True), ends, side)
+    near = lookup(listed, own_hubs, side).union(own_hubs.select("*", "src AS dst")).rename(dst="node")
+    single = lookup(near, units, ["backward", "node"]).where(f"NOT {split.sides.share_a_hub('own', 'hubs')}")
     totals = units.aggregate(["backward", "hubs"], "sum(size) AS size")
     opposite = lookup(both_ways(split.sides.blocks).rename(src="own", dst="hubs"), totals, ["backward", "hubs"])
     whole = join(own_hubs, opposite, ["backward", "own"])
@@ -68,8 +88,8 @@ def _cells(ends: Sized, units: Sized, split: SplitReach) -> Saved:
     return ends.workspace.save(both.selectExpr(*side, "struct(node, hubs) AS cell", "size"))
 
 
-def _listed_between_cells(cells: Sized, units: Sized, listed: Sized) -> Saved:
-    """How many listed `pairs` of nodes lead from an `upper` cell to a `lower` one.
+def _listed_between_cells(cells: Sized, units: Sized, split: SplitReach) -> Saved:
+    """How many listed `pairs` of nodes lead from an `upper` cell to a `lower` one that shares no hub with it.
 
     A single component counts only on the side where it is among the `cells`.
     """
@@ -80,14 +100,14 @@ def _listed_between_cells(cells: Sized, units: Sized, listed: Sized) -> Saved:
         end: needed.where(side, rows=needed.metrics[end]).rename(node=end, hubs=f"{end}_hubs", size=f"{end}_size")
         for end, side in (("src", "backward"), ("dst", "NOT backward"))
     }
-    pairs = listed
+    pairs = split.listed
     for end, at_end in at_ends.items():
         pairs = narrow(pairs, at_end, [end])
     for end, at_end in at_ends.items():
         pairs = lookup(pairs, at_end.rename(single=f"{end}_single"), [end])
-    rows = pairs.df
+    rows = pairs.df.where(f"NOT {split.sides.share_a_hub('src_hubs', 'dst_hubs')}")
     for end, cell in (("src", "upper"), ("dst", "lower")):
         in_group = f"if({end}_single, array({end}, NULL), array(NULL))"
         rows = rows.selectExpr("*", f"explode(if({end}_hubs IS NULL, array({end}), {in_group})) AS {cell}_node")
         rows = rows.selectExpr("*", f"struct({cell}_node AS node, {end}_hubs AS hubs) AS {cell}")
-    return listed.workspace.save(aggregate(rows, ["upper", "lower"], "sum(src_size * dst_size) AS pairs"))
+    return cells.workspace.save(aggregate(rows, ["upper", "lower"], "sum(src_size * dst_size) AS pairs"))
