packing: keep unread token ids out of the ranking shuffle

Symptom: The packing query shuffled 313 MB for 0.51 GB of documents, although it returns only places and checksums.
Evidence: 311 MB came from ranking the tails by length, which carried all their token ids because the checksum was taken afterwards.
Fix: pack_documents takes each checksum when it stores the piece and returns it as ids_crc32. Unless the caller reads the ids, only tails that may be cut again carry them. The ranking's task count grows with the tails.
Effect: at 0.6 GB of input CPU 312 -> 320 s, shuffle 0.40 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 1806 -> 1694 s, shuffle 4.01 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 21.63 -> 14.03 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 136 -> 35 MB; with hot keys, at 0.6 GB of input CPU 198 -> 212 s, shuffle 0.27 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.43 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -3,6 +3,7 @@
 A document is cut into full windows and one shorter tail. Full windows are sequences as they are and
 are never shuffled. For the tails only a histogram of lengths is collected; `llm.packing_plan` turns
 it into runs of places, and each tail finds its own place by its rank among the tails of its length.
+A caller that does not read the ids shuffles only those of the tails that the plan may cut again.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ ID_BYTES = 4
 MIN_SALTS, MAX_SALTS = 16, 1_024
 TAILS_PER_SALT = 1_000_000
 
+# The ranking takes more tasks than the session has shuffle partitions if each would get more tails than this.
+TAILS_PER_TASK = 20_000
+
 # Words repeat more often in larger chunks, and each is encoded once per chunk.
 _CHUNK_BYTES = 2_500_000
 
@@ -46,8 +50,8 @@ def pack_documents(
 
     A document is its ids followed by `end_id`, and each of them lies in exactly one piece. A piece has
     doc_id, its `start` in the document, its `length`, its `ids` as little-endian unsigned 32-bit
-    integers, `doc_tokens`, a `sequence_id` and its `offset` there, without gaps from 0. Sequence ids
-    are unique but not consecutive. At most one sequence has a larger share of padding than
+    integers, their `ids_crc32`, `doc_tokens`, a `sequence_id` and its `offset` there, without gaps from 0.
+    Sequence ids are unique but not consecutive. At most one sequence has a larger share of padding than
     `max_padding`; a tail is cut once more only where that requires it.
 
     A null text counts as empty and gives the end id alone. Repeated rows are packed each time, a null
@@ -68,6 +72,7 @@ def pack_documents(
             f"number * {window}L AS start",
             f"octet_length(ids) DIV {ID_BYTES} AS length",
             "ids",
+            "crc32(ids) AS ids_crc32",
             "doc_tokens",
             "monotonically_increasing_id() AS piece_id",
         )
@@ -126,13 +131,25 @@ def _place_tails(tails: DataFrame, window: int, max_padding: float, salts: int)
     salted = tails.withColumn("salt", F.expr(f"int(pmod(xxhash64(piece_id), {salts}))"))
     histogram, groups = Counter(), []
     for length, salt, count in sorted(salted.groupBy("length", "salt").count().collect()):
-        groups.append((length, salt, histogram[length]))
+        groups.append((length, salt, histogram[length], count))
         histogram[length] += count
     runs = plan_runs(histogram, window, max_padding)
-    ranks_before = report_table(spark, groups, "length bigint, salt int, before bigint")
+    # Only the tails that lie end to end can cross into the next sequence, and they have a length's last ranks.
+    uncut = {**histogram, **{run.length: run.first_rank for run in runs if run.stride != window}}
+    ranks_before = report_table(
+        spark,
+        [(length, salt, before, before + count > uncut[length]) for length, salt, before, count in groups],
+        "length bigint, salt int, before bigint, may_be_cut boolean",
+    )
     places = report_table(spark, runs, "length bigint, first_rank bigint, count bigint, position bigint, stride bigint")
 
-    ranked = salted.join(F.broadcast(ranks_before), ["length", "salt"]).selectExpr(
+    # In a column of their own, the ids that stay whole are pruned from the shuffle unless the caller reads them.
+    grouped = salted.join(F.broadcast(ranks_before), ["length", "salt"]).selectExpr(
+        "*", "if(may_be_cut, NULL, ids) AS whole_ids", "if(may_be_cut, ids, NULL) AS ids_to_cut"
+    )
+    # Without a count, Spark would merge partitions of such narrow rows into fewer and larger sorts.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(histogram.total() / TAILS_PER_TASK))
+    ranked = grouped.drop("ids", "may_be_cut").repartition(tasks, "length", "salt").selectExpr(
         "*", "before - 1 + row_number() OVER (PARTITION BY length, salt ORDER BY piece_id) AS rank"
     )
     placed = ranked.join(F.broadcast(places), "length").where("rank >= first_rank AND rank < first_rank + count")
@@ -140,14 +157,16 @@ def _place_tails(tails: DataFrame, window: int, max_padding: float, salts: int)
         "*", f"least(length, {window} - place % {window}) AS fits"
     )
     parts = located.selectExpr("*", "stack(2, 0L, fits, fits, length - fits) AS (skipped, taken)").where("taken > 0")
+    cut_ids = f"substring(ids_to_cut, int(skipped) * {ID_BYTES} + 1, int(taken) * {ID_BYTES})"
     result = parts.selectExpr(
         "doc_id",
         "start + skipped AS start",
         "taken AS length",
-        f"substring(ids, int(skipped) * {ID_BYTES} + 1, int(taken) * {ID_BYTES}) AS ids",
+        f"coalesce({cut_ids}, whole_ids) AS ids",
         "doc_tokens",
         f"(place + skipped) DIV {window} AS sequence_id",
         f"(place + skipped) % {window} AS offset",
+        f"coalesce(crc32({cut_ids}), ids_crc32) AS ids_crc32",
     )
     end = max((run.position + (run.count - 1) * run.stride + run.length for run in runs), default=0)
     return result, -(-end // window)

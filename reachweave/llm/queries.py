@@ -124,6 +124,4 @@ def quality_ranking(spark: SparkSession, docs: DataFrame, folder: str) -> Rankin
 def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Pack some documents with the tokenizer in the folder that `TOKENIZER_DIR` names."""
     pieces = pack_documents(Workspace(spark), docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")

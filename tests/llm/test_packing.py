@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from reachweave.llm.packing import assemble_sequences, pack_documents
 from reachweave.llm.packing_plan import filling_combinations, non_negative_least_squares, plan_runs
+from reachweave.llm.queries import packed_pieces
 from reachweave.llm.tokens import TextEncoder
 from tests.graphs import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table, with_clashing_columns
@@ -101,5 +103,30 @@ def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, workspa
         assert row.ids == sequences[row.sequence_id].ljust(4 * size, b"\0")
 
 
+def shuffled_bytes(plan):
+    """The size of all rows that a finished plan has shuffled."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_listing_pieces_does_not_shuffle_the_ids_of_whole_tails(spark):
+    listed = packed_pieces(spark, table(spark, [(n, " a" * 511) for n in range(200)])).drop("ids")
+    id_bytes = 4 * sum(piece.length for piece in listed.collect())
+    assert 0 < shuffled_bytes(listed._jdf.queryExecution().executedPlan()) < id_bytes / 10
+
+
+def test_checksums_follow_the_ids_of_full_whole_and_cut_pieces(spark):
+    docs = [(n, " a" * (599 if n % 4 else 423)) for n in range(80)] + ODD_DOCUMENTS
+    pieces = packed_pieces(spark, table(spark, docs))
+    rows = pieces.collect()
+    assert any(piece.start % 1024 for piece in rows)
+    expected = Counter((piece.doc_id, piece.start, len(piece.ids) // 4, crc32(piece.ids)) for piece in rows)
+    assert rows_of(pieces, "doc_id", "start", "length", "ids_crc32") == expected
+
+
 def test_no_documents_give_no_pieces(spark, workspace):
     assert not rows_of(pack_documents(workspace, table(spark, []), tokenizer_file()))
